@@ -14,11 +14,11 @@ HISTOGRAM_BINS = 50
 
 
 def anomaly_thresholds(
-    scored: DataFrame, by: Sequence[str], contamination: float | Column
+    scored: DataFrame, by: Sequence[str], contamination: float | Column, name: str = "threshold"
 ) -> DataFrame:
-    """Per group, the ``threshold`` that the share ``contamination`` of its scores exceeds."""
+    """Per group, the threshold that the share ``contamination`` of its scores exceeds."""
     quantiles = exact_quantiles(scored, by, "score", [1 - contamination])
-    return quantiles.select(*by, F.col("quantile").alias("threshold"))
+    return quantiles.select(*by, F.col("quantile").alias(name))
 
 
 def flag_anomalies(
@@ -62,5 +62,5 @@ def score_histogram(
             (F.col("flows") / (rows_in_group * F.col("width"))).alias("density"),
         )
     )
-    cutoffs = anomaly_thresholds(scored, by, contamination).withColumnRenamed("threshold", "cutoff")
+    cutoffs = anomaly_thresholds(scored, by, contamination, name="cutoff")
     return join_groups(histogram, cutoffs, by, "left")
