@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowlantern.functions.arithmetic import flag
 from flowlantern.operators.quantiles import exact_quantiles
-from flowlantern.operators.relational import join_groups
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.operators.relational import join_groups, look_up
+from flowlantern.runtime import materialize
 
 HISTOGRAM_BINS = 50
 
@@ -25,8 +25,8 @@ def flag_anomalies(
     scored: DataFrame, training: DataFrame, by: Sequence[str], contamination: float | Column
 ) -> DataFrame:
     """Add the ``threshold`` of each group's training scores, and ``prediction`` 1 above it."""
-    thresholds = broadcast_if_small(materialize(anomaly_thresholds(training, by, contamination)))
-    return join_groups(scored, thresholds, by, "left").withColumn(
+    thresholds = materialize(anomaly_thresholds(training, by, contamination))
+    return look_up(scored, thresholds, by, "left").withColumn(
         "prediction", flag(F.col("score") > F.col("threshold"))
     )
 
@@ -43,7 +43,7 @@ def score_histogram(
         )
     )
     own_bin = F.least(F.floor((F.col("score") - F.col("low")) / F.col("width")), F.lit(bins - 1))
-    filled = join_groups(scored, broadcast_if_small(ranges), by).select(
+    filled = look_up(scored, ranges, by).select(
         *ranges.columns, own_bin.cast("int").alias("bin"), "score"
     )
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))

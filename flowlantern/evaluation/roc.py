@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from flowlantern.evaluation.confusion import CELLS, RATES, cell_counts, rates
 from flowlantern.functions.arithmetic import share
 from flowlantern.operators.quantiles import value_ranks
-from flowlantern.operators.relational import join_groups
+from flowlantern.operators.relational import look_up
 from flowlantern.operators.running import SLICE, earlier_slices, range_slices, running_sums
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.runtime import materialize
 
 METRICS = (*RATES, "auc")
 GRID_POINTS = 100
@@ -133,7 +133,7 @@ def recall_operating_points(
         .where(may_miss.between(F.col("first_rank"), F.col("last_rank")))
         .select(*by, "target_percent", F.col("score").alias("threshold"))
     )
-    tried = join_groups(test.select(*by, "label", "score"), broadcast_if_small(cut_offs), by)
+    tried = look_up(test.select(*by, "label", "score"), cut_offs, by)
     return (
         tried.unionByName(cut_offs, allowMissingColumns=True)
         .groupBy(*cut_offs.columns)

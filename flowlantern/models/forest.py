@@ -4,7 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +40,19 @@ class ForestSettings:
 RECOMMENDED = ForestSettings(trees=150, max_depth=5, min_split=4, min_leaf=4)
 
 
+class _Forest(RandomForestClassificationModel):
+    """Wraps its trees only on request. PySpark does so at once, which takes seconds per forest."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Trainer(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _Forest:
+        return _Forest(java_model)
+
+
 def fit_forest(
     train: DataFrame, settings: ForestSettings = RECOMMENDED
 ) -> RandomForestClassificationModel:
@@ -46,7 +64,7 @@ def fit_forest(
     shared_folder(train.sparkSession)
     vectors = training_vectors(train)
     max_features = settings.max_features or isqrt(train.select(F.size("features")).first()[0])
-    return RandomForestClassifier(
+    return _Trainer(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=max(settings.min_leaf, ceil(settings.min_split / 2)),

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from flowlantern.functions.arithmetic import floor_to
 from flowlantern.operators.conversations import CONVERSATION
+from flowlantern.runtime import materialize
 
 TIMEOUTS_PER_PERIOD = 15
 _PERIOD = [*CONVERSATION, "period"]
@@ -93,7 +94,7 @@ def active_cuts(keyed_packets: DataFrame, idle_ms: int, active_ms: int) -> DataF
         | (first < F.col("period") + idle_ms)
         | (last >= F.col("period") + period_ms - idle_ms)
     )
-    periods = (
+    periods = materialize(
         keyed_packets.groupBy(*CONVERSATION, floor_to(F.col("ts_ms"), period_ms).alias("period"))
         .agg(F.sort_array(F.collect_set("ts_ms")).alias("times"))
         .where(long_or_at_an_edge)
@@ -103,7 +104,8 @@ def active_cuts(keyed_packets: DataFrame, idle_ms: int, active_ms: int) -> DataF
         following = _next_openers(times, idle_ms, active_ms)
         found = []
         while opener < len(times):
-            if times[opener] - times[opener - 1] < idle_ms if opener else continues:
+            unbroken = times[opener] - times[opener - 1] < idle_ms if opener else continues
+            if unbroken:
                 found.append(times[opener])
             opener = following[opener]
         return found

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.runtime import broadcast_if_small
+from flowlantern.operators.relational import look_up
 from flowlantern.schema import APPLICATION
 
 UNKNOWN_APPLICATION = "Unknown"
@@ -16,14 +16,14 @@ def with_application(flows: DataFrame, services: DataFrame) -> DataFrame:
     ``services`` holds ``port``, ``protocol`` and ``application_name``; of several names for
     one port the smallest wins.
     """
-    names = broadcast_if_small(services.groupBy("port", "protocol").agg(F.min(APPLICATION)))
+    names = services.groupBy("port", "protocol").agg(F.min(APPLICATION))
     if APPLICATION not in flows.columns:
         flows = flows.withColumn(APPLICATION, F.lit(None).cast("string"))
     choices = {"supplied": F.col(APPLICATION)}
     joined = flows
     for port in ("dst_port", "src_port"):
         listed = names.toDF(port, "protocol", f"{port}_name")
-        joined = joined.join(listed, [port, "protocol"], "left")
+        joined = look_up(joined, listed, [port, "protocol"], "left")
         choices[port] = F.col(f"{port}_name")
     choices["none"] = F.lit(UNKNOWN_APPLICATION)
     sources = [F.when(name.isNotNull(), source) for source, name in choices.items()]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from flowlantern.functions.arithmetic import floor_to, sample_deviation, share
 from flowlantern.operators.active_timeout import active_cuts
 from flowlantern.operators.conversations import CONVERSATION, is_ip_packet, with_conversation_key
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.operators.relational import look_up
+from flowlantern.runtime import materialize
 from flowlantern.schema import (
     BYTES,
     CAPTURE_FLOW_KEY,
@@ -34,7 +35,7 @@ FLOW_COLUMNS = (*CAPTURE_FLOW_KEY, *FIVE_TUPLE, PACKETS, BYTES, FIRST_SEEN, LAST
 OPENING_REASONS = ("first", "idle", "active")
 
 # Sums are kept for all packets together and for those that each endpoint sent.
-_SENDERS = {"all": "true", "a": "from_a", "b": "NOT from_a"}
+_SENDERS = ("all", "a", "b")
 
 
 @dataclass(frozen=True)
@@ -62,26 +63,53 @@ def _with_piece_key(packets: DataFrame, timeouts: Timeouts) -> DataFrame:
         return blocked.withColumn("after_cut", F.lit(False))
     cuts = active_cuts(keyed, timeouts.idle_ms, timeouts.active_ms)
     cuts = materialize(cuts.withColumn("block", floor_to(F.col("cut_ms"), timeouts.block_ms)))
-    return blocked.join(broadcast_if_small(cuts), [*CONVERSATION, "block"], "left").withColumn(
+    return look_up(blocked, cuts, [*CONVERSATION, "block"], "left").withColumn(
         "after_cut", F.coalesce(F.col("ts_ms") >= F.col("cut_ms"), F.lit(False))
     )
 
 
-def _piece_sums(sender: str) -> list[Column]:
+def _sent_by(sender: str, sent: str) -> list[Column]:
     """Packets in the same millisecond add gaps of 0, so the distinct times are enough."""
-    sent = _SENDERS[sender]
     return [
         F.expr(f"count_if({sent}) AS {sender}_packets"),
         F.expr(f"sum(if({sent}, size, 0)) AS {sender}_bytes"),
         F.expr(f"sum(if({sent}, double(size) * size, 0)) AS {sender}_size_squares"),
-        F.expr(f"min(if({sent}, ts_ms, NULL)) AS {sender}_first"),
-        F.expr(f"max(if({sent}, ts_ms, NULL)) AS {sender}_last"),
         F.expr(f"sort_array(collect_set(if({sent}, ts_ms, NULL))) AS {sender}_times"),
     ]
 
 
+def _timing(sender: str) -> dict[str, Column]:
+    """All that later steps need to know of a piece's times."""
+    times = f"{sender}_times"
+    squares = f"transform({times}, (t, i) -> if(i = 0, 0D, pow(t - {times}[i - 1], 2)))"
+    return {
+        f"{sender}_first": F.array_min(times),
+        f"{sender}_last": F.array_max(times),
+        f"{sender}_gap_squares": F.expr(f"aggregate({squares}, 0D, (total, x) -> total + x)"),
+    }
+
+
+def _summed_pieces(keyed: DataFrame) -> DataFrame:
+    """One row of fixed size per piece."""
+    both = {
+        f"all_{amount}": F.col(f"a_{amount}") + F.col(f"b_{amount}")
+        for amount in ("packets", "bytes", "size_squares")
+    }
+    return (
+        keyed.groupBy(*CONVERSATION, "block", "after_cut")
+        .agg(
+            F.min(F.struct("ts_ms", "packet_no", "from_a")).alias("first_packet"),
+            *_sent_by("a", "from_a"),
+            *_sent_by("b", "NOT from_a"),
+        )
+        .withColumns(both | {"all_times": F.sort_array(F.concat("a_times", "b_times"))})
+        .withColumns(_timing("all") | _timing("a") | _timing("b"))
+        .drop("all_times", "a_times", "b_times")
+    )
+
+
 def _pieces(keyed: DataFrame, timeouts: Timeouts) -> DataFrame:
-    """One row per piece, with its flow's ``opener`` and, if it opens the flow, ``opened_by``."""
+    """Each piece with its flow's ``opener`` and, if the piece opens the flow, ``opened_by``."""
     in_time = Window.partitionBy(*CONVERSATION).orderBy("all_first")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
@@ -92,11 +120,7 @@ def _pieces(keyed: DataFrame, timeouts: Timeouts) -> DataFrame:
     )
     opener = F.when(F.col("opened_by").isNotNull(), F.col("first_packet"))
     return (
-        keyed.groupBy(*CONVERSATION, "block", "after_cut")
-        .agg(
-            F.min(F.struct("ts_ms", "packet_no", "from_a")).alias("first_packet"),
-            *[total for sender in _SENDERS for total in _piece_sums(sender)],
-        )
+        _summed_pieces(keyed)
         .withColumns({f"{s}_previous": F.max(f"{s}_last").over(earlier) for s in _SENDERS})
         .withColumn("opened_by", opened_by)
         .withColumn("opener", F.last(opener, ignorenulls=True).over(so_far))
@@ -105,15 +129,14 @@ def _pieces(keyed: DataFrame, timeouts: Timeouts) -> DataFrame:
 
 def _flow_sums(sender: str) -> Column:
     """The sums of a flow's pieces, with the gaps inside the pieces and between them."""
-    times, first, previous = f"{sender}_times", f"{sender}_first", f"{sender}_previous"
-    inside = f"transform({times}, (t, i) -> if(i = 0, 0D, pow(t - {times}[i - 1], 2)))"
-    between = f"if({previous} >= opener.ts_ms, zeroifnull(pow({first} - {previous}, 2)), 0D)"
+    first, previous = F.col(f"{sender}_first"), F.col(f"{sender}_previous")
+    between = F.zeroifnull(F.when(previous >= F.col("opener.ts_ms"), F.pow(first - previous, 2)))
     return F.struct(
         F.sum(f"{sender}_packets").alias("packets"),
         F.sum(f"{sender}_bytes").alias("bytes"),
         F.sum(f"{sender}_size_squares").alias("size_squares"),
         (F.max(f"{sender}_last") - F.min(first)).alias("span"),
-        F.expr(f"sum(aggregate({inside}, {between}, (s, x) -> s + x))").alias("gap_squares"),
+        F.sum(F.col(f"{sender}_gap_squares") + between).alias("gap_squares"),
     ).alias(sender)
 
 
@@ -177,36 +200,39 @@ def idle_sessions(packets: DataFrame, idle_ms: int = Timeouts.idle_ms) -> DataFr
 def assign_packets(packets: DataFrame, timeouts: Timeouts = Timeouts()) -> DataFrame:
     """Each distinct packet's flow, its direction, and its gap to the flow's previous packet.
 
-    Gaps are found between distinct milliseconds, which bounds every window. Within one
-    millisecond the lowest packet number takes the gap and the others get 0.
+    Only the leading packet of each millisecond goes through a window, which bounds its size.
+    The packets that share its millisecond are in the same flow, after a gap of 0.
     """
-    piece = [*CONVERSATION, "block", "after_cut"]
+    piece, tick = [*CONVERSATION, "block", "after_cut"], [*CONVERSATION, "ts_ms"]
     keyed = _with_piece_key(packets, timeouts)
-    ticks = keyed.groupBy(*piece, "ts_ms").agg(F.min("packet_no").alias("leading_no"))
     previous_tick = F.lag("ts_ms").over(Window.partitionBy(*piece).orderBy("ts_ms"))
     previous_piece = F.when(F.col("opened_by").isNull(), F.col("all_previous"))
-    ticks = ticks.join(_pieces(keyed, timeouts), piece).select(
-        *CONVERSATION,
-        "ts_ms",
-        "leading_no",
-        "opener",
-        (F.col("ts_ms") - F.coalesce(previous_tick, previous_piece)).alias("tick_gap_ms"),
+    gap = F.col("ts_ms") - F.coalesce(previous_tick, previous_piece)
+    leaders = materialize(
+        keyed.groupBy(*piece, "ts_ms")
+        .agg(
+            F.min("packet_no").alias("packet_no"),
+            F.min_by("from_a", "packet_no").alias("from_a"),
+            (F.max("packet_no") > F.min("packet_no")).alias("is_followed"),
+        )
+        .join(_pieces(keyed, timeouts), piece)
+        .select(*tick, "packet_no", "from_a", "is_followed", "opener", gap.alias("gap_ms"))
+    )
+    followed = leaders.where("is_followed").selectExpr(*tick, "opener", "packet_no AS leader_no")
+    followers = (
+        look_up(with_conversation_key(packets), followed, tick)
+        .where(F.col("packet_no") != F.col("leader_no"))
+        .withColumn("gap_ms", F.lit(0))
     )
-    leads = F.col("packet_no") == F.col("leading_no")
     forward = F.col("from_a") == F.col("opener.from_a")
-    return (
-        with_conversation_key(packets)
-        .select(*CONVERSATION, "ts_ms", "packet_no", "from_a")
-        .distinct()
-        .join(ticks, [*CONVERSATION, "ts_ms"])
-        .select(
-            "capture_id",
-            "packet_no",
-            F.col("opener.packet_no").alias("first_packet_no"),
-            F.when(forward, "src2dst").otherwise("dst2src").alias("direction"),
-            F.when(leads, F.col("tick_gap_ms")).otherwise(0).alias("gap_ms"),
-        )
+    columns = (
+        "capture_id",
+        "packet_no",
+        F.col("opener.packet_no").alias("first_packet_no"),
+        F.when(forward, "src2dst").otherwise("dst2src").alias("direction"),
+        "gap_ms",
     )
+    return leaders.select(*columns).union(followers.select(*columns).distinct())
 
 
 def capture_flow_counts(packets: DataFrame, timeouts: Timeouts = Timeouts()) -> DataFrame:

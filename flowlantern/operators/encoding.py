@@ -12,8 +12,9 @@ from flowlantern.functions.network import (
     port_class,
     protocol_bucket,
 )
+from flowlantern.operators.relational import look_up
 from flowlantern.operators.running import range_slices, with_positions
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.runtime import materialize
 from flowlantern.schema import CATEGORIES, DURATION
 
 
@@ -51,9 +52,8 @@ class Vocabulary:
     """
 
     def __init__(self, table: DataFrame):
-        self.table = table
+        self.table = table.select("name", "code")
         self.size = table.count()
-        self._lookup = broadcast_if_small(table.select("name", "code"))
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Vocabulary":
@@ -64,9 +64,10 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the code of each name in ``column`` as ``into``."""
-        coded = rows.join(self._lookup.toDF(column, into), column, "left")
+        coded = look_up(rows, self.table.toDF(column, into), [column], "left")
         return coded.fillna(self.size, [into]).select(*rows.columns, into)
 
     def decode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the name of each code in ``column`` as ``into``; null for the shared code."""
-        return rows.join(self._lookup.toDF(into, column), column, "left").select(*rows.columns, into)
+        named = look_up(rows, self.table.toDF(into, column), [column], "left")
+        return named.select(*rows.columns, into)

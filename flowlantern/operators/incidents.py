@@ -1,39 +1,37 @@
 """The graph that attack flows draw between hosts: incidents, and chains of victims.
 
-Both searches iterate over edge tables. A hub's neighbours are only ever reduced with ``min``,
-never gathered, and every pass is checkpointed.
+Both searches iterate over edge tables, with a checkpoint after every pass. A hub's neighbours
+are only ever reduced with ``min``, never gathered. The tables do not grow from pass to pass, so
+one measurement at the start decides whether joins broadcast or salt their hubs.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.operators.relational import union_all
+from flowlantern.operators.relational import broadcast_join, fits_broadcast, salted_join, union_all
 from flowlantern.runtime import materialize
 
-
-def _materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count, in the same job, those for which ``condition`` holds."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")))
-    return stored, observation.get.get("rows", 0)
+Join = Callable[..., DataFrame]
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Point each host's larger neighbours at the smallest host around it."""
     lowest = edges.groupBy(F.col("host").alias("peer")).agg(F.min("peer").alias("lowest"))
-    return edges.join(lowest, "peer", "left").select(
+    return join(edges, lowest, ["peer"], "left").select(
         "host",
         F.coalesce("lowest", "peer").alias("peer"),
         F.col("lowest").isNotNull().alias("moved"),
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Point each host and its smaller neighbours at the smallest of them."""
     lowest = edges.groupBy("host").agg(F.min("peer").alias("lowest"))
     stays = F.col("peer") == F.col("lowest")
     return (
-        edges.join(lowest, "host")
+        join(edges, lowest, ["host"])
         .groupBy(
             F.when(stays, F.col("host")).otherwise(F.col("peer")).alias("host"),
             F.col("lowest").alias("peer"),
@@ -46,64 +44,63 @@ def host_groups(attacks: DataFrame) -> DataFrame:
     """Each host with the smallest address, the hosts and the flows of its connected group.
 
     Alternates large-star and small-star passes (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). The edge table never grows, and a chain halves in each pass.
+    MapReduce and Beyond", 2014) over edges from a ``host`` to a smaller ``peer``, until all are
+    stars. A chain halves in each pass.
     """
     links = materialize(
         attacks.groupBy(
             F.greatest("src_ip", "dst_ip").alias("host"), F.least("src_ip", "dst_ip").alias("peer")
         ).agg(F.count("*").alias("flows"))
     )
-    edges, moved = links.where(F.col("host") != F.col("peer")), True
-    while moved:
-        edges, moved = _materialize_counting(_small_star(_large_star(edges)), "moved")
-
-    members = (
-        union_all(
-            [
-                links.select("host", "flows"),
-                links.select(F.col("peer").alias("host")),
-                edges.select("host", "peer"),
-            ]
-        )
+    join = broadcast_join if fits_broadcast(links) else salted_join
+    edges, settled = links.where(F.col("host") != F.col("peer")), False
+    while not settled:
+        edges = materialize(_small_star(_large_star(edges, join), join))
+        settled = edges.where("moved").count() == 0
+
+    appearances = [
+        links.select("host", "flows"),
+        links.select(F.col("peer").alias("host")),
+        edges.select("host", "peer"),
+    ]
+    members = materialize(
+        union_all(appearances)
         .groupBy(F.col("host").alias("host_ip"))
         .agg(F.min(F.least("host", "peer")).alias("group_ip"), F.sum("flows").alias("flows"))
     )
     sizes = members.groupBy("group_ip").agg(
         F.count("*").alias("group_hosts"), F.sum("flows").alias("group_flows")
     )
-    return members.join(sizes, "group_ip").select(
-        "host_ip", "group_ip", "group_hosts", "group_flows"
-    )
+    return join(members, sizes, ["group_ip"]).select("host_ip", *sizes.columns)
 
 
-def _advance(hosts: DataFrame, steps: DataFrame, stride: int) -> DataFrame:
-    """One pass: offer each host its predecessors' routes and its far ancestor's, keep the best.
+def _advance(hosts: DataFrame, steps: DataFrame, stride: int, join: Join) -> DataFrame:
+    """One pass: offer each host its attackers' routes and its far ancestor's; keep the best.
 
-    A ``route`` is (hops, origin), and ``ancestor`` lies ``stride`` steps upstream.
+    A ``route`` is (hops, origin), and a host's ``ancestor`` lies ``stride`` steps upstream.
+    Every host also hears from itself, at no distance, which carries its old route along.
     """
 
-    def extended(hops: int) -> Column:
-        route = F.col("route")
-        return route.withField("hops", route["hops"] + hops).alias("offer")
+    def links(rows: DataFrame, upstream: str, host: str, hops: int, jump: bool = False) -> DataFrame:
+        columns = F.col(upstream), F.col(host), F.lit(hops).cast("long"), F.lit(jump)
+        return rows.select(*columns).toDF("host", "downstream", "length", "is_jump")
 
-    by_step = (
-        hosts.where("improved")
-        .join(steps, F.col("host") == F.col("src_ip"))
-        .select(F.col("dst_ip").alias("host"), extended(1))
-    )
-    by_jump = (
-        hosts.select(F.col("host").alias("descendant"), F.col("ancestor").alias("host"))
-        .join(hosts, "host")
-        .select(F.col("descendant").alias("host"), extended(stride), "ancestor")
-    )
-    best = F.least(F.min("route"), F.min("offer"))
+    def best(among: Column) -> Column:
+        offer = F.col("route").withField("hops", F.col("route.hops") + F.col("length"))
+        return F.min(F.when(among, offer))
+
+    heard = [
+        links(hosts, "host", "host", 0),
+        links(steps, "src_ip", "dst_ip", 1),
+        links(hosts.dropna(subset="ancestor"), "ancestor", "host", stride, jump=True),
+    ]
     return (
-        union_all([hosts.select("host", "route"), by_step, by_jump])
-        .groupBy("host")
+        join(union_all(heard), hosts, ["host"])
+        .groupBy(F.col("downstream").alias("host"))
         .agg(
-            best.alias("route"),
-            F.min("ancestor").alias("ancestor"),
-            (~best.eqNullSafe(F.min("route"))).alias("improved"),
+            best(F.lit(True)).alias("route"),
+            F.min(F.when(F.col("is_jump"), F.col("ancestor"))).alias("ancestor"),
+            (~best(F.lit(True)).eqNullSafe(best(F.col("length") == 0))).alias("improved"),
         )
     )
 
@@ -118,19 +115,19 @@ def chain_depths(attacks: DataFrame) -> DataFrame:
     steps = materialize(
         attacks.where(F.col("src_ip") != F.col("dst_ip")).select("src_ip", "dst_ip").distinct()
     )
-    is_origin = F.col("ancestor").isNull()
+    ends = [steps.selectExpr("src_ip AS host"), steps.selectExpr("dst_ip AS host", "src_ip")]
     at_origin = F.struct(F.lit(0).cast("long").alias("hops"), F.col("host").alias("origin"))
     hosts = materialize(
-        union_all(
-            [steps.selectExpr("src_ip AS host"), steps.selectExpr("dst_ip AS host", "src_ip")]
-        )
+        union_all(ends)
         .groupBy("host")
         .agg(F.min("src_ip").alias("ancestor"))
-        .withColumns({"route": F.when(is_origin, at_origin), "improved": is_origin})
+        .withColumn("route", F.when(F.col("ancestor").isNull(), at_origin))
     )
-    host_count, stride, improved = hosts.count(), 1, True
-    while improved:
-        hosts, improved = _materialize_counting(_advance(hosts, steps, stride), "improved")
+    join = broadcast_join if fits_broadcast(hosts.withColumn("route", at_origin)) else salted_join
+    host_count, stride, settled = hosts.count(), 1, False
+    while not settled:
+        hosts = materialize(_advance(hosts, steps, stride, join))
+        settled = hosts.where("improved").count() == 0
         if stride < host_count:
             stride *= 2
         else:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.arithmetic import flag, floor_to
-from flowlantern.operators.relational import union_all
+from flowlantern.operators.relational import fits_broadcast, union_all
 from flowlantern.operators.running import SLICE, running_minimum, running_sums
-from flowlantern.runtime import fits_broadcast
+from flowlantern.runtime import materialize
 from flowlantern.schema import BYTES, FIRST_SEEN, LAST_SEEN, TRUTH_SCHEMA
 
 PORT_KEYS = ("src_port", "dst_port", "protocol")
@@ -58,7 +58,7 @@ def with_first_report(
     starts = _candidates(flows if looked_up is None else looked_up, reports, keys).select(
         *keys, F.col(FIRST_SEEN).alias("at_ms"), LAST_SEEN
     )
-    timeline = (
+    timeline = materialize(
         union_all([reports, starts])
         .groupBy(*keys, "at_ms")
         .agg(F.min(REPORTED_FROM).alias(REPORTED_FROM), F.max(LAST_SEEN).alias(LAST_SEEN))
@@ -155,7 +155,7 @@ def report_coverage(flows: DataFrame, truth: DataFrame) -> DataFrame:
         _candidates(flows, among, PORT_KEYS).select(*PORT_KEYS, BYTES, F.inline(flow_marks))
         for among, flow_marks in ((usable, bounds), (reversed_reports, _spanning_flow_marks()))
     ]
-    timelines = (
+    timelines = materialize(
         union_all([*marks, questions.select(*place, F.lit(True).alias("asked"))])
         .groupBy(*place)
         .agg(

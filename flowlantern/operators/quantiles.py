@@ -1,10 +1,14 @@
 """Exact and approximate quantiles.
 
-Spark's own ``percentile`` gathers every distinct value of a group in one buffer.
-The exact form here ranks the distinct values across the cluster instead.
+Spark's own ``percentile`` gathers every distinct value of a group in one buffer. The exact forms
+here do not: ``exact_quantiles`` ranks the values of any number of groups across the cluster, and
+``quantile_thresholds`` closes in on a few ranks of whole columns with histograms.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from fractions import Fraction
+from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,9 @@ from flowlantern.runtime import materialize
 
 Percentile = tuple[str, int]
 
+_BINS_PER_DOUBLING = 32
+_SUBDIVISIONS = 8192
+
 
 def value_ranks(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct non-null value, with the ranks that its copies take.
@@ -55,30 +62,79 @@ def exact_quantiles(
     )
 
 
-def _measure_values(rows: DataFrame, wanted: Sequence[Percentile]) -> DataFrame:
-    measures = list(dict.fromkeys(measure for measure, _ in wanted))
-    numbers = rows.select(*[F.col(name).cast("double") for name in measures])
-    return numbers.unpivot([], measures, "measure", "value")
+class _Bin(NamedTuple):
+    """So many ``rows`` have a ``measure`` from ``low`` to ``high``; both of these values occur."""
 
+    measure: str
+    low: float
+    high: float
+    rows: int
 
-def _threshold_table(found: DataFrame, wanted: Sequence[Percentile]) -> DataFrame:
-    """Exactly the wanted rows, also for a measure that has no values."""
-    return (
-        constant_table(found.sparkSession, wanted, "measure string, percentile int")
-        .join(found, ["measure", "percentile"], "left")
-        .select("measure", "percentile", "value_count", "threshold")
-        .fillna(0, ["value_count"])
+
+def _histogram(values: DataFrame, *bin_key: Column) -> list[_Bin]:
+    counted = values.groupBy("measure", *bin_key).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
     )
+    return [_Bin(*row) for row in counted.select(*_Bin._fields).collect()]
+
+
+def _subdivide(values: DataFrame, coarse: Collection[_Bin]) -> list[_Bin]:
+    value = F.col("value")
+    finer = [
+        F.when(
+            (F.col("measure") == measure) & value.between(low, high),
+            F.struct(F.lit(low), F.floor((value - low) / (high - low) * _SUBDIVISIONS)),
+        )
+        for measure, low, high, _ in coarse
+    ]
+    inside = values.withColumn("bin", F.coalesce(*finer)).dropna(subset="bin")
+    return _histogram(inside, F.col("bin"))
+
+
+def _value_at(bins: Sequence[_Bin], measure: str, rank: int) -> float | _Bin:
+    """The measure's value of this rank if the sorted bins show it, else the bin that hides it."""
+    for candidate in (each for each in bins if each.measure == measure):
+        if rank == 0:
+            return candidate.low
+        if rank < candidate.rows:
+            at_top = rank == candidate.rows - 1 or candidate.low == candidate.high
+            return candidate.high if at_top else candidate
+        rank -= candidate.rows
+    raise ValueError(f"the values of {measure} changed between two passes")
 
 
 def quantile_thresholds(rows: DataFrame, wanted: Sequence[Percentile]) -> DataFrame:
-    """Exact whole-table percentiles of several columns, one row per (measure, percentile)."""
-    fractions = sorted({percentile / 100 for _, percentile in wanted})
-    found = exact_quantiles(_measure_values(rows, wanted), ["measure"], "value", fractions)
-    found = found.withColumns(
-        {"percentile": F.round(F.col("fraction") * 100).cast("int"), "threshold": F.col("quantile")}
+    """Exact whole-table percentiles: ``measure``, ``percentile``, ``value_count``, ``threshold``.
+
+    Nothing is sorted. One pass counts the values in logarithmic bins; each further pass splits
+    only the bins that hide a wanted rank. Three or four passes settle a trillion rows, and only
+    histograms of bounded size are shuffled and collected.
+    """
+    measures = list(dict.fromkeys(measure for measure, _ in wanted))
+    numbers = rows.select(*[F.col(name).cast("double") for name in measures])
+    values = numbers.unpivot([], measures, "measure", "value").dropna(subset="value")
+    magnitude = F.floor(F.log2(F.abs("value")) * _BINS_PER_DOUBLING)
+    bins = sorted(_histogram(values, F.signum("value"), magnitude))
+
+    counts = {name: sum(each.rows for each in bins if each.measure == name) for name in measures}
+    places = {(m, p): Fraction((counts[m] - 1) * p, 100) for m, p in wanted if counts[m]}
+    ranks = {(m, nearest(place)) for (m, _), place in places.items() for nearest in (floor, ceil)}
+    while True:
+        found = {rank: _value_at(bins, *rank) for rank in ranks}
+        hiding = {each for each in found.values() if isinstance(each, _Bin)}
+        if not hiding:
+            break
+        bins = sorted([*(set(bins) - hiding), *_subdivide(values, hiding)])
+
+    thresholds = dict.fromkeys(wanted)
+    for (measure, percentile), place in places.items():
+        low, high = found[measure, floor(place)], found[measure, ceil(place)]
+        thresholds[measure, percentile] = low + (high - low) * float(place % 1)
+    return constant_table(
+        rows.sparkSession,
+        [(m, p, counts[m], threshold) for (m, p), threshold in thresholds.items()],
+        "measure string, percentile int, value_count long, threshold double",
     )
-    return _threshold_table(found, wanted)
 
 
 def approximate_thresholds(

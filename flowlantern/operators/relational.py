@@ -1,4 +1,4 @@
-"""Small relational helpers."""
+"""Small relational helpers, and the joins that the other operators share."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,10 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
+from flowlantern.runtime import materialize, task_count
 
-def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+BROADCAST_LIMIT_BYTES = 64 << 20
+# A key is salted if it has more rows than this and is among so many of the largest.
+HOT_KEY_ROWS = 100_000
+MOST_HOT_KEYS = 1000
+
+
+def constant_table(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as a parameter grid, as a table whose size the optimizer knows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
@@ -33,6 +42,57 @@ def join_groups(
     return packed(left).join(packed(right), "_group", how).select("_group.*", "*").drop("_group")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, text included, against the broadcast limit."""
+    row_bytes = F.lit(8 * len(rows.columns) + 32)
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_join(
+    rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_groups`` with a ``table`` that is known to fit a broadcast."""
+    return join_groups(rows, F.broadcast(table), by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_groups`` that spreads each hot key of ``rows`` over as many tasks as it needs.
+
+    Only the hot keys' rows of ``table`` are copied. The join must be an inner or a left one.
+    """
+    key_hash = F.xxhash64(F.struct(*by)).alias("_key_hash")
+    needed = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(task_count(rows.sparkSession)))
+    hot = materialize(
+        rows.groupBy(key_hash)
+        .count()
+        .where(F.col("count") > HOT_KEY_ROWS)
+        .orderBy(F.desc("count"))
+        .limit(MOST_HOT_KEYS)
+        .select("_key_hash", needed.alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left, right = (
+        side.select("*", key_hash)
+        .join(F.broadcast(hot), "_key_hash", "left")
+        .select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((rows, one_salt), (table, every_salt))
+    )
+    return join_groups(left, right, [*by, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a ``table`` of few rows per key: broadcast if it measures small, else salted."""
+    join = broadcast_join if fits_broadcast(table) else salted_join
+    return join(rows, table, by, how)
+
+
 def align_group_counts(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     """Per-group count tables side by side; a group that one of them lacks counts 0 there."""
     aligned = reduce(lambda left, right: join_groups(left, right, by, "full"), frames)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flowlantern.functions.arithmetic import floor_to
 from flowlantern.operators.fan import WINDOW_S, reach_ms, with_fan_counts
 from flowlantern.operators.quality import FAULTS, with_faults
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.operators.relational import look_up
+from flowlantern.runtime import materialize
 from flowlantern.schema import FAN_COUNTS, FIRST_SEEN, FLOW_SCHEMA, declared
 from flowlantern.sources.change_log import HOUR_MS, ChangeLog, in_hours_of
 from flowlantern.sources.tables import write_table
@@ -77,7 +78,7 @@ class EnrichedFlows:
             .agg((F.min(F.abs("step")) <= 1).alias("affected"))
         )
         stored = self.log.read(in_hours_of(cells, "cell", span_ms=reach))
-        return stored.select("*", cell).join(broadcast_if_small(cells), "cell")
+        return look_up(stored.select("*", cell), cells, ["cell"])
 
 
 def merge_daily_loads(flows: DataFrame, path: str) -> DataFrame:

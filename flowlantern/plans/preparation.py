@@ -13,7 +13,7 @@ from flowlantern.operators.applications import with_application
 from flowlantern.operators.assembly import Timeouts, assemble_flows
 from flowlantern.operators.encoding import with_duration, with_indicators
 from flowlantern.operators.fan import WINDOW_S, with_fan_counts
-from flowlantern.operators.features import Thresholds, with_derived_features
+from flowlantern.operators.features import RULE_MEASURES, Thresholds, with_derived_features
 from flowlantern.operators.labels import with_label
 from flowlantern.operators.quality import flow_records
 from flowlantern.operators.scaling import Scaler
@@ -116,7 +116,8 @@ def feature_stages(
         return with_indicators(Scaler.fit(timed, MEASURES).apply(timed))
 
     def derive() -> DataFrame:
-        return with_derived_features(encoded, Thresholds.fit(encoded))
+        thresholds = Thresholds.fit(materialize(encoded.select(*RULE_MEASURES)))
+        return with_derived_features(encoded, thresholds)
 
     enriched = run.csv("enriched", declared(counted), lambda: with_fan_counts(flows, window_s))
     labelled = run.csv(

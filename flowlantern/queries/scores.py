@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from flowlantern.evaluation import anomalies, confusion, errors, roc, selection
 from flowlantern.evaluation.roc import METRICS
 from flowlantern.models.tuning import ISOLATION_SIZES
+from flowlantern.operators.relational import look_up
 from flowlantern.plans.studies import HTTP
-from flowlantern.runtime import broadcast_if_small
 from flowlantern.schema import APPLICATION
 from flowlantern.sources.tables import load_table
 
@@ -65,7 +65,7 @@ def _isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the isolation forest runs, with each run's settings."""
     runs = load_table(spark, data_dir, "model_runs").where(F.col("model") == "isolation_forest")
     log = load_table(spark, data_dir, "flow_scores").dropna(subset="score")
-    return log.join(broadcast_if_small(runs.select("run_id", "trees", "contamination")), "run_id")
+    return look_up(log, runs.select("run_id", "trees", "contamination"), ["run_id"])
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

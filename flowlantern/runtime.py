@@ -9,15 +9,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
 from flowlantern.sources.folders import hadoop_location
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-BROADCAST_LIMIT_BYTES = 64 << 20
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -80,20 +77,6 @@ def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, text included, against the broadcast limit."""
-    row_bytes = F.lit(8 * len(rows.columns) + 32)
-    for field in rows.schema:
-        if not isinstance(field.dataType, (NumericType, BooleanType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if ``rows`` fit. Otherwise the join shuffles and Spark splits hot keys."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def task_count(spark: SparkSession) -> int:
     """Partitions for compute-heavy steps, which Spark would merge if it went by size alone."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,15 +28,16 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per exported document: ``index_name``, ``batch_id`` and ``document``."""
     version = current_version(spark, path)
     batch_size = int(version_note(spark, version))
-    pairs = F.regexp_extract_all("value", F.lit(r"([^\n]++\n[^\n]++)\n"))
+    lines, position = F.col("lines"), F.col("position")
+    positions = F.sequence(F.lit(0), F.expr("int(size(lines) / 2) - 1"))
     return (
         spark.read.text(version, wholetext=True)
-        .select("_metadata.file_name", F.posexplode(pairs).alias("position", "pair"))
+        .where(F.col("value") != "")
+        .select("_metadata.file_name", F.split("value", "\n").alias("lines"))
+        .withColumn("position", F.explode(positions))
         .select(
-            F.get_json_object(F.substring_index("pair", "\n", 1), "$.index._index").alias(
-                "index_name"
-            ),
+            F.get_json_object(lines[2 * position], "$.index._index").alias("index_name"),
             F.concat_ws("#", "file_name", F.expr(f"position div {batch_size}")).alias("batch_id"),
-            F.substring_index("pair", "\n", -1).alias("document"),
+            lines[2 * position + 1].alias("document"),
         )
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from flowlantern.functions.network import decimal_integer
-from flowlantern.operators.relational import constant_table
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.operators.relational import constant_table, look_up
+from flowlantern.runtime import materialize
 from flowlantern.schema import TRUTH_SCHEMA
 from flowlantern.sources.folders import exists, qualified
 
@@ -85,7 +85,7 @@ def read_attack_lists(spark: SparkSession, folder: str) -> AttackLists:
         *[F.when(F.col(name).isNull(), f"{name} is not an integer") for name in numbers],
     )
     parsed = (
-        lines.join(broadcast_if_small(headers), "path")
+        look_up(lines, headers, ["path"])
         .where(F.col("place") != F.col("header_place"))
         .withColumns({field.name: _typed(field) for field in TRUTH_SCHEMA})
         .withColumn("reason", reason)

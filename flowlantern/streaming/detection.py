@@ -95,11 +95,10 @@ class ModelScoring(StreamJob):
         self.scores = ChangeLog(spark, f"{folder}/scores", declared(SCORE_COLUMNS))
 
     def watch(self, inbox: str) -> DataFrame:
-        features = self.spark.readStream.schema(FEATURE_SCHEMA).parquet(inbox)
-        return self.detector.score(feature_matrix(features))
+        return self.spark.readStream.schema(FEATURE_SCHEMA).parquet(inbox)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.scores.commit(batch, rows)
+        self.scores.commit(batch, self.detector.score(feature_matrix(rows)))
 
     def read(self) -> DataFrame:
         return self.scores.read()

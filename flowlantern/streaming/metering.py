@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from flowlantern.operators.assembly import FLOW_COLUMNS, Timeouts, assemble_flows
 from flowlantern.operators.conversations import CONVERSATION, is_ip_packet, with_conversation_key
+from flowlantern.operators.relational import look_up
 from flowlantern.plans.preparation import extract_flows
-from flowlantern.runtime import broadcast_if_small, materialize
+from flowlantern.runtime import materialize
 from flowlantern.schema import (
     CAPTURE_FLOW_KEY,
     CAPTURE_FLOW_SCHEMA,
@@ -80,7 +81,7 @@ class FlowMeter(StreamJob):
         flows = materialize(rebuilt.unionByName(was_open.join(outdated, key, "left_anti")))
 
         clocks = flows.groupBy("capture_id").agg(F.max(LAST_SEEN).alias("clock_ms"))
-        flows = flows.join(broadcast_if_small(clocks), "capture_id")
+        flows = look_up(flows, clocks, ["capture_id"])
         timed_out = F.col("clock_ms") >= F.least(
             F.col(LAST_SEEN) + self.timeouts.idle_ms, F.col(FIRST_SEEN) + self.timeouts.active_ms
         )
@@ -108,16 +109,13 @@ class FlowMeter(StreamJob):
             .join(touched, conversation)
             .where(F.col(FIRST_SEEN) > F.col("from_ms") - active_ms)
         )
-        restarts = (
+        restarts = materialize(
             touched.union(outdated.select(*conversation, FIRST_SEEN))
             .groupBy(*conversation)
             .agg(F.min("from_ms").alias("from_ms"))
         )
-        history = (
-            with_conversation_key(self.packets.read(recent))
-            .join(broadcast_if_small(restarts), conversation)
-            .where(F.col("ts_ms") >= F.col("from_ms"))
-        )
+        stored = with_conversation_key(self.packets.read(recent))
+        history = look_up(stored, restarts, conversation).where(F.col("ts_ms") >= F.col("from_ms"))
         return outdated, assemble_flows(history.select(*PACKET_SCHEMA.names), self.timeouts)
 
     def close(self) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from flowlantern.operators import relational
 from flowlantern.runtime import build_session
 
 
@@ -24,12 +25,13 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Take the paths of large tables: nothing is broadcast, and partitions are not merged."""
+    """Take the paths of large tables: joins are salted, and partitions are not merged."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr("flowlantern.runtime.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

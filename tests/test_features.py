@@ -61,6 +61,18 @@ def test_thresholds_interpolate_and_are_null_without_values(spark):
     assert_rows(found, [("a", 95, 4, 3.85), ("a", 0, 4, 1.0), ("a", 100, 4, 4.0), ("b", 5, 0, None)])
 
 
+def test_thresholds_are_exact_where_values_crowd_or_span_all_magnitudes(spark):
+    chance = np.random.default_rng(3)
+    columns = {
+        "crowded": 1 + chance.random(3000) ** 20 * 1e-3,
+        "spread": chance.choice([-1, 0, 1], 3000) * 10.0 ** chance.uniform(-300, 300, 3000),
+    }
+    rows = constant_table(spark, zip(*columns.values()), "crowded double, spread double")
+    wanted = [(name, percentile) for name in columns for percentile in (5, 30, 50, 95)]
+    expected = [(*each, 3000, float(np.percentile(columns[each[0]], each[1]))) for each in wanted]
+    assert_rows(quantile_thresholds(rows, wanted), expected, tolerance=1e-12)
+
+
 def test_quantiles_are_exact_across_slices_with_ties_and_a_null_group(spark, as_if_large):
     chance = np.random.default_rng(1)
     groups = {"tied": chance.integers(0, 3, 901) * 1.0, None: chance.normal(size=700), "one": [7.0]}
