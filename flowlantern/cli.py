@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.plans import detection, preparation, studies
 from flowlantern.runtime import build_session
-from flowlantern.schema import FEATURE_SCHEMA
 from flowlantern.sources.captures import read_inventory
 from flowlantern.sources.documents import export_documents
 from flowlantern.sources.stages import read_stage
@@ -33,8 +32,9 @@ def features(spark: SparkSession, flows: str, truth: str, output: str) -> DataFr
 
 
 def publish(spark: SparkSession, final_stage: str, store: str) -> DataFrame:
-    """Replace the feature store by the final stage that the features command wrote."""
-    publish_features(read_stage(spark, final_stage, FEATURE_SCHEMA), store)
+    """Replace the feature store by the final stage of the prepare or the features command."""
+    final = read_stage(spark, final_stage)
+    publish_features(final if "flow_id" in final.columns else detection.with_flow_id(final), store)
     return scan_features(spark, store).groupBy("label").count()
 
 

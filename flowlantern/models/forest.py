@@ -17,7 +17,7 @@ from flowlantern.models.matrix import classify, training_vectors, with_verdict
 from flowlantern.models.trees import MOST_NODES, Subforest, collect_nodes, subforest_means
 from flowlantern.operators.relational import constant_table, union_all
 from flowlantern.operators.splits import SEED
-from flowlantern.runtime import in_parallel, scratch_folder, shared_folder
+from flowlantern.runtime import in_parallel, scratch_folder, shared_folder, tasks_for
 
 # MLlib grows no deeper than this.
 DEEPEST = 30
@@ -117,6 +117,7 @@ def score_variants(
     settings that differ only in these share one fit, and are read off its trees.
     """
     spark = train.sparkSession
+    matrix = matrix.repartition(tasks_for(matrix, rows_per_task=2000), "flow_id")
     families: dict[ForestSettings, dict[int, Subforest]] = {}
     for index, wanted in enumerate(variants):
         family = replace(wanted, trees=0, max_depth=0, min_split=2)

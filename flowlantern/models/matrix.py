@@ -18,6 +18,7 @@ from flowlantern.runtime import materialize
 from flowlantern.schema import APPLICATION, FEATURES
 
 CODED_FEATURES = (*FEATURES, APPLICATION)
+FEWEST_ROWS_PER_TRAINING_TASK = 3_000
 MOST_ROWS_PER_TRAINING_TASK = 250_000
 
 
@@ -104,7 +105,7 @@ def training_vectors(train: DataFrame) -> DataFrame:
     rows = train.count()
     if rows == 0:
         raise ValueError("there are no training rows")
-    tasks = ceil(max(sqrt(rows / 250), rows / MOST_ROWS_PER_TRAINING_TASK))
+    tasks = ceil(max(sqrt(rows / FEWEST_ROWS_PER_TRAINING_TASK), rows / MOST_ROWS_PER_TRAINING_TASK))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return (
         train.repartition(tasks, "flow_id")

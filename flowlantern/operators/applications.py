@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.operators.relational import look_up
+from flowlantern.operators.relational import join_for
 from flowlantern.schema import APPLICATION
 
 UNKNOWN_APPLICATION = "Unknown"
@@ -20,10 +20,10 @@ def with_application(flows: DataFrame, services: DataFrame) -> DataFrame:
     if APPLICATION not in flows.columns:
         flows = flows.withColumn(APPLICATION, F.lit(None).cast("string"))
     choices = {"supplied": F.col(APPLICATION)}
-    joined = flows
+    join, joined = join_for(services), flows
     for port in ("dst_port", "src_port"):
         listed = names.toDF(port, "protocol", f"{port}_name")
-        joined = look_up(joined, listed, [port, "protocol"], "left")
+        joined = join(joined, listed, [port, "protocol"], "left")
         choices[port] = F.col(f"{port}_name")
     choices["none"] = F.lit(UNKNOWN_APPLICATION)
     sources = [F.when(name.isNotNull(), source) for source, name in choices.items()]

@@ -1,19 +1,15 @@
 """The graph that attack flows draw between hosts: incidents, and chains of victims.
 
-Both searches iterate over edge tables, with a checkpoint after every pass. A hub's neighbours
+Both searches iterate over edge tables, which are stored after every pass. A hub's neighbours
 are only ever reduced with ``min``, never gathered. The tables do not grow from pass to pass, so
 one measurement at the start decides whether joins broadcast or salt their hubs.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.operators.relational import broadcast_join, fits_broadcast, salted_join, union_all
-from flowlantern.runtime import materialize
-
-Join = Callable[..., DataFrame]
+from flowlantern.operators.relational import Join, join_for, union_all
+from flowlantern.runtime import materialize_columnar
 
 
 def _large_star(edges: DataFrame, join: Join) -> DataFrame:
@@ -47,15 +43,15 @@ def host_groups(attacks: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014) over edges from a ``host`` to a smaller ``peer``, until all are
     stars. A chain halves in each pass.
     """
-    links = materialize(
+    links = materialize_columnar(
         attacks.groupBy(
             F.greatest("src_ip", "dst_ip").alias("host"), F.least("src_ip", "dst_ip").alias("peer")
         ).agg(F.count("*").alias("flows"))
     )
-    join = broadcast_join if fits_broadcast(links) else salted_join
+    join = join_for(links)
     edges, settled = links.where(F.col("host") != F.col("peer")), False
     while not settled:
-        edges = materialize(_small_star(_large_star(edges, join), join))
+        edges = materialize_columnar(_small_star(_large_star(edges, join), join))
         settled = edges.where("moved").count() == 0
 
     appearances = [
@@ -63,7 +59,7 @@ def host_groups(attacks: DataFrame) -> DataFrame:
         links.select(F.col("peer").alias("host")),
         edges.select("host", "peer"),
     ]
-    members = materialize(
+    members = materialize_columnar(
         union_all(appearances)
         .groupBy(F.col("host").alias("host_ip"))
         .agg(F.min(F.least("host", "peer")).alias("group_ip"), F.sum("flows").alias("flows"))
@@ -112,21 +108,21 @@ def chain_depths(attacks: DataFrame) -> DataFrame:
     along a pointer to an ancestor whose distance doubles with each pass, so that a long chain
     takes a logarithmic number of passes. It ends when no route improves.
     """
-    steps = materialize(
+    steps = materialize_columnar(
         attacks.where(F.col("src_ip") != F.col("dst_ip")).select("src_ip", "dst_ip").distinct()
     )
     ends = [steps.selectExpr("src_ip AS host"), steps.selectExpr("dst_ip AS host", "src_ip")]
     at_origin = F.struct(F.lit(0).cast("long").alias("hops"), F.col("host").alias("origin"))
-    hosts = materialize(
+    hosts = materialize_columnar(
         union_all(ends)
         .groupBy("host")
         .agg(F.min("src_ip").alias("ancestor"))
         .withColumn("route", F.when(F.col("ancestor").isNull(), at_origin))
     )
-    join = broadcast_join if fits_broadcast(hosts.withColumn("route", at_origin)) else salted_join
+    join = join_for(hosts.withColumn("route", at_origin))
     host_count, stride, settled = hosts.count(), 1, False
     while not settled:
-        hosts = materialize(_advance(hosts, steps, stride, join))
+        hosts = materialize_columnar(_advance(hosts, steps, stride, join))
         settled = hosts.where("improved").count() == 0
         if stride < host_count:
             stride *= 2

@@ -30,7 +30,7 @@ def usable_reports(truth: DataFrame, keys: Sequence[str] = PORT_KEYS) -> DataFra
     return truth.dropna(subset=[*keys, REPORT_START, REPORT_END])
 
 
-def _candidates(flows: DataFrame, reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+def candidates(flows: DataFrame, reports: DataFrame, keys: Sequence[str] = PORT_KEYS) -> DataFrame:
     """Flows that might match. Unreported keys are dropped early if that takes no shuffle."""
     reported = reports.select(*keys)
     if fits_broadcast(reported):
@@ -55,7 +55,7 @@ def with_first_report(
     reports = usable_reports(truth, keys).select(
         *keys, F.col(REPORT_END).alias("at_ms"), F.col(REPORT_START).alias(REPORTED_FROM)
     )
-    starts = _candidates(flows if looked_up is None else looked_up, reports, keys).select(
+    starts = candidates(flows if looked_up is None else looked_up, reports, keys).select(
         *keys, F.col(FIRST_SEEN).alias("at_ms"), LAST_SEEN
     )
     timeline = materialize(
@@ -152,7 +152,7 @@ def report_coverage(flows: DataFrame, truth: DataFrame) -> DataFrame:
     bounds = F.array(_mark(_STARTS, 0, F.col(FIRST_SEEN)), _mark(_ENDS, 0, F.col(LAST_SEEN) + 1))
     reversed_reports = usable.where(F.col(REPORT_START) > F.col(REPORT_END))
     marks = [
-        _candidates(flows, among, PORT_KEYS).select(*PORT_KEYS, BYTES, F.inline(flow_marks))
+        candidates(flows, among).select(*PORT_KEYS, BYTES, F.inline(flow_marks))
         for among, flow_marks in ((usable, bounds), (reversed_reports, _spanning_flow_marks()))
     ]
     timelines = materialize(

@@ -1,6 +1,6 @@
 """Small relational helpers, and the joins that the other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from flowlantern.runtime import materialize, task_count
+from flowlantern.runtime import materialize, most_tasks
+
+Join = Callable[..., DataFrame]
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 # A key is salted if it has more rows than this and is among so many of the largest.
@@ -66,7 +68,7 @@ def salted_join(
     Only the hot keys' rows of ``table`` are copied. The join must be an inner or a left one.
     """
     key_hash = F.xxhash64(F.struct(*by)).alias("_key_hash")
-    needed = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(task_count(rows.sparkSession)))
+    needed = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(most_tasks(rows.sparkSession)))
     hot = materialize(
         rows.groupBy(key_hash)
         .count()
@@ -87,10 +89,14 @@ def salted_join(
     return join_groups(left, right, [*by, "_salt"], how).drop("_salt")
 
 
+def join_for(table: DataFrame) -> Join:
+    """The join to use with tables of this size: a broadcast if it measures small, else salted."""
+    return broadcast_join if fits_broadcast(table) else salted_join
+
+
 def look_up(rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a ``table`` of few rows per key: broadcast if it measures small, else salted."""
-    join = broadcast_join if fits_broadcast(table) else salted_join
-    return join(rows, table, by, how)
+    """Join with a ``table`` of any size that has few rows per key, however skewed ``rows`` is."""
+    return join_for(table)(rows, table, by, how)
 
 
 def align_group_counts(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:

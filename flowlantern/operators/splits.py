@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.operators.running import SLICE, range_slices, with_positions
-from flowlantern.runtime import materialize, task_count
+from flowlantern.runtime import materialize, most_tasks
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -25,7 +25,7 @@ def is_train() -> Column:
 def _shuffled(rows: DataFrame, strata: Sequence[str], seed: int, key: str) -> DataFrame:
     """Add ``position`` and ``group_size`` in each stratum's seeded order."""
     # At least 16 slices per task; the result does not depend on their number.
-    digits = len(f"{task_count(rows.sparkSession):x}") + 1
+    digits = len(f"{most_tasks(rows.sparkSession):x}") + 1
     drawn = rows.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
     sliced = drawn.withColumn(SLICE, F.substring("_draw", 1, digits))
     return with_positions(sliced, strata, ["_draw", key]).drop("_draw")

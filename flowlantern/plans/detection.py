@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlantern.evaluation.roc import quality
 from flowlantern.models.detector import Detector
 from flowlantern.models.matrix import feature_matrix, train_and_test
 from flowlantern.operators.encoding import Vocabulary
 from flowlantern.operators.quality import flow_records
 from flowlantern.operators.splits import with_split
 from flowlantern.plans.preparation import flow_features, prepare_dataset
-from flowlantern.plans.studies import SCORE_COLUMNS, evaluation_summary
+from flowlantern.plans.studies import SCORE_COLUMNS
 from flowlantern.sources.store import publish_features, scan_features
 from flowlantern.sources.tables import read_table, write_table
 
@@ -44,8 +45,13 @@ def build_detector(
 
     scores = read_table(spark, run.step("test_scores", write_scores))
     flows, attacks = stored.agg(F.count("*"), F.sum("label")).first()
-    return evaluation_summary(scores, [], flows).selectExpr(
-        f"{flows}L AS flows", f"{attacks}L AS attacks", "*"
+    return quality(scores).selectExpr(
+        f"{flows}L AS flows",
+        f"{attacks}L AS attacks",
+        f"{train.count()}L AS train_rows",
+        "tp + fp + fn + tn AS test_rows",
+        "tp + fn AS test_attacks",
+        "*",
     )
 
 

@@ -22,11 +22,11 @@ def screen_flows(flows: DataFrame, output_folder: str) -> DataFrame:
 
     Gives every flow with its verdict.
     """
-    judged = with_faults(flows)
-    write_table(judged.where("accepted").select(*flows.columns), f"{output_folder}/accepted")
-    faulty = judged.where("NOT accepted").select(*flows.columns, *FAULTS)
+    checked = with_faults(flows)
+    write_table(checked.where("accepted").select(*flows.columns), f"{output_folder}/accepted")
+    faulty = checked.where("NOT accepted").select(*flows.columns, *FAULTS)
     write_table(faulty, f"{output_folder}/quarantine")
-    return judged
+    return checked
 
 
 class EnrichedFlows:

@@ -6,7 +6,7 @@ raw -> enriched (fan counts) -> labelled -> encoded (indicators, z-scores) -> fi
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.operators.applications import with_application
@@ -74,16 +74,19 @@ def label_packets(packets: DataFrame, services: DataFrame, truth: DataFrame) ->
     return with_label(with_fan_counts(flows), truth, looked_up=flows)
 
 
-def flow_features(flows: DataFrame, derive_on_scaled: bool = True) -> DataFrame:
-    """All 66 features of raw flow records, scaled over these flows, without storing stages.
+def flow_features(
+    flows: DataFrame, derive_on_scaled: bool = True, fit_on: Column | str = "true"
+) -> DataFrame:
+    """All 66 features of raw flow records, without storing stages.
 
     By default the measures are scaled first, so that ratios divide z-scores. Otherwise the
-    derived features keep their physical meaning, such as bytes per packet.
+    derived features keep their physical meaning, such as bytes per packet. Means, deviations and
+    percentiles come from the rows that pass ``fit_on``, which can keep test rows out of them.
     """
     enriched = with_duration(materialize(with_fan_counts(flows)))
-    scaler = Scaler.fit(enriched, MEASURES)
+    scaler = Scaler.fit(enriched.where(fit_on), MEASURES)
     encoded = with_indicators(scaler.apply(enriched) if derive_on_scaled else enriched)
-    derived = with_derived_features(encoded, Thresholds.fit(encoded))
+    derived = with_derived_features(encoded, Thresholds.fit(encoded.where(fit_on)))
     return derived if derive_on_scaled else scaler.apply(derived)
 
 

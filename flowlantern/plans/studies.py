@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.evaluation.anomalies import score_histogram
-from flowlantern.evaluation.confusion import CELLS, class_report
+from flowlantern.evaluation.confusion import CELLS, RATES, class_report
 from flowlantern.evaluation.errors import error_report, top_error_groups
 from flowlantern.evaluation.roc import METRICS, quality, roc_points
 from flowlantern.models.detector import Detector
@@ -31,8 +32,8 @@ from flowlantern.models.naive_bayes import naive_bayes, ranked_by_log_odds
 from flowlantern.models.neighbours import knn_classify
 from flowlantern.models.tuning import ALPHAS, out_of_fold_scores, tune_naive_bayes
 from flowlantern.operators.encoding import Vocabulary
-from flowlantern.operators.relational import union_all
-from flowlantern.operators.splits import is_train, with_folds, with_split
+from flowlantern.operators.relational import constant_table, union_all
+from flowlantern.operators.splits import FOLDS, is_train, with_folds, with_split
 from flowlantern.runtime import in_parallel, materialize, materialize_columnar, side_by_side
 from flowlantern.schema import APPLICATION, FEATURES, declared
 from flowlantern.sources.folders import new_version
@@ -60,15 +61,22 @@ SMTP = StudySettings(
 )
 
 
-def evaluation_summary(scored: DataFrame, by: Sequence[str], total_rows: int) -> DataFrame:
-    """Sizes and metrics of evaluations that each trained on the rest of ``total_rows`` rows."""
-    return quality(scored, by).selectExpr(
-        *by,
-        f"{total_rows} - (tp + fp + fn + tn) AS train_rows",
-        "tp + fp + fn + tn AS test_rows",
-        "tp + fn AS test_attacks",
-        *CELLS,
-        *METRICS,
+def evaluation_summary(scored: DataFrame, evaluations: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sizes and metrics of each evaluation, also of one that had no rows to test.
+
+    ``evaluations`` holds the ``by`` columns, and the ``rows`` that were split for each.
+    """
+    return (
+        evaluations.join(quality(scored, by), list(by), "left")
+        .fillna(0, [*CELLS, *RATES])
+        .selectExpr(
+            *by,
+            "rows - (tp + fp + fn + tn) AS train_rows",
+            "tp + fp + fn + tn AS test_rows",
+            "tp + fn AS test_attacks",
+            *CELLS,
+            *METRICS,
+        )
     )
 
 
@@ -117,7 +125,8 @@ def study_application(
         lambda: write("class_report", class_report(scores, ["model"])),
         lambda: write("roc_points", roc_points(scores, ["model"])),
     )
-    return evaluation_summary(scores, ["model"], matrix.count())
+    tested = constant_table(spark, product(models, [matrix.count()]), "model string, rows long")
+    return evaluation_summary(scores, tested, ["model"])
 
 
 def with_training_codes(matrix: DataFrame) -> DataFrame:
@@ -177,7 +186,10 @@ def study_all_applications(spark: SparkSession, store: str, output_folder: str)
         lambda: write("roc_points", roc_points(scores, by)),
         report_errors,
     )
-    return evaluation_summary(scores, by, matrix.count())
+    names = [("naive_bayes", "test"), ("random_forest", "test")]
+    names += [("random_forest", f"fold_{fold}") for fold in range(FOLDS)]
+    tested = constant_table(spark, names, "model string, evaluation string")
+    return evaluation_summary(scores, tested.withColumn("rows", F.lit(matrix.count())), by)
 
 
 def study_each_application(
@@ -215,15 +227,4 @@ def study_each_application(
 
         in_parallel(spark, evaluate, range(groups.size))
 
-    return (
-        quality(read_table(spark, path), ["application"])
-        .join(sizes, "application")
-        .selectExpr(
-            "application",
-            "rows - (tp + fp + fn + tn) AS train_rows",
-            "tp + fp + fn + tn AS test_rows",
-            "tp + fn AS test_attacks",
-            *CELLS,
-            "auc",
-        )
-    )
+    return evaluation_summary(read_table(spark, path), sizes, ["application"]).drop(*RATES)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.functions.vectors import feature_array
 from flowlantern.plans.detection import build_detector
-from flowlantern.plans.preparation import prepare_dataset, raw_stage
+from flowlantern.plans.preparation import extract_flows, prepare_dataset, raw_stage
 from flowlantern.runtime import new_folder, scratch_folder
 from flowlantern.schema import APPLICATION, CAPTURE_FLOW_KEY, IDENTIFIERS
-from flowlantern.sources.captures import read_inventory, read_packets, restore_files
+from flowlantern.sources.captures import list_captures, read_inventory, read_packets, restore_files
 from flowlantern.sources.ground_truth import read_attack_lists
 from flowlantern.sources.stages import StagedRun
 from flowlantern.sources.tables import load_table, write_table
@@ -36,6 +36,17 @@ def read_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals
 
 
+def rejected_truth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the attack lists that cannot be used, and why, so that they can be mended."""
+    return read_attack_lists(spark, _capture_folder(spark, data_dir)).rejected
+
+
+def capture_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each capture's state and number of flows, to see which files contribute nothing."""
+    files = list_captures(spark, _capture_folder(spark, data_dir))
+    return extract_flows(files, load_table(spark, data_dir, "port_services")).report
+
+
 def extract_capture_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of all captures, as stored in the raw stage."""
     run = StagedRun(spark, new_folder(spark, "extraction"))

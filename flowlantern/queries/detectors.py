@@ -101,8 +101,10 @@ weights AS (
     SELECT 2 * label - 1 AS side, j, ln(count(*)) AS prior,
            ln((sum(x) + 1e-40) / (sum(sum(x)) OVER (PARTITION BY label) + 67e-40)) AS weight
     FROM shifted WHERE split = 'train' GROUP BY label, j)
-SELECT flow_id, label, sum(side * (prior / 67 + x * weight)) AS log_odds,
-       1 / (1 + exp(-log_odds)) AS score, (log_odds > 0)::INT AS prediction
+SELECT flow_id, label,
+       if(min(side) < max(side), sum(side * (prior / 67 + x * weight)), NULL) AS log_odds,
+       coalesce(1 / (1 + exp(-log_odds)), (max(side) + 1) / 2) AS score,
+       (coalesce(log_odds, max(side)) > 0)::INT AS prediction
 FROM shifted JOIN weights USING (j) WHERE split = 'test' GROUP BY flow_id, label"""
 
 
@@ -181,7 +183,7 @@ def score_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strange each HTTP flow is, judged without labels; the strangest 7% are flagged."""
+    """How strange each HTTP flow is, found without labels; the strangest 7% are flagged."""
     matrix = http_matrix(spark, data_dir)
     flagged = isolation_verdicts(matrix, HTTP.isolation_trees, HTTP.contamination)
     return flagged.select("flow_id", "split", "label", "score", "prediction")

@@ -1,4 +1,4 @@
-"""Queries that judge detectors from their logged scores.
+"""Queries that evaluate detectors from their logged scores.
 
 In ``flow_scores`` a row with a fold comes from cross-validation, and one without from the test set.
 """
@@ -252,7 +252,7 @@ WITH {_LOG_SQL} SELECT * FROM {QUALITY_TEMPLATE_SQL.format(rows="in_folds", by="
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and spread of each run's metrics over its folds, to judge its stability."""
+    """The mean and spread of each run's metrics over its folds, to show its stability."""
     return selection.cv_summary(fold_metrics(spark, data_dir), ["run_id"])
 
 

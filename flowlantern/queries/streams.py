@@ -8,7 +8,7 @@ from flowlantern.operators.splits import is_train
 from flowlantern.queries.datasets import training_set, whole_matrix
 from flowlantern.queries.features import STAGES_SQL
 from flowlantern.queries.traffic import FAN_COUNTS_TEMPLATE_SQL, LABEL_SQL, MATCH_SQL
-from flowlantern.runtime import new_folder
+from flowlantern.runtime import new_folder, tasks_for
 from flowlantern.sources.captures import restore_files
 from flowlantern.sources.tables import load_table
 from flowlantern.streaming.detection import (
@@ -112,8 +112,10 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and missed-attack counts per detector and application, from a streamed score log."""
-    job = ErrorMonitor(spark, new_folder(spark, "error-monitor"))
-    replay(job, load_table(spark, data_dir, "flow_scores"), F.col("flow_id"))
+    log = load_table(spark, data_dir, "flow_scores")
+    partitions = tasks_for(log, rows_per_task=50_000)
+    job = ErrorMonitor(spark, new_folder(spark, "error-monitor"), partitions)
+    replay(job, log, F.col("flow_id"))
     return job.read()
 
 

@@ -8,7 +8,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlantern.sources.folders import hadoop_location
 
@@ -69,7 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """As ``materialize``, but as Parquet: compressed, and for readers that need only a part."""
+    """As ``materialize``, but as Parquet, which can be read in part and has a known size.
+
+    Loops need that size. A checkpoint keeps its plan's estimate, which every join multiplies,
+    until after a dozen passes Spark is busy with numbers of millions of digits.
+    """
     folder = scratch_folder(rows.sparkSession)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
@@ -77,12 +80,17 @@ def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for compute-heavy steps, which Spark would merge if it went by size alone."""
+def most_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a large step over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Partitions for a step whose cost Spark cannot tell from the size of its input."""
+    return min(most_tasks(rows.sparkSession), 1 + rows.count() // rows_per_task)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

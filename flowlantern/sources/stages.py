@@ -13,6 +13,7 @@ from flowlantern.sources.folders import (
     read_note,
     write_note,
 )
+from flowlantern.sources.tables import stored_schema
 
 # RFC 4180 quoting. Null is an empty field, and the empty text is a pair of quotes.
 CSV_FORMAT = {
@@ -29,7 +30,7 @@ _BUILT_FROM = "_BUILT_FROM"
 
 def write_stage(rows: DataFrame, path: str) -> None:
     """Replace the stage at ``path`` by ``rows``, as CSV files with a header."""
-    with new_version(rows.sparkSession, path) as target:
+    with new_version(rows.sparkSession, path, note=rows.schema.json()) as target:
         rows.write.options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(target)
 
 
@@ -41,9 +42,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_FORMAT, **strict, multiLine=True).csv(path)
 
 
-def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stage that ``write_stage`` last completed at ``path``."""
-    return read_csv(spark, current_version(spark, path), schema)
+def read_stage(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The stage last completed at ``path``; by default with the types it was written with."""
+    version = current_version(spark, path)
+    return read_csv(spark, version, schema or stored_schema(spark, version))
 
 
 class StagedRun:

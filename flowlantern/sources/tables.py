@@ -21,8 +21,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
+def stored_schema(spark: SparkSession, version: str) -> StructType:
+    """The schema that a version of a table or a stage was written with."""
+    return StructType.fromJson(json.loads(version_note(spark, version)))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``write_table`` last completed at ``path``."""
     version = current_version(spark, path)
-    schema = StructType.fromJson(json.loads(version_note(spark, version)))
-    return spark.read.schema(schema).parquet(version)
+    return spark.read.schema(stored_schema(spark, version)).parquet(version)

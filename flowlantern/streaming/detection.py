@@ -1,5 +1,7 @@
 """Running detection: rule alerts, model scores, and a watch on the detectors' errors."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +56,7 @@ def freeze_rules(flows: DataFrame, path: str) -> None:
 class RuleAlerts(StreamJob):
     """Append one alert per flow and rule, against thresholds stored by ``freeze_rules``.
 
-    A later flow can lift an earlier one's fan count over a threshold, so revised flows are judged
+    A later flow can lift an earlier one's fan count over a threshold, so revised flows are tested
     again. Counts only ever rise, so no alert has to be taken back.
     """
 
@@ -108,15 +110,19 @@ class ErrorMonitor(StreamJob):
     """Keep error counts per run and application, from a score log that may repeat rows.
 
     A repeat may come at any distance, so every key seen stays in state. That state is kept in
-    RocksDB, on the executors' disks and in the checkpoint, since it outgrows any heap.
+    RocksDB, on the executors' disks and in the checkpoint, since it outgrows any heap. It is cut
+    into ``state_partitions`` parts at the first start, for good.
     """
 
     output_mode = "update"
-    _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
     _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int):
         super().__init__(spark, folder)
+        self.settings = {
+            "spark.sql.shuffle.partitions": str(state_partitions),
+            "spark.sql.streaming.stateStore.providerClass": self._ROCKSDB,
+        }
         schema = declared(("run_id", APPLICATION))
         for name in ("failed", "scored", "attacks", "errors", "false_negatives"):
             schema.add(name, "long")
@@ -138,12 +144,11 @@ class ErrorMonitor(StreamJob):
 
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(self._STATE_STORE)
-        self.spark.conf.set(self._STATE_STORE, self._ROCKSDB)
-        try:
+        with ExitStack() as restore:
+            for name, value in self.settings.items():
+                restore.callback(self.spark.conf.set, name, self.spark.conf.get(name))
+                self.spark.conf.set(name, value)
             return super().start(inbox, **trigger)
-        finally:
-            self.spark.conf.set(self._STATE_STORE, usual)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         if self.counts.has(batch):

@@ -10,6 +10,7 @@ from flowlantern.operators.labels import (
     REPORT_END,
     REPORT_START,
     REPORTED_FROM,
+    candidates,
     usable_reports,
     with_first_report,
     with_label,
@@ -36,7 +37,7 @@ ALLOWED_LATENESS_MS = 600_000
 class FanCounter(StreamJob):
     """Keep exact fan counts for the flows that arrive in time, and set the ``late`` ones aside.
 
-    Lateness is judged by each record's own ``received_ms``, not by a watermark, so it does not
+    Lateness is told by each record's own ``received_ms``, not by a watermark, so it does not
     depend on where batches begin. A flow's counts are final once that allowance has passed.
     """
 
@@ -108,12 +109,13 @@ class AttackCounter(StreamJob):
 class Relabeller(StreamJob):
     """Raise the labels of stored flows as attack reports come in; only changed rows are written."""
 
+    # All of these make the table's key, so that Spark can filter on them before it merges batches.
     FLOW_COLUMNS = ("flow_id", *PORT_KEYS, FIRST_SEEN, LAST_SEEN)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = declared((*self.FLOW_COLUMNS, "label", REPORTED_FROM))
-        self.flows = ChangeLog(spark, f"{folder}/flows", schema, ["flow_id"], FIRST_SEEN)
+        self.flows = ChangeLog(spark, f"{folder}/flows", schema, self.FLOW_COLUMNS, FIRST_SEEN)
 
     def store_flows(self, flows: DataFrame) -> None:
         """Store the traffic as normal, before the first report. A second call changes nothing."""
@@ -126,7 +128,7 @@ class Relabeller(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         start, end = map(F.lit, rows.agg(F.min(REPORT_START), F.max(REPORT_END)).first())
         in_reach = self.flows.read((F.col(LAST_SEEN) >= start) & (F.col(FIRST_SEEN) <= end))
-        stored = materialize(in_reach.withColumnRenamed(REPORTED_FROM, "before"))
+        stored = materialize(candidates(in_reach, rows).withColumnRenamed(REPORTED_FROM, "before"))
         earlier = F.col(REPORTED_FROM) < F.col("before")
         changed = with_first_report(stored, rows).where(
             F.col(REPORTED_FROM).isNotNull() & (F.col("before").isNull() | earlier)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet
 import pytest
@@ -148,7 +149,12 @@ def test_capture_queries_match_a_record_by_record_reading(spark, data_dir):
     assert_rows(captures.capture_inventory(spark, data_dir), [summary for summary, _ in read])
     assert_rows(captures.read_capture_packets(spark, data_dir), packets)
     assert_rows(captures.read_ground_truth(spark, data_dir), sum(lists, []))
-    assert_rows(
-        captures.extract_capture_flows(spark, data_dir).drop(APPLICATION),
-        map(brute_force.flow_row, brute_force.cut_flows(packets)),
-    )
+    flows = list(map(brute_force.flow_row, brute_force.cut_flows(packets)))
+    assert_rows(captures.extract_capture_flows(spark, data_dir).drop(APPLICATION), flows)
+
+    per_file = Counter(flow[0] for flow in flows)
+    report = captures.capture_extraction_report(spark, data_dir)
+    assert_rows(report, [(*summary, per_file[summary[0]]) for summary, _ in read])
+    lines = [line for path, data in files if path.endswith(".gt") for line in data.splitlines()[1:]]
+    bad_lines = sum(bool(line.strip()) for line in lines) - sum(map(len, lists))
+    assert captures.rejected_truth_lines(spark, data_dir).count() == bad_lines

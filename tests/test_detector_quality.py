@@ -1,10 +1,11 @@
-"""The model queries that SQL cannot state, judged by held-out quality on the sample tables."""
+"""The model queries that SQL cannot state, tested by held-out quality on the sample tables."""
 
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from flowlantern.models import cells
 from flowlantern.models.detector import Detector
 from flowlantern.models.matrix import CODED_FEATURES
 from flowlantern.plans import studies
@@ -69,7 +70,10 @@ def test_forest_top_features(spark, data_dir):
     assert top.importance.is_monotonic_decreasing and 20 / 67 <= top.importance.sum() <= 1
 
 
-def test_approx_nearest_flows(spark, data_dir, everything):
+def test_approx_nearest_flows(spark, data_dir, everything, monkeypatch):
+    # The sample would fit in one cell, where the search is exact.
+    monkeypatch.setattr(cells, "CELL_ROWS", 50)
+    monkeypatch.setattr(cells, "SETTLED_ROWS", 300)
     found = detectors.approx_nearest_flows(spark, data_dir).toPandas()
     train = np.stack(everything.query("split == 'train'").features)
     test = everything.query("split == 'test'").features

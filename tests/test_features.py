@@ -111,6 +111,11 @@ def test_features_derived_before_scaling_keep_their_units(spark):
     assert_rows(found.select("flow_efficiency", PACKETS), [(60.0, 1.0), (1500.0, -1.0)], 1e-5)
 
 
+def test_rows_left_out_of_the_fit_do_not_move_the_scale(spark):
+    flows = flow_table(spark, [flow(**{PACKETS: packets}) for packets in (2, 4, 103)])
+    assert_rows(flow_features(flows, fit_on="flow_id < 2").select(PACKETS), [(-1.0,), (1.0,), (100.0,)])
+
+
 def test_extra_families_add_columns_but_never_replace_one(spark):
     encoded = with_indicators(with_duration(with_fan_counts(flow_table(spark, [flow()]))))
     extra = [lambda _: {"protocol_anomaly": F.lit(7), "is_web": F.col("dst_port") == 80}]

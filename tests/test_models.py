@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlantern.models import forest, neighbours
+from flowlantern.models import cells, forest
 from flowlantern.models.detector import Detector
 from flowlantern.models.forest import ForestSettings, random_forest, score_variants, top_features
 from flowlantern.models.isolation import isolation_scores
@@ -33,8 +33,10 @@ def planted(spark):
 
 @pytest.mark.parametrize("across_folds", [False, True])
 def test_neighbours_are_exact_with_copies_ties_and_outliers(spark, monkeypatch, across_folds):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 40)
-    monkeypatch.setattr(neighbours, "LANE_ROWS", 150)
+    # So small that the tree gets several levels, and its cells several shards and lanes.
+    sizes = {"BRANCHES": 5, "CELL_ROWS": 8, "SETTLED_ROWS": 45, "SHARD_ROWS": 20, "LANE_ROWS": 150}
+    for name, size in sizes.items():
+        monkeypatch.setattr(cells, name, size)
     chance = np.random.default_rng(1)
     points = np.concatenate(
         [
@@ -57,6 +59,12 @@ def test_neighbours_are_exact_with_copies_ties_and_outliers(spark, monkeypatch,
     assert_rows(nearest_rows(rows, rows, 7, across_folds=across_folds), expected)
 
 
+def test_a_table_of_nothing_but_copies_gives_the_lowest_ids(spark):
+    rows = matrix(spark, np.ones((50, 2)), [0] * 50)
+    found = nearest_rows(rows, rows, 2).select("neighbour_rank", "neighbour_id")
+    assert_rows(found, [(1, 0), (2, 1)] * 50)
+
+
 def test_a_tied_vote_of_too_few_neighbours_is_normal(spark):
     train, test = matrix(spark, [[0.0], [2.0]], [0, 1]), matrix(spark, [[1.5]], [1], first_id=9)
     assert_rows(knn_classify(train, test, 9).select("flow_id", "score", "prediction"), [(9, 0.5, 0)])

@@ -111,7 +111,7 @@ def test_later_flows_raise_an_earlier_flows_alert_once(spark, tmp_path):
 def test_repeated_scores_count_once_across_batches_and_stops(spark, tmp_path):
     missed, failed = (1, 7, None, 0, 1, 0, 0.1), (2, 7, None, None, 1, None, 0.3)
     caught = (3, 7, None, 1, 1, 1, 0.9)
-    job = ErrorMonitor(spark, str(tmp_path))
+    job = ErrorMonitor(spark, str(tmp_path), state_partitions=2)
     deliver(job, constant_table(spark, [missed, missed], SCORE_SCHEMA))
     deliver(job, constant_table(spark, [failed], SCORE_SCHEMA), stop_after=job.counts)
     deliver(job, constant_table(spark, [missed, failed, caught], SCORE_SCHEMA))

@@ -88,12 +88,12 @@ def test_touching_intervals_match_but_swapped_ports_do_not(spark):
 
 
 def test_long_chains_cycles_and_loners_in_the_attack_graph(spark):
-    chain = [f"c{number:03}" for number in random.Random(2).sample(range(150), 150)]
+    chain = [f"c{number:04}" for number in random.Random(2).sample(range(9000), 9000)]
     others = [("x", "y"), ("y", "x"), ("y", "z"), ("self", "self"), ("b", "m"), ("a", "m")]
     attacks = constant_table(spark, [*zip(chain, chain[1:]), *others, ("a", "m")], EDGES)
     assert_rows(
         host_groups(attacks),
-        [(host, "c000", 150, 149) for host in chain]
+        [(host, "c0000", 9000, 8999) for host in chain]
         + [(host, "x", 3, 3) for host in "xyz"]
         + [(host, "a", 3, 3) for host in "abm"]
         + [("self", "self", 1, 1)],
