@@ -69,7 +69,9 @@ def class_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     normals, attacks = tn + fp, tp + fn
     total = normals + attacks
     macro = {name: (normal[name] + attack[name]) / 2 for name in attack}
-    weighted = {name: share(normal[name] * normals + attack[name] * attacks, total) for name in attack}
+    weighted = {
+        name: share(normal[name] * normals + attack[name] * attacks, total) for name in attack
+    }
 
     def line(name: str, values: dict[str, Column], support: Column) -> Column:
         named = [value.alias(rate) for rate, value in values.items()]

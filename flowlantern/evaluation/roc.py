@@ -105,6 +105,7 @@ def mean_roc(scored: DataFrame, by: Sequence[str] = (), points: int = GRID_POINT
 
     first = first_point_from(left)
     final = F.when(right == all_normals, last).otherwise(first_point_from(right) - 1)
+    covered = F.when((normals > 0) & (first <= final), F.sequence(first, final))
     along = (point_no * all_normals - left * last) / (normals * last)
     tpr = (F.col("attacks_so_far") - F.col("attacks") * (1 - along)) / F.col("attacks_total")
     pinned = F.when(point_no == 0, 0.0).when(point_no == last, 1.0).otherwise(tpr)
@@ -112,9 +113,7 @@ def mean_roc(scored: DataFrame, by: Sequence[str] = (), points: int = GRID_POINT
     steady = F.max("mean_tpr").over(Window.partitionBy(*by).orderBy("point_no"))
     return (
         _curve_steps(scored.where(F.col("fold").isNotNull()), [*by, "fold"])
-        .withColumn(
-            "point_no", F.explode(F.when((normals > 0) & (first <= final), F.sequence(first, final)))
-        )
+        .withColumn("point_no", F.explode(covered))
         .groupBy(*by, "point_no")
         .agg(F.avg(pinned).alias("mean_tpr"), F.count("*").cast("int").alias("folds"))
         .withColumn("mean_tpr", steady)

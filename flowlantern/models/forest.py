@@ -83,7 +83,10 @@ def random_forest(
 
 
 def top_features(
-    spark: SparkSession, model: RandomForestClassificationModel, names: Sequence[str], count: int = 20
+    spark: SparkSession,
+    model: RandomForestClassificationModel,
+    names: Sequence[str],
+    count: int = 20,
 ) -> DataFrame:
     """The features with the largest share in the forest's decrease of impurity."""
     shares = zip(names, model.featureImportances.toArray().tolist(), strict=True)
@@ -92,7 +95,7 @@ def top_features(
     return constant_table(spark, rows, "importance_rank int, feature string, importance double")
 
 
-def _node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+def node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
     """The model's nodes as MLlib saves them, with each node's share of attacks as its value."""
     folder = scratch_folder(spark)
     model.save(folder)
@@ -135,7 +138,7 @@ def score_variants(
                 random_forest(train, matrix, variants[index]).withColumn("variant", F.lit(index))
                 for index in indexes
             )
-        scores = subforest_means(spark, collect_nodes(_node_table(spark, model)), parts)
+        scores = subforest_means(spark, collect_nodes(node_table(spark, model)), parts)
         scored = matrix.select("*", F.posexplode_outer(scores).alias("variant", "score"))
         scored = scored.withColumn("variant", F.lit(indexes)[F.col("variant")])
         return with_verdict(scored, F.col("score")).drop("features")

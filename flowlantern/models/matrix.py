@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowlantern.functions.vectors import double_array, feature_array
@@ -18,8 +18,8 @@ from flowlantern.runtime import materialize
 from flowlantern.schema import APPLICATION, FEATURES
 
 CODED_FEATURES = (*FEATURES, APPLICATION)
-FEWEST_ROWS_PER_TRAINING_TASK = 3_000
-MOST_ROWS_PER_TRAINING_TASK = 250_000
+FEWEST_ROWS_PER_TASK = 3_000
+MOST_ROWS_PER_TASK = 250_000
 
 
 def of_application(features: DataFrame, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def feature_summary(*metrics: str) -> Column:
     return Summarizer.metrics(*metrics).summary(array_to_vector("features")).alias("summary")
 
 
-def _summarize(matrix: DataFrame, *metrics: str):
+def _summarize(matrix: DataFrame, *metrics: str) -> Row | None:
     """The summary of all rows. Grouping by a constant gives ``None``, not an error, for no rows."""
     found = matrix.groupBy(F.lit(True)).agg(feature_summary(*metrics)).collect()
     return found[0].summary if found else None
@@ -66,14 +66,9 @@ def fit_scaler(train: DataFrame, names: Sequence[str] = FEATURES) -> Scaler:
     found = _summarize(train, "count", "min", "max", "mean", "variance")
     if found is None:
         return Scaler(dict.fromkeys(names, (0.0, 0.0)))
-    to_population = (found["count"] - 1) / found["count"]
-    moments = zip(names, found.min, found.max, found.mean, found.variance, strict=True)
-    return Scaler(
-        {
-            name: (float(low), 0.0) if low == high else (float(mean), sqrt(variance * to_population))
-            for name, low, high, mean, variance in moments
-        }
-    )
+    deviations = np.sqrt(found.variance.toArray() * (found["count"] - 1) / found["count"])
+    summaries = np.column_stack([found.min, found.max, found.mean, deviations])
+    return Scaler.from_summaries(names, summaries.tolist())
 
 
 def standardize(matrix: DataFrame, scaler: Scaler) -> DataFrame:
@@ -84,13 +79,16 @@ def standardize(matrix: DataFrame, scaler: Scaler) -> DataFrame:
     return matrix.withColumn("features", scaled)
 
 
-def shift_nonnegative(matrix: DataFrame, train: DataFrame) -> DataFrame:
-    """Subtract each feature's training minimum; whatever lies below it becomes 0."""
+def fit_minima(train: DataFrame) -> Sequence[float]:
+    """Each feature's smallest value over the training rows."""
     found = _summarize(train, "min")
-    if found is None:
-        return matrix
+    return [0.0] * len(FEATURES) if found is None else found.min.toArray().tolist()
+
+
+def shift_nonnegative(matrix: DataFrame, minima: Sequence[float]) -> DataFrame:
+    """Subtract each feature's fitted minimum; whatever lies below it becomes 0."""
     shifted = F.zip_with(
-        "features", double_array(found.min), lambda value, low: F.greatest(value - low, F.lit(0.0))
+        "features", double_array(minima), lambda value, low: F.greatest(value - low, F.lit(0.0))
     )
     return matrix.withColumn("features", shifted)
 
@@ -105,7 +103,7 @@ def training_vectors(train: DataFrame) -> DataFrame:
     rows = train.count()
     if rows == 0:
         raise ValueError("there are no training rows")
-    tasks = ceil(max(sqrt(rows / FEWEST_ROWS_PER_TRAINING_TASK), rows / MOST_ROWS_PER_TRAINING_TASK))
+    tasks = ceil(max(sqrt(rows / FEWEST_ROWS_PER_TASK), rows / MOST_ROWS_PER_TASK))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return (
         train.repartition(tasks, "flow_id")

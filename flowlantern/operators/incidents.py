@@ -77,8 +77,8 @@ def _advance(hosts: DataFrame, steps: DataFrame, stride: int, join: Join) -> Dat
     Every host also hears from itself, at no distance, which carries its old route along.
     """
 
-    def links(rows: DataFrame, upstream: str, host: str, hops: int, jump: bool = False) -> DataFrame:
-        columns = F.col(upstream), F.col(host), F.lit(hops).cast("long"), F.lit(jump)
+    def links(rows: DataFrame, start: str, end: str, hops: int, jump: bool = False) -> DataFrame:
+        columns = F.col(start), F.col(end), F.lit(hops).cast("long"), F.lit(jump)
         return rows.select(*columns).toDF("host", "downstream", "length", "is_jump")
 
     def best(among: Column) -> Column:

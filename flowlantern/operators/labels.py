@@ -7,12 +7,12 @@ that key would be quadratic. Instead, flows and reports are laid on one timeline
 read with running aggregates, which are spread over tasks by time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.functions.arithmetic import flag, floor_to
+from flowlantern.functions.arithmetic import flag
 from flowlantern.operators.relational import fits_broadcast, union_all
 from flowlantern.operators.running import SLICE, running_minimum, running_sums
 from flowlantern.runtime import materialize
@@ -106,7 +106,7 @@ def _cell(time: Column, level: Column) -> Column:
     return F.call_function("shiftrightunsigned", time.bitwiseXOR(F.lit(-(1 << 63))), level)
 
 
-def _levels(keep) -> Column:
+def _levels(keep: Callable[[Column], Column]) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(63)), keep)
 
 

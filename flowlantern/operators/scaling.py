@@ -23,10 +23,15 @@ class Scaler:
         """Measure the non-null values of ``columns`` in one pass."""
         summary = "array(min({0}), max({0}), avg({0}), stddev_pop({0}))"
         found = rows.selectExpr(*[summary.format(f"double(`{name}`)") for name in columns]).first()
+        return cls.from_summaries(columns, found)
+
+    @classmethod
+    def from_summaries(cls, columns: Sequence[str], summaries: Sequence[Sequence]) -> "Scaler":
+        """Build from each column's minimum, maximum, mean and deviation."""
         return cls(
             {
                 name: (low or 0.0, 0.0) if low == high else (mean, deviation)
-                for name, (low, high, mean, deviation) in zip(columns, found, strict=True)
+                for name, (low, high, mean, deviation) in zip(columns, summaries, strict=True)
             }
         )
 

@@ -4,6 +4,7 @@ raw -> enriched (fan counts) -> labelled -> encoded (indicators, z-scores) -> fi
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +32,14 @@ from flowlantern.schema import (
     declared,
 )
 from flowlantern.sources.captures import (
+    CAPTURE_SUFFIX,
     list_captures,
     scan_captures,
     scanned_inventory,
     scanned_packets,
 )
 from flowlantern.sources.folders import folder_fingerprint
-from flowlantern.sources.ground_truth import read_attack_lists
+from flowlantern.sources.ground_truth import LIST_SUFFIX, read_attack_lists
 from flowlantern.sources.stages import StagedRun
 from flowlantern.sources.tables import write_table
 
@@ -103,6 +105,16 @@ def raw_stage(
     return run.csv("raw", CAPTURE_FLOW_SCHEMA, extract)
 
 
+def _encode(labelled: DataFrame) -> DataFrame:
+    timed = with_duration(labelled)
+    return with_indicators(Scaler.fit(timed, MEASURES).apply(timed))
+
+
+def _derive(encoded: DataFrame) -> DataFrame:
+    thresholds = Thresholds.fit(materialize(encoded.select(*RULE_MEASURES)))
+    return with_derived_features(encoded, thresholds)
+
+
 def feature_stages(
     run: StagedRun,
     flows: DataFrame,
@@ -113,21 +125,15 @@ def feature_stages(
     """Write the four stages that follow ``raw``, each from the stored one before it."""
     counted = (*key, *RAW_FIELDS, *FAN_COUNTS)
     described = (*key, *IDENTIFIERS, APPLICATION, "label")
-
-    def encode() -> DataFrame:
-        timed = with_duration(labelled)
-        return with_indicators(Scaler.fit(timed, MEASURES).apply(timed))
-
-    def derive() -> DataFrame:
-        thresholds = Thresholds.fit(materialize(encoded.select(*RULE_MEASURES)))
-        return with_derived_features(encoded, thresholds)
-
-    enriched = run.csv("enriched", declared(counted), lambda: with_fan_counts(flows, window_s))
-    labelled = run.csv(
-        "labelled", declared((*counted, "label")), lambda: with_label(enriched, read_truth())
+    stages = (
+        ("enriched", declared(counted), lambda rows: with_fan_counts(rows, window_s)),
+        ("labelled", declared((*counted, "label")), lambda rows: with_label(rows, read_truth())),
+        ("encoded", declared((*described, *MEASURES, *INDICATORS), scaled=True), _encode),
+        ("final", declared((*described, *FEATURES), scaled=True), _derive),
     )
-    encoded = run.csv("encoded", declared((*described, *MEASURES, *INDICATORS), scaled=True), encode)
-    return run.csv("final", declared((*described, *FEATURES), scaled=True), derive)
+    for name, schema, step in stages:
+        flows = run.csv(name, schema, partial(step, flows))
+    return flows
 
 
 def build_features(flows: DataFrame, truth: DataFrame, output_folder: str) -> DataFrame:
@@ -162,7 +168,8 @@ def prepare_dataset(
         return materialize(intervals)
 
     service_list = services.distinct().agg(F.bit_xor(F.xxhash64(*services.columns))).first()[0]
-    inputs = f"{folder_fingerprint(spark, captures_folder)} {service_list} {timeouts} {window_s}"
+    files = folder_fingerprint(spark, captures_folder, (CAPTURE_SUFFIX, LIST_SUFFIX))
+    inputs = f"{files} {service_list} {timeouts} {window_s}"
     run = StagedRun(spark, output_folder, resume=True, inputs=inputs)
     raw = raw_stage(run, captures_folder, services, timeouts)
     return Preparation(feature_stages(run, raw, read_truth, CAPTURE_FLOW_KEY, window_s), run)

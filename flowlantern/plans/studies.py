@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.evaluation.anomalies import score_histogram
@@ -106,7 +106,9 @@ def study_application(
     def isolation() -> DataFrame:
         flagged = isolation_verdicts(matrix, settings.isolation_trees, settings.contamination)
         held_out = flagged.where(~is_train())
-        write("isolation_histogram", score_histogram(held_out, ["threshold"], settings.contamination))
+        # The histogram shows the model's threshold beside the cut-off of the test scores.
+        histogram = score_histogram(held_out, ["threshold"], settings.contamination)
+        write("isolation_histogram", histogram)
         return held_out
 
     models = {
@@ -159,8 +161,9 @@ def study_all_applications(spark: SparkSession, store: str, output_folder: str)
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_table(rows, f"{output_folder}/{name}")
 
-    def named(scored: DataFrame, model: str, evaluation: str = "'test'") -> DataFrame:
-        return scored.selectExpr(f"'{model}' AS model", f"{evaluation} AS evaluation", *SCORE_COLUMNS)
+    def named(scored: DataFrame, model: str, evaluation: str | Column = "test") -> DataFrame:
+        names = {"model": F.lit(model), "evaluation": F.lit(evaluation)}
+        return scored.withColumns(names).select(*by, *SCORE_COLUMNS)
 
     def forest() -> DataFrame:
         detector = Detector.fit(train)
@@ -177,7 +180,7 @@ def study_all_applications(spark: SparkSession, store: str, output_folder: str)
         spark,
         lambda: named(ranked_by_log_odds(bayes_test_scores(matrix)), "naive_bayes"),
         lambda: named(forest(), "random_forest"),
-        lambda: named(cross_validate_forest(features), "random_forest", "'fold_' || fold"),
+        lambda: named(cross_validate_forest(features), "random_forest", F.expr("'fold_' || fold")),
     )
     scores = write("scores", union_all(evaluations))
     side_by_side(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.evaluation import confusion
 from flowlantern.models.matrix import (
+    fit_minima,
     fit_scaler,
     of_application,
     shift_nonnegative,
@@ -39,7 +40,9 @@ coded AS (
            n.application_name AS decoded_name
     FROM matrix m LEFT JOIN names n ON m.application_name = n.application_name)"""
 SPLIT_SQL = _SPLIT_TEMPLATE_SQL.format(strata="label", taken="true")
-HTTP_SPLIT_SQL = _SPLIT_TEMPLATE_SQL.format(strata="label", taken="lower(application_name) = 'http'")
+HTTP_SPLIT_SQL = _SPLIT_TEMPLATE_SQL.format(
+    strata="label", taken="lower(application_name) = 'http'"
+)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +172,7 @@ FROM cells JOIN moments USING (j) GROUP BY ALL"""
 def nonnegative_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-negative matrix that a multinomial model needs, shifted by the training minima."""
     matrix = whole_matrix(spark, data_dir)
-    shifted = shift_nonnegative(matrix, matrix.where(is_train()))
+    shifted = shift_nonnegative(matrix, fit_minima(matrix.where(is_train())))
     return shifted.select("flow_id", "split", "label", "features")
 
 

@@ -96,7 +96,8 @@ WITH {SPLIT_SQL},
 shifted AS (
     SELECT flow_id, label, split, j,
            greatest(x - min(x) FILTER (split = 'train') OVER (PARTITION BY j), 0) AS x
-    FROM (FROM cells UNION ALL SELECT flow_id, label, split, fold, 67, application_code FROM coded)),
+    FROM (FROM cells
+          UNION ALL SELECT flow_id, label, split, fold, 67, application_code FROM coded)),
 weights AS (
     SELECT 2 * label - 1 AS side, j, ln(count(*)) AS prior,
            ln((sum(x) + 1e-40) / (sum(sum(x)) OVER (PARTITION BY label) + 67e-40)) AS weight
@@ -179,7 +180,8 @@ def score_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, unlabelled flow records, scored by a detector trained on an earlier night."""
     folder = new_folder(spark, "scoring")
     Detector.fit(feature_matrix(training_set(spark, data_dir))).save(f"{folder}/detector")
-    return score_flows(load_table(spark, data_dir, "flows"), f"{folder}/detector", f"{folder}/scores")
+    flows = load_table(spark, data_dir, "flows")
+    return score_flows(flows, f"{folder}/detector", f"{folder}/scores")
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ FEATURE_LIST_SQL = f"[{', '.join(f'{name}::DOUBLE' for name in FEATURES)}]"
 _OCTET_SQL = "try_cast(regexp_extract(split_part({}, '.', 1), '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)"
 _IP_CLASS_SQL = """
     CASE WHEN {0} < 0 THEN 'unknown' WHEN {0} < 128 THEN 'a' WHEN {0} < 192 THEN 'b'
-         WHEN {0} < 224 THEN 'c' WHEN {0} < 240 THEN 'd' WHEN {0} < 256 THEN 'e' ELSE 'unknown' END"""
+         WHEN {0} < 224 THEN 'c' WHEN {0} < 240 THEN 'd' WHEN {0} < 256 THEN 'e'
+         ELSE 'unknown' END"""
 _PORT_CLASS_SQL = """
     CASE WHEN {0} < 0 THEN 'unknown' WHEN {0} < 1024 THEN 'well_known'
          WHEN {0} < 49152 THEN 'registered' WHEN {0} < 65536 THEN 'dynamic' ELSE 'unknown' END"""
@@ -61,7 +62,8 @@ _DERIVED_SQL = """
     abs(fan_total_src - fan_total_dst) AS connection_asymmetry,
     fan_total_src * fan_total_dst AS connection_intensity,
     src2dst_mean_piat_ms / nullif(dst2src_mean_piat_ms + 1e-6, 0) AS piat_ratio_src2dst,
-    bidirectional_stddev_piat_ms / nullif(bidirectional_mean_piat_ms + 1e-6, 0) AS piat_ratio_stddev,
+    bidirectional_stddev_piat_ms / nullif(bidirectional_mean_piat_ms + 1e-6, 0)
+        AS piat_ratio_stddev,
     1 - piat_ratio_stddev AS timing_regularity,
     bidirectional_packets / nullif(bidirectional_duration_ms + 1e-6, 0) AS burst_factor,
     src2dst_mean_ps / nullif(dst2src_mean_ps + 1e-6, 0) AS ps_ratio_src2dst,
@@ -169,7 +171,8 @@ def timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIMING_FEATURES_SQL = f"""{STAGES_SQL}
-SELECT flow_id, piat_ratio_src2dst, piat_ratio_stddev, timing_regularity, burst_factor FROM derived"""
+SELECT flow_id, piat_ratio_src2dst, piat_ratio_stddev, timing_regularity, burst_factor
+FROM derived"""
 
 
 def protocol_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +194,8 @@ def packet_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PACKET_FEATURES_SQL = f"""{STAGES_SQL}
-SELECT flow_id, ps_ratio_src2dst, ps_variation_ratio, flow_efficiency, flow_regularity FROM derived"""
+SELECT flow_id, ps_ratio_src2dst, ps_variation_ratio, flow_efficiency, flow_regularity
+FROM derived"""
 
 
 def behavior_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ _CURVE_TEMPLATE_SQL = """(
     SELECT {by}, row_number() OVER falling - 1 AS point_no, score AS threshold,
            sum(attacks) OVER falling::BIGINT AS tp, sum(normals) OVER falling::BIGINT AS fp,
            sum(attacks) OVER whole AS all_attacks, sum(normals) OVER whole AS all_normals
-    FROM (SELECT {by}, score, sum(label) AS attacks, sum(1 - label) AS normals FROM {rows} GROUP BY ALL
+    FROM (SELECT {by}, score, sum(label) AS attacks, sum(1 - label) AS normals
+          FROM {rows} GROUP BY ALL
           UNION ALL SELECT DISTINCT {by}, NULL, 0, 0 FROM {rows})
     WINDOW whole AS (PARTITION BY {by}),
            falling AS (PARTITION BY {by} ORDER BY score DESC NULLS FIRST)
@@ -102,7 +103,8 @@ CLASS_REPORT_SQL = f"""
 WITH {_LOG_SQL},
 counts AS (
     SELECT run_id, class, count(*) FILTER (label = class AND prediction = class) AS hits,
-           count(*) FILTER (prediction = class) AS called, count(*) FILTER (label = class) AS support,
+           count(*) FILTER (prediction = class) AS called,
+           count(*) FILTER (label = class) AS support,
            avg((label = prediction)::INT) AS accuracy
     FROM (SELECT *, unnest([0, 1]) AS class FROM held_out) GROUP BY ALL),
 classes AS (
@@ -207,7 +209,8 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on held-out anomaly scores at 7% contamination, cut off by the training scores."""
     log = _isolation_scores(spark, data_dir)
     held_out = log.where(HELD_OUT).select("run_id", "flow_id", "score").distinct()
-    flagged = anomalies.flag_anomalies(held_out, log.where(IN_FOLDS), ["run_id"], HTTP.contamination)
+    training = log.where(IN_FOLDS)
+    flagged = anomalies.flag_anomalies(held_out, training, ["run_id"], HTTP.contamination)
     return flagged.withColumnRenamed("prediction", "anomaly")
 
 
@@ -276,7 +279,8 @@ def best_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_SETTINGS_SQL = f"""
 SELECT model, count(*) AS runs, first(run_id ORDER BY round(auc, 9) DESC, run_id) AS best_run_id,
        first(auc ORDER BY round(auc, 9) DESC, run_id) AS best_auc,
-       coalesce(min(run_id) FILTER (model = 'knn' AND k = 9 OR model = 'random_forest' AND trees = 200),
+       coalesce(min(run_id) FILTER (model = 'knn' AND k = 9
+                                    OR model = 'random_forest' AND trees = 200),
                 best_run_id) AS chosen_run_id
 FROM (SELECT run_id, avg(auc) AS auc FROM ({FOLD_METRICS_SQL}) GROUP BY run_id)
 JOIN model_runs USING (run_id) WHERE auc IS NOT NULL GROUP BY model"""
@@ -362,7 +366,8 @@ def top_error_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_ERROR_APPLICATIONS_SQL = f"""
 SELECT run_id, ranking,
        row_number() OVER (PARTITION BY run_id, ranking
-                          ORDER BY value DESC NULLS LAST, application_name NULLS LAST)::INT AS position,
+                          ORDER BY value DESC NULLS LAST, application_name NULLS LAST
+       )::INT AS position,
        application_name, value
 FROM ({ERROR_REPORT_SQL})
 UNPIVOT INCLUDE NULLS (value FOR ranking IN (error_rate, miss_rate, error_share))

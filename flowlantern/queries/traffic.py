@@ -134,7 +134,7 @@ FLOW_LABELS_SQL = f"SELECT flow_id, {LABEL_SQL} AS label FROM flows f"
 
 
 def label_flows_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels with and without addresses in the match; a difference may be a coincidence of ports."""
+    """Labels with and without addresses in the match, to show which may be coincidences."""
     flows, truth = (load_table(spark, data_dir, name) for name in ("flows", "ground_truth"))
     by_port = with_label(flows, truth, name="port_label")
     return with_label(by_port, truth, ADDRESS_KEYS, "address_label", looked_up=flows).selectExpr(
@@ -201,9 +201,11 @@ links (host_ip, peer) AS (FROM attacks UNION SELECT dst_ip, src_ip FROM attacks)
 reached (host_ip, origin) AS (
     SELECT host_ip, host_ip FROM links
     UNION SELECT peer, origin FROM reached JOIN links USING (host_ip)),
-members AS (SELECT host_ip, min(origin) AS group_ip, count(*) AS group_hosts FROM reached GROUP BY ALL),
+members AS (
+    SELECT host_ip, min(origin) AS group_ip, count(*) AS group_hosts FROM reached GROUP BY ALL),
 totals AS (
-    SELECT group_ip, count(*) AS group_flows FROM attacks JOIN members ON src_ip = host_ip GROUP BY ALL)
+    SELECT group_ip, count(*) AS group_flows
+    FROM attacks JOIN members ON src_ip = host_ip GROUP BY ALL)
 SELECT host_ip, group_ip, group_hosts, group_flows FROM members JOIN totals USING (group_ip)"""
 
 

@@ -186,7 +186,7 @@ def scanned_inventory(scan: DataFrame) -> DataFrame:
 def read_packets(spark: SparkSession, folder: str) -> DataFrame:
     """The captures of a folder as one table of packet headers.
 
-    Store it as Parquet before joining it or reading it twice: until then Spark cannot know its size.
+    Store it as Parquet before joining it: until then Spark cannot know its size.
     """
     return scanned_packets(scan_captures(list_captures(spark, folder)))
 

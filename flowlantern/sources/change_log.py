@@ -18,7 +18,8 @@ def in_hours_of(rows: DataFrame, time_column: str, span_ms: int = 0) -> Column:
     """A filter for ``ChangeLog.read`` that opens only the hours which these rows touch."""
     start = F.col(time_column)
     hours = F.sequence(floor_to(start, HOUR_MS), floor_to(start + span_ms, HOUR_MS), F.lit(HOUR_MS))
-    return F.col("hour").isin([hour for (hour,) in rows.select(F.explode(hours)).distinct().collect()])
+    touched = rows.select(F.explode(hours)).distinct().collect()
+    return F.col("hour").isin([hour for (hour,) in touched])
 
 
 def in_hours_since(time_ms: int) -> Column:
@@ -82,7 +83,7 @@ class ChangeLog:
         return rows.select(*self.schema.names)
 
     def compact(self, keep: Column | str = "true") -> None:
-        """Store the current rows to ``keep`` as one snapshot; readers skip all batches before it."""
+        """Store the current rows to ``keep`` as a snapshot; readers skip the batches before it."""
         versions = self._versions()
         if len(versions) > 1:
             self._write(max(versions), self.read().where(keep), _SNAPSHOT)

@@ -39,11 +39,11 @@ def arrow_location(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, root.rstrip("/") + path
 
 
-def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of all files below ``folder``."""
+def folder_fingerprint(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> str:
+    """A digest of the names, sizes and times of the files below ``folder`` with these suffixes."""
     files, path = arrow_location(qualified(spark, folder))
     entries = files.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-    listing = sorted((entry.path, entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
+    listing = sorted((e.path, e.size, e.mtime_ns) for e in entries if e.path.endswith(suffixes))
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 

@@ -17,7 +17,7 @@ from flowlantern.schema import TRUTH_SCHEMA
 from flowlantern.sources.folders import exists, qualified
 
 LIST_FOLDER = "flows"
-LIST_PATTERN = "*.gt"
+LIST_SUFFIX = ".gt"
 
 # One field and the comma after it: quoted with doubled inner quotes, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
@@ -50,7 +50,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     # File paths come percent-encoded, where a plus sign stands for itself.
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return (
-        spark.read.text(root, lineSep="\n", pathGlobFilter=LIST_PATTERN, recursiveFileLookup=True)
+        spark.read.options(pathGlobFilter=f"*{LIST_SUFFIX}", recursiveFileLookup=True)
+        .text(root, lineSep="\n")
         .select(
             F.substr(full_path, F.lit(len(root) - len(LIST_FOLDER) + 1)).alias("path"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),

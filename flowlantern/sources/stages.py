@@ -64,7 +64,7 @@ class StagedRun:
         self._upstream = inputs
 
     def step(self, name: str, write: Callable[[str], object]) -> str:
-        """Have ``write`` add a version at the stage's path, unless it is current. Gives the path."""
+        """The stage's path, after ``write`` has added a version there unless one is current."""
         path = f"{self.folder}/{name}"
         version = latest_version(self.spark, path) if self.resume else None
         if version is None or read_note(self.spark, f"{version}/{_BUILT_FROM}") != self._upstream:

@@ -1,7 +1,5 @@
 """Running detection: rule alerts, model scores, and a watch on the detectors' errors."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +21,7 @@ from flowlantern.operators.quantiles import quantile_thresholds
 from flowlantern.operators.scaling import Scaler
 from flowlantern.plans.intake import EnrichedFlows
 from flowlantern.plans.studies import SCORE_COLUMNS
-from flowlantern.runtime import materialize
+from flowlantern.runtime import materialize, session_settings
 from flowlantern.schema import (
     APPLICATION,
     FEATURE_SCHEMA,
@@ -35,6 +33,7 @@ from flowlantern.schema import (
 from flowlantern.sources.change_log import ChangeLog
 from flowlantern.sources.tables import read_table, write_table
 from flowlantern.streaming.job import StreamJob
+from flowlantern.streaming.totals import RunningTotals
 
 ALERT_RULES = (
     "potential_scan",
@@ -123,40 +122,36 @@ class ErrorMonitor(StreamJob):
             "spark.sql.shuffle.partitions": str(state_partitions),
             "spark.sql.streaming.stateStore.providerClass": self._ROCKSDB,
         }
-        schema = declared(("run_id", APPLICATION))
-        for name in ("failed", "scored", "attacks", "errors", "false_negatives"):
-            schema.add(name, "long")
-        self.counts = ChangeLog(spark, f"{folder}/counts", schema, key=["run_id", APPLICATION])
+        amounts = {
+            "failed": F.count_if(~is_scored()),
+            "scored": F.count_if(is_scored()),
+            "attacks": F.count_if(is_scored() & (F.col("label") == 1)),
+            "errors": F.count_if(is_scored() & F.col("is_error")),
+            "false_negatives": F.count_if(is_scored() & F.col("is_false_negative")),
+        }
+        key = declared(("run_id", APPLICATION))
+        self.totals = RunningTotals(spark, f"{folder}/counts", key, amounts)
 
     def watch(self, inbox: str) -> DataFrame:
-        log = self.spark.readStream.schema(SCORE_SCHEMA).parquet(inbox)
+        # Unlike ``dropDuplicates``, an aggregation merges a row's copies before it shuffles them.
+        # In a stream the current time is the batch's, so a row is new if it was seen at one time.
         return (
-            mark_errors(log.dropDuplicates(["flow_id", "run_id"]))
-            .groupBy("run_id", APPLICATION)
-            .agg(
-                F.count_if(~is_scored()).alias("failed"),
-                F.count_if(is_scored()).alias("scored"),
-                F.count_if(is_scored() & (F.col("label") == 1)).alias("attacks"),
-                F.count_if(is_scored() & F.col("is_error")).alias("errors"),
-                F.count_if(is_scored() & F.col("is_false_negative")).alias("false_negatives"),
-            )
+            self.spark.readStream.schema(SCORE_SCHEMA)
+            .parquet(inbox)
+            .withColumn("seen", F.current_timestamp())
+            .groupBy(*SCORE_SCHEMA.names)
+            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+            .where("is_new")
         )
 
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts.
-        with ExitStack() as restore:
-            for name, value in self.settings.items():
-                restore.callback(self.spark.conf.set, name, self.spark.conf.get(name))
-                self.spark.conf.set(name, value)
+        with session_settings(self.spark, self.settings):
             return super().start(inbox, **trigger)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.counts.has(batch):
-            # Spark saves a batch's state only while its rows are being consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.counts.commit(batch, rows)
+        self.totals.add(batch, mark_errors(rows))
 
     def read(self) -> DataFrame:
         miss_rate = F.try_divide(100 * F.col("false_negatives"), "attacks")
-        return self.counts.read().withColumn("miss_rate", miss_rate)
+        return self.totals.log.read().withColumn("miss_rate", miss_rate)

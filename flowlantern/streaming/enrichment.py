@@ -15,7 +15,6 @@ from flowlantern.operators.labels import (
     with_first_report,
     with_label,
 )
-from flowlantern.operators.relational import join_groups
 from flowlantern.plans.intake import EnrichedFlows
 from flowlantern.runtime import materialize
 from flowlantern.schema import (
@@ -30,6 +29,7 @@ from flowlantern.schema import (
 )
 from flowlantern.sources.change_log import ChangeLog
 from flowlantern.streaming.job import StreamJob
+from flowlantern.streaming.totals import RunningTotals
 
 ALLOWED_LATENESS_MS = 600_000
 
@@ -64,46 +64,30 @@ class FanCounter(StreamJob):
 class AttackCounter(StreamJob):
     """Label arriving flows, and keep traffic and attack totals per minute and application.
 
-    The totals live in a table and not in stream state, so a flow may be late by any time.
+    A flow counts in the minute in which it began, however late it arrives.
     """
 
-    KEY = ("minute_ms", APPLICATION)
-    TOTALS = ("flows", "bytes", "attack_flows", "attack_bytes")
-
     def __init__(self, spark: SparkSession, folder: str, truth: DataFrame):
         super().__init__(spark, folder)
         self.truth = truth
-        schema = StructType().add("minute_ms", "long").add(APPLICATION, "string")
-        for name in self.TOTALS:
-            schema.add(name, "long")
-        self.totals = ChangeLog(spark, f"{folder}/totals", schema, key=self.KEY)
+        key = StructType().add("minute_ms", "long").add(APPLICATION, "string")
+        amounts = {
+            "flows": F.count("*"),
+            "bytes": F.sum(BYTES),
+            "attack_flows": F.sum("label"),
+            "attack_bytes": F.sum(F.col("label") * F.col(BYTES)),
+        }
+        self.totals = RunningTotals(spark, f"{folder}/totals", key, amounts)
 
     def watch(self, inbox: str) -> DataFrame:
         return self.spark.readStream.schema(FLOW_SCHEMA).parquet(inbox)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        added = materialize(
-            with_label(rows, self.truth)
-            .groupBy(floor_to(F.col(FIRST_SEEN), 60_000).alias("minute_ms"), APPLICATION)
-            .agg(
-                F.count("*").alias("flows"),
-                F.sum(BYTES).alias("bytes"),
-                F.sum("label").alias("attack_flows"),
-                F.sum(F.col("label") * F.col(BYTES)).alias("attack_bytes"),
-            )
-        )
-        earliest = added.agg(F.min("minute_ms")).first()[0]
-        stored = self.totals.read(F.col("minute_ms") >= F.lit(earliest))
-        updated = (
-            join_groups(stored, added, self.KEY, "left_semi")
-            .unionByName(added)
-            .groupBy(*self.KEY)
-            .agg(*[F.sum(name).alias(name) for name in self.TOTALS])
-        )
-        self.totals.commit(batch, updated)
+        minute = floor_to(F.col(FIRST_SEEN), 60_000)
+        self.totals.add(batch, with_label(rows, self.truth).withColumn("minute_ms", minute))
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.log.read()
 
 
 class Relabeller(StreamJob):

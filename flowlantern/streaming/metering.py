@@ -90,14 +90,18 @@ class FlowMeter(StreamJob):
         self.open.commit(batch, flows.where(~timed_out))
         self.finished.commit(2 * batch, done.union(gone.select(*FLOW_COLUMNS, F.lit(True))))
 
-    def _assemble_again(self, packets: DataFrame, was_open: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _assemble_again(
+        self, packets: DataFrame, was_open: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         """The known flows that new packets can change, and the flows that take their place.
 
         A flow that began a whole active timeout before a packet can be changed by it no more.
         """
         conversation, active_ms = list(CONVERSATION), self.timeouts.active_ms
         touched = materialize(
-            with_conversation_key(packets).groupBy(*conversation).agg(F.min("ts_ms").alias("from_ms"))
+            with_conversation_key(packets)
+            .groupBy(*conversation)
+            .agg(F.min("ts_ms").alias("from_ms"))
         )
         recent = in_hours_since((touched.agg(F.min("from_ms")).first()[0] or 0) - active_ms)
         finished = self.finished.read(recent).where("NOT withdrawn")

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from flowlantern.models.forest import ForestSettings
 from flowlantern.schema import TRUTH_SCHEMA
 
 
@@ -66,7 +67,9 @@ def read_attack_list(path: str, data: bytes) -> list[tuple]:
     return rows
 
 
-def cut_flows(packets: Iterable[tuple], idle_ms: int = 60_000, active_ms: float = 120_000) -> list[list]:
+def cut_flows(
+    packets: Iterable[tuple], idle_ms: int = 60_000, active_ms: float = 120_000
+) -> list[list]:
     """The packets of each flow, from one walk through all packets in time order."""
     flows = defaultdict(list)
     for packet in sorted(packets, key=lambda packet: (packet[2], packet[1])):
@@ -106,6 +109,19 @@ def auc(rows: Iterable) -> float:
     return float((np.sign(attacks[:, None] - normals).mean() + 1) / 2)
 
 
+def forest_score(nodes: Iterable, point: list[float], settings: ForestSettings) -> float:
+    """One point's score, from walking a node table until a leaf or a limit of the settings."""
+    by_id, values = {(node.tree, node.node): node for node in nodes}, []
+    for tree in range(settings.trees):
+        node = by_id[tree, 0]
+        for _ in range(settings.max_depth):
+            if node.left >= 0 and node.rows >= settings.min_split:
+                goes_left = point[node.feature] <= node.threshold
+                node = by_id[tree, node.left if goes_left else node.right]
+        values.append(node.value)
+    return statistics.mean(values)
+
+
 def isolation_score(train: np.ndarray, point: np.ndarray, trees: int, size: int) -> float:
     """One point's anomaly score, following only its own path through fresh random trees."""
     random = np.random.default_rng(0)

@@ -25,7 +25,7 @@ ODD_NAMES = (
     'back\\slash\\"/a=b',
     "line\nbreak\r\nand\rreturn",
     "#hash\t\0",
-    "Télémètre 測定器   🛰",
+    "Télémètre 測定器 \u2028 🛰",
     "long" * 300,
 )
 
@@ -66,7 +66,9 @@ def data_folder(folder: Path, **tables: DataFrame) -> str:
     return str(folder)
 
 
-def matrix(spark: SparkSession, points: np.ndarray, labels: Iterable[int], first_id: int = 0) -> DataFrame:
+def matrix(
+    spark: SparkSession, points: np.ndarray, labels: Iterable[int], first_id: int = 0
+) -> DataFrame:
     """A feature matrix whose rows are dealt to five folds in turn."""
     rows = [
         (first_id + i, int(label), i % 5, [float(value) for value in point])
@@ -89,7 +91,7 @@ def frame(
     if ":" in src:
         network = struct.pack(">HIHBB", 0x86DD, 6 << 28, 0, protocol, 64) + addresses
     else:
-        fixed = struct.pack(">HBBHHHBBH", 0x0800, 0x45 + options, 0, 0, 0, fragment, 64, protocol, 0)
+        fixed = struct.pack(">HB5xHBB2x", 0x0800, 0x45 + options, fragment, 64, protocol)
         network = fixed + addresses + b"\1" * 4 * options
     return b"\2" * 12 + b"\x81\0\0\7" * vlans + network + struct.pack(">HH", *ports)
 
@@ -102,7 +104,8 @@ def capture(
     parts = [struct.pack(f"{order}IHHIIII", magic, 2, 4, 0, 0, 65_535, link)]
     for ms, data in records:
         fraction = (ms % 1000 + 1) * ticks - 1
-        parts += [struct.pack(f"{order}IIII", ms // 1000, fraction, len(data), len(data) + 100), data]
+        header = struct.pack(f"{order}IIII", ms // 1000, fraction, len(data), len(data) + 100)
+        parts += [header, data]
     return b"".join(parts)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowlantern.operators import relational
-from flowlantern.runtime import build_session
+from flowlantern.runtime import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,11 +32,8 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     }
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

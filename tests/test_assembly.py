@@ -23,7 +23,9 @@ def test_timeouts_cut_at_their_exact_boundaries(spark):
         "both": [0, 59_000, 120_000],
     }
     rows = [
-        (name, i, time, "a", "b", 1, 2, 6, 60) for name in times for i, time in enumerate(times[name])
+        (name, i, time, "a", "b", 1, 2, 6, 60)
+        for name in times
+        for i, time in enumerate(times[name])
     ]
     packets = constant_table(spark, [*rows, ("no IP", 1, 0, *[None] * 5, 60)], PACKET_SCHEMA)
     starts = {"idle": [119_999], "active": [150_000, 300_000], "edge": [120_000], "both": [120_000]}
@@ -63,7 +65,8 @@ def test_packets_know_their_flow_direction_and_gap(spark):
         for flow in cut_flows(set(rows), 6, 12)
         for i, packet in enumerate(flow)
     ]
-    assert_rows(assign_packets(constant_table(spark, rows, PACKET_SCHEMA), Timeouts(6, 12)), expected)
+    packets = constant_table(spark, rows, PACKET_SCHEMA)
+    assert_rows(assign_packets(packets, Timeouts(6, 12)), expected)
 
 
 def test_no_packets_give_no_flows(spark):

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet
 import pytest
@@ -49,7 +50,7 @@ def test_headers_are_decoded_in_every_byte_order_and_resolution(spark, tmp_path)
     records = [(5000 - i, data) for i, data in enumerate(frames)]
     files = {
         f"{i}.pcap": capture(records, order, nanoseconds)
-        for i, (order, nanoseconds) in enumerate([("<", False), ("<", True), (">", False), (">", True)])
+        for i, (order, nanoseconds) in enumerate(product("<>", (False, True)))
     }
     expected = [
         (name, i + 1, 5000 - i, *header, len(data) + 100)
@@ -114,9 +115,9 @@ def test_attack_lists_are_read_by_header_and_bad_lines_set_aside(spark, tmp_path
     bad = ["tcp,80,1,1,1,a", "6,80,1,1,1", "6,80,1,1,1,a,b", "6,2147483648,1,1,1,a", header]
     bad += ["6,80,1.0,1,1,a", "6,80,1,,1,a", '6,80,1,1,1,"open', "6,\t80,1,1,1,a"]
     files = {
-        "flows/a +%41.gt": "\r\n".join(["﻿" + header, "", *bad, "  ", *good]).encode(),
-        "flows/deep/b.gt": b"src_port,dst_port,protocol,dst_ip,first_timestamp_ms,last_timestamp_ms\n"
-        b"1,2,3, x ,4,5\n",
+        "flows/a +%41.gt": "\r\n".join(["\ufeff" + header, "", *bad, "  ", *good]).encode(),
+        "flows/deep/b.gt": b"src_port,dst_port,protocol,dst_ip,"
+        b"first_timestamp_ms,last_timestamp_ms\n1,2,3, x ,4,5\n",
         "flows/empty.gt": b"",
         "elsewhere.gt": f"{header}\n{good[0]}".encode(),
     }
@@ -142,7 +143,8 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
 def test_capture_queries_match_a_record_by_record_reading(spark, data_dir):
     archive = pyarrow.parquet.read_table(f"{data_dir}/capture_files.parquet").to_pydict()
     files = list(zip(archive["path"], archive["content"]))
-    read = [brute_force.read_capture(*f) for f in files if f[0].endswith(".pcap") and "/" not in f[0]]
+    at_the_top = [file for file in files if "/" not in file[0]]
+    read = [brute_force.read_capture(*file) for file in at_the_top if file[0].endswith(".pcap")]
     packets = [packet for _, packets in read for packet in packets]
     lists = [brute_force.read_attack_list(*file) for file in files if file[0].endswith(".gt")]
 

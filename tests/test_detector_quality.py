@@ -164,7 +164,7 @@ def test_the_all_application_study_cross_validates_and_saves(spark, data_dir, ev
     assert len(found) == 7 and folds.test_rows.sum() == len(everything)
     assert found.query("model == 'random_forest'").auc.min() >= 0.85
     bayes = database(data_dir).sql(detectors.NAIVE_BAYES_SCORES_SQL).df().eval("score = log_odds")
-    assert found.query("model == 'naive_bayes'").auc.item() == pytest.approx(auc(bayes.itertuples()))
+    assert found.set_index("model").auc["naive_bayes"] == pytest.approx(auc(bayes.itertuples()))
     report = read_table(spark, f"{tmp_path}/error_report").toPandas()
     assert report.errors.sum() == (folds.fp + folds.fn).sum()
     assert read_table(spark, f"{tmp_path}/top_errors").count() == 30

@@ -62,4 +62,5 @@ def test_ties_count_half_and_rates_are_zero_without_alarms(spark):
 def test_percentages_take_exact_halves_to_even(spark):
     expected = [(1, 800, 0.12), (3, 800, 0.38), (23, 4000, 0.58), (2, 3, 66.67), (0, 0, None)]
     counts = constant_table(spark, [row[:2] for row in expected], "part long, whole long")
-    assert_rows(counts.select("*", percentage(F.col("part"), F.col("whole"))), expected, tolerance=0)
+    found = counts.select("*", percentage(F.col("part"), F.col("whole")))
+    assert_rows(found, expected, tolerance=0)

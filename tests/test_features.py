@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from flowlantern.functions.network import ip_class, port_class, protocol_bucket, usable_address
@@ -26,7 +25,7 @@ def assert_maps(spark, function, data_type, expected):
 
 
 def test_address_classes(spark):
-    octets = {0: "a", 127: "a", 128: "b", 191: "b", 192: "c", 223: "c", 224: "d", 239: "d", 240: "e"}
+    octets = dict(zip((0, 127, 128, 191, 192, 223, 224, 239, 240), "aabbccdde"))
     odd = ["256.0.0.1", "-1.0.0.0", "fe80::1", "", None, "99999999999.0.0.1", "1e1.0", "\t10.0.0.1"]
     expected = {f"{octet}.0.0.1": name for octet, name in octets.items()}
     expected |= {" 010 .x": "a", "255": "e"} | dict.fromkeys(odd, "unknown")
@@ -58,7 +57,8 @@ def test_z_scores_use_the_population_and_survive_constant_and_empty_columns(spar
 def test_thresholds_interpolate_and_are_null_without_values(spark):
     values = constant_table(spark, [(i, None) for i in (4, 1, None, 3, 2)], "a int, b int")
     found = quantile_thresholds(values, [("a", 95), ("a", 0), ("a", 100), ("b", 5)])
-    assert_rows(found, [("a", 95, 4, 3.85), ("a", 0, 4, 1.0), ("a", 100, 4, 4.0), ("b", 5, 0, None)])
+    expected = [("a", 95, 4, 3.85), ("a", 0, 4, 1.0), ("a", 100, 4, 4.0), ("b", 5, 0, None)]
+    assert_rows(found, expected)
 
 
 def test_thresholds_are_exact_where_values_crowd_or_span_all_magnitudes(spark):
@@ -78,9 +78,8 @@ def test_quantiles_are_exact_across_slices_with_ties_and_a_null_group(spark, as_
     groups = {"tied": chance.integers(0, 3, 901) * 1.0, None: chance.normal(size=700), "one": [7.0]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     fractions = [0.0, 0.05, 0.5, 1 - 0.07, 1.0]
-    found = exact_quantiles(constant_table(spark, rows, "g string, x double"), ["g"], "x", fractions)
     assert_rows(
-        found,
+        exact_quantiles(constant_table(spark, rows, "g string, x double"), ["g"], "x", fractions),
         [(g, q, len(x), float(np.quantile(x, q))) for g, x in groups.items() for q in fractions],
     )
 
@@ -98,7 +97,8 @@ def test_approximate_thresholds_stay_within_their_rank_error(spark, data_dir):
 
 def test_every_rule_fires_on_the_traffic_it_describes(spark, tmp_path):
     flows = flow_table(spark, flows_that_trip_every_rule())
-    folder = data_folder(tmp_path, flows=flows, ground_truth=constant_table(spark, [], TRUTH_SCHEMA))
+    no_reports = constant_table(spark, [], TRUTH_SCHEMA)
+    folder = data_folder(tmp_path, flows=flows, ground_truth=no_reports)
     built = features.build_flow_features(spark, folder)
     assert_matches_sql(built, features.FLOW_FEATURES_SQL, folder)
     fired = built.agg(*[F.sum(F.col("features")[FEATURES.index(rule)]) for rule in RULE_FLAGS])
@@ -113,7 +113,8 @@ def test_features_derived_before_scaling_keep_their_units(spark):
 
 def test_rows_left_out_of_the_fit_do_not_move_the_scale(spark):
     flows = flow_table(spark, [flow(**{PACKETS: packets}) for packets in (2, 4, 103)])
-    assert_rows(flow_features(flows, fit_on="flow_id < 2").select(PACKETS), [(-1.0,), (1.0,), (100.0,)])
+    found = flow_features(flows, fit_on="flow_id < 2")
+    assert_rows(found.select(PACKETS), [(-1.0,), (1.0,), (100.0,)])
 
 
 def test_extra_families_add_columns_but_never_replace_one(spark):
@@ -124,7 +125,7 @@ def test_extra_families_add_columns_but_never_replace_one(spark):
 
 
 def test_codes_follow_code_point_order_and_unseen_names_share_one(spark, as_if_large):
-    names = ["", "B", "a", "a ", "￿", "🛰"]
+    names = ["", "B", "a", "a ", "\uffff", "🛰"]
     known = constant_table(spark, [(name,) for name in [*names * 2, None]], "name string")
     vocabulary = Vocabulary.fit(known, "name")
     asked = constant_table(spark, [(name,) for name in [*names, "new", None]], "name string")
@@ -140,7 +141,8 @@ def test_split_sizes_are_exact_and_do_not_depend_on_row_order(spark):
     held_out = split.groupBy("label").agg(F.count_if(F.col("split") == "test"))
     assert_rows(held_out, [(0, 41), (1, 3), (2, 0), (None, 1)])
     random.Random(0).shuffle(rows)
-    assert_rows(with_split(constant_table(spark, rows, "flow_id long, label int").repartition(3)), split)
+    shuffled = constant_table(spark, rows, "flow_id long, label int").repartition(3)
+    assert_rows(with_split(shuffled), split)
 
 
 def test_unshuffled_folds_are_consecutive_ranges(spark):

@@ -34,7 +34,8 @@ def test_a_stopped_detector_build_goes_on_where_it_was(spark, data_dir, tmp_path
     services = load_table(spark, data_dir, "port_services")
 
     def build():
-        return detection.build_detector(spark, f"{tmp_path}/in", f"{tmp_path}/out", services).first()
+        folders = f"{tmp_path}/in", f"{tmp_path}/out"
+        return detection.build_detector(spark, *folders, services).first()
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(preparation, "with_indicators", lambda _: 1 / 0)

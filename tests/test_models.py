@@ -67,7 +67,8 @@ def test_a_table_of_nothing_but_copies_gives_the_lowest_ids(spark):
 
 def test_a_tied_vote_of_too_few_neighbours_is_normal(spark):
     train, test = matrix(spark, [[0.0], [2.0]], [0, 1]), matrix(spark, [[1.5]], [1], first_id=9)
-    assert_rows(knn_classify(train, test, 9).select("flow_id", "score", "prediction"), [(9, 0.5, 0)])
+    voted = knn_classify(train, test, 9)
+    assert_rows(voted.select("flow_id", "score", "prediction"), [(9, 0.5, 0)])
     assert nearest_rows(train.limit(0), test, 9).isEmpty()
 
 
@@ -112,8 +113,9 @@ def test_a_saved_detector_scores_the_same_and_accepts_unseen_names(spark, plante
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_smaller_forests_are_read_off_the_largest(planted, monkeypatch):
+def test_smaller_forests_are_read_off_the_largest(spark, planted, monkeypatch):
     changes = [{}, {"trees": 3}, {"max_depth": 1}, {"min_split": 10**6}, {"min_leaf": 9}]
+    changes += [{"max_depth": 2}, {"min_split": 100}, {"max_depth": 3, "min_split": 200}]
     variants = [replace(SMALL_FOREST, **change) for change in changes]
     found = score_variants(*planted, variants).toPandas().pivot(index="flow_id", columns="variant")
 
@@ -122,8 +124,11 @@ def test_smaller_forests_are_read_off_the_largest(planted, monkeypatch):
 
     assert found.score[0].to_numpy() == pytest.approx(fitted_alone(variants[0]))
     assert found.score[4].to_numpy() == pytest.approx(fitted_alone(variants[4]))
-    distinct = found.score.nunique()
-    assert 1 == distinct[3] < distinct[2] < distinct[0] > distinct[1]
+    nodes = forest.node_table(spark, forest.fit_forest(planted[0], SMALL_FOREST)).collect()
+    points = [row.features for row in planted[1].orderBy("flow_id").collect()]
+    for index in (0, 1, 2, 3, 5, 6, 7):
+        walked = [brute_force.forest_score(nodes, point, variants[index]) for point in points]
+        assert found.score[index].to_numpy() == pytest.approx(walked)
 
     monkeypatch.setattr(forest, "MOST_NODES", 0)
     refitted = score_variants(*planted, variants[:2]).where("variant = 1").orderBy("flow_id")

@@ -93,8 +93,8 @@ def test_every_flow_is_either_accepted_or_quarantined(spark, tmp_path):
     flows = flow_table(spark, [flow(), *faulty])
     screen_flows(flows, str(tmp_path))
     assert_rows(read_table(spark, f"{tmp_path}/accepted"), flows.where("flow_id = 0"))
-    reasons = flows.where("flow_id > 0").selectExpr("*", "flow_id = 1", "flow_id = 2", "flow_id = 3")
-    assert_rows(read_table(spark, f"{tmp_path}/quarantine"), reasons)
+    reasons = flows.selectExpr("*", "flow_id = 1", "flow_id = 2", "flow_id = 3")
+    assert_rows(read_table(spark, f"{tmp_path}/quarantine"), reasons.where("flow_id > 0"))
 
 
 def test_flows_with_a_missing_or_mistyped_field_are_refused(spark, tmp_path):

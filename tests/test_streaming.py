@@ -81,13 +81,14 @@ def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     truth = constant_table(spark, [(0, 10, None, None, 40_000, 80, 6)], TRUTH_SCHEMA)
     job = AttackCounter(spark, str(tmp_path), truth)
     deliver(job, flow_table(spark, [flow(5), flow(60_000)]))
-    deliver(job, flow_table(spark, [flow(59_999)]), stop_after=job.totals)
+    deliver(job, flow_table(spark, [flow(59_999)]), stop_after=job.totals.log)
     assert_rows(job.read(), [(0, None, 2, 2000, 1, 1000), (60_000, None, 1, 1000, 0, 0)])
 
 
 def test_reports_only_ever_raise_labels_and_move_their_start_earlier(spark, tmp_path):
     def reports(*spans):
-        return constant_table(spark, [(*span, "", "", 40_000, 80, 6) for span in spans], TRUTH_SCHEMA)
+        rows = [(*span, "", "", 40_000, 80, 6) for span in spans]
+        return constant_table(spark, rows, TRUTH_SCHEMA)
 
     job = Relabeller(spark, str(tmp_path))
     job.store_flows(flow_table(spark, [flow(10, 20), flow(100, 110), flow(999)]))
@@ -113,6 +114,6 @@ def test_repeated_scores_count_once_across_batches_and_stops(spark, tmp_path):
     caught = (3, 7, None, 1, 1, 1, 0.9)
     job = ErrorMonitor(spark, str(tmp_path), state_partitions=2)
     deliver(job, constant_table(spark, [missed, missed], SCORE_SCHEMA))
-    deliver(job, constant_table(spark, [failed], SCORE_SCHEMA), stop_after=job.counts)
+    deliver(job, constant_table(spark, [failed], SCORE_SCHEMA), stop_after=job.totals.log)
     deliver(job, constant_table(spark, [missed, failed, caught], SCORE_SCHEMA))
     assert_rows(job.read(), [(7, None, 1, 2, 2, 1, 1, 50.0)])

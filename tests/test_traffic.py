@@ -9,6 +9,7 @@ from flowlantern.operators.incidents import chain_depths, host_groups
 from flowlantern.operators.labels import with_first_report, with_label
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import streams, traffic
+from flowlantern.runtime import session_settings
 from flowlantern.schema import BYTES, FAN_COUNTS, TRUTH_SCHEMA
 from tests.building import data_folder, flow, flow_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -22,7 +23,8 @@ def crowded(spark, tmp_path_factory):
     chance = random.Random(5)
 
     def time() -> int:
-        return chance.choice([0, 600_000, 86_400_000]) + chance.randrange(-30, 30) * 2500 + chance.randrange(-1, 2)
+        near_a_boundary = chance.randrange(-30, 30) * 2500 + chance.randrange(-1, 2)
+        return chance.choice([0, 600_000, 86_400_000]) + near_a_boundary
 
     def host() -> str:
         return chance.choice(["victim", "", f"h{chance.randrange(9)}", f"g{chance.randrange(400)}"])
@@ -34,12 +36,14 @@ def crowded(spark, tmp_path_factory):
     for start in (time() for _ in range(900)):
         ends = {"src_ip": host(), "dst_ip": host(), "src_port": port(), "dst_port": port()}
         extra = {BYTES: chance.randrange(9999), "received_ms": start + chance.choice([0, 10**8])}
-        flows.append(flow(start, start + chance.choice([0, 1, 2500, 40_000, 10**6]), **ends, **extra))
+        duration = chance.choice([0, 1, 2500, 40_000, 10**6])
+        flows.append(flow(start, start + duration, **ends, **extra))
     reports = []
     for start in (time() for _ in range(120)):
         end = start + chance.choice([0, 2500, -1, -2, -2500, -30_000, -700_000])
         reports.append((start, end, host(), chance.choice([host(), None]), port(), port(), 6))
-    reports += [*reports[:9], (-(2**63), 2**63 - 1, None, None, 1, 0, 6), (None, 5, "", "", 0, 0, 6)]
+    endless = (-(2**63), 2**63 - 1, None, None, 1, 0, 6)
+    reports += [*reports[:9], endless, (None, 5, "", "", 0, 0, 6)]
     return data_folder(
         tmp_path_factory.mktemp("crowded"),
         flows=flow_table(spark, flows + flows[:20]),
@@ -70,6 +74,20 @@ def test_the_first_report_is_the_earliest_that_matches(spark, crowded):
     assert_matches_sql(found, f"SELECT * EXCLUDE label FROM ({streams.FIRST_REPORTS_SQL})", crowded)
 
 
+def test_spark_splits_the_joins_of_a_record_that_fills_the_table(spark, as_if_large, capsys):
+    flows = flow_table(spark, [flow(7)] * 20_000 + [flow(i * 20_000) for i in range(1, 100)])
+    truth = constant_table(spark, [(0, 9, None, None, 40_000, 80, 6)], TRUTH_SCHEMA)
+    lower_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, lower_limits):
+        enriched = with_label(with_fan_counts(flows), truth, looked_up=flows)
+        assert sum(row.label for row in enriched.collect()) == 20_000
+    enriched.explain()
+    assert capsys.readouterr().out.count("Join(skew=true)") == 3
+
+
 def test_the_fan_window_is_closed_at_both_ends(spark):
     contacts = [(0, "A", "B"), (0, "A", "B"), (5000, "A", "C"), (5000, "B", "A"), (5001, "A", "D")]
     flows = flow_table(spark, [flow(at, src_ip=src, dst_ip=dst) for at, src, dst in contacts])
