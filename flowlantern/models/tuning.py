@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.evaluation.confusion import binary_metrics
+from flowlantern.evaluation.confusion import hard_label_auc
 from flowlantern.evaluation.roc import METRICS, quality
 from flowlantern.evaluation.selection import tuning_summary
 from flowlantern.functions.arithmetic import flag
@@ -106,7 +106,8 @@ def validation_curves(
 ) -> DataFrame:
     """The AUC of a forest's verdicts on both splits, as one setting at a time leaves ``base``.
 
-    A gap that opens between ``train_auc`` and ``test_auc`` shows overfitting.
+    A gap that opens between ``train_auc`` and ``test_auc`` shows overfitting. The
+    ``*_score_auc`` columns rank the probabilities instead of the verdicts.
     """
     points = [(parameter, value) for parameter, values in sweeps.items() for value in values]
     variants = [replace(base, **{parameter: value}) for parameter, value in points]
@@ -116,15 +117,13 @@ def validation_curves(
         "variant int, parameter string, value int",
     )
     scored = score_variants(matrix.where(is_train()), matrix, variants)
-    return (
-        binary_metrics(scored, ["variant", "split"])
-        .join(grid, "variant")
-        .groupBy("parameter", "value")
-        .agg(
-            F.max(F.when(is_train(), F.col("hard_label_auc"))).alias("train_auc"),
-            F.max(F.when(~is_train(), F.col("hard_label_auc"))).alias("test_auc"),
-        )
-    )
+    areas = [
+        F.max(F.when(F.col("split") == split, area)).alias(f"{split}_{name}")
+        for name, area in (("auc", hard_label_auc()), ("score_auc", F.col("auc")))
+        for split in ("train", "test")
+    ]
+    results = quality(scored, ["variant", "split"]).join(grid, "variant")
+    return results.groupBy("parameter", "value").agg(*areas)
 
 
 def tune_isolation(

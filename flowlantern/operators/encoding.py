@@ -12,11 +12,13 @@ from flowlantern.functions.network import (
     port_class,
     protocol_bucket,
 )
-from flowlantern.operators.relational import look_up
+from flowlantern.operators.relational import constant_table, look_up
 from flowlantern.operators.running import range_slices, with_positions
 from flowlantern.runtime import materialize
 from flowlantern.schema import CATEGORIES, DURATION
 
+FEW_NAMES = 2_000
+
 
 def one_hot(rows: DataFrame, column: str, categories: Sequence[str | int]) -> DataFrame:
     """Replace a column by one boolean ``<column>_<category>`` per category, seen or not."""
@@ -46,7 +48,7 @@ def with_indicators(flows: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Integer codes for names: a table of ``name`` and ``code``, which is never collected.
+    """Integer codes for names: a table of ``name`` and ``code``, of any size.
 
     Codes count from 0 in code point order. Null and unseen names share the code ``size``.
     """
@@ -57,8 +59,12 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Vocabulary":
-        """Number the distinct non-null values of ``column``."""
+        """Number the distinct non-null values of ``column``; if many, across the cluster."""
         names = rows.select(F.col(column).alias("name")).dropna().distinct()
+        few = names.limit(FEW_NAMES + 1).toArrow()["name"].to_pylist()
+        if len(few) <= FEW_NAMES:
+            codes = enumerate(sorted(few))
+            return cls(constant_table(rows.sparkSession, codes, "code int, name string"))
         ranked = with_positions(materialize(range_slices(names, [], ["name"])), [], ["name"])
         return cls(materialize(ranked.select("name", F.col("position").cast("int").alias("code"))))
 

@@ -47,13 +47,17 @@ def exact_quantiles(
 
     A fraction may be an expression over the ``by`` columns. Groups without values give no row.
     """
-    product = (F.col("value_count") - 1) * F.round("fraction", 12)
-    # A position such as 0.93 * 100 must be 93 exactly, or strict comparisons would flip.
+    asked = [
+        F.struct(fraction.alias("fraction"), F.round(fraction, 12).alias("rounded"))
+        for fraction in map(F.lit, fractions)
+    ]
+    product = (F.col("value_count") - 1) * F.col("rounded")
+    # A position such as (1 - 0.07) * 100 must be 93 exactly, or strict comparisons would flip.
     is_whole = F.abs(product - F.rint(product)) <= product * 1e-15
     low, high = F.min(column), F.max(column)
     return (
         value_ranks(rows, by, column)
-        .withColumn("fraction", F.explode(F.array(*map(F.lit, fractions))))
+        .select("*", F.inline(F.array(*asked)))
         .withColumn("at", F.when(is_whole, F.rint(product)).otherwise(product))
         .where((F.col("last_rank") >= F.floor("at")) & (F.col("first_rank") <= F.ceil("at")))
         .groupBy(*by, "fraction", "value_count", "at")

@@ -79,6 +79,16 @@ def fold_training_sets(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     return rows.withColumn("held_out_fold", F.explode(others))
 
 
+def subset_sizes(rows: DataFrame) -> DataFrame:
+    """The rows of a split table per label, per split of a label, and per fold of those.
+
+    ``split`` and ``fold`` are null in the totals.
+    """
+    is_real_fold = (F.grouping("fold") == 1) | F.col("fold").isNotNull()
+    counted = rows.rollup("label", "split", "fold").agg(F.count("*").alias("rows"))
+    return counted.where(is_real_fold)
+
+
 def class_balance(rows: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS) -> DataFrame:
     """Normal and attack rows in every subset that ``with_split`` makes by label.
 

@@ -167,7 +167,7 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_validation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's training and test quality as one setting varies at a time."""
     matrix = studies.with_training_codes(whole_matrix(spark, data_dir))
-    return tuning.validation_curves(matrix)
+    return tuning.validation_curves(matrix).drop("train_score_auc", "test_score_auc")
 
 
 def per_application_forests(spark: SparkSession, data_dir: str) -> DataFrame:

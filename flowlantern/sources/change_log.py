@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from flowlantern.functions.arithmetic import floor_to
 from flowlantern.operators.relational import constant_table
-from flowlantern.sources.folders import latest_version, new_version, numbered_folders, version_note
+from flowlantern.sources.folders import (
+    complete_versions,
+    latest_version,
+    new_version,
+    numbered_folders,
+    version_note,
+)
 
 HOUR_MS = 3_600_000
 _SNAPSHOT = "snapshot"
@@ -63,9 +69,9 @@ class ChangeLog:
         self._write(batch, rows)
 
     def changes(self, batch: int) -> DataFrame:
-        """The rows that a batch stored; none unless it is complete."""
-        version = latest_version(self.spark, f"{self.path}/batch={batch}")
-        return self._files([version] if version else []).select(*self.schema.names)
+        """The rows that a batch itself stored, also after compaction; none if incomplete."""
+        versions = list(complete_versions(self.spark, f"{self.path}/batch={batch}"))
+        return self._files(versions[-1:]).select(*self.schema.names)
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""

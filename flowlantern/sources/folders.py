@@ -100,10 +100,15 @@ def new_version(spark: SparkSession, path: str, note: str = "") -> Iterator[str]
     write_note(spark, f"{target}/{_COMPLETE}", note)
 
 
+def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders of the complete versions, newest first."""
+    versions = (f"{path}/version={number}" for number in numbered_folders(spark, path, "version"))
+    return (folder for folder in versions if exists(spark, f"{folder}/{_COMPLETE}"))
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    versions = (f"{path}/version={number}" for number in numbered_folders(spark, path, "version"))
-    return next((folder for folder in versions if exists(spark, f"{folder}/{_COMPLETE}")), None)
+    return next(complete_versions(spark, path), None)
 
 
 def current_version(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowlantern.operators import relational
+from flowlantern.operators import encoding, relational
 from flowlantern.runtime import build_session, session_settings
 
 
@@ -32,6 +32,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     }
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(encoding, "FEW_NAMES", 2)
     with session_settings(spark, settings):
         yield
 

@@ -10,7 +10,7 @@ from flowlantern.operators.features import RULE_PERCENTILES, Thresholds, with_de
 from flowlantern.operators.quantiles import exact_quantiles, quantile_thresholds
 from flowlantern.operators.relational import align_group_counts, constant_table
 from flowlantern.operators.scaling import Scaler
-from flowlantern.operators.splits import with_folds, with_split
+from flowlantern.operators.splits import subset_sizes, with_folds, with_split
 from flowlantern.plans.preparation import flow_features
 from flowlantern.queries import features
 from flowlantern.schema import BYTES, FEATURES, PACKETS, RULE_FLAGS, TRUTH_SCHEMA
@@ -140,6 +140,9 @@ def test_split_sizes_are_exact_and_do_not_depend_on_row_order(spark):
     split = with_split(constant_table(spark, rows, "flow_id long, label int"))
     held_out = split.groupBy("label").agg(F.count_if(F.col("split") == "test"))
     assert_rows(held_out, [(0, 41), (1, 3), (2, 0), (None, 1)])
+    folds = [(1, "train", fold, 2) for fold in range(5)]
+    totals = [(1, None, None, 13), (1, "test", None, 3), (1, "train", None, 10)]
+    assert_rows(subset_sizes(split).where("label = 1"), folds + totals)
     random.Random(0).shuffle(rows)
     shuffled = constant_table(spark, rows, "flow_id long, label int").repartition(3)
     assert_rows(with_split(shuffled), split)

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flowlantern.queries import (
@@ -89,6 +91,19 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, a few at a time: each is too small to keep the cores busy."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["query"] for test in own_tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -133,4 +133,5 @@ def test_a_change_log_applies_each_batch_once(spark, tmp_path):
     for _ in range(2):
         assert_rows(log.read(), [(1, -5, 0), (2, HOUR_MS, 1)])
         assert_rows(log.read(in_hours_since(HOUR_MS)), update)
+        assert_rows(log.changes(10), update)
         log.compact()
