@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlantern.functions.arithmetic import floor_to
+from flowlantern.operators.relational import hot_keys, salted_join
 from flowlantern.schema import FAN_COUNTS, FIRST_SEEN
 
 WINDOW_S = 10
@@ -86,13 +87,15 @@ def with_fan_counts(flows: DataFrame, window_s: float = WINDOW_S) -> DataFrame:
     """Add the distinct senders to, and destinations of, both hosts of each flow.
 
     The window is centred on the flow's first packet, closed at both ends, and holds the flow
-    itself. ``flows`` is read twice, so materialize it first if it is costly to compute.
+    itself. ``flows`` is read three times, so materialize it first if it is costly to compute.
     """
     timeline = host_fan_timeline(flows, window_s)
-    counted = flows
+    # Copies of a record share their hosts and their millisecond, so even that key can be hot.
+    moments = flows.select(F.explode(F.array("src_ip", "dst_ip")).alias("host_ip"), FIRST_SEEN)
+    counted, hot = flows, hot_keys(moments, moments.columns)
     for end in ("src", "dst"):
         host = timeline.toDF(f"{end}_ip", FIRST_SEEN, f"fan_in_{end}", f"fan_out_{end}")
-        counted = counted.join(host, [f"{end}_ip", FIRST_SEEN], "left")
+        counted = salted_join(counted, host, [f"{end}_ip", FIRST_SEEN], "left", hot)
     return counted.select(*flows.columns, *FAN_COUNTS)
 
 

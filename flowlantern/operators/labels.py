@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.arithmetic import flag
-from flowlantern.operators.relational import fits_broadcast, union_all
+from flowlantern.operators.relational import fits_broadcast, hot_keys, salted_join, union_all
 from flowlantern.operators.running import SLICE, running_minimum, running_sums
 from flowlantern.runtime import materialize
 from flowlantern.schema import BYTES, FIRST_SEEN, LAST_SEEN, TRUTH_SCHEMA
@@ -55,7 +55,8 @@ def with_first_report(
     reports = usable_reports(truth, keys).select(
         *keys, F.col(REPORT_END).alias("at_ms"), F.col(REPORT_START).alias(REPORTED_FROM)
     )
-    starts = candidates(flows if looked_up is None else looked_up, reports, keys).select(
+    looked_up = flows if looked_up is None else looked_up
+    starts = candidates(looked_up, reports, keys).select(
         *keys, F.col(FIRST_SEEN).alias("at_ms"), LAST_SEEN
     )
     timeline = materialize(
@@ -70,7 +71,8 @@ def with_first_report(
         .where(in_time)
         .select(*keys, F.col("at_ms").alias(FIRST_SEEN), REPORTED_FROM)
     )
-    return flows.join(matches, [*keys, FIRST_SEEN], "left").select(
+    moment = [*keys, FIRST_SEEN]
+    return salted_join(flows, matches, moment, "left", hot_keys(looked_up, moment)).select(
         *flows.columns, F.when(in_time, F.col(REPORTED_FROM)).alias(REPORTED_FROM)
     )
 
@@ -173,7 +175,7 @@ def report_coverage(flows: DataFrame, truth: DataFrame) -> DataFrame:
         return F.zeroifnull(total).alias(f"matched_{amount}")
 
     return (
-        union_all([reports, questions.join(answers, place)])
+        union_all([reports, salted_join(questions, answers, place)])
         .groupBy(*columns)
         .agg(F.max("copies").alias("copies"), matched("flows"), matched("bytes"))
     )

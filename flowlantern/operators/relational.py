@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from flowlantern.runtime import materialize, most_tasks
+from flowlantern.runtime import most_tasks
 
 Join = Callable[..., DataFrame]
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 # A key is salted if it has more rows than this and is among so many of the largest.
-HOT_KEY_ROWS = 100_000
-MOST_HOT_KEYS = 1000
+HOT_KEY_ROWS = 5_000
+MOST_HOT_KEYS = 1_000
+SALTS_PER_TASK = 4
+ROW_IDS = ("flow_id", "first_packet_no", "packet_no")
 
 
 def constant_table(
@@ -60,32 +62,34 @@ def broadcast_join(
     return join_groups(rows, F.broadcast(table), by, how)
 
 
+def hot_keys(rows: DataFrame, by: Sequence[str]) -> list[int]:
+    """Hashes of the keys with the most rows. A sample is enough: results never depend on them."""
+    fraction = min(1.0, 100 / HOT_KEY_ROWS)
+    sample = rows.select(F.xxhash64(*by).alias("key")).sample(fraction, seed=0)
+    crowded = sample.groupBy("key").count().where(F.col("count") > fraction * HOT_KEY_ROWS)
+    return [row.key for row in crowded.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    by: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """``join_groups`` that spreads each hot key of ``rows`` over as many tasks as it needs.
+    """An inner or left ``join_groups`` that spreads the ``hot_keys`` of ``rows`` over all tasks.
 
-    Only the hot keys' rows of ``table`` are copied. The join must be an inner or a left one.
+    Only the hot keys' rows of ``table`` are copied, and without hot keys nothing is salted.
     """
-    key_hash = F.xxhash64(F.struct(*by)).alias("_key_hash")
-    needed = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(most_tasks(rows.sparkSession)))
-    hot = materialize(
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MOST_HOT_KEYS)
-        .select("_key_hash", needed.alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.spark_partition_id(), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    left, right = (
-        side.select("*", key_hash)
-        .join(F.broadcast(hot), "_key_hash", "left")
-        .select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, one_salt), (table, every_salt))
-    )
+    hot = hot_keys(rows, by) if hot is None else hot
+    if not hot:
+        return join_groups(rows, table, by, how)
+    most_salts = SALTS_PER_TASK * most_tasks(rows.sparkSession)
+    salts = F.when(F.xxhash64(*by).isin(*hot), most_salts).otherwise(1)
+    # No random numbers: a task that runs again must send each row to the same place.
+    origin = F.xxhash64(F.spark_partition_id(), *(name for name in ROW_IDS if name in rows.columns))
+    left = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
+    right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_groups(left, right, [*by, "_salt"], how).drop("_salt")
 
 

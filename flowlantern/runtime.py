@@ -9,12 +9,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlantern.sources.folders import hadoop_location
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+WRITERS_PER_FOLDER = 8
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -82,6 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Gather rows for a partitioned write, so that each folder gets a few files of good size.
+
+    A dominant folder is salted over several tasks, and Spark splits those further by size.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % WRITERS_PER_FOLDER)
+    return salted.hint("rebalance", *by, "_salt").drop("_salt")
+
+
 def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """As ``materialize``, but as Parquet, which can be read in part and has a known size.
 
@@ -90,7 +101,7 @@ def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> D
     """
     folder = scratch_folder(rows.sparkSession)
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = clustered(rows, partition_by)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from flowlantern.functions.arithmetic import floor_to
 from flowlantern.operators.relational import constant_table
+from flowlantern.runtime import clustered
 from flowlantern.sources.folders import (
     complete_versions,
     latest_version,
@@ -115,6 +116,6 @@ class ChangeLog:
         writer = rows.write
         if self.time_column:
             rows = rows.withColumn("hour", floor_to(F.col(self.time_column), HOUR_MS))
-            writer = rows.hint("rebalance", "hour").write.partitionBy("hour")
+            writer = clustered(rows, ["hour"]).write.partitionBy("hour")
         with new_version(self.spark, f"{self.path}/batch={batch}", note) as target:
             writer.parquet(target)

@@ -3,13 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlantern.operators.fan import with_fan_counts
 from flowlantern.operators.incidents import chain_depths, host_groups
 from flowlantern.operators.labels import with_first_report, with_label
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import streams, traffic
-from flowlantern.runtime import session_settings
 from flowlantern.schema import BYTES, FAN_COUNTS, TRUTH_SCHEMA
 from tests.building import data_folder, flow, flow_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -74,18 +74,13 @@ def test_the_first_report_is_the_earliest_that_matches(spark, crowded):
     assert_matches_sql(found, f"SELECT * EXCLUDE label FROM ({streams.FIRST_REPORTS_SQL})", crowded)
 
 
-def test_spark_splits_the_joins_of_a_record_that_fills_the_table(spark, as_if_large, capsys):
-    flows = flow_table(spark, [flow(7)] * 20_000 + [flow(i * 20_000) for i in range(1, 100)])
+def test_copies_of_one_record_are_spread_over_tasks(spark, as_if_large):
+    flows = flow_table(spark, [flow(7)] * 8000 + [flow(i * 20_000) for i in range(1, 100)])
+    flows = flows.repartition(8)
     truth = constant_table(spark, [(0, 9, None, None, 40_000, 80, 6)], TRUTH_SCHEMA)
-    lower_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, lower_limits):
-        enriched = with_label(with_fan_counts(flows), truth, looked_up=flows)
-        assert sum(row.label for row in enriched.collect()) == 20_000
-    enriched.explain()
-    assert capsys.readouterr().out.count("Join(skew=true)") == 3
+    for enriched in (with_fan_counts(flows), with_label(flows, truth)):
+        sizes = [rows for _, rows in enriched.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8099 and max(sizes) < 4000
 
 
 def test_the_fan_window_is_closed_at_both_ends(spark):
