@@ -85,7 +85,7 @@ def flow_features(
     derived features keep their physical meaning, such as bytes per packet. Means, deviations and
     percentiles come from the rows that pass ``fit_on``, which can keep test rows out of them.
     """
-    enriched = with_duration(materialize(with_fan_counts(flows)))
+    enriched = with_duration(materialize_columnar(with_fan_counts(flows)))
     scaler = Scaler.fit(enriched.where(fit_on), MEASURES)
     encoded = with_indicators(scaler.apply(enriched) if derive_on_scaled else enriched)
     derived = with_derived_features(encoded, Thresholds.fit(encoded.where(fit_on)))

@@ -120,7 +120,8 @@ class FlowMeter(StreamJob):
         )
         stored = with_conversation_key(self.packets.read(recent))
         history = look_up(stored, restarts, conversation).where(F.col("ts_ms") >= F.col("from_ms"))
-        return outdated, assemble_flows(history.select(*PACKET_SCHEMA.names), self.timeouts)
+        history = materialize(history.select(*PACKET_SCHEMA.names))
+        return outdated, assemble_flows(history, self.timeouts)
 
     def close(self) -> None:
         """Finish the flows that are still open when the feed ends, and compact the table."""

@@ -7,7 +7,7 @@ import pytest
 
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import captures
-from flowlantern.runtime import materialize
+from flowlantern.runtime import materialize, session_settings
 from flowlantern.schema import APPLICATION
 from flowlantern.sources.captures import (
     list_captures,
@@ -133,6 +133,16 @@ def test_attack_lists_are_read_by_header_and_bad_lines_set_aside(spark, tmp_path
     assert_rows(rejected.select("path", "line"), [("flows/a +%41.gt", line) for line in bad])
 
 
+def test_a_list_that_spark_splits_keeps_one_header(spark, tmp_path):
+    lines = ["src_port,dst_port,protocol,first_timestamp_ms,last_timestamp_ms"]
+    lines += [f"{port},80,6,0,1" for port in range(300)]
+    folder = write_files(tmp_path, {"flows/long.gt": "\n".join(lines).encode()})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        intervals, rejected = read_attack_lists(spark, folder)
+    assert_rows(intervals.select("src_port"), [(port,) for port in range(300)])
+    assert rejected.isEmpty()
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = constant_table(spark, [("../escaped.pcap", b"")], "path string, content binary")
     with pytest.raises(Exception, match="would leave the folder"):
