@@ -208,7 +208,7 @@ def study_each_application(
     scores are added to ``test_scores``.
     """
     spark = features.sparkSession
-    matrix = feature_matrix(features).withColumn(
+    matrix = feature_matrix(features.dropna(subset=APPLICATION)).withColumn(
         "application", F.translate(APPLICATION, ascii_uppercase, ascii_lowercase)
     )
     sizes = materialize(

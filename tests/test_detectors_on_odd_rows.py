@@ -88,3 +88,18 @@ def test_odd_new_flows_are_scored_and_their_copies_alike(spark, odd_dir):
     scored = detectors.score_new_flows(spark, odd_dir).where("score BETWEEN 0 AND 1")
     assert scored.count() == 2 * len(ODD_NAMES) + 1
     assert scored.drop("flow_id").distinct().count() == len(ODD_NAMES) + 1
+
+
+def test_only_named_applications_with_enough_of_both_labels_get_a_forest(spark, tmp_path):
+    sizes = {"Web": (3, 3), "wEB": (2, 2), "É": (5, 5), "é": (5, 4), "": (10, 5), None: (9, 9)}
+    kinds = [(name, label) for name in sizes for label in (0, 1) for _ in range(sizes[name][label])]
+    rows = [
+        {"flow_id": number, APPLICATION: name, "label": label}
+        for number, (name, label) in enumerate(kinds)
+    ]
+    folder = data_folder(tmp_path, flow_features=table(spark, rows, FEATURE_SCHEMA))
+    found = detectors.per_application_forests(spark, folder)
+    assert_rows(
+        found.select("application", "train_rows", "test_rows", "test_attacks"),
+        [("web", 8, 2, 1), ("É", 8, 2, 1), ("", 12, 3, 1)],
+    )
