@@ -8,66 +8,30 @@ one measurement at the start decides whether joins broadcast or salt their hubs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlantern.operators.components import component_roots
 from flowlantern.operators.relational import Join, join_for, union_all
-from flowlantern.runtime import materialize_columnar
-
-
-def _large_star(edges: DataFrame, join: Join) -> DataFrame:
-    """Point each host's larger neighbours at the smallest host around it."""
-    lowest = edges.groupBy(F.col("host").alias("peer")).agg(F.min("peer").alias("lowest"))
-    return join(edges, lowest, ["peer"], "left").select(
-        "host",
-        F.coalesce("lowest", "peer").alias("peer"),
-        F.col("lowest").isNotNull().alias("moved"),
-    )
-
-
-def _small_star(edges: DataFrame, join: Join) -> DataFrame:
-    """Point each host and its smaller neighbours at the smallest of them."""
-    lowest = edges.groupBy("host").agg(F.min("peer").alias("lowest"))
-    stays = F.col("peer") == F.col("lowest")
-    return (
-        join(edges, lowest, ["host"])
-        .groupBy(
-            F.when(stays, F.col("host")).otherwise(F.col("peer")).alias("host"),
-            F.col("lowest").alias("peer"),
-        )
-        .agg(F.max(F.col("moved") | ~stays).alias("moved"))
-    )
+from flowlantern.runtime import Workspace, materialize_columnar
 
 
 def host_groups(attacks: DataFrame) -> DataFrame:
-    """Each host with the smallest address, the hosts and the flows of its connected group.
-
-    Alternates large-star and small-star passes (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) over edges from a ``host`` to a smaller ``peer``, until all are
-    stars. A chain halves in each pass.
-    """
-    links = materialize_columnar(
-        attacks.groupBy(
-            F.greatest("src_ip", "dst_ip").alias("host"), F.least("src_ip", "dst_ip").alias("peer")
-        ).agg(F.count("*").alias("flows"))
-    )
-    join = join_for(links)
-    edges, settled = links.where(F.col("host") != F.col("peer")), False
-    while not settled:
-        edges = materialize_columnar(_small_star(_large_star(edges, join), join))
-        settled = edges.where("moved").count() == 0
-
-    appearances = [
-        links.select("host", "flows"),
-        links.select(F.col("peer").alias("host")),
-        edges.select("host", "peer"),
-    ]
-    members = materialize_columnar(
-        union_all(appearances)
-        .groupBy(F.col("host").alias("host_ip"))
-        .agg(F.min(F.least("host", "peer")).alias("group_ip"), F.sum("flows").alias("flows"))
-    )
+    """Each host with the smallest address, the hosts and the flows of its connected group."""
+    ends = F.greatest("src_ip", "dst_ip").alias("node"), F.least("src_ip", "dst_ip").alias("peer")
+    with Workspace(attacks.sparkSession) as work:
+        links = work.keep(attacks.groupBy(*ends).agg(F.count("*").alias("flows")))
+        appearances = [
+            links.select("node", "flows"),
+            links.select(F.col("peer").alias("node")),
+            component_roots(links, "node", "peer", work),
+        ]
+        members = materialize_columnar(
+            union_all(appearances)
+            .groupBy(F.col("node").alias("host_ip"))
+            .agg(F.min(F.least("node", "root")).alias("group_ip"), F.sum("flows").alias("flows"))
+        )
     sizes = members.groupBy("group_ip").agg(
         F.count("*").alias("group_hosts"), F.sum("flows").alias("group_flows")
     )
-    return join(members, sizes, ["group_ip"]).select("host_ip", *sizes.columns)
+    return join_for(members)(members, sizes, ["group_ip"]).select("host_ip", *sizes.columns)
 
 
 def _advance(hosts: DataFrame, steps: DataFrame, stride: int, join: Join) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small relational helpers, and the joins that the other operators share."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +14,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 from flowlantern.runtime import most_tasks
 
 Join = Callable[..., DataFrame]
+HotKeys = dict[int, list[int]]
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 # A key is salted if it has more rows than this and is among so many of the largest.
@@ -62,12 +65,19 @@ def broadcast_join(
     return join_groups(rows, F.broadcast(table), by, how)
 
 
-def hot_keys(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """Hashes of the keys with the most rows. A sample is enough: results never depend on them."""
+def hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys:
+    """Hashes of the keys with the most rows, listed under the number of salts that they need.
+
+    A sample is enough: results never depend on it.
+    """
     fraction = min(1.0, 100 / HOT_KEY_ROWS)
     sample = rows.select(F.xxhash64(*by).alias("key")).sample(fraction, seed=0)
-    crowded = sample.groupBy("key").count().where(F.col("count") > fraction * HOT_KEY_ROWS)
-    return [row.key for row in crowded.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+    loads = sample.groupBy("key").agg((F.count("*") / (fraction * HOT_KEY_ROWS)).alias("load"))
+    crowded = loads.where(F.col("load") > 1).orderBy(F.desc("load")).limit(MOST_HOT_KEYS)
+    most_salts, hot = SALTS_PER_TASK * most_tasks(rows.sparkSession), defaultdict(list)
+    for key, load in crowded.collect():
+        hot[min(most_salts, 1 << math.ceil(math.log2(load)))].append(key)
+    return dict(hot)
 
 
 def salted_join(
@@ -75,17 +85,17 @@ def salted_join(
     table: DataFrame,
     by: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left ``join_groups`` that spreads the ``hot_keys`` of ``rows`` over all tasks.
+    """An inner or left ``join_groups`` that spreads each of the ``hot_keys`` of ``rows`` by size.
 
     Only the hot keys' rows of ``table`` are copied, and without hot keys nothing is salted.
     """
     hot = hot_keys(rows, by) if hot is None else hot
     if not hot:
         return join_groups(rows, table, by, how)
-    most_salts = SALTS_PER_TASK * most_tasks(rows.sparkSession)
-    salts = F.when(F.xxhash64(*by).isin(*hot), most_salts).otherwise(1)
+    key = F.xxhash64(*by)
+    salts = F.coalesce(*[F.when(key.isin(keys), count) for count, keys in hot.items()], F.lit(1))
     # No random numbers: a task that runs again must send each row to the same place.
     origin = F.xxhash64(F.spark_partition_id(), *(name for name in ROW_IDS if name in rows.columns))
     left = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 WRITERS_PER_FOLDER = 8
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -106,6 +107,41 @@ def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Workspace:
+    """The intermediate tables of one operator, in the shared folder, for the length of a block.
+
+    A stored table outlives any executor, so the shuffle files behind it are freed at once. An
+    operator then needs disk for its largest step, not for the sum of its steps. The tables go
+    when the block ends, so store the operator's result with ``materialize_columnar``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and return them as stored."""
+        folder = scratch_folder(self._spark)
+        with session_settings(self._spark, {FREE_SHUFFLE_FILES: "true"}):
+            rows.write.parquet(folder)
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free tables that ``keep`` returned and nothing reads any more; others are left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                files, location = hadoop_location(self._spark, folder)
+                files.delete(location, True)
+
+
 def most_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a large step over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
