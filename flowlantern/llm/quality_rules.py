@@ -3,7 +3,6 @@
 Everything is a built-in column expression over one row, so nothing is shuffled.
 """
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from flowlantern.llm.columns import WORD, counting, let, packed, unpacked, whole_text, words_of
 
-SYMBOL = r"[#*$%&|<>]"
-MENU_SEPARATOR = r"[|»›·•]"
-EXCLAMATION = r"[!?]"
+SYMBOLS = "#*$%&|<>"
+MENU_SEPARATORS = "|»›·•"
+EXCLAMATIONS = "!?"
 # A full stop or its like at the end of a word, in Latin, CJK, Devanagari and Arabic writing.
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？।؟۔]"""
 # Stock phrases of cookie banners, legal footers and site furniture.
@@ -56,25 +55,30 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     phrase. ``punctuation``: too many symbols or exclamation marks, or no end of a sentence.
     """
 
-    def fault(words: Column) -> Column:
-        def too_many(pattern: str, per_word: float) -> Column:
-            return F.regexp_count(line, F.lit(pattern)) > per_word * words
+    def fault(marks: Column) -> Column:
+        def too_many(characters: str, per_word: float) -> Column:
+            count = F.regexp_count(marks, F.lit(f"[{characters}]"))
+            words = F.regexp_count(line, F.lit(WORD))
+            return marks.rlike(f"[{characters}]") & (count > per_word * words)
 
-        phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
-        stock = (F.length(line) <= rules.max_boilerplate_chars) & line.rlike(f"(?iu){phrases}")
+        phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases])
+        has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lower.contains))
+        stock = (F.length(line) <= rules.max_boilerplate_chars) & has_phrase
         misused = (
             ~line.rlike(SENTENCE_END)
-            | too_many(SYMBOL, rules.max_symbols_per_word)
-            | too_many(EXCLAMATION, rules.max_exclamations_per_word)
+            | too_many(SYMBOLS, rules.max_symbols_per_word)
+            | too_many(EXCLAMATIONS, rules.max_exclamations_per_word)
         )
         return (
-            F.when(words == 0, None)
-            .when(too_many(MENU_SEPARATOR, rules.max_separators_per_word), "navigation")
+            F.when(~line.rlike(WORD), None)
+            .when(too_many(MENU_SEPARATORS, rules.max_separators_per_word), "navigation")
             .when(stock, "boilerplate")
             .when(misused, "punctuation")
         )
 
-    return let(F.regexp_count(line, F.lit(WORD)), fault)
+    # One pass collects the marks that any rule counts. Most lines have none, and need no other.
+    any_marks = F.lit(f"[{SYMBOLS}{EXCLAMATIONS}{MENU_SEPARATORS}]+")
+    return let(F.array_join(F.regexp_extract_all(line, any_marks, 0), ""), fault)
 
 
 def cleaned_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
@@ -131,7 +135,7 @@ def text_counts(text: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": _repeated_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
@@ -150,8 +154,10 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     length. Rows are judged alone and whole, so ids, repeats and other columns play no part.
     """
     text = whole_text()
-    rows = packed(documents, counts=text_counts(text), cleaned=cleaned_lines(text, rules))
-    rows = rows.select("input", "counts.*", "cleaned.*")
+    both = F.struct(text_counts(text).alias("counts"), cleaned_lines(text, rules).alias("cleaned"))
+    # Behind a generator, the measures are not computed once more for each use in a later filter.
+    rows = packed(documents, measures=F.explode(F.array(both)))
+    rows = rows.select("input", "measures.counts.*", "measures.cleaned.*")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (F.col("lost_share") <= rules.max_lost_share)
