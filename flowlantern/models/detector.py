@@ -9,7 +9,7 @@ from flowlantern.models.forest import RECOMMENDED, ForestSettings, fit_forest, t
 from flowlantern.models.matrix import CODED_FEATURES, classify, with_application_code
 from flowlantern.operators.encoding import Vocabulary
 from flowlantern.schema import APPLICATION
-from flowlantern.sources.folders import current_version, new_version
+from flowlantern.sources.folders import current_version, replacement
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Detector:
 
     def save(self, path: str) -> None:
         """Replace the detector at ``path``; forest and codes become current together."""
-        with new_version(self.applications.table.sparkSession, path) as target:
+        with replacement(self.applications.table.sparkSession, path) as target:
             self.forest.save(f"{target}/forest")
             self.applications.table.write.parquet(f"{target}/applications")
 

@@ -7,11 +7,12 @@ raw values and on z-scores alike, as long as the thresholds were fitted in the s
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.functions.arithmetic import flag, ratio
 from flowlantern.operators.quantiles import Percentile, quantile_thresholds
+from flowlantern.operators.relational import constant_table
 from flowlantern.schema import BYTES, DURATION, PACKETS
 
 MEAN_GAP = "bidirectional_mean_piat_ms"
@@ -50,6 +51,11 @@ class Thresholds:
         """Read an exact or approximate threshold table: one row per percentile."""
         return cls({(row.measure, row.percentile): row.threshold for row in table.collect()})
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fitted values as rows, for storing."""
+        rows = [(*percentile, threshold) for percentile, threshold in self.values.items()]
+        return constant_table(spark, rows, "measure string, percentile int, threshold double")
+
     def above(self, measure: str, percentile: int) -> Column:
         """Whether a flow's measure exceeds that percentile."""
         return F.col(measure) > self._threshold(measure, percentile)

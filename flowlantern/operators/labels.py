@@ -32,7 +32,7 @@ def usable_reports(truth: DataFrame, keys: Sequence[str] = PORT_KEYS) -> DataFra
 
 def candidates(flows: DataFrame, reports: DataFrame, keys: Sequence[str] = PORT_KEYS) -> DataFrame:
     """Flows that might match. Unreported keys are dropped early if that takes no shuffle."""
-    reported = reports.select(*keys)
+    reported = reports.select(*keys).distinct()
     if fits_broadcast(reported):
         return flows.join(F.broadcast(reported), list(keys), "left_semi")
     return flows.dropna(subset=list(keys))

@@ -11,7 +11,7 @@ from flowlantern.operators.quality import FAULTS, with_faults
 from flowlantern.operators.relational import look_up
 from flowlantern.runtime import materialize
 from flowlantern.schema import FAN_COUNTS, FIRST_SEEN, FLOW_SCHEMA, declared
-from flowlantern.sources.change_log import HOUR_MS, ChangeLog, in_hours_of
+from flowlantern.sources.change_log import HOUR_MS, ChangeLog, in_hours_between
 from flowlantern.sources.tables import write_table
 
 DAY_MS = 24 * HOUR_MS
@@ -43,11 +43,12 @@ class EnrichedFlows:
         path: str,
         columns: Sequence[str] = tuple(FLOW_SCHEMA.names),
         window_s: float = WINDOW_S,
+        key: Sequence[str] = ("flow_id",),
     ):
         self.columns = columns
         self.window_s = window_s
         schema = declared((*columns, *FAN_COUNTS)).add("revised", "boolean")
-        self.log = ChangeLog(spark, path, schema, key=["flow_id"], time_column=FIRST_SEEN)
+        self.log = ChangeLog(spark, path, schema, key, time_column=FIRST_SEEN)
 
     def read(self) -> DataFrame:
         """Every flow received so far, with its current counts."""
@@ -77,7 +78,7 @@ class EnrichedFlows:
             .groupBy((F.col("cell") + F.col("step") * reach).alias("cell"))
             .agg((F.min(F.abs("step")) <= 1).alias("affected"))
         )
-        stored = self.log.read(in_hours_of(cells, "cell", span_ms=reach))
+        stored = self.log.read(in_hours_between(cells, F.col("cell"), F.col("cell") + reach))
         return look_up(stored.select("*", cell), cells, ["cell"])
 
 

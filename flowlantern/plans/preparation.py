@@ -4,7 +4,8 @@ raw -> enriched (fan counts) -> labelled -> encoded (indicators, z-scores) -> fi
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from flowlantern.operators.applications import with_application
 from flowlantern.operators.assembly import Timeouts, assemble_flows
 from flowlantern.operators.encoding import with_duration, with_indicators
-from flowlantern.operators.fan import WINDOW_S, with_fan_counts
-from flowlantern.operators.features import RULE_MEASURES, Thresholds, with_derived_features
-from flowlantern.operators.labels import with_label
-from flowlantern.operators.quality import flow_records
+from flowlantern.operators.fan import WINDOW_S, reach_ms, with_fan_counts
+from flowlantern.operators.features import Thresholds, with_derived_features
+from flowlantern.operators.labels import PORT_KEYS, REPORT_END, REPORT_START, with_label
+from flowlantern.operators.quality import flow_records, preview
 from flowlantern.operators.scaling import Scaler
 from flowlantern.runtime import materialize, materialize_columnar
 from flowlantern.schema import (
@@ -25,21 +26,22 @@ from flowlantern.schema import (
     CAPTURE_FLOW_SCHEMA,
     FAN_COUNTS,
     FEATURES,
+    FIRST_SEEN,
     IDENTIFIERS,
     INDICATORS,
+    LAST_SEEN,
     MEASURES,
     RAW_FIELDS,
     declared,
 )
 from flowlantern.sources.captures import (
-    CAPTURE_SUFFIX,
     list_captures,
     scan_captures,
     scanned_inventory,
     scanned_packets,
 )
-from flowlantern.sources.folders import folder_fingerprint
-from flowlantern.sources.ground_truth import LIST_SUFFIX, read_attack_lists
+from flowlantern.sources.ground_truth import list_attack_lists, parse_attack_lists
+from flowlantern.sources.listing import fingerprint
 from flowlantern.sources.stages import StagedRun
 from flowlantern.sources.tables import write_table
 
@@ -76,6 +78,26 @@ def label_packets(packets: DataFrame, services: DataFrame, truth: DataFrame) ->
     return with_label(with_fan_counts(flows), truth, looked_up=flows)
 
 
+def preview_labelled(flows: DataFrame, truth: DataFrame, count: int = 5) -> DataFrame:
+    """The first ``count`` flows with the fan counts and labels that the whole tables give them.
+
+    Those few flows are found first. Filters that reach the files then leave only the flows of
+    their hosts in their windows, and the reports that match them.
+    """
+    records, reach = flow_records(flows), reach_ms(WINDOW_S)
+    wanted = records.select("flow_id", *IDENTIFIERS, "protocol")
+    first, near, matching = preview(wanted, count).collect(), F.lit(False), F.lit(False)
+    for flow in first:
+        hosts, start, end = (flow.src_ip, flow.dst_ip), flow[FIRST_SEEN], flow[LAST_SEEN]
+        of_hosts = F.col("src_ip").isin(*hosts) | F.col("dst_ip").isin(*hosts)
+        near |= of_hosts & F.col(FIRST_SEEN).between(start - reach, start + reach)
+        overlaps = (F.col(REPORT_START) <= end) & (F.col(REPORT_END) >= start)
+        matching |= reduce(and_, [F.col(key) == flow[key] for key in PORT_KEYS], overlaps)
+    around = records.where(near)
+    shown = with_fan_counts(around).where(F.col("flow_id").isin([flow.flow_id for flow in first]))
+    return with_label(shown, truth.where(matching), looked_up=around).orderBy("flow_id")
+
+
 def flow_features(
     flows: DataFrame, derive_on_scaled: bool = True, fit_on: Column | str = "true"
 ) -> DataFrame:
@@ -93,12 +115,12 @@ def flow_features(
 
 
 def raw_stage(
-    run: StagedRun, captures_folder: str, services: DataFrame, timeouts: Timeouts = Timeouts()
+    run: StagedRun, captures: DataFrame, services: DataFrame, timeouts: Timeouts = Timeouts()
 ) -> DataFrame:
-    """Write the folder's flows as ``raw``, and what became of each file as ``capture_report``."""
+    """Write the listed files' flows as ``raw``, and what became of each as ``capture_report``."""
 
     def extract() -> DataFrame:
-        flows, report = extract_flows(list_captures(run.spark, captures_folder), services, timeouts)
+        flows, report = extract_flows(captures, services, timeouts)
         write_table(report, f"{run.folder}/capture_report")
         return flows
 
@@ -111,8 +133,12 @@ def _encode(labelled: DataFrame) -> DataFrame:
 
 
 def _derive(encoded: DataFrame) -> DataFrame:
-    thresholds = Thresholds.fit(materialize(encoded.select(*RULE_MEASURES)))
-    return with_derived_features(encoded, thresholds)
+    return with_derived_features(encoded, Thresholds.fit(encoded))
+
+
+def _from_copy(step: Callable[[DataFrame], DataFrame], stage: DataFrame) -> DataFrame:
+    """A step reads its input several times, so the CSV is parsed once, into a columnar copy."""
+    return step(materialize_columnar(stage))
 
 
 def feature_stages(
@@ -132,7 +158,7 @@ def feature_stages(
         ("final", declared((*described, *FEATURES), scaled=True), _derive),
     )
     for name, schema, step in stages:
-        flows = run.csv(name, schema, partial(step, flows))
+        flows = run.csv(name, schema, partial(_from_copy, step, flows))
     return flows
 
 
@@ -161,15 +187,16 @@ def prepare_dataset(
 
     Called again with the same files and settings, it goes on after the last complete stage.
     """
+    captures = list_captures(spark, captures_folder)
+    lists = list_attack_lists(spark, captures_folder)
 
     def read_truth() -> DataFrame:
-        intervals, rejected = read_attack_lists(spark, captures_folder)
+        intervals, rejected = parse_attack_lists(lists)
         write_table(rejected, f"{output_folder}/rejected_truth")
         return materialize(intervals)
 
     service_list = services.distinct().agg(F.bit_xor(F.xxhash64(*services.columns))).first()[0]
-    files = folder_fingerprint(spark, captures_folder, (CAPTURE_SUFFIX, LIST_SUFFIX))
-    inputs = f"{files} {service_list} {timeouts} {window_s}"
+    inputs = f"{fingerprint(captures.union(lists))} {service_list} {timeouts} {window_s}"
     run = StagedRun(spark, output_folder, resume=True, inputs=inputs)
-    raw = raw_stage(run, captures_folder, services, timeouts)
+    raw = raw_stage(run, captures, services, timeouts)
     return Preparation(feature_stages(run, raw, read_truth, CAPTURE_FLOW_KEY, window_s), run)

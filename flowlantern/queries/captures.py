@@ -8,14 +8,15 @@ from flowlantern.plans.preparation import extract_flows, prepare_dataset, raw_st
 from flowlantern.runtime import new_folder, scratch_folder
 from flowlantern.schema import APPLICATION, CAPTURE_FLOW_KEY, IDENTIFIERS
 from flowlantern.sources.captures import list_captures, read_inventory, read_packets, restore_files
-from flowlantern.sources.ground_truth import read_attack_lists
+from flowlantern.sources.ground_truth import LIST_SUFFIX, read_attack_lists
 from flowlantern.sources.stages import StagedRun
 from flowlantern.sources.tables import load_table, write_table
 
 
-def _capture_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark)
-    restore_files(load_table(spark, data_dir, "capture_files"), folder)
+def _capture_folder(spark: SparkSession, data_dir: str, suffix: str = "") -> str:
+    """A folder with the archive's files, or with those of the one kind that a job reads."""
+    folder, archive = scratch_folder(spark), load_table(spark, data_dir, "capture_files")
+    restore_files(archive.where(archive.path.endswith(suffix)), folder)
     return folder
 
 
@@ -31,14 +32,14 @@ def read_capture_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all attack lists. Bad lines go to a quarantine table."""
-    intervals, rejected = read_attack_lists(spark, _capture_folder(spark, data_dir))
+    intervals, rejected = read_attack_lists(spark, _capture_folder(spark, data_dir, LIST_SUFFIX))
     write_table(rejected, new_folder(spark, "rejected-truth"))
     return intervals
 
 
 def rejected_truth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the attack lists that cannot be used, and why, so that they can be mended."""
-    return read_attack_lists(spark, _capture_folder(spark, data_dir)).rejected
+    return read_attack_lists(spark, _capture_folder(spark, data_dir, LIST_SUFFIX)).rejected
 
 
 def capture_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def extract_capture_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of all captures, as stored in the raw stage."""
     run = StagedRun(spark, new_folder(spark, "extraction"))
     services = load_table(spark, data_dir, "port_services")
-    return raw_stage(run, _capture_folder(spark, data_dir), services)
+    return raw_stage(run, list_captures(spark, _capture_folder(spark, data_dir)), services)
 
 
 def prepare_flow_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

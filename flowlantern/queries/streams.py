@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.models.detector import Detector
+from flowlantern.models.flow_detector import FlowDetector
 from flowlantern.operators.splits import is_train
 from flowlantern.queries.datasets import training_set, whole_matrix
 from flowlantern.queries.features import STAGES_SQL
@@ -13,6 +14,7 @@ from flowlantern.sources.captures import restore_files
 from flowlantern.sources.tables import load_table
 from flowlantern.streaming.detection import (
     ALERT_RULES,
+    CaptureDetection,
     ErrorMonitor,
     ModelScoring,
     RuleAlerts,
@@ -31,6 +33,19 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_capture_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every flow of a watched folder, by a detector frozen on metered traffic."""
+    flows, truth, services, archive = (
+        load_table(spark, data_dir, name)
+        for name in ("flows", "ground_truth", "port_services", "capture_files")
+    )
+    folder = new_folder(spark, "capture-detection")
+    FlowDetector.fit(flows, truth).save(f"{folder}/detector")
+    job = CaptureDetection(spark, folder, services, f"{folder}/detector")
+    replay(job, archive, F.hash("path"), deliver=restore_files)
+    return job.read()
+
+
 def stream_flow_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows metered from a live packet feed, once it has ended."""
     job = FlowMeter(spark, new_folder(spark, "flow-meter"))

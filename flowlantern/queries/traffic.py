@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flowlantern.operators.fan import fan_summary, host_peaks, with_fan_counts
 from flowlantern.operators.incidents import chain_depths, host_groups
 from flowlantern.operators.labels import ADDRESS_KEYS, report_coverage, with_label
-from flowlantern.operators.quality import flow_records, preview
+from flowlantern.operators.quality import flow_records
 from flowlantern.operators.relational import union_all
 from flowlantern.plans.intake import merge_daily_loads
+from flowlantern.plans.preparation import preview_labelled
 from flowlantern.runtime import materialize, new_folder
 from flowlantern.schema import APPLICATION, BYTES, FAN_COUNTS, FIRST_SEEN, RAW_FIELDS
 from flowlantern.sources.tables import load_table
@@ -166,7 +167,8 @@ GROUP BY ALL"""
 
 def preview_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five flows with fan counts and labels from the whole tables, as a quick check."""
-    return preview(_enriched(spark, data_dir))
+    flows = load_table(spark, data_dir, "flows")
+    return preview_labelled(flows, load_table(spark, data_dir, "ground_truth"))
 
 
 LABELLED_PREVIEW_SQL = f"""

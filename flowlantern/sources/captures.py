@@ -11,22 +11,21 @@ from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from flowlantern.schema import PACKET_SCHEMA
 from flowlantern.sources.folders import arrow_location, make_folder, qualified
-from flowlantern.sources.pcap import FILE_HEADER_BYTES, Capture, ip_packets
+from flowlantern.sources.listing import FILES, byte_ranges, list_files
+from flowlantern.sources.pcap import FILE_HEADER_BYTES, LARGEST_SIZE, Capture, ip_packets
 
 CAPTURE_SUFFIX = ".pcap"
 RANGE_BYTES = 32 << 20
 
-_FILES = pa.schema({"path": pa.string(), "location": pa.string(), "file_bytes": pa.int64()})
-_RANGES = pa.schema([*_FILES, *[(name, pa.int64()) for name in ("start", "stop", "packet_no")]])
+_RANGES = pa.schema([*FILES, *[(name, pa.int64()) for name in ("start", "stop", "packet_no")]])
 _GUESSES = pa.schema([*_RANGES, ("end", pa.int64()), ("records", pa.int64())])
-_SUMMARY = ("file_bytes", "records", "wire_bytes", "first_ts_ms", "last_ts_ms")
+_SUMMARY = ("file_bytes", "records", "wire_bytes", "first_ts_ms", "last_ts_ms", "clipped_records")
 # A scan gives the packets and, in rows that have a status, one summary per byte range.
 _SCAN = pa.schema(
     [*to_arrow_schema(PACKET_SCHEMA), ("status", pa.string()), *[(n, pa.int64()) for n in _SUMMARY]]
@@ -34,34 +33,8 @@ _SCAN = pa.schema(
 
 
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``location`` and ``file_bytes`` of the ``.pcap`` files directly in ``folder``."""
-    root = qualified(spark, folder)
-    files, path = arrow_location(root)
-    listed = [
-        {"path": entry.base_name, "location": f"{root}/{entry.base_name}", "file_bytes": entry.size}
-        for entry in files.get_file_info(pyarrow.fs.FileSelector(path))
-        if entry.is_file and entry.base_name.endswith(CAPTURE_SUFFIX)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(listed, _FILES))
-
-
-def watch_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """``list_captures`` as a stream. Files must appear whole, as they do when moved in.
-
-    Spark takes names that begin with ``.`` or ``_`` for unfinished files and passes them over.
-    """
-    root = qualified(spark, folder)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(root, pathGlobFilter=f"*{CAPTURE_SUFFIX}", recursiveFileLookup=True)
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.col("path").alias("location"),
-            F.col("length").alias("file_bytes"),
-        )
-        .where(~F.col("path").contains("/"))
-    )
+    """The ``.pcap`` files directly in ``folder``, as a stored table of ``list_files``."""
+    return list_files(spark, folder, CAPTURE_SUFFIX)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -103,17 +76,13 @@ def _confirm_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist([part], _RANGES)
 
 
-def _byte_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
+def _record_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
     """Each file in ranges, with the ``start`` and ``packet_no`` of each range's first record."""
-    size, offset = F.col("file_bytes"), F.col("offset")
+    size = F.col("file_bytes")
     total, largest = captures.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     tasks = max(captures.sparkSession.sparkContext.defaultParallelism, total // (4 * range_bytes))
-    offsets = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = captures.withColumn("offset", F.explode(offsets)).select(
-        *_FILES.names,
-        F.greatest(offset, F.lit(FILE_HEADER_BYTES)).alias("start"),
-        F.least(offset + range_bytes, size).alias("stop"),
-        F.lit(1).cast("long").alias("packet_no"),
+    ranges = byte_ranges(captures, range_bytes).withColumns(
+        {"start": F.greatest("start", F.lit(FILE_HEADER_BYTES)), "packet_no": F.lit(1).cast("long")}
     )
     if largest > range_bytes:
         aligned = (
@@ -137,6 +106,7 @@ def _scan_range(part: dict, decode: bool) -> Iterator[pa.RecordBatch]:
     else:
         summary["status"] = "truncated" if records.end < part["stop"] else "ok"
         summary |= {"records": len(records), "wire_bytes": records.wire_bytes.sum()}
+        summary["clipped_records"] = (records.wire_bytes > LARGEST_SIZE).sum()
     if records:
         summary |= {"first_ts_ms": records.ts_ms.min(), "last_ts_ms": records.ts_ms.max()}
     yield pa.RecordBatch.from_pylist([summary], _SCAN)
@@ -160,7 +130,7 @@ def scan_captures(
         for part in _rows(batches):
             yield from _scan_range(part, decode)
 
-    return _byte_ranges(captures, range_bytes).mapInArrow(scan, from_arrow_schema(_SCAN))
+    return _record_ranges(captures, range_bytes).mapInArrow(scan, from_arrow_schema(_SCAN))
 
 
 def scanned_packets(scan: DataFrame) -> DataFrame:
@@ -169,7 +139,10 @@ def scanned_packets(scan: DataFrame) -> DataFrame:
 
 
 def scanned_inventory(scan: DataFrame) -> DataFrame:
-    """One row per scanned file: its size, state, complete records and time range."""
+    """One row per scanned file: its size, state, complete records and time range.
+
+    ``clipped_records`` claim a length beyond an ``int``; as packets they get the largest one.
+    """
     return (
         scan.where(F.col("status").isNotNull())
         .groupBy(F.col("capture_id").alias("path"), "file_bytes")
@@ -179,6 +152,7 @@ def scanned_inventory(scan: DataFrame) -> DataFrame:
             F.sum("wire_bytes").alias("wire_bytes"),
             F.min("first_ts_ms").alias("first_ts_ms"),
             F.max("last_ts_ms").alias("last_ts_ms"),
+            F.zeroifnull(F.sum("clipped_records")).alias("clipped_records"),
         )
     )
 
@@ -193,7 +167,8 @@ def read_packets(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The state of every capture in a folder, without decoding any packet."""
-    return scanned_inventory(scan_captures(list_captures(spark, folder), decode=False))
+    scan = scan_captures(list_captures(spark, folder), decode=False)
+    return scanned_inventory(scan).drop("clipped_records")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -1,6 +1,8 @@
 """A Parquet table that is updated in numbered batches, exactly once each."""
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +20,26 @@ from flowlantern.sources.folders import (
 )
 
 HOUR_MS = 3_600_000
-_SNAPSHOT = "snapshot"
+MERGED_AT_ONCE = 8
 
 
-def in_hours_of(rows: DataFrame, time_column: str, span_ms: int = 0) -> Column:
-    """A filter for ``ChangeLog.read`` that opens only the hours which these rows touch."""
-    start = F.col(time_column)
-    hours = F.sequence(floor_to(start, HOUR_MS), floor_to(start + span_ms, HOUR_MS), F.lit(HOUR_MS))
-    touched = rows.select(F.explode(hours)).distinct().collect()
-    return F.col("hour").isin([hour for (hour,) in touched])
+def in_hours_between(rows: DataFrame, start: Column, end: Column) -> Column:
+    """A filter for ``ChangeLog.read`` that opens only the hours which the rows' intervals touch.
 
+    One row per hour in which an interval starts is collected.
+    """
+    first, last = floor_to(start, HOUR_MS), floor_to(end, HOUR_MS)
+    spans = rows.where(start <= end).groupBy(first).agg(F.max(last)).collect()
+    bounds = F.from_json(F.lit(json.dumps(spans)), "array<array<long>>")
+    return F.exists(bounds, lambda span: F.col("hour").between(span[0], span[1]))
+
+
+class _Segment(NamedTuple):
+    """A ``folder`` with the changes up to ``batch``, which have been merged ``level`` times."""
 
-def in_hours_since(time_ms: int) -> Column:
-    """A filter for ``ChangeLog.read`` that skips the hours which ended by ``time_ms``."""
-    return F.col("hour") > time_ms - HOUR_MS
+    batch: int
+    folder: str
+    level: int
 
 
 class ChangeLog:
@@ -41,6 +49,9 @@ class ChangeLog:
     a job may repeat its last batch after a stop. Without a ``key`` rows are only appended. With
     a ``time_column``, which must never change for a key, files are laid out by its hour.
     A log has one writer at a time.
+
+    Every ``MERGED_AT_ONCE`` batches are merged into one segment, and as many of those into a
+    larger one. A read thus opens few segments, and a row is rewritten few times, in a long run too.
     """
 
     def __init__(
@@ -65,9 +76,16 @@ class ChangeLog:
         """Store a batch's rows, unless it is complete already. Batch numbers must rise."""
         if self.has(batch):
             return
-        if any(n > batch and self.has(n) for n in numbered_folders(self.spark, self.path, "batch")):
+        segments = self._segments()
+        if segments and segments[-1].batch > batch:
             raise ValueError(f"{self.path} already holds a batch after {batch}")
-        self._write(batch, rows)
+        level = 0
+        while True:
+            segments.append(self._write(batch, rows, level, earlier=segments))
+            alike = [segment for segment in segments if segment.level <= level]
+            if len(alike) < MERGED_AT_ONCE:
+                return
+            rows, level, segments = self._current(alike), level + 1, segments[: -len(alike)]
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch itself stored, also after compaction; none if incomplete."""
@@ -76,34 +94,34 @@ class ChangeLog:
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""
-        return max(self._versions(), default=None)
+        return max((segment.batch for segment in self._segments()), default=None)
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | str = "true") -> DataFrame:
         """The current rows. ``where`` is pushed to the files; its columns must never change."""
-        versions = self._versions()
-        rows = self._files(list(versions.values()))
-        if where is not None:
-            rows = rows.where(where)
-        if self.key and len(versions) > 1:
-            newest = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return rows.select(*self.schema.names)
+        return self._current(self._segments(), where)
 
     def compact(self, keep: Column | str = "true") -> None:
-        """Store the current rows to ``keep`` as a snapshot; readers skip the batches before it."""
-        versions = self._versions()
-        if len(versions) > 1:
-            self._write(max(versions), self.read().where(keep), _SNAPSHOT)
-
-    def _versions(self) -> dict[int, str]:
-        """The folder of each complete batch, back to the last snapshot."""
-        found = {}
+        """Merge all segments into one, with only the current rows to ``keep``."""
+        segments = self._segments()
+        if len(segments) > 1:
+            rows = self._current(segments).where(keep)
+            self._write(segments[-1].batch, rows, segments[0].level + 1, earlier=[])
+
+    def _segments(self) -> list[_Segment]:
+        """The segments that make up the table, oldest first. The newest names the others."""
         for batch in numbered_folders(self.spark, self.path, "batch"):
             if version := latest_version(self.spark, f"{self.path}/batch={batch}"):
-                found[batch] = version
-                if version_note(self.spark, version) == _SNAPSHOT:
-                    break
-        return found
+                level, earlier = json.loads(version_note(self.spark, version))
+                newest = _Segment(batch, version.removeprefix(self.path), level)
+                return [*map(_Segment._make, earlier), newest]
+        return []
+
+    def _current(self, segments: list[_Segment], where: Column | str = "true") -> DataFrame:
+        rows = self._files([self.path + segment.folder for segment in segments]).where(where)
+        if self.key and len(segments) > 1:
+            newest = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
+            rows = rows.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
+        return rows.select(*self.schema.names)
 
     def _files(self, versions: list[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("batch", "long").add("hour", "long")
@@ -111,11 +129,13 @@ class ChangeLog:
             return constant_table(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*versions)
 
-    def _write(self, batch: int, rows: DataFrame, note: str = "") -> None:
+    def _write(self, batch: int, rows: DataFrame, level: int, earlier: list[_Segment]) -> _Segment:
         rows = rows.select(*self.schema.names).to(self.schema)
         writer = rows.write
         if self.time_column:
             rows = rows.withColumn("hour", floor_to(F.col(self.time_column), HOUR_MS))
             writer = clustered(rows, ["hour"]).write.partitionBy("hour")
+        note = json.dumps([level, earlier])
         with new_version(self.spark, f"{self.path}/batch={batch}", note) as target:
             writer.parquet(target)
+        return _Segment(batch, target.removeprefix(self.path), level)

@@ -9,7 +9,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlantern.sources.folders import current_version, new_version, version_note
+from flowlantern.sources.folders import current_version, replacement, version_note
 
 BATCH_SIZE = 50
 BATCHES_PER_FILE = 100
@@ -20,7 +20,7 @@ def export_documents(rows: DataFrame, path: str, index: str, batch_size: int = B
     action = json.dumps({"index": {"_index": index}})
     document = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
     records = rows.select(F.concat(F.lit(f"{action}\n"), document))
-    with new_version(rows.sparkSession, path, note=str(batch_size)) as target:
+    with replacement(rows.sparkSession, path, note=str(batch_size)) as target:
         records.write.option("maxRecordsPerFile", batch_size * BATCHES_PER_FILE).text(target)
 
 

@@ -2,11 +2,10 @@
 
 Nothing here deletes. A data set is replaced by writing its next ``version=<n>`` folder and then
 marking that complete; readers take the newest complete version. So a write that fails, or a
-cluster that is lost halfway, leaves the previous data in place. Older versions are left to the
-storage's retention rules.
+cluster that is lost halfway, leaves the previous data in place. Once the new version is complete,
+the older ones are archived in ``_replaced``, where no reader of the folder looks.
 """
 
-import hashlib
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
+_ARCHIVE = "_replaced"
 
 
 def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -39,14 +39,6 @@ def arrow_location(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, root.rstrip("/") + path
 
 
-def folder_fingerprint(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> str:
-    """A digest of the names, sizes and times of the files below ``folder`` with these suffixes."""
-    files, path = arrow_location(qualified(spark, folder))
-    entries = files.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-    listing = sorted((e.path, e.size, e.mtime_ns) for e in entries if e.path.endswith(suffixes))
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = hadoop_location(spark, path)
@@ -87,9 +79,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers of the ``<name>=<number>`` folders in ``path``, highest first."""
     files, location = hadoop_location(spark, path)
-    entries = files.listStatus(location) if files.exists(location) else []
-    matches = [re.fullmatch(rf"{name}=(-?\d+)", entry.getPath().getName()) for entry in entries]
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
+    if not files.exists(location):
+        return []
+    # One text for all entries spares a call into the JVM for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{name}=(-?\d+)[,}}]", listing)), reverse=True)
 
 
 @contextmanager
@@ -100,6 +95,20 @@ def new_version(spark: SparkSession, path: str, note: str = "") -> Iterator[str]
     write_note(spark, f"{target}/{_COMPLETE}", note)
 
 
+@contextmanager
+def replacement(spark: SparkSession, path: str, note: str = "") -> Iterator[str]:
+    """A ``new_version`` after which a plain read of ``path``, by any tool, finds only this one.
+
+    Only versions that carry this module's mark are archived; other files stay where they are.
+    """
+    with new_version(spark, path, note) as target:
+        yield target
+    files, archive = hadoop_location(spark, f"{path}/{_ARCHIVE}")
+    for older in list(complete_versions(spark, path))[1:]:
+        if not (files.mkdirs(archive) and files.rename(hadoop_location(spark, older)[1], archive)):
+            raise OSError(f"cannot archive {older}")
+
+
 def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
     """The folders of the complete versions, newest first."""
     versions = (f"{path}/version={number}" for number in numbered_folders(spark, path, "version"))

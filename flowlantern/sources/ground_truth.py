@@ -4,20 +4,26 @@ Every list orders its columns in its own way, which Spark's CSV reader cannot fo
 scan. So the lists are read as lines, and each line is joined with its own file's header.
 """
 
+import io
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from flowlantern.functions.network import decimal_integer
-from flowlantern.operators.relational import constant_table, look_up
-from flowlantern.runtime import materialize
+from flowlantern.operators.relational import look_up
+from flowlantern.runtime import materialize, tasks_for
 from flowlantern.schema import TRUTH_SCHEMA
-from flowlantern.sources.folders import exists, qualified
+from flowlantern.sources.folders import arrow_location
+from flowlantern.sources.listing import byte_ranges, list_files
 
 LIST_FOLDER = "flows"
 LIST_SUFFIX = ".gt"
+RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 16
 
 # One field and the comma after it: quoted with doubled inner quotes, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
@@ -42,21 +48,34 @@ def _fields(line: Column) -> Column:
     return F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), fields)
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of all lists, with a ``place`` that rises through each file."""
-    root = qualified(spark, f"{folder}/{LIST_FOLDER}")
-    if not exists(spark, root):
-        return constant_table(spark, [], "path string, line string, place long")
-    # File paths come percent-encoded, where a plus sign stands for itself.
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def list_attack_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists that come with a capture folder, as a stored table of ``list_files``."""
+    return list_files(spark, folder, LIST_SUFFIX, tree=LIST_FOLDER)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that begin within each byte range, as one ``content``."""
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        files, path = arrow_location(part["location"])
+        with io.BufferedReader(files.open_input_file(path)) as file:
+            if part["start"]:
+                file.seek(part["start"] - 1)
+                file.readline()
+            content = file.read(max(0, part["stop"] - file.tell()))
+            if content and not content.endswith(b"\n"):
+                content += file.readline()
+        text = content.decode("utf-8" if part["start"] else "utf-8-sig", errors="replace")
+        yield pa.record_batch({"path": [part["path"]], "start": [part["start"]], "content": [text]})
+
+
+def _lines(lists: DataFrame) -> DataFrame:
+    """The non-blank lines of the listed files, with a ``place`` that rises through each file."""
+    ranges = byte_ranges(lists, RANGE_BYTES)
     return (
-        spark.read.options(pathGlobFilter=f"*{LIST_SUFFIX}", recursiveFileLookup=True)
-        .text(root, lineSep="\n")
-        .select(
-            F.substr(full_path, F.lit(len(root) - len(LIST_FOLDER) + 1)).alias("path"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        )
+        ranges.repartition(tasks_for(ranges, RANGES_PER_TASK))
+        .mapInArrow(_read_ranges, "path string, start long, content string")
+        .select("*", F.posexplode(F.split("content", r"\r?\n|\r\z")).alias("number", "line"))
+        .select("path", "line", F.struct("start", "number").alias("place"))
         .where(F.col("line").rlike(r"\S"))
     )
 
@@ -69,12 +88,17 @@ def _typed(field: StructField) -> Column:
 
 
 def read_attack_lists(spark: SparkSession, folder: str) -> AttackLists:
-    """Read every list below ``folder``. Bad lines are set aside and never stop the job.
+    """``parse_attack_lists`` for every list below ``folder``."""
+    return parse_attack_lists(list_attack_lists(spark, folder))
+
+
+def parse_attack_lists(lists: DataFrame) -> AttackLists:
+    """Read the listed files. Bad lines are set aside and never stop the job.
 
     A line is good if it has as many fields as its header, and its times, ports and protocol are
     integers that fit their types. Repeats, reversed intervals and odd ports stay as they are.
     """
-    lines = materialize(_lines(spark, folder).withColumn("fields", _fields(F.col("line"))))
+    lines = materialize(_lines(lists).withColumn("fields", _fields(F.col("line"))))
     headers = lines.groupBy("path").agg(
         F.min("place").alias("header_place"),
         F.transform(F.min_by("fields", "place"), lambda name: F.trim(name)).alias("header"),

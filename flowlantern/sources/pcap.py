@@ -15,6 +15,7 @@ LINK_ETHERNET = 1
 ETHER_IPV4, ETHER_VLAN, ETHER_IPV6 = 0x0800, 0x8100, 0x86DD
 TCP, UDP = 6, 17
 LONGEST_FRAME = 262_144
+LARGEST_SIZE = 2**31 - 1
 # The most that is read of a record: its header, Ethernet with a VLAN tag, IPv4 options, ports.
 _DECODED_BYTES = RECORD_HEADER_BYTES + 18 + 60 + 4
 
@@ -131,5 +132,5 @@ def ip_packets(records: Records, first_packet_no: int) -> dict[str, np.ndarray |
         "src_port": (short[ip_at + header_bytes] * has_ports).astype(np.int32),
         "dst_port": (short[ip_at + header_bytes + 2] * has_ports).astype(np.int32),
         "protocol": protocol.astype(np.int32),
-        "size": records.wire_bytes[kept].clip(max=np.iinfo(np.int32).max).astype(np.int32),
+        "size": records.wire_bytes[kept].clip(max=LARGEST_SIZE).astype(np.int32),
     }

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from flowlantern.sources.folders import (
     current_version,
     latest_version,
-    new_version,
     read_note,
+    replacement,
     write_note,
 )
 from flowlantern.sources.tables import stored_schema
@@ -30,7 +30,7 @@ _BUILT_FROM = "_BUILT_FROM"
 
 def write_stage(rows: DataFrame, path: str) -> None:
     """Replace the stage at ``path`` by ``rows``, as CSV files with a header."""
-    with new_version(rows.sparkSession, path, note=rows.schema.json()) as target:
+    with replacement(rows.sparkSession, path, note=rows.schema.json()) as target:
         rows.write.options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(target)
 
 

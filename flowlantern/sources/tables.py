@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowlantern.sources.folders import current_version, new_version, version_note
+from flowlantern.sources.folders import current_version, replacement, version_note
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,7 +16,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, and return it as stored."""
-    with new_version(rows.sparkSession, path, note=rows.schema.json()) as target:
+    with replacement(rows.sparkSession, path, note=rows.schema.json()) as target:
         rows.write.partitionBy(*partition_by).parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 

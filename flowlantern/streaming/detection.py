@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from flowlantern.evaluation.errors import is_scored, mark_errors
 from flowlantern.models.detector import Detector
+from flowlantern.models.flow_detector import FlowDetector
 from flowlantern.models.matrix import feature_matrix
 from flowlantern.operators.encoding import with_duration, with_indicators
 from flowlantern.operators.fan import with_fan_counts
@@ -24,15 +25,18 @@ from flowlantern.plans.studies import SCORE_COLUMNS
 from flowlantern.runtime import materialize, session_settings
 from flowlantern.schema import (
     APPLICATION,
+    CAPTURE_FLOW_KEY,
+    CAPTURE_FLOW_SCHEMA,
     FEATURE_SCHEMA,
     FIRST_SEEN,
     FLOW_SCHEMA,
     SCORE_SCHEMA,
     declared,
 )
-from flowlantern.sources.change_log import ChangeLog
+from flowlantern.sources.change_log import ChangeLog, in_hours_between
 from flowlantern.sources.tables import read_table, write_table
 from flowlantern.streaming.job import StreamJob
+from flowlantern.streaming.metering import CaptureIngest
 from flowlantern.streaming.totals import RunningTotals
 
 ALERT_RULES = (
@@ -67,10 +71,10 @@ class RuleAlerts(StreamJob):
         schema = StructType.fromDDL(
             f"flow_id long, rule string, src_ip string, dst_ip string, {FIRST_SEEN} long"
         )
-        self.alerts = ChangeLog(spark, f"{folder}/alerts", schema)
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", schema, time_column=FIRST_SEEN)
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(FLOW_SCHEMA).parquet(inbox)
+        return self.watch_parquet(inbox, FLOW_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self.flows.merge(batch, rows)
@@ -78,8 +82,7 @@ class RuleAlerts(StreamJob):
         flags = rule_flags(self.thresholds)
         fired = F.array_compact(F.array(*[F.when(flags[rule] == 1, rule) for rule in ALERT_RULES]))
         encoded = with_indicators(self.scaler.apply(with_duration(changed)))
-        earliest = changed.agg(F.min(FIRST_SEEN)).first()[0]
-        raised = self.alerts.read(F.col(FIRST_SEEN) >= F.lit(earliest))
+        raised = self.alerts.read(in_hours_between(changed, F.col(FIRST_SEEN), F.col(FIRST_SEEN)))
         alerts = encoded.withColumn("rule", F.explode(fired))
         self.alerts.commit(batch, alerts.join(raised, ["flow_id", "rule"], "left_anti"))
 
@@ -96,7 +99,7 @@ class ModelScoring(StreamJob):
         self.scores = ChangeLog(spark, f"{folder}/scores", declared(SCORE_COLUMNS))
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(FEATURE_SCHEMA).parquet(inbox)
+        return self.watch_parquet(inbox, FEATURE_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self.scores.commit(batch, self.detector.score(feature_matrix(rows)))
@@ -105,6 +108,33 @@ class ModelScoring(StreamJob):
         return self.scores.read()
 
 
+class CaptureDetection(CaptureIngest):
+    """Keep a saved ``FlowDetector``'s verdict on every flow of a watched capture folder.
+
+    Fan counts span all captures, so a new file can change the features of stored flows. Just
+    those are scored again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, services: DataFrame, detector_path: str):
+        super().__init__(spark, folder, services)
+        self.detector = FlowDetector.load(spark, detector_path)
+        self.enriched = EnrichedFlows(
+            spark, f"{folder}/enriched", CAPTURE_FLOW_SCHEMA.names, key=CAPTURE_FLOW_KEY
+        )
+        described = declared((*CAPTURE_FLOW_KEY, "src_ip", "dst_ip", FIRST_SEEN, APPLICATION))
+        verdict = StructType.fromDDL("features array<double>, score double, prediction int")
+        schema = StructType([*described, *verdict])
+        self.verdicts = ChangeLog(spark, f"{folder}/verdicts", schema, CAPTURE_FLOW_KEY, FIRST_SEEN)
+
+    def ingest(self, captures: DataFrame, batch: int) -> None:
+        super().ingest(captures, batch)
+        self.enriched.merge(batch, self.flows.changes(batch))
+        self.verdicts.commit(batch, self.detector.score(self.enriched.log.changes(batch)))
+
+    def read(self) -> DataFrame:
+        return self.verdicts.read()
+
+
 class ErrorMonitor(StreamJob):
     """Keep error counts per run and application, from a score log that may repeat rows.
 
@@ -113,7 +143,6 @@ class ErrorMonitor(StreamJob):
     into ``state_partitions`` parts at the first start, for good.
     """
 
-    output_mode = "update"
     _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int):
@@ -133,16 +162,7 @@ class ErrorMonitor(StreamJob):
         self.totals = RunningTotals(spark, f"{folder}/counts", key, amounts)
 
     def watch(self, inbox: str) -> DataFrame:
-        # Unlike ``dropDuplicates``, an aggregation merges a row's copies before it shuffles them.
-        # In a stream the current time is the batch's, so a row is new if it was seen at one time.
-        return (
-            self.spark.readStream.schema(SCORE_SCHEMA)
-            .parquet(inbox)
-            .withColumn("seen", F.current_timestamp())
-            .groupBy(*SCORE_SCHEMA.names)
-            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-            .where("is_new")
-        )
+        return self.watch_parquet(inbox, SCORE_SCHEMA).dropDuplicates(["flow_id", "run_id"])
 
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts.

@@ -27,7 +27,7 @@ from flowlantern.schema import (
     TRUTH_SCHEMA,
     declared,
 )
-from flowlantern.sources.change_log import ChangeLog
+from flowlantern.sources.change_log import ChangeLog, in_hours_between
 from flowlantern.streaming.job import StreamJob
 from flowlantern.streaming.totals import RunningTotals
 
@@ -50,7 +50,7 @@ class FanCounter(StreamJob):
         )
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(FLOW_SCHEMA).parquet(inbox)
+        return self.watch_parquet(inbox, FLOW_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         is_late = F.col("received_ms") - F.col(FIRST_SEEN) > self.lateness_ms
@@ -77,14 +77,17 @@ class AttackCounter(StreamJob):
             "attack_flows": F.sum("label"),
             "attack_bytes": F.sum(F.col("label") * F.col(BYTES)),
         }
-        self.totals = RunningTotals(spark, f"{folder}/totals", key, amounts)
+        self.totals = RunningTotals(spark, f"{folder}/totals", key, amounts, "minute_ms")
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(FLOW_SCHEMA).parquet(inbox)
+        return self.watch_parquet(inbox, FLOW_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        start, end = map(F.lit, rows.agg(F.min(FIRST_SEEN), F.max(LAST_SEEN)).first())
+        in_time = self.truth.where((F.col(REPORT_END) >= start) & (F.col(REPORT_START) <= end))
+        labelled = with_label(rows, materialize(candidates(in_time, rows)))
         minute = floor_to(F.col(FIRST_SEEN), 60_000)
-        self.totals.add(batch, with_label(rows, self.truth).withColumn("minute_ms", minute))
+        self.totals.add(batch, labelled.withColumn("minute_ms", minute))
 
     def read(self) -> DataFrame:
         return self.totals.log.read()
@@ -100,18 +103,28 @@ class Relabeller(StreamJob):
         super().__init__(spark, folder)
         schema = declared((*self.FLOW_COLUMNS, "label", REPORTED_FROM))
         self.flows = ChangeLog(spark, f"{folder}/flows", schema, self.FLOW_COLUMNS, FIRST_SEEN)
+        extent = StructType.fromDDL("earliest_ms long, latest_ms long, longest_ms long")
+        self.extent = ChangeLog(spark, f"{folder}/extent", extent)
 
     def store_flows(self, flows: DataFrame) -> None:
         """Store the traffic as normal, before the first report. A second call changes nothing."""
         unreported = {"label": F.lit(0), REPORTED_FROM: F.lit(None).cast("long")}
         self.flows.commit(-1, flows.withColumns(unreported))
+        duration = F.col(LAST_SEEN) - F.col(FIRST_SEEN)
+        extent = self.flows.changes(-1).agg(F.min(FIRST_SEEN), F.max(FIRST_SEEN), F.max(duration))
+        self.extent.commit(-1, extent.toDF(*self.extent.schema.names))
+
+    def flows_near(self, reports: DataFrame) -> DataFrame:
+        """The stored flows of the hours in which a flow that meets a report can have begun."""
+        earliest, latest, longest = map(F.lit, self.extent.read().first() or (None,) * 3)
+        start = F.greatest(F.try_subtract(REPORT_START, longest), earliest)
+        return self.flows.read(in_hours_between(reports, start, F.least(REPORT_END, latest)))
 
     def watch(self, inbox: str) -> DataFrame:
-        return usable_reports(self.spark.readStream.schema(TRUTH_SCHEMA).parquet(inbox))
+        return usable_reports(self.watch_parquet(inbox, TRUTH_SCHEMA))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        start, end = map(F.lit, rows.agg(F.min(REPORT_START), F.max(REPORT_END)).first())
-        in_reach = self.flows.read((F.col(LAST_SEEN) >= start) & (F.col(FIRST_SEEN) <= end))
+        in_reach = self.flows_near(rows)
         stored = materialize(candidates(in_reach, rows).withColumnRenamed(REPORTED_FROM, "before"))
         earlier = F.col(REPORTED_FROM) < F.col("before")
         changed = with_first_report(stored, rows).where(

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 class StreamJob(ABC):
@@ -13,7 +14,8 @@ class StreamJob(ABC):
     logs, which store a batch once, so no row is lost or doubled.
     """
 
-    output_mode = "append"
+    # A backlog is worked off in batches of about so much input.
+    batch_bytes = 16 << 30
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -31,12 +33,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def watch_parquet(self, inbox: str, schema: StructType) -> DataFrame:
+        """The rows of the Parquet files that arrive in ``inbox``, in bounded batches."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.schema(schema).parquet(inbox)
+
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume, with a Spark trigger such as ``processingTime="1 minute"``."""
         return (
             self.watch(inbox)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
             .start()

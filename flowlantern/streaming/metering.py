@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlantern.operators.assembly import FLOW_COLUMNS, Timeouts, assemble_flows
 from flowlantern.operators.conversations import CONVERSATION, is_ip_packet, with_conversation_key
-from flowlantern.operators.relational import look_up
+from flowlantern.operators.relational import look_up, union_all
 from flowlantern.plans.preparation import extract_flows
-from flowlantern.runtime import materialize
+from flowlantern.runtime import materialize, materialize_columnar
 from flowlantern.schema import (
     CAPTURE_FLOW_KEY,
     CAPTURE_FLOW_SCHEMA,
@@ -17,28 +18,58 @@ from flowlantern.schema import (
     PACKET_SCHEMA,
     declared,
 )
-from flowlantern.sources.captures import watch_captures
-from flowlantern.sources.change_log import ChangeLog, in_hours_since
+from flowlantern.sources.captures import list_captures
+from flowlantern.sources.change_log import ChangeLog, in_hours_between
+from flowlantern.sources.listing import FILES
 from flowlantern.streaming.job import StreamJob
 
 
 class CaptureIngest(StreamJob):
-    """Append the flows of each new capture file, once per path, and report each file's state."""
+    """Append the flows of each new capture file, once per path, and report each file's state.
+
+    Spark's file source would pass over some names, so the stream only keeps time, and each batch
+    lists the folder just as the batch job does. It first stores which of the unseen files it
+    takes, so that it takes the same ones if it is repeated. Files must appear whole, as they do
+    when moved in.
+    """
+
+    batch_files = 10_000
 
     def __init__(self, spark: SparkSession, folder: str, services: DataFrame):
         super().__init__(spark, folder)
         self.services = services
+        self.taken = ChangeLog(spark, f"{folder}/taken", from_arrow_schema(FILES))
         self.flows = ChangeLog(spark, f"{folder}/flows", CAPTURE_FLOW_SCHEMA)
-        reported = StructType.fromDDL("path string, status string, records long, flows long")
-        self.report = ChangeLog(spark, f"{folder}/capture_report", reported)
+        reported = "path string, status string, records long, clipped_records long, flows long"
+        self.report = ChangeLog(spark, f"{folder}/capture_report", StructType.fromDDL(reported))
+        self._inbox, self._caught_up = None, False
 
     def watch(self, inbox: str) -> DataFrame:
-        return watch_captures(self.spark, inbox)
+        self._inbox = inbox
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        flows, report = extract_flows(rows, self.services)
-        self.report.commit(batch, report)
-        self.flows.commit(batch, flows)
+        if not self.taken.has(batch):
+            listed = list_captures(self.spark, self._inbox)
+            unseen = materialize(listed.join(self.taken.read(), "path", "left_anti"))
+            waiting = unseen.count()
+            self._caught_up = waiting <= self.batch_files
+            if not waiting:
+                return
+            self.taken.commit(batch, unseen.orderBy("modified_ns", "path").limit(self.batch_files))
+        self.ingest(self.taken.changes(batch), batch)
+
+    def ingest(self, captures: DataFrame, batch: int) -> None:
+        """Bring the stored tables up to date with a batch's files."""
+        if not self.flows.has(batch):
+            flows, report = extract_flows(captures, self.services)
+            self.report.commit(batch, report)
+            self.flows.commit(batch, flows)
+
+    def catch_up(self, inbox: str) -> None:
+        self._caught_up = False
+        while not self._caught_up:
+            super().catch_up(inbox)
 
     def read(self) -> DataFrame:
         return self.flows.read()
@@ -47,89 +78,108 @@ class CaptureIngest(StreamJob):
 class FlowMeter(StreamJob):
     """Cut a packet feed into the flows that ``assemble_flows`` would give, however late it is.
 
-    One late packet can move every later active cut of its conversation, so running totals would
-    not be enough. Packets are kept in a table by the hour instead. Each batch assembles its
-    conversations again, from the first flow that its packets can change. A flow is finished once
-    its capture's clock passes a timeout, and is withdrawn if a late packet replaces it.
+    One late packet can move every later active cut up to its conversation's next silence, so
+    running totals would not be enough. Packets are kept in a table by the hour instead, and each
+    batch assembles again the stretches that its packets can change. A flow is ``open`` until its
+    capture's clock passes a timeout, then ``finished``, and ``withdrawn`` if a late packet
+    replaces it. A batch reads only the hours of its stretches, and stores only changed flows.
     """
 
+    # A stretch first reaches so many timeouts past its last new packet, then as many times further.
+    LOOK_AHEAD = 8
+
     def __init__(self, spark: SparkSession, folder: str, timeouts: Timeouts = Timeouts()):
         if timeouts.active_ms is None:
             raise ValueError("a live meter needs an active timeout")
         super().__init__(spark, folder)
         self.timeouts = timeouts
         self.packets = ChangeLog(spark, f"{folder}/packets", PACKET_SCHEMA, time_column="ts_ms")
-        self.open = ChangeLog(spark, f"{folder}/open_flows", declared(FLOW_COLUMNS))
-        self.finished = ChangeLog(
-            spark,
-            f"{folder}/flows",
-            declared(FLOW_COLUMNS).add("withdrawn", "boolean"),
-            key=CAPTURE_FLOW_KEY,
-            time_column=FIRST_SEEN,
-        )
+        stated = declared(FLOW_COLUMNS).add("state", "string")
+        self.flows = ChangeLog(spark, f"{folder}/flows", stated, CAPTURE_FLOW_KEY, FIRST_SEEN)
+        clocks = StructType.fromDDL("capture_id string, clock_ms long")
+        self.clocks = ChangeLog(spark, f"{folder}/clocks", clocks, ["capture_id"])
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.spark.readStream.schema(PACKET_SCHEMA).parquet(inbox).where(is_ip_packet())
+        return self.watch_parquet(inbox, PACKET_SCHEMA).where(is_ip_packet())
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        # Batches take the even numbers of the flow table, which leaves room for ``close``.
-        if self.finished.has(2 * batch):
-            return
         self.packets.commit(batch, rows)
-        was_open, key = self.open.changes(batch - 1), list(CAPTURE_FLOW_KEY)
-        outdated, rebuilt = self._assemble_again(rows, was_open)
-        flows = materialize(rebuilt.unionByName(was_open.join(outdated, key, "left_anti")))
-
-        clocks = flows.groupBy("capture_id").agg(F.max(LAST_SEEN).alias("clock_ms"))
-        flows = look_up(flows, clocks, ["capture_id"])
+        touched = materialize_columnar(
+            with_conversation_key(rows)
+            .groupBy(*CONVERSATION)
+            .agg(F.min("ts_ms").alias("from_ms"), F.max("ts_ms").alias("until_ms"))
+        )
+        clocks = materialize_columnar(
+            touched.groupBy("capture_id")
+            .agg(F.max("until_ms").alias("until_ms"))
+            .join(self.clocks.read().toDF("capture_id", "before_ms"), "capture_id", "left")
+            .withColumn("clock_ms", F.greatest("before_ms", "until_ms"))
+        )
+        # Batches take the even numbers of the flow table, which leaves room for ``close``.
+        if not self.flows.has(2 * batch):
+            self.flows.commit(2 * batch, self._changed_flows(touched, clocks))
+        self.clocks.commit(batch, clocks)
+
+    def _changed_flows(self, touched: DataFrame, clocks: DataFrame) -> DataFrame:
+        """Flows that are new, that are replaced, or that the moving clocks have timed out."""
+        key, before, state = list(CAPTURE_FLOW_KEY), F.col("before_ms"), F.col("state")
+        stretches, outdated = self._stretches(touched)
+        span = F.col("from_ms"), F.col("until_ms")
+        stored = with_conversation_key(self.packets.read(in_hours_between(stretches, *span)))
+        history = look_up(stored, stretches, CONVERSATION).where(F.col("ts_ms").between(*span))
+        history = materialize_columnar(history.select(*PACKET_SCHEMA.names))
+        rebuilt = materialize_columnar(assemble_flows(history, self.timeouts))
+
+        recent = self.flows.read(in_hours_between(clocks, before - self.timeouts.active_ms, before))
+        still_open = recent.where(state == "open").join(outdated, key, "left_anti")
         timed_out = F.col("clock_ms") >= F.least(
             F.col(LAST_SEEN) + self.timeouts.idle_ms, F.col(FIRST_SEEN) + self.timeouts.active_ms
         )
-        done = flows.where(timed_out).select(*FLOW_COLUMNS, F.lit(False).alias("withdrawn"))
-        gone = outdated.where("was_finished").join(done, key, "left_anti")
-        self.open.commit(batch, flows.where(~timed_out))
-        self.finished.commit(2 * batch, done.union(gone.select(*FLOW_COLUMNS, F.lit(True))))
+        changed = (
+            look_up(union_all([rebuilt, still_open]), clocks, ["capture_id"])
+            .where(state.isNull() | timed_out)
+            .withColumn("state", F.when(timed_out, "finished").otherwise("open"))
+        )
+        gone = outdated.join(rebuilt, key, "left_anti").withColumn("state", F.lit("withdrawn"))
+        return union_all([changed, gone])
 
-    def _assemble_again(
-        self, packets: DataFrame, was_open: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The known flows that new packets can change, and the flows that take their place.
+    def _stretches(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Per conversation, the time that new packets can change; and the known flows in it.
 
         A flow that began a whole active timeout before a packet can be changed by it no more.
+        Neither can a flow after a silence, so a stretch is widened until it ends in one.
         """
-        conversation, active_ms = list(CONVERSATION), self.timeouts.active_ms
-        touched = materialize(
-            with_conversation_key(packets)
-            .groupBy(*conversation)
-            .agg(F.min("ts_ms").alias("from_ms"))
-        )
-        recent = in_hours_since((touched.agg(F.min("from_ms")).first()[0] or 0) - active_ms)
-        finished = self.finished.read(recent).where("NOT withdrawn")
-        known = finished.select(*FLOW_COLUMNS, F.lit(True).alias("was_finished")).union(
-            was_open.select(*FLOW_COLUMNS, F.lit(False))
-        )
-        outdated = materialize(
-            with_conversation_key(known)
-            .join(touched, conversation)
-            .where(F.col(FIRST_SEEN) > F.col("from_ms") - active_ms)
-        )
-        restarts = materialize(
-            touched.union(outdated.select(*conversation, FIRST_SEEN))
-            .groupBy(*conversation)
-            .agg(F.min("from_ms").alias("from_ms"))
-        )
-        stored = with_conversation_key(self.packets.read(recent))
-        history = look_up(stored, restarts, conversation).where(F.col("ts_ms") >= F.col("from_ms"))
-        history = materialize(history.select(*PACKET_SCHEMA.names))
-        return outdated, assemble_flows(history, self.timeouts)
+        idle_ms, active_ms = self.timeouts.idle_ms, self.timeouts.active_ms
+        start, end = F.col("from_ms") - active_ms + 1, F.col("until_ms")
+        touched, step = touched.withColumn("unsettled", F.lit(True)), max(idle_ms, active_ms)
+        while True:
+            step *= self.LOOK_AHEAD
+            further = F.when(F.col("unsettled"), end + step).otherwise(end)
+            touched = touched.select(*CONVERSATION, "from_ms", further.alias("until_ms"))
+            known = self.flows.read(in_hours_between(touched, start, end))
+            outdated = materialize_columnar(
+                with_conversation_key(known.where("state <> 'withdrawn'"))
+                .join(touched, list(CONVERSATION))
+                .where(F.col(FIRST_SEEN).between(start, end))
+            )
+            touched = materialize_columnar(
+                union_all([touched, outdated])
+                .groupBy(*touched.columns)
+                .agg(
+                    F.min(FIRST_SEEN).alias("reopened_ms"),
+                    F.max(F.col(LAST_SEEN) > end - idle_ms).alias("unsettled"),
+                )
+            )
+            if not touched.where("unsettled").count():
+                return touched.withColumn("from_ms", F.least("from_ms", "reopened_ms")), outdated
 
     def close(self) -> None:
         """Finish the flows that are still open when the feed ends, and compact the table."""
-        last = self.open.last_batch()
+        last = self.clocks.last_batch()
         if last is not None:
-            remaining = self.open.changes(last).withColumn("withdrawn", F.lit(False))
-            self.finished.commit(2 * last + 1, remaining)
-            self.finished.compact(keep="NOT withdrawn")
+            remaining = self.flows.read().where("state = 'open'")
+            self.flows.commit(2 * last + 1, remaining.withColumn("state", F.lit("finished")))
+            self.flows.compact(keep="state <> 'withdrawn'")
 
     def read(self) -> DataFrame:
-        return self.finished.read().where("NOT withdrawn").drop("withdrawn")
+        return self.flows.read().where("state = 'finished'").drop("state")

@@ -8,30 +8,35 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from flowlantern.operators.relational import join_groups
 from flowlantern.runtime import materialize
-from flowlantern.sources.change_log import ChangeLog
+from flowlantern.sources.change_log import ChangeLog, in_hours_between
 
 
 class RunningTotals:
     """Totals live in a table and not in stream state, so a key can be added to at any time.
 
-    ``amounts`` are counts or integer sums. The first column of ``key`` must never be null;
-    its range in a batch limits what is read back.
+    ``amounts`` are counts or integer sums. If one column of ``key`` is a ``time_column``, which is
+    never null, a batch reads back only the hours that it adds to.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: StructType, amounts: Mapping[str, Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        key: StructType,
+        amounts: Mapping[str, Column],
+        time_column: str | None = None,
     ):
         self.amounts = amounts
         schema = StructType([*key, *(StructField(name, LongType()) for name in amounts)])
-        self.log = ChangeLog(spark, path, schema, key.names)
+        self.log = ChangeLog(spark, path, schema, key.names, time_column)
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows to the totals of their keys, once."""
-        key = self.log.key
+        key, time = self.log.key, self.log.time_column
         amounts = [amount.alias(name) for name, amount in self.amounts.items()]
         added = materialize(rows.groupBy(*key).agg(*amounts))
-        lowest, highest = map(F.lit, added.agg(F.min(key[0]), F.max(key[0])).first())
-        stored = self.log.read(F.col(key[0]).between(lowest, highest))
+        touched = in_hours_between(added, F.col(time), F.col(time)) if time else F.lit(True)
+        stored = self.log.read(touched)
         updated = (
             join_groups(stored, added, key, "left_semi")
             .unionByName(added)

@@ -7,8 +7,9 @@ import pytest
 
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import captures
-from flowlantern.runtime import materialize, session_settings
+from flowlantern.runtime import materialize
 from flowlantern.schema import APPLICATION
+from flowlantern.sources import ground_truth
 from flowlantern.sources.captures import (
     list_captures,
     read_inventory,
@@ -20,7 +21,7 @@ from flowlantern.sources.captures import (
 )
 from flowlantern.sources.ground_truth import read_attack_lists
 from tests import brute_force
-from tests.building import capture, frame
+from tests.building import capture, data_folder, frame
 from tests.comparing import assert_rows
 
 
@@ -99,7 +100,7 @@ def test_large_files_read_the_same_in_byte_ranges(spark, tmp_path, range_bytes):
     listed = list_captures(spark, write_files(tmp_path, files))
     scan = materialize(scan_captures(listed, range_bytes=range_bytes))
     expected = [brute_force.read_capture(*file) for file in files.items()]
-    assert_rows(scanned_inventory(scan), [summary for summary, _ in expected])
+    assert_rows(scanned_inventory(scan), [(*summary, 0) for summary, _ in expected])
     assert_rows(scanned_packets(scan), [packet for _, packets in expected for packet in packets])
 
 
@@ -133,12 +134,38 @@ def test_attack_lists_are_read_by_header_and_bad_lines_set_aside(spark, tmp_path
     assert_rows(rejected.select("path", "line"), [("flows/a +%41.gt", line) for line in bad])
 
 
-def test_a_list_that_spark_splits_keeps_one_header(spark, tmp_path):
+def test_a_record_of_absurd_length_is_reported(spark, tmp_path):
+    # The original length of the only record is corrupted on purpose.
+    whole = capture([(0, frame())])
+    folder = write_files(tmp_path, {"a.pcap": whole[:36] + b"\xff" * 4 + whole[40:]})
+    scan = scan_captures(list_captures(spark, folder))
+    assert scanned_inventory(scan).first().clipped_records == 1
+    assert scanned_packets(scan).first().size == 2**31 - 1
+
+
+def test_no_attack_list_is_passed_over_for_its_name(spark, tmp_path):
+    names = ["a.gt", "_b.gt", ".c.gt", "_old/d.gt", "day 12:00.gt", "e[1]{2}*.gt"]
+    header = "src_port,dst_port,protocol,first_timestamp_ms,last_timestamp_ms"
+    files = {f"flows/{name}": f"{header}\n{n},80,6,0,9".encode() for n, name in enumerate(names)}
+    files["_tap.pcap"] = capture([(5, frame(ports=(port, 80))) for port in range(7)])
+    folder = data_folder(
+        tmp_path,
+        capture_files=constant_table(spark, files.items(), "path string, content binary"),
+        port_services=constant_table(spark, [], f"port int, protocol int, {APPLICATION} string"),
+    )
+    found = captures.read_ground_truth(spark, folder).select("src_port", "path")
+    assert_rows(found, [(port, f"flows/{name}") for port, name in enumerate(names)])
+    labelled = captures.prepare_flow_dataset(spark, folder).select("src_port", "label")
+    assert_rows(labelled, [(port, int(port < 6)) for port in range(7)])
+
+
+@pytest.mark.parametrize("range_bytes", [7, 500])
+def test_a_list_read_in_ranges_keeps_one_header(spark, tmp_path, monkeypatch, range_bytes):
     lines = ["src_port,dst_port,protocol,first_timestamp_ms,last_timestamp_ms"]
     lines += [f"{port},80,6,0,1" for port in range(300)]
     folder = write_files(tmp_path, {"flows/long.gt": "\n".join(lines).encode()})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        intervals, rejected = read_attack_lists(spark, folder)
+    monkeypatch.setattr(ground_truth, "RANGE_BYTES", range_bytes)
+    intervals, rejected = read_attack_lists(spark, folder)
     assert_rows(intervals.select("src_port"), [(port,) for port in range(300)])
     assert rejected.isEmpty()
 
@@ -166,7 +193,7 @@ def test_capture_queries_match_a_record_by_record_reading(spark, data_dir):
 
     per_file = Counter(flow[0] for flow in flows)
     report = captures.capture_extraction_report(spark, data_dir)
-    assert_rows(report, [(*summary, per_file[summary[0]]) for summary, _ in read])
+    assert_rows(report, [(*summary, 0, per_file[summary[0]]) for summary, _ in read])
     lines = [line for path, data in files if path.endswith(".gt") for line in data.splitlines()[1:]]
     bad_lines = sum(bool(line.strip()) for line in lines) - sum(map(len, lists))
     assert captures.rejected_truth_lines(spark, data_dir).count() == bad_lines

@@ -9,6 +9,7 @@ from flowlantern.operators.relational import (
     join_groups,
     salted_join,
 )
+from flowlantern.runtime import session_settings
 from tests.comparing import assert_rows
 
 
@@ -36,6 +37,13 @@ def test_a_salted_join_spreads_hot_keys_over_tasks(as_if_large, skewed, names):
     assert tasks["hot"] >= 4 and tasks[None] >= 4
 
 
+def test_salts_follow_the_size_of_a_key_and_not_of_the_cluster(spark, skewed, monkeypatch):
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 100)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = relational.hot_keys(skewed.where("key <> 'hot' OR key IS NULL OR id < 450"), ["key"])
+    assert {salts: len(keys) for salts, keys in hot.items()} == {8: 1, 2: 1}
+
+
 def test_long_text_counts_against_the_broadcast_limit(names, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 1000)
     assert join_for(names) is broadcast_join

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from flowlantern.operators.relational import constant_table
 from flowlantern.plans.intake import screen_flows
 from flowlantern.queries.storage import export_feature_documents
+from flowlantern.runtime import Workspace
 from flowlantern.schema import APPLICATION, FIRST_SEEN, IDENTIFIERS, declared
-from flowlantern.sources.change_log import HOUR_MS, ChangeLog, in_hours_since
+from flowlantern.sources import change_log
+from flowlantern.sources.change_log import HOUR_MS, ChangeLog, in_hours_between
 from flowlantern.sources.documents import export_documents, read_documents
 from flowlantern.sources.folders import current_version
 from flowlantern.sources.stages import StagedRun, read_stage, write_stage
@@ -50,6 +52,21 @@ def test_the_store_keeps_odd_names_and_forgets_earlier_loads(spark, named, tmp_p
     assert_rows(scan_application(spark, store, "hTTp").select(APPLICATION), [("HTTP",), ("http",)])
 
 
+def test_a_plain_read_finds_one_load_and_foreign_files_stay(spark, named, tmp_path):
+    foreign = [tmp_path / "store/_NOTES", tmp_path / "store/version=0/_not_ours"]
+    foreign[1].parent.mkdir(parents=True)
+    for file in foreign:
+        file.write_text("keep")
+    for rows in (named, named, named.limit(3)):
+        publish_features(rows, f"{tmp_path}/store")
+        export_documents(rows, f"{tmp_path}/export", "index")
+        write_stage(rows.select("flow_id"), f"{tmp_path}/stage")
+    assert spark.read.parquet(f"{tmp_path}/store").count() == 3
+    assert spark.read.text(f"{tmp_path}/export", lineSep="\n").count() == 2 * 3
+    assert spark.read.csv(f"{tmp_path}/stage", header=True).count() == 3
+    assert all(file.read_text() == "keep" for file in foreign)
+
+
 def test_reading_one_application_prunes_the_other_folders(spark, named, tmp_path, capsys):
     publish_features(named, str(tmp_path))
     scan_application(spark, str(tmp_path), "HTTP").explain("formatted")
@@ -132,6 +149,29 @@ def test_a_change_log_applies_each_batch_once(spark, tmp_path):
         log.commit(5, update)
     for _ in range(2):
         assert_rows(log.read(), [(1, -5, 0), (2, HOUR_MS, 1)])
-        assert_rows(log.read(in_hours_since(HOUR_MS)), update)
+        assert_rows(log.read(in_hours_between(update, F.col(FIRST_SEEN), F.lit(2**62))), update)
         assert_rows(log.changes(10), update)
         log.compact()
+
+
+def test_a_long_log_is_read_from_few_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MERGED_AT_ONCE", 3)
+    schema = declared(["flow_id", "label"])
+    keyed, appended = (ChangeLog(spark, f"{tmp_path}/{n}", schema, ["flow_id"][:n]) for n in (1, 0))
+    for batch in range(11):
+        for log in (keyed, appended):
+            log.commit(batch, constant_table(spark, [(batch % 4, batch)], schema))
+            assert len({Path(file).parent for file in log.read().inputFiles()}) <= 4
+    assert_rows(keyed.read(), [(batch % 4, batch) for batch in range(7, 11)])
+    assert_rows(appended.read(), [(batch % 4, batch) for batch in range(11)])
+    assert_rows(keyed.changes(8), [(0, 8)])
+
+
+def test_a_workspace_frees_its_tables(spark, named):
+    with Workspace(spark) as work:
+        first, second = work.keep(named), work.keep(named)
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second)]
+        work.release(first, named)
+        assert [file.exists() for file in files] == [False, True]
+        assert_rows(second, named)
+    assert not files[1].exists()

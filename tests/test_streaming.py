@@ -6,23 +6,55 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from flowlantern.models.flow_detector import FlowDetector
+from flowlantern.models.forest import ForestSettings
 from flowlantern.operators.assembly import Timeouts
+from flowlantern.operators.fan import with_fan_counts
+from flowlantern.operators.labels import with_label
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import captures, streams
-from flowlantern.schema import FIRST_SEEN, PACKET_SCHEMA, SCORE_SCHEMA, TRUTH_SCHEMA
-from flowlantern.streaming.detection import ALERT_RULES, ErrorMonitor, RuleAlerts, freeze_rules
+from flowlantern.runtime import materialize
+from flowlantern.schema import FEATURES, FIRST_SEEN, PACKET_SCHEMA, SCORE_SCHEMA, TRUTH_SCHEMA
+from flowlantern.sources import change_log
+from flowlantern.sources.captures import restore_files
+from flowlantern.sources.change_log import HOUR_MS
+from flowlantern.sources.tables import load_table
+from flowlantern.streaming.detection import (
+    ALERT_RULES,
+    CaptureDetection,
+    ErrorMonitor,
+    RuleAlerts,
+    freeze_rules,
+)
 from flowlantern.streaming.enrichment import AttackCounter, FanCounter, Relabeller
-from flowlantern.streaming.metering import FlowMeter
+from flowlantern.streaming.metering import CaptureIngest, FlowMeter
 from flowlantern.streaming.replay import append_parquet, replay
-from tests.brute_force import cut_flows, flow_row
-from tests.building import data_folder, flow, flow_table, flows_that_trip_every_rule, random_packets
+from tests.brute_force import auc, cut_flows, flow_row
+from tests.building import (
+    capture,
+    data_folder,
+    flow,
+    flow_table,
+    flows_that_trip_every_rule,
+    frame,
+    random_packets,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
+SERVICES = "port int, protocol int, application_name string"
 
-def deliver(job, rows, stop_after=None):
+
+def files_opened(scan):
+    """How many files a plain scan reads, by Spark's own count."""
+    scan.collect()
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().apply("numFiles").value()
+
+
+def deliver(job, rows, stop_after=None, write=append_parquet):
     """Process ``rows``. The job is stopped once, right after writing the table ``stop_after``."""
     inbox = f"{job.folder}/inbox"
-    append_parquet(rows, inbox)
+    write(rows, inbox)
     if stop_after is not None:
         commit = stop_after.commit
 
@@ -42,6 +74,85 @@ def test_watched_captures_give_the_flows_of_the_batch_job(spark, data_dir):
     assert_rows(ingested, captures.extract_capture_flows(spark, data_dir))
 
 
+def test_watched_captures_of_any_name_are_taken_once(spark, tmp_path):
+    def files(*names):
+        rows = [(name, capture([(0, frame())])) for name in names]
+        return constant_table(spark, rows, "path string, content binary")
+
+    job = CaptureIngest(spark, str(tmp_path), constant_table(spark, [], SERVICES))
+    job.batch_files = 2
+    names = ["_b.pcap", ".c.pcap", "day 12:00.pcap"]
+    deliver(job, files(*names, "sub/d.pcap", "e.PCAP"), job.taken, restore_files)
+    deliver(job, files("_b.pcap"), write=restore_files)
+    assert_rows(job.read().select("capture_id"), zip(names))
+
+
+def test_a_later_capture_revises_verdicts_with_frozen_scaling(spark, tmp_path):
+    def file(name, source):
+        rows = [(name, capture([(0, frame(source))]))]
+        return constant_table(spark, rows, "path string, content binary")
+
+    training = [flow(0, src_ip="a"), flow(1, src_ip="b"), flow(99_000), flow(199_000)]
+    truth = constant_table(spark, [(0, 10, None, None, 40_000, 80, 6)], TRUTH_SCHEMA)
+    detector = FlowDetector.fit(flow_table(spark, training), truth, ForestSettings(trees=2))
+    detector.save(f"{tmp_path}/model")
+    services = constant_table(spark, [], SERVICES)
+    job = CaptureDetection(spark, f"{tmp_path}/job", services, f"{tmp_path}/model")
+
+    def measures():
+        places = [FEATURES.index(name) for name in ("fan_in_dst", "bidirectional_bytes")]
+        return job.read().select("capture_id", *[F.col("features")[place] for place in places])
+
+    deliver(job, file("one.pcap", "10.0.0.7"), write=restore_files)
+    assert_rows(measures(), [("one.pcap", -1.0, 0.0)])
+    deliver(job, file("two.pcap", "10.0.0.8"), job.enriched.log, restore_files)
+    assert_rows(measures(), [("one.pcap", 1.0, 0.0), ("two.pcap", 1.0, 0.0)])
+
+
+def test_watched_captures_get_the_verdicts_of_one_batch(spark, data_dir):
+    streamed = streams.stream_capture_detection(spark, data_dir)
+    flows = with_fan_counts(materialize(captures.extract_capture_flows(spark, data_dir)))
+    frozen = FlowDetector.fit(*(load_table(spark, data_dir, t) for t in ("flows", "ground_truth")))
+    labelled = with_label(materialize(flows), captures.read_ground_truth(spark, data_dir))
+    scored = materialize(frozen.score(labelled))
+    assert_rows(streamed, scored.select(*streamed.columns))
+    assert auc(scored.select("label", "score").collect()) >= 0.85
+
+
+def test_a_backlog_is_metered_in_batches_that_open_few_hours(spark, tmp_path, monkeypatch):
+    times = [hour * HOUR_MS + 600_000 for hour in range(0, 12, 2)] + [630_000]
+    rows = [("tap", n, time, "a", "b", 1, 2, 6, 60) for n, time in enumerate(times)]
+    for row in rows:
+        append_parquet(constant_table(spark, [row], PACKET_SCHEMA), f"{tmp_path}/inbox")
+    meter, opened = FlowMeter(spark, str(tmp_path)), []
+    meter.batch_bytes, read = 1, meter.packets.read
+    monkeypatch.setattr(change_log, "MERGED_AT_ONCE", 3)
+    monkeypatch.setattr(meter.packets, "read", lambda at: opened.append(read(at)) or opened[-1])
+    meter.catch_up(f"{tmp_path}/inbox")
+    meter.close()
+    assert_rows(meter.read(), map(flow_row, cut_flows(rows)))
+    assert list(map(files_opened, opened)) == [1, 1, 1, 1, 1, 1, 2]
+
+
+def test_a_late_packet_moves_the_cuts_of_a_conversation_up_to_its_next_silence(spark, tmp_path):
+    times = [*range(5, 900, 5), *range(2000, 2030, 5), 1]
+    rows = [("tap", n, time, "a", "b", 1, 2, 6, 60) for n, time in enumerate(times)]
+    meter = FlowMeter(spark, str(tmp_path), Timeouts(6, 12))
+    for part in (rows[:-1], rows[-1:]):
+        deliver(meter, constant_table(spark, part, PACKET_SCHEMA))
+    meter.close()
+    assert_rows(meter.read(), map(flow_row, cut_flows(rows, 6, 12)))
+
+
+def test_reports_open_only_the_hours_that_they_can_reach(spark, tmp_path):
+    job = Relabeller(spark, str(tmp_path))
+    job.store_flows(flow_table(spark, [flow(n * HOUR_MS, (n + 1) * HOUR_MS) for n in range(20)]))
+    rows = [(hour * HOUR_MS, hour * HOUR_MS, "", "", 40_000, 80, 6) for hour in (2, 17, 999)]
+    near = job.flows_near(constant_table(spark, rows, TRUTH_SCHEMA))
+    assert_rows(near.select("flow_id"), zip([1, 2, 16, 17]))
+    assert files_opened(near) == 4
+
+
 def test_a_late_packet_replaces_finished_flows(spark, tmp_path):
     def packets(*seconds):
         rows = [("tap", second, 1000 * second, "a", "b", 1, 2, 6, 60) for second in seconds]
@@ -53,7 +164,7 @@ def test_a_late_packet_replaces_finished_flows(spark, tmp_path):
     meter = FlowMeter(spark, str(tmp_path))
     deliver(meter, packets(0, 100, 150, 200, 250))
     assert starts() == [0, 100]
-    deliver(meter, packets(50), stop_after=meter.open)
+    deliver(meter, packets(50), stop_after=meter.flows)
     meter.close()
     assert starts() == [0, 150]
 
