@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlantern.plans import detection, preparation, studies
+from flowlantern.plans import detection, preparation, studies, tuning
 from flowlantern.runtime import build_session
 from flowlantern.sources.captures import read_inventory
 from flowlantern.sources.documents import export_documents
@@ -60,6 +60,12 @@ def study_all(spark: SparkSession, store: str, output: str) -> DataFrame:
     return studies.study_all_applications(spark, store, output)
 
 
+def tune(spark: SparkSession, store: str, application: str, output: str) -> DataFrame:
+    """Tune four kinds of detector on the flows of one application of the store."""
+    settings = tuning.tune_application(spark, store, application, output)
+    return settings.where("is_best").select("model", *tuning.SETTINGS, "mean_auc", "mean_recall")
+
+
 def train(spark: SparkSession, captures: str, services: str, output: str) -> DataFrame:
     """Go from captures to a feature store and a saved detector; resumes a stopped run."""
     return detection.build_detector(spark, captures, output, spark.read.parquet(services))
@@ -80,6 +86,7 @@ COMMANDS = (
     study_http,
     study_smtp,
     study_all,
+    tune,
     train,
     score,
 )

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.models.matrix import classify, training_vectors, with_verdict
-from flowlantern.models.trees import MOST_NODES, Subforest, collect_nodes, subforest_means
+from flowlantern.models.trees import Subforest, with_subforest_means
 from flowlantern.operators.relational import constant_table, union_all
 from flowlantern.operators.splits import SEED
-from flowlantern.runtime import in_parallel, scratch_folder, shared_folder, tasks_for
+from flowlantern.runtime import in_parallel, materialize, scratch_folder, shared_folder, tasks_for
 
 # MLlib grows no deeper than this.
 DEEPEST = 30
@@ -117,9 +117,14 @@ def score_variants(
     """Each row of ``matrix`` scored once per setting; ``variant`` is its index in ``variants``.
 
     A forest with fewer trees, less depth or a larger ``min_split`` is part of a bigger one. So
-    settings that differ only in these share one fit, and are read off its trees.
+    settings that differ only in these share one fit, and are read off its trees, whatever their
+    size. Each fit's scores are stored, so that its model need not be kept. Without training rows
+    nothing is scored.
     """
     spark = train.sparkSession
+    if train.isEmpty():
+        nothing = matrix.where(F.lit(False)).drop("features").withColumn("variant", F.lit(0))
+        return with_verdict(nothing, F.lit(0.0))
     matrix = matrix.repartition(tasks_for(matrix, rows_per_task=2000), "flow_id")
     families: dict[ForestSettings, dict[int, Subforest]] = {}
     for index, wanted in enumerate(variants):
@@ -132,15 +137,10 @@ def score_variants(
         trees, max_depth, min_split = map(max, zip(*parts, strict=True))
         model = fit_forest(train, replace(family, trees=trees, max_depth=max_depth))
         if len(parts) == 1 and min_split <= 2 * family.min_leaf:
-            return classify(model, matrix).withColumn("variant", F.lit(indexes[0]))
-        if model.totalNumNodes > MOST_NODES:
-            return union_all(
-                random_forest(train, matrix, variants[index]).withColumn("variant", F.lit(index))
-                for index in indexes
-            )
-        scores = subforest_means(spark, collect_nodes(node_table(spark, model)), parts)
-        scored = matrix.select("*", F.posexplode_outer(scores).alias("variant", "score"))
+            return materialize(classify(model, matrix).withColumn("variant", F.lit(indexes[0])))
+        scored = with_subforest_means(matrix, node_table(spark, model), parts)
+        scored = scored.select("*", F.posexplode("means").alias("variant", "score"))
         scored = scored.withColumn("variant", F.lit(indexes)[F.col("variant")])
-        return with_verdict(scored, F.col("score")).drop("features")
+        return with_verdict(scored, F.col("score")).drop("means")
 
     return union_all(in_parallel(spark, score_family, families))

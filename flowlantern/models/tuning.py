@@ -3,16 +3,17 @@
 Each sweep scores all its folds and settings into one table and measures that in one plan.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.evaluation.confusion import hard_label_auc
-from flowlantern.evaluation.roc import METRICS, quality
+from flowlantern.evaluation.roc import METRICS, quality, roc_points
 from flowlantern.evaluation.selection import tuning_summary
 from flowlantern.functions.arithmetic import flag
 from flowlantern.models.forest import ForestSettings, score_variants
@@ -59,27 +60,42 @@ def out_of_fold_scores(matrix: DataFrame, scorer: Scorer, folds: int = FOLDS) ->
     return union_all(in_parallel(matrix.sparkSession, score_fold, range(folds)))
 
 
-def tune_knn(train: DataFrame, ks: Sequence[int] = NEIGHBOUR_COUNTS) -> DataFrame:
+class Sweep(NamedTuple):
+    """The training rows' ``scores`` under every ``setting``, and a ``summary`` row of each."""
+
+    scores: DataFrame
+    setting: list[str]
+    summary: DataFrame
+
+    def curves(self) -> DataFrame:
+        """The whole ROC curve of each setting, with the folds pooled."""
+        return roc_points(self.scores, self.setting)
+
+
+def _cross_validated(scores: DataFrame, values: Iterable, column: str) -> Sweep:
+    """The sweep of out-of-fold scores over the ``values`` of a ``column``, such as ``k int``."""
+    grid = constant_table(scores.sparkSession, zip(values), column)
+    return Sweep(scores, grid.columns, tuning_summary(scores, grid))
+
+
+def knn_sweep(train: DataFrame, ks: Sequence[int] = NEIGHBOUR_COUNTS) -> Sweep:
     """Cross-validate the number of neighbours."""
-    grid = constant_table(train.sparkSession, [(k,) for k in ks], "k int")
-    return tuning_summary(knn_out_of_fold(train, ks), grid)
+    return _cross_validated(materialize(knn_out_of_fold(train, ks)), ks, "k int")
 
 
-def tune_naive_bayes(train: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
+def naive_bayes_sweep(train: DataFrame, alphas: Sequence[float] = ALPHAS) -> Sweep:
     """Cross-validate the smoothing of naive Bayes."""
-    positions = [(position,) for position in range(1, len(alphas) + 1)]
-    grid = constant_table(train.sparkSession, positions, "grid_position int")
-    summary = tuning_summary(naive_bayes_out_of_fold(train, alphas), grid)
-    alpha = F.element_at(F.lit(list(alphas)), F.col("grid_position")).alias("alpha")
-    return summary.select("grid_position", alpha, *summary.columns[1:])
+    alpha = F.element_at(F.lit(list(alphas)), F.col("grid_position"))
+    scores = naive_bayes_out_of_fold(train, alphas).withColumn("alpha", alpha)
+    return _cross_validated(scores, alphas, "alpha double")
 
 
-def tune_forest(train: DataFrame, sizes: Sequence[int] = FOREST_SIZES) -> DataFrame:
+def forest_sweep(train: DataFrame, sizes: Sequence[int] = FOREST_SIZES) -> Sweep:
     """Cross-validate the number of trees, with one fit per fold."""
     variants = [ForestSettings(trees=size) for size in sizes]
     scored = out_of_fold_scores(train, partial(score_variants, variants=variants))
-    grid = constant_table(train.sparkSession, [(size,) for size in sizes], "trees int")
-    return tuning_summary(scored.withColumn("trees", F.lit(list(sizes))[F.col("variant")]), grid)
+    scores = scored.withColumn("trees", F.lit(list(sizes))[F.col("variant")])
+    return _cross_validated(scores, sizes, "trees int")
 
 
 def tune_mlp(
@@ -126,12 +142,15 @@ def validation_curves(
     return results.groupBy("parameter", "value").agg(*areas)
 
 
-def tune_isolation(
+def isolation_sweep(
     train: DataFrame,
     sizes: Sequence[int] = ISOLATION_SIZES,
     contaminations: Sequence[float] = CONTAMINATIONS,
-) -> DataFrame:
-    """Measure isolation forests on their own training rows, by size and contamination."""
+) -> Sweep:
+    """Measure isolation forests on their own training rows, by size and contamination.
+
+    Contamination moves only the cut-off, so scores and curves go by size alone.
+    """
     scored = materialize(isolation_scores(train, train, sizes).select("trees", "label", "score"))
     grid = constant_table(
         train.sparkSession,
@@ -143,7 +162,7 @@ def tune_isolation(
     flagged = scored.join(F.broadcast(cut_offs.join(grid, "fraction")), "trees").withColumn(
         "prediction", flag(F.col("score") > F.col("quantile"))
     )
-    return quality(flagged, ["trees", "contamination"]).selectExpr(
+    summary = quality(flagged, ["trees", "contamination"]).selectExpr(
         "trees",
         "contamination",
         "tp + fp + fn + tn AS train_rows",
@@ -151,3 +170,4 @@ def tune_isolation(
         "tp + fp AS flagged",
         *METRICS,
     )
+    return Sweep(scored, ["trees"], summary)

@@ -30,13 +30,13 @@ from flowlantern.models.matrix import (
 )
 from flowlantern.models.naive_bayes import naive_bayes, ranked_by_log_odds
 from flowlantern.models.neighbours import knn_classify
-from flowlantern.models.tuning import ALPHAS, out_of_fold_scores, tune_naive_bayes
+from flowlantern.models.tuning import ALPHAS, naive_bayes_sweep, out_of_fold_scores
 from flowlantern.operators.encoding import Vocabulary
 from flowlantern.operators.relational import constant_table, union_all
 from flowlantern.operators.splits import FOLDS, is_train, with_folds, with_split
 from flowlantern.runtime import in_parallel, materialize, materialize_columnar, side_by_side
 from flowlantern.schema import APPLICATION, FEATURES, declared
-from flowlantern.sources.folders import new_version
+from flowlantern.sources.folders import replacement
 from flowlantern.sources.store import scan_application, scan_features
 from flowlantern.sources.tables import read_table, write_table
 
@@ -95,7 +95,7 @@ def study_application(
         return write_table(rows, f"{output_folder}/{name}")
 
     def bayes() -> DataFrame:
-        tuning = write("alpha_tuning", tune_naive_bayes(train, settings.alphas))
+        tuning = write("alpha_tuning", naive_bayes_sweep(train, settings.alphas).summary)
         return ranked_by_log_odds(naive_bayes(train, test, tuning.where("is_best").first().alpha))
 
     def forest() -> DataFrame:
@@ -222,7 +222,7 @@ def study_each_application(
 
     schema = declared(SCORE_COLUMNS).add("application", "string")
     path = f"{output_folder}/test_scores"
-    with new_version(spark, path, note=schema.json()) as target:
+    with replacement(spark, path, note=schema.json()) as target:
 
         def evaluate(group: int) -> None:
             scored = random_forest(*train_and_test(split.where(F.col("group") == group)), settings)

@@ -1,16 +1,20 @@
 """Queries that train, tune and compare detectors on the prepared training set."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlantern.evaluation.roc import METRICS, mean_roc
+from flowlantern.evaluation.selection import with_grid_position
 from flowlantern.models import neighbours, perceptron, tuning
 from flowlantern.models.detector import Detector
 from flowlantern.models.isolation import isolation_verdicts
 from flowlantern.models.matrix import feature_matrix, train_and_test
+from flowlantern.operators.relational import union_all
 from flowlantern.operators.splits import is_train
 from flowlantern.plans import studies
 from flowlantern.plans.detection import score_flows
 from flowlantern.plans.studies import HTTP, SMTP
+from flowlantern.plans.tuning import tune_application
 from flowlantern.queries.datasets import (
     HTTP_SPLIT_SQL,
     SPLIT_SQL,
@@ -20,12 +24,11 @@ from flowlantern.queries.datasets import (
 )
 from flowlantern.queries.scores import QUALITY_TEMPLATE_SQL
 from flowlantern.queries.storage import published_store
-from flowlantern.runtime import new_folder
+from flowlantern.runtime import in_parallel, new_folder
 from flowlantern.schema import APPLICATION
 from flowlantern.sources.tables import load_table
 
 VERDICT = ("flow_id", "label", "score", "prediction")
-APPROXIMATE_THOROUGHNESS = 0.5
 
 _SPREADS_SQL = ", ".join(f'avg("{m}") AS mean_{m}, stddev_pop("{m}") AS std_{m}' for m in METRICS)
 _TUNING_TEMPLATE_SQL = f"""
@@ -60,12 +63,12 @@ FROM nearest GROUP BY flow_id, label"""
 def approx_nearest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the nine nearest training flows of each test flow, over all applications."""
     train, test = train_and_test(whole_matrix(spark, data_dir))
-    return neighbours.nearest_rows(train, test, HTTP.neighbours, APPROXIMATE_THOROUGHNESS)
+    return neighbours.nearest_rows(train, test, HTTP.neighbours, exact=False)
 
 
 def tune_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of the neighbour vote on HTTP training flows, for k from 1 to 10."""
-    return tuning.tune_knn(_http_train(spark, data_dir)).drop("train_rows")
+    return tuning.knn_sweep(_http_train(spark, data_dir)).summary.drop("train_rows")
 
 
 NEIGHBOUR_TUNING_SQL = f"""
@@ -111,7 +114,8 @@ FROM shifted JOIN weights USING (j) WHERE split = 'test' GROUP BY flow_id, label
 
 def tune_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of naive Bayes on HTTP training flows, over nine smoothing values."""
-    return tuning.tune_naive_bayes(_http_train(spark, data_dir)).drop("train_rows")
+    summary = tuning.naive_bayes_sweep(_http_train(spark, data_dir)).summary
+    return with_grid_position(summary, "alpha").drop("train_rows")
 
 
 SMOOTHING_TUNING_SQL = f"""
@@ -161,7 +165,7 @@ def forest_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of random forests of seven sizes on HTTP training flows."""
-    return tuning.tune_forest(_http_train(spark, data_dir))
+    return tuning.forest_sweep(_http_train(spark, data_dir)).summary
 
 
 def forest_validation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +197,46 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation forests on HTTP training flows, over a grid of size and contamination."""
-    return tuning.tune_isolation(_http_train(spark, data_dir))
+    return tuning.isolation_sweep(_http_train(spark, data_dir)).summary
+
+
+def knn_bayes_tuning_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated ROC curve of every k and every smoothing value on HTTP training flows."""
+    train = _http_train(spark, data_dir)
+    sweeps = {
+        "knn": (tuning.knn_sweep, tuning.NEIGHBOUR_COUNTS),
+        "naive_bayes": (tuning.naive_bayes_sweep, tuning.ALPHAS),
+    }
+
+    def curves(model: str) -> DataFrame:
+        sweep, values = sweeps[model]
+        points = sweep(train, values).curves()
+        setting, *coordinates = map(F.col, points.columns)
+        return points.select(
+            F.lit(model).alias("model"),
+            F.array_position(F.lit(list(values)), setting).cast("int").alias("grid_position"),
+            setting.cast("double").alias("setting"),
+            *coordinates,
+        )
+
+    return union_all(in_parallel(spark, curves, sweeps))
+
+
+def forest_tuning_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of every size of random forest and isolation forest on HTTP training flows."""
+    train = _http_train(spark, data_dir)
+    sweeps = {"random_forest": tuning.forest_sweep, "isolation_forest": tuning.isolation_sweep}
+
+    def curves(model: str) -> DataFrame:
+        return sweeps[model](train).curves().select(F.lit(model).alias("model"), "*")
+
+    return union_all(in_parallel(spark, curves, sweeps))
+
+
+def tune_application_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every setting of four kinds of detector on mail flows, with the best of each kind marked."""
+    store = published_store(spark, data_dir)
+    return tune_application(spark, store, SMTP.application, new_folder(spark, "smtp-tuning"))
 
 
 def mlp_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,18 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flowlantern.models import cells
 from flowlantern.models.detector import Detector
-from flowlantern.models.matrix import CODED_FEATURES
+from flowlantern.models.isolation import isolation_verdicts
+from flowlantern.models.matrix import CODED_FEATURES, of_application, split_matrix
 from flowlantern.plans import studies
+from flowlantern.plans.tuning import tune_application
 from flowlantern.queries import detectors, streams, traffic
-from flowlantern.queries.datasets import http_matrix, whole_matrix
+from flowlantern.queries.datasets import http_matrix, training_set, whole_matrix
+from flowlantern.queries.detectors import NEIGHBOUR_VOTES_SQL, SMOOTHING_TUNING_SQL
 from flowlantern.queries.storage import published_store
 from flowlantern.sources.tables import read_table
 from tests.brute_force import auc
-from tests.comparing import database
+from tests.comparing import assert_rows, database
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +72,7 @@ def test_forest_top_features(spark, data_dir):
     assert top.importance.is_monotonic_decreasing and 20 / 67 <= top.importance.sum() <= 1
 
 
-def test_approx_nearest_flows(spark, data_dir, everything, monkeypatch):
-    # The sample would fit in one cell, where the search is exact.
-    monkeypatch.setattr(cells, "CELL_ROWS", 50)
-    monkeypatch.setattr(cells, "SETTLED_ROWS", 300)
+def test_approx_nearest_flows(spark, data_dir, everything):
     found = detectors.approx_nearest_flows(spark, data_dir).toPandas()
     train = np.stack(everything.query("split == 'train'").features)
     test = everything.query("split == 'test'").features
@@ -108,13 +107,65 @@ def test_tune_isolation(spark, data_dir, http):
 
 
 @pytest.mark.parametrize(
-    "query, settings, least_auc", [(detectors.tune_forest, 7, 0.85), (detectors.tune_mlp, 4, 0.8)]
+    "query, settings, judged, least_auc",
+    [(detectors.tune_forest, 7, min, 0.85), (detectors.tune_mlp, 4, max, 0.8)],
 )
-def test_cross_validation_marks_one_good_setting(spark, data_dir, http, query, settings, least_auc):
+def test_cross_validation_marks_one_good_setting(
+    spark, data_dir, http, query, settings, judged, least_auc
+):
     found = query(spark, data_dir).toPandas()
     assert len(found) == settings and set(found.train_rows) == {sum(http.split == "train")}
     assert list(found[found.is_best].mean_auc) == pytest.approx([found.mean_auc.max()])
-    assert found.mean_auc.max() >= least_auc
+    assert judged(found.mean_auc) >= least_auc
+
+
+def curve_areas(curves, by):
+    ordered = curves.toPandas().sort_values("point_no")
+    return {key: np.trapezoid(curve.tpr, curve.fpr) for key, curve in ordered.groupby(by)}
+
+
+def test_each_neighbour_and_bayes_curve_has_the_area_of_its_setting(spark, data_dir):
+    sweeps = {
+        "knn": f"SELECT k, k, pooled_auc FROM ({detectors.NEIGHBOUR_TUNING_SQL})",
+        "naive_bayes": f"SELECT grid_position, alpha, pooled_auc FROM ({SMOOTHING_TUNING_SQL})",
+    }
+    expected = {
+        (model, position, setting): area
+        for model, sql in sweeps.items()
+        for position, setting, area in database(data_dir).sql(sql).fetchall()
+    }
+    curves = detectors.knn_bayes_tuning_roc(spark, data_dir)
+    assert curve_areas(curves, ["model", "grid_position", "setting"]) == pytest.approx(expected)
+
+
+def test_each_forest_curve_has_the_area_of_its_size(spark, data_dir):
+    forests = detectors.tune_forest(spark, data_dir).collect()
+    expected = {("random_forest", row.trees): row.pooled_auc for row in forests}
+    isolated = detectors.tune_isolation(spark, data_dir).collect()
+    expected |= {("isolation_forest", row.trees): row.auc for row in isolated}
+    curves = detectors.forest_tuning_roc(spark, data_dir)
+    assert curve_areas(curves, ["model", "trees"]) == pytest.approx(expected, abs=1e-12)
+
+
+def test_all_detectors_are_tuned_for_a_named_application(spark, data_dir, tmp_path):
+    store = published_store(spark, data_dir)
+    found = tune_application(spark, store, "smtp", str(tmp_path)).toPandas()
+    models = dict(list(found.sort_values("grid_position").groupby("model")))
+    sizes = {"knn": 10, "naive_bayes": 10, "random_forest": 7, "isolation_forest": 25}
+    for model, own in models.items():
+        assert list(own.grid_position) == list(range(1, sizes[model] + 1))
+        assert list(own.index[own.is_best]) == [own.mean_auc.round(9).idxmax()]
+    votes = database(data_dir).sql(detectors.NEIGHBOUR_TUNING_SQL.replace("'http'", "'smtp'")).df()
+    assert list(models["knn"].mean_auc) == pytest.approx(list(votes.sort_values("k").mean_auc))
+    assert models["naive_bayes"].alpha.iloc[0] == 1e-50
+    assert models["isolation_forest"].std_auc.isna().all()
+
+    curves = read_table(spark, f"{tmp_path}/roc_points").fillna(0, ["k", "alpha", "trees"])
+    setting = ["model", "k", "alpha", "trees"]
+    areas = found.fillna(0).groupby(setting).pooled_auc.first().to_dict()
+    assert curve_areas(curves, setting) == pytest.approx(areas)
+    assert read_table(spark, f"{tmp_path}/isolation_grid").count() == 25
+    assert tune_application(spark, store, "no such name", str(tmp_path)).isEmpty()
 
 
 def test_forest_validation_curves(spark, data_dir):
@@ -142,7 +193,7 @@ def test_the_http_study_writes_its_evidence(spark, data_dir, http, tmp_path):
     assert set(found.index) == {"knn", "naive_bayes", "random_forest", "isolation_forest"}
     assert set(zip(found.train_rows, found.test_rows)) == {(len(http) - test_rows, test_rows)}
     assert found.auc["random_forest"] >= 0.85
-    votes = database(data_dir).sql(detectors.NEIGHBOUR_VOTES_SQL).df()
+    votes = database(data_dir).sql(NEIGHBOUR_VOTES_SQL).df()
     assert found.auc["knn"] == pytest.approx(auc(votes.itertuples()))
     written = {"alpha_tuning": 9, "class_report": 16, "top_features": 20, "isolation_histogram": 50}
     for name, rows in (written | {"test_scores": 4 * test_rows}).items():
@@ -150,11 +201,22 @@ def test_the_http_study_writes_its_evidence(spark, data_dir, http, tmp_path):
     assert read_table(spark, f"{tmp_path}/roc_points").where("fpr = 1 AND tpr = 1").count() == 4
 
 
-def test_smtp_model_study(spark, data_dir, everything):
+def test_smtp_model_study(spark, data_dir, everything, tmp_path, monkeypatch):
+    monkeypatch.setattr(detectors, "new_folder", lambda *_: str(tmp_path))
     found = detectors.smtp_model_study(spark, data_dir).toPandas().set_index("model")
     mail_rows = sum(everything.application_name.str.lower() == "smtp")
     assert list(found.train_rows + found.test_rows) == [mail_rows] * 4
-    assert found.accuracy["random_forest"] >= 0.9
+    assert found.accuracy["random_forest"] >= 0.9 and found.auc["random_forest"] >= 0.85
+
+    three_votes = NEIGHBOUR_VOTES_SQL.replace("'http'", "'smtp'").replace("<= 9)", "<= 3)")
+    votes = database(data_dir).sql(three_votes).df()
+    assert found.auc["knn"] == pytest.approx(auc(votes.itertuples()))
+    assert read_table(spark, f"{tmp_path}/alpha_tuning").toPandas().alpha.min() == 1e-50
+    mail = split_matrix(of_application(training_set(spark, data_dir), "SMTP"))
+    verdict = ("flow_id", "score", "prediction")
+    stored = read_table(spark, f"{tmp_path}/test_scores").where("model = 'isolation_forest'")
+    flagged = isolation_verdicts(mail, 300, 0.021).where("split = 'test'")
+    assert_rows(stored.select(*verdict), flagged.select(*verdict))
 
 
 def test_the_all_application_study_cross_validates_and_saves(spark, data_dir, everything, tmp_path):

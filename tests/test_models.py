@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlantern.models import cells, forest
+from flowlantern.models import cells, forest, neighbours, trees
 from flowlantern.models.detector import Detector
 from flowlantern.models.forest import ForestSettings, random_forest, score_variants, top_features
 from flowlantern.models.isolation import isolation_scores
@@ -59,6 +59,28 @@ def test_neighbours_are_exact_with_copies_ties_and_outliers(spark, monkeypatch,
     assert_rows(nearest_rows(rows, rows, 7, across_folds=across_folds), expected)
 
 
+def test_approximate_neighbours_cost_little_more_in_a_larger_table(spark, monkeypatch):
+    # So small that the larger table needs two levels of cells.
+    for name, size in {"BRANCHES": 32, "CELL_ROWS": 50, "SETTLED_ROWS": 200}.items():
+        monkeypatch.setattr(cells, name, size)
+    distances, search, costs = spark.sparkContext.accumulator(0), neighbours._nearest_in_cell, []
+
+    def counted(queries, rows, k):
+        distances.add(len(queries) * len(rows))
+        return search(queries, rows, k)
+
+    monkeypatch.setattr(neighbours, "_nearest_in_cell", counted)
+    for size in (2_000, 20_000):
+        queries, points = np.split(np.random.default_rng(size).normal(size=(200 + size, 4)), [200])
+        tables = matrix(spark, points, [0] * size), matrix(spark, queries, [0] * 200)
+        found = nearest_rows(*tables, 9, exact=False).toPandas()
+        ninth = np.sort(np.linalg.norm(queries[:, None] - points, axis=2))[:, 8]
+        assert len(found) == 9 * 200
+        assert np.mean(found.distance <= ninth[found.flow_id] + 1e-9) >= 0.95
+        costs.append(distances.value - sum(costs))
+    assert costs[1] < 2.5 * costs[0]
+
+
 def test_a_table_of_nothing_but_copies_gives_the_lowest_ids(spark):
     rows = matrix(spark, np.ones((50, 2)), [0] * 50)
     found = nearest_rows(rows, rows, 2).select("neighbour_rank", "neighbour_id")
@@ -85,8 +107,8 @@ def test_classifiers_answer_the_only_class_they_saw(spark):
         rows = matrix(spark, [[1, 2], [3, 4]], [label] * 2)
         bayes = naive_bayes(rows, rows).select("log_odds", "score", "prediction")
         assert_rows(bayes, [(None, float(label), label)] * 2)
-        trees = random_forest(rows, rows, SMALL_FOREST).select("score", "prediction")
-        assert_rows(trees, [(float(label), label)] * 2)
+        voted = random_forest(rows, rows, SMALL_FOREST).select("score", "prediction")
+        assert_rows(voted, [(float(label), label)] * 2)
 
 
 @pytest.mark.parametrize(
@@ -130,9 +152,12 @@ def test_smaller_forests_are_read_off_the_largest(spark, planted, monkeypatch):
         walked = [brute_force.forest_score(nodes, point, variants[index]) for point in points]
         assert found.score[index].to_numpy() == pytest.approx(walked)
 
-    monkeypatch.setattr(forest, "MOST_NODES", 0)
-    refitted = score_variants(*planted, variants[:2]).where("variant = 1").orderBy("flow_id")
-    assert refitted.toPandas().score.to_numpy() == pytest.approx(fitted_alone(variants[1]))
+    fits, fit = [], forest.fit_forest
+    monkeypatch.setattr(forest, "fit_forest", lambda *given: fits.append(given) or fit(*given))
+    monkeypatch.setattr(trees, "MOST_NODES", 20)
+    chunked = score_variants(*planted, variants).toPandas()
+    assert chunked.pivot(index="flow_id", columns="variant").score.equals(found.score)
+    assert len(fits) == 2
 
 
 def test_no_row_helps_to_fit_the_model_that_scores_it(planted):
