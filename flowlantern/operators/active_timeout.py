@@ -7,19 +7,21 @@ period of time needs to know of the past is which of its first packets opens its
 2. one pass over these small tables, in time order, picks each period's real first opener;
 3. every period follows its own chain of cuts from there.
 
-Periods hold distinct milliseconds, so their size is bounded whatever the packet rate.
+Periods hold distinct milliseconds, so their size is bounded whatever the packet rate. Only those
+with a session that lasts a whole active timeout take part; no other can hold a cut.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlantern.functions.arithmetic import floor_to
 from flowlantern.operators.conversations import CONVERSATION
+from flowlantern.operators.relational import fits_broadcast
 from flowlantern.runtime import materialize
 
 TIMEOUTS_PER_PERIOD = 15
@@ -85,36 +87,62 @@ def _first_openers(outcomes: DataFrame, idle_ms: int, active_ms: int) -> DataFra
     )
 
 
-def active_cuts(keyed_packets: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
-    """The conversation and ``cut_ms`` of every flow that the active timeout opens."""
+def _long_periods(keyed_packets: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
+    """The sorted ``times`` of each period in which a conversation has part of a long session.
+
+    Sessions are found from the first and last time of each block too short to hold a silence.
+    Conversations go by a hash there; two that share it can only make a session look longer.
+    """
     period_ms = TIMEOUTS_PER_PERIOD * max(idle_ms, active_ms)
-    first, last = F.element_at("times", 1), F.element_at("times", -1)
-    long_or_at_an_edge = (
-        (last - first >= active_ms)
-        | (first < F.col("period") + idle_ms)
-        | (last >= F.col("period") + period_ms - idle_ms)
-    )
-    periods = materialize(
-        keyed_packets.groupBy(*CONVERSATION, floor_to(F.col("ts_ms"), period_ms).alias("period"))
-        .agg(F.sort_array(F.collect_set("ts_ms")).alias("times"))
-        .where(long_or_at_an_edge)
+    time, first, last = F.col("ts_ms"), F.col("first"), F.col("last")
+    talk = F.xxhash64(*CONVERSATION).alias("talk")
+    in_time = Window.partitionBy("talk").orderBy("first")
+    session = Window.partitionBy("talk", "session")
+    wanted = materialize(
+        keyed_packets.groupBy(talk, floor_to(time, idle_ms))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("after_silence", first - F.lag(last).over(in_time) >= idle_ms)
+        .withColumn("session", F.count_if("after_silence").over(in_time))
+        .withColumn("length", F.max(last).over(session) - F.min(first).over(session))
+        .where(F.col("length") >= active_ms)
+        .select("talk", F.explode(F.array(first, last)).alias("ts_ms"))
+        .select("talk", floor_to(time, period_ms).alias("period"))
+        .distinct()
     )
 
-    def cuts(times: np.ndarray, opener: int, continues: bool) -> list[int]:
-        following = _next_openers(times, idle_ms, active_ms)
-        found = []
-        while opener < len(times):
-            unbroken = times[opener] - times[opener - 1] < idle_ms if opener else continues
-            if unbroken:
-                found.append(times[opener])
-            opener = following[opener]
-        return found
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_PERIOD, "talk").agg(F.sort_array(F.collect_set(time)).alias("times"))
 
-    @F.pandas_udf("array<long>")
-    def cuts_of(times: pd.Series, opener: pd.Series, continues: pd.Series) -> pd.Series:
-        return pd.Series(list(map(cuts, times, opener, continues)), dtype=object)
+    times = keyed_packets.select("*", talk, floor_to(time, period_ms).alias("period"))
+    if fits_broadcast(wanted):
+        return gathered(times.join(F.broadcast(wanted), wanted.columns, "left_semi"))
+    return gathered(times).join(wanted, wanted.columns, "left_semi")
+
+
+def _cuts(idle_ms: int, active_ms: int) -> Column:
+    """Step 3: a period's cuts, by walking its times from its first opener."""
+    times, opener = F.col("times"), F.col("opener")
+    start = times[opener]
+    is_cut = F.coalesce(start - F.get(times, opener - 1) < idle_ms, F.col("continues"))
 
+    def walked(flow_start: Column, previous: Column, cuts: Column) -> Column:
+        return F.struct(flow_start.alias("start"), previous.alias("previous"), cuts.alias("cuts"))
+
+    def step(so_far: Column, time: Column) -> Column:
+        cut_here = walked(time, time, F.array_append(so_far.cuts, time))
+        return (
+            F.when(time - so_far.previous >= idle_ms, walked(time, time, so_far.cuts))
+            .when(time - so_far.start >= active_ms, cut_here)
+            .otherwise(walked(so_far.start, time, so_far.cuts))
+        )
+
+    opened = walked(start, start, F.when(is_cut, F.array(start)).otherwise(F.array()))
+    return F.aggregate(F.slice(times, opener + 2, F.size(times)), opened, step).cuts
+
+
+def active_cuts(keyed_packets: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
+    """The conversation and ``cut_ms`` of every flow that the active timeout opens."""
+    periods = materialize(_long_periods(keyed_packets, idle_ms, active_ms))
     openers = _first_openers(_outcomes(periods, idle_ms, active_ms), idle_ms, active_ms)
-    return periods.join(openers, _PERIOD).select(
-        *CONVERSATION, F.explode(cuts_of("times", "opener", "continues")).alias("cut_ms")
-    )
+    cuts = F.explode(_cuts(idle_ms, active_ms)).alias("cut_ms")
+    return periods.join(openers, _PERIOD).select(*CONVERSATION, cuts)

@@ -2,12 +2,14 @@ import random
 
 import pytest
 
+from flowlantern.operators.active_timeout import TIMEOUTS_PER_PERIOD, _long_periods
 from flowlantern.operators.assembly import (
     Timeouts,
     assemble_flows,
     assign_packets,
     capture_flow_counts,
 )
+from flowlantern.operators.conversations import with_conversation_key
 from flowlantern.operators.relational import constant_table
 from flowlantern.schema import FIRST_SEEN, PACKET_SCHEMA
 from tests.brute_force import cut_flows, flow_row
@@ -69,6 +71,19 @@ def test_packets_know_their_flow_direction_and_gap(spark):
     assert_rows(assign_packets(packets, Timeouts(6, 12)), expected)
 
 
+def test_only_long_sessions_reach_the_cut_search(spark):
+    edge = 120_000 * TIMEOUTS_PER_PERIOD
+    times = {
+        "short, across an edge": [edge - 50_000, edge, edge + 59_999],
+        "two short ones": [0, 59_000, 119_000, 178_000],
+        "long": [edge - 80_000, edge - 40_000, edge, edge + 40_000],
+    }
+    rows = [(name, 0, time, "a", "b", 1, 2, 6, 60) for name in times for time in times[name]]
+    keyed = with_conversation_key(constant_table(spark, rows, PACKET_SCHEMA))
+    searched = _long_periods(keyed, 60_000, 120_000).select("capture_id", "period")
+    assert_rows(searched, [("long", 0), ("long", edge)])
+
+
 def test_no_packets_give_no_flows(spark):
     assert assemble_flows(constant_table(spark, [], PACKET_SCHEMA)).isEmpty()
 
