@@ -34,33 +34,68 @@ def host_groups(attacks: DataFrame) -> DataFrame:
     return join_for(members)(members, sizes, ["group_ip"]).select("host_ip", *sizes.columns)
 
 
+def _with_shortcuts(steps: DataFrame, join: Join, work: Workspace) -> DataFrame:
+    """The steps with a ``length``, and for each a shortcut from the start of its unbranched run.
+
+    A route passes a host with two neighbours in one way only, also if its victims strike back.
+    Each step points at the run's earliest known step, and that distance doubles with each pass.
+    """
+    src, dst, length = F.col("src_ip"), F.col("dst_ip"), F.col("length")
+    both_ways = steps.toDF("src_ip", "peer").union(steps.select(dst, src)).distinct()
+    relays = (
+        both_ways.groupBy(src)
+        .agg(F.min("peer").alias("one"), F.max("peer").alias("other"), F.count("*").alias("peers"))
+        .where(F.col("peers") == 2)
+    )
+    behind = F.when(dst == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    runs = work.keep(
+        join(steps, relays, ["src_ip"], "left").select(
+            F.array(src, dst).alias("step"),
+            src,
+            F.lit(1).cast("long").alias("length"),
+            F.when(behind.isNotNull(), F.array(behind, src)).alias("before"),
+        )
+    )
+    # A run with more steps than there are goes round in a circle, which no origin can enter.
+    can_grow = F.col("before").isNotNull() & (length <= steps.count())
+    while runs.where(can_grow).count():
+        earlier = runs.selectExpr("step AS before", "struct(src_ip, length, before) AS earlier")
+        growing = runs.dropna(subset="before").join(earlier, "before", "left")
+        longer = growing.selectExpr(
+            "step",
+            "coalesce(earlier.src_ip, src_ip) AS src_ip",
+            "length + zeroifnull(earlier.length) AS length",
+            "earlier.before",
+        )
+        shorter, runs = runs, work.keep(longer.unionByName(runs.where("before IS NULL")))
+        work.release(shorter)
+    shortcuts = runs.where(length > 1).select(src, F.col("step")[1].alias("dst_ip"), length)
+    return shortcuts.union(steps.select(src, dst, F.lit(1)))
+
+
 def _advance(hosts: DataFrame, steps: DataFrame, stride: int, join: Join) -> DataFrame:
-    """One pass: offer each host its attackers' routes and its far ancestor's; keep the best.
+    """One pass: offer each host its attackers' new routes and its far ancestor's; keep the best.
 
     A ``route`` is (hops, origin), and a host's ``ancestor`` lies ``stride`` steps upstream.
-    Every host also hears from itself, at no distance, which carries its old route along.
     """
 
-    def links(rows: DataFrame, start: str, end: str, hops: int, jump: bool = False) -> DataFrame:
-        columns = F.col(start), F.col(end), F.lit(hops).cast("long"), F.lit(jump)
-        return rows.select(*columns).toDF("host", "downstream", "length", "is_jump")
+    def extended(hops: Column | int) -> Column:
+        return F.col("route").withField("hops", F.col("route.hops") + hops).alias("route")
 
-    def best(among: Column) -> Column:
-        offer = F.col("route").withField("hops", F.col("route.hops") + F.col("length"))
-        return F.min(F.when(among, offer))
-
-    heard = [
-        links(hosts, "host", "host", 0),
-        links(steps, "src_ip", "dst_ip", 1),
-        links(hosts.dropna(subset="ancestor"), "ancestor", "host", stride, jump=True),
+    news = hosts.where("improved").selectExpr("host AS src_ip", "route")
+    jumps = hosts.dropna(subset="ancestor").selectExpr("ancestor AS host", "host AS dst_ip")
+    offers = [
+        hosts.selectExpr("host AS dst_ip", "route", "route AS old_route"),
+        join(steps, news, ["src_ip"]).select("dst_ip", extended(F.col("length"))),
+        join(jumps, hosts, ["host"]).select("dst_ip", extended(stride), "ancestor"),
     ]
     return (
-        join(union_all(heard), hosts, ["host"])
-        .groupBy(F.col("downstream").alias("host"))
+        union_all(offers)
+        .groupBy(F.col("dst_ip").alias("host"))
         .agg(
-            best(F.lit(True)).alias("route"),
-            F.min(F.when(F.col("is_jump"), F.col("ancestor"))).alias("ancestor"),
-            (~best(F.lit(True)).eqNullSafe(best(F.col("length") == 0))).alias("improved"),
+            F.min("route").alias("route"),
+            F.min("ancestor").alias("ancestor"),
+            (~F.min("route").eqNullSafe(F.min("old_route"))).alias("improved"),
         )
     )
 
@@ -68,33 +103,33 @@ def _advance(hosts: DataFrame, steps: DataFrame, stride: int, join: Join) -> Dat
 def chain_depths(attacks: DataFrame) -> DataFrame:
     """Each host's fewest ``hops`` from an attacker that nobody attacked, and that ``origin_ip``.
 
-    Both are null for hosts that no origin reaches. Routes spread one step per pass, and also
-    along a pointer to an ancestor whose distance doubles with each pass, so that a long chain
-    takes a logarithmic number of passes. It ends when no route improves.
+    Both are null for hosts that no origin reaches. In a pass, routes spread by one step or across
+    a whole unbranched run, and also along a pointer to an ancestor whose distance doubles. So a
+    long chain takes a logarithmic number of passes. It ends when no route improves.
     """
-    steps = materialize_columnar(
-        attacks.where(F.col("src_ip") != F.col("dst_ip")).select("src_ip", "dst_ip").distinct()
-    )
-    ends = [steps.selectExpr("src_ip AS host"), steps.selectExpr("dst_ip AS host", "src_ip")]
     at_origin = F.struct(F.lit(0).cast("long").alias("hops"), F.col("host").alias("origin"))
-    hosts = materialize_columnar(
-        union_all(ends)
-        .groupBy("host")
-        .agg(F.min("src_ip").alias("ancestor"))
-        .withColumn("route", F.when(F.col("ancestor").isNull(), at_origin))
-    )
-    join = join_for(hosts.withColumn("route", at_origin))
-    host_count, stride, settled = hosts.count(), 1, False
-    while not settled:
-        hosts = materialize_columnar(_advance(hosts, steps, stride, join))
-        settled = hosts.where("improved").count() == 0
-        if stride < host_count:
-            stride *= 2
-        else:
-            # Longer jumps could only go in circles.
-            hosts = hosts.withColumn("ancestor", F.lit(None).cast("string"))
-    return hosts.select(
-        F.col("host").alias("host_ip"),
-        F.col("route.hops").cast("int").alias("hops"),
-        F.col("route.origin").alias("origin_ip"),
-    )
+    is_origin = F.col("ancestor").isNull()
+    with Workspace(attacks.sparkSession) as work:
+        steps = work.keep(
+            attacks.where(F.col("src_ip") != F.col("dst_ip")).select("src_ip", "dst_ip").distinct()
+        )
+        ends = [steps.selectExpr("src_ip AS host"), steps.selectExpr("dst_ip AS host", "src_ip")]
+        hosts = work.keep(
+            union_all(ends)
+            .groupBy("host")
+            .agg(F.min("src_ip").alias("ancestor"))
+            .withColumns({"route": F.when(is_origin, at_origin), "improved": is_origin})
+        )
+        join = join_for(hosts.withColumn("route", at_origin))
+        steps, host_count, stride = _with_shortcuts(steps, join, work), hosts.count(), 1
+        while hosts.where("improved").count():
+            stored = hosts
+            if stride > host_count:
+                # Longer jumps could only go in circles.
+                hosts = hosts.withColumn("ancestor", F.lit(None).cast("string"))
+            hosts = work.keep(_advance(hosts, steps, stride, join))
+            stride = min(2 * stride, host_count + 1)
+            work.release(stored)
+        return materialize_columnar(
+            hosts.selectExpr("host AS host_ip", "int(route.hops) hops", "route.origin origin_ip")
+        )

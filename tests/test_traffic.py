@@ -10,6 +10,7 @@ from flowlantern.operators.incidents import chain_depths, host_groups
 from flowlantern.operators.labels import with_first_report, with_label
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import streams, traffic
+from flowlantern.runtime import Workspace
 from flowlantern.schema import BYTES, FAN_COUNTS, TRUTH_SCHEMA
 from tests.building import data_folder, flow, flow_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -123,3 +124,26 @@ def test_no_attacks_give_no_hosts(spark):
     nothing = constant_table(spark, [], EDGES)
     assert host_groups(nothing).isEmpty()
     assert chain_depths(nothing).isEmpty()
+
+
+def test_a_long_chain_whose_victims_strike_back_takes_few_passes(spark, monkeypatch):
+    passes, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda *given: passes.append(1) or keep(*given))
+    chain = [f"c{number:03}" for number in random.Random(3).sample(range(500), 500)]
+    ring = [("r1", "r2"), ("r2", "r3"), ("r3", "r1")]
+    both_ways = [*zip(chain, chain[1:]), (chain[200], "twig"), *ring]
+    edges = [("origin", chain[0]), *both_ways, *[pair[::-1] for pair in both_ways]]
+    assert_rows(
+        chain_depths(constant_table(spark, edges, EDGES)),
+        [(host, hops, "origin") for hops, host in enumerate(["origin", *chain])]
+        + [("twig", 202, "origin"), *[(host, None, None) for host, _ in ring]],
+    )
+    assert len(passes) <= 25
+
+
+def test_the_preview_pushes_its_hosts_and_times_to_the_files(spark, data_dir, capsys):
+    traffic.preview_labelled_flows(spark, data_dir).explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if "flows.parquet" in part]
+    assert scans
+    assert all("GreaterThanOrEqual(bidirectional_first_seen_ms" in scan for scan in scans)
+    assert all("In(src_ip" in scan for scan in scans)
