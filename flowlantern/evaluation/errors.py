@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlantern.functions.arithmetic import percentage
+from flowlantern.functions.arithmetic import fraction_order, percentage, share
 from flowlantern.operators.relational import join_groups
 from flowlantern.schema import APPLICATION
 
@@ -89,3 +89,24 @@ def top_error_groups(
         .where(F.col("position") <= count)
         .select(*by, "ranking", "position", key, "value")
     )
+
+
+def worst_groups(
+    report: DataFrame, by: Sequence[str], key: str = APPLICATION, count: int = 10
+) -> DataFrame:
+    """The ``count`` keys of an ``error_report`` with the highest error rate, in one table.
+
+    The three percentages stand side by side, unrounded, and are 0 where nothing could go wrong.
+    """
+    errors, flows = F.col("errors"), F.col("flows")
+    worst_first = Window.partitionBy(*by).orderBy(
+        fraction_order(errors, flows).desc(), F.asc_nulls_last(key)
+    )
+    return report.select(
+        *by,
+        F.row_number().over(worst_first).alias("position"),
+        key,
+        share(100 * errors, flows).alias("error_rate"),
+        share(100 * F.col("false_negatives"), F.col("attacks")).alias("miss_rate"),
+        share(100 * errors, F.col("total_errors")).alias("error_share"),
+    ).where(F.col("position") <= count)

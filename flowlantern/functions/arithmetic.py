@@ -34,6 +34,16 @@ def percentage(part: Column, whole: Column) -> Column:
     return (hundredths + goes_up.cast("long")) / 100
 
 
+def fraction_order(part: Column, whole: Column) -> Column:
+    """A sort key for ``part / whole`` of two counts: 36 decimals, so only equal fractions tie."""
+    digits, rest = [], part
+    for _ in range(2):
+        shifted = rest.cast("decimal(19, 0)") * 10**18
+        digits.append(F.call_function("div", shifted, whole))
+        rest = shifted % whole
+    return F.array(*digits)
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it fails or is null."""
     return F.when(condition, 1).otherwise(0)

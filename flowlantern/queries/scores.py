@@ -372,3 +372,20 @@ SELECT run_id, ranking,
 FROM ({ERROR_REPORT_SQL})
 UNPIVOT INCLUDE NULLS (value FOR ranking IN (error_rate, miss_rate, error_share))
 QUALIFY position <= 10"""
+
+
+def worst_applications_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's ten worst applications by error rate, with their miss rate and share of errors."""
+    return errors.worst_groups(application_error_report(spark, data_dir), ["run_id"])
+
+
+WORST_APPLICATIONS_SQL = f"""
+SELECT run_id,
+       row_number() OVER (PARTITION BY run_id
+                          ORDER BY errors / flows DESC, application_name NULLS LAST
+       )::INT AS position,
+       application_name, 100 * errors / flows AS error_rate,
+       100 * false_negatives / greatest(attacks, 1) AS miss_rate,
+       100 * errors / greatest(total_errors, 1) AS error_share
+FROM ({ERROR_REPORT_SQL})
+QUALIFY position <= 10"""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlantern.evaluation.roc import quality
-from flowlantern.functions.arithmetic import percentage
+from flowlantern.functions.arithmetic import fraction_order, percentage
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import scores
 from flowlantern.schema import SCORE_SCHEMA
@@ -64,3 +64,12 @@ def test_percentages_take_exact_halves_to_even(spark):
     counts = constant_table(spark, [row[:2] for row in expected], "part long, whole long")
     found = counts.select("*", percentage(F.col("part"), F.col("whole")))
     assert_rows(found, expected, tolerance=0)
+
+
+def test_error_rates_are_ranked_as_exact_fractions(spark):
+    huge = 10**17
+    counts = [("a", huge, 3 * huge + 1), ("c", 1, 3), ("b", huge, 3 * huge), (None, 2, 6)]
+    report = constant_table(spark, counts, "application_name string, errors long, flows long")
+    order = fraction_order(report.errors, report.flows).desc()
+    ranked = report.orderBy(order, report.application_name.asc_nulls_last()).collect()
+    assert [row.application_name for row in ranked] == ["b", "c", None, "a"]

@@ -82,6 +82,7 @@ STATED_IN_SQL = {
     scores.misclassified_flows: scores.MISCLASSIFIED_FLOWS_SQL,
     scores.application_error_report: scores.ERROR_REPORT_SQL,
     scores.top_error_applications: scores.TOP_ERROR_APPLICATIONS_SQL,
+    scores.worst_applications_combined: scores.WORST_APPLICATIONS_SQL,
     streams.stream_fan_metrics: streams.TIMELY_FAN_METRICS_SQL,
     streams.stream_attack_counts: streams.ATTACKS_PER_MINUTE_SQL,
     streams.stream_truth_relabel: streams.FIRST_REPORTS_SQL,
