@@ -21,6 +21,17 @@ def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _copies(seed: Column) -> Column:
+    """The whole part of ``rate``, and one more if a hash of ``identity`` falls below the rest."""
+    rate = F.zeroifnull("rate")
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "identity"), 11) / float(1 << 53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
 def _weighted(sources: DataFrame, weights: Weights, work: Workspace) -> DataFrame:
     """Add each source's ``weight``, by its name or by its place among the names."""
     if isinstance(weights, Mapping):
@@ -46,30 +57,52 @@ def _words_per_weight(sources: DataFrame, volume: float, ceiling: Column) -> flo
         level = raised
 
 
+def _with_best_seed(rates: DataFrame, sized: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Add to each source the ``seed`` whose draws come nearest its target; ties go low."""
+    tried = look_up(sized, rates, ["source"]).withColumn("seed", F.explode(F.lit(list(seeds))))
+    taken = F.sum(F.col("size") * _copies(F.col("seed")))
+    return (
+        tried.groupBy(*rates.columns, "seed")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*rates.columns)
+        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
+    )
+
+
 def plan_mix(
-    documents: DataFrame, weights: Weights, volume: float = 1.0, max_rate: float = 4.0
+    documents: DataFrame,
+    weights: Weights,
+    volume: float = 1.0,
+    max_rate: float = 4.0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size``, ``weight``, ``target`` and ``rate``, in words.
+    """Each ``source`` with its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     The sources share ``volume`` times the words of the corpus by weight. A target stops at
     ``max_rate`` times its source's size, and the excess goes to the others while any has room.
     ``weights`` are given by name, with 0 for the sources left out, or as a pattern that repeats
     over the sources in code point order. Null is a source of its own, and comes last. A source
     without words has target and rate 0.
+
+    Independent draws can miss the target of a small source widely, so each source gets the one of
+    ``seeds`` that misses least. The texts are read once.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
-    if not values or min(*values, volume, max_rate) < 0:
-        raise ValueError("a mix needs weights, and no weight, volume or rate may be negative")
-    sizes = documents.groupBy("source").agg(F.sum(_size()).alias("source_size"))
+    if not values or not seeds or min(*values, volume, max_rate) < 0:
+        raise ValueError("a mix needs weights and seeds, and no negative weight, volume or rate")
+    sized = documents.select("source", _size().alias("size"), _identity().alias("identity"))
     ceiling = float(max_rate) * F.col("source_size")
     with Workspace(documents.sparkSession) as work:
+        sized = work.keep(sized)
+        sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = work.keep(_weighted(sizes, weights, work))
         target = F.least(_words_per_weight(sources, volume, ceiling) * F.col("weight"), ceiling)
         rate = F.zeroifnull(F.try_divide(target, F.col("source_size")))
-        return materialize_columnar(sources.withColumns({"target": target, "rate": rate}))
+        rates = sources.withColumns({"target": target, "rate": rate})
+        return materialize_columnar(_with_best_seed(rates, sized, seeds))
 
 
-def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each document's ``size`` in words, its source's row of the plan, and its ``copies``.
 
     A document is taken ``floor(rate)`` times, and once more with the rate's fraction as the
@@ -77,16 +110,13 @@ def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
     agree, and so do repeated rows. A null text has size 0. A source that the plan lacks is not
     taken.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
-    rows = packed(documents, source=F.col("source"), size=_size(), draw=bits / float(1 << 53))
-    rate = F.zeroifnull("rate")
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
+    rows = packed(documents, source=F.col("source"), size=_size(), identity=_identity())
     planned = look_up(rows, plan, ["source"], "left")
-    return unpacked(planned, "size", "source_size", "target", "rate", copies=copies)
+    return unpacked(planned, "size", "source_size", "target", "rate", copies=_copies(F.col("seed")))
 
 
-def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``with_copies`` says, with a ``copy_no`` from 0."""
     rows = packed(documents, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     numbers = F.explode(counting(F.lit(0).cast("long"), F.col("copies")))
-    return unpacked(with_copies(rows, plan, seed).withColumn("copy_no", numbers), "copy_no")
+    return unpacked(with_copies(rows, plan).withColumn("copy_no", numbers), "copy_no")

@@ -50,14 +50,14 @@ def test_targets_equal_brute_force_on_odd_sources(spark, as_if_large):
 
 def test_copies_are_the_rate_rounded_by_a_repeatable_draw(spark):
     table = corpus(spark, [(n, "ab"[n % 2], "one two") for n in range(8000)] + [(0, "c", "")])
-    plan = plan_mix(table, {"a": 23, "b": 4, "c": 1}, volume=1.35)
+    plan, other = (plan_mix(table, {"a": 23, "b": 4, "c": 1}, 1.35, seeds=[n]) for n in (0, 1))
     mixed = mix_sources(table, plan)
     assert "Exchange hashpartitioning" not in plan_of(mixed)
     counts = {row[:2]: row[2] for row in mixed.groupBy("source", "copy_no").count().collect()}
     expected = {("a", 0): 4000, ("a", 1): 4000, ("a", 2): 1200, ("b", 0): 1600}
     assert counts == pytest.approx(expected, abs=100) and counts["a", 1] == 4000
     assert_rows(mix_sources(table.repartition(5), plan), mixed)
-    assert mix_sources(table, plan, seed=1).exceptAll(mixed).count() > 0
+    assert mix_sources(table, other).exceptAll(mixed).count() > 0
 
 
 def test_a_volume_beyond_all_ceilings_and_sources_without_weight(spark):
@@ -88,4 +88,4 @@ def test_the_query_comes_near_every_target(spark, data_dir):
         assert all((row.source_size, row.target) == (size, pytest.approx(target)) for row in own)
         assert all(row.taken <= 2 * row.size for row in own)
         deviation = math.sqrt(sum(row.size**2 for row in own)) / 2
-        assert abs(sum(row.taken for row in own) - target) <= 3 * deviation
+        assert abs(sum(row.taken for row in own) - target) <= min(deviation, 0.05 * target)
