@@ -136,11 +136,6 @@ def _derive(encoded: DataFrame) -> DataFrame:
     return with_derived_features(encoded, Thresholds.fit(encoded))
 
 
-def _from_copy(step: Callable[[DataFrame], DataFrame], stage: DataFrame) -> DataFrame:
-    """A step reads its input several times, so the CSV is parsed once, into a columnar copy."""
-    return step(materialize_columnar(stage))
-
-
 def feature_stages(
     run: StagedRun,
     flows: DataFrame,
@@ -148,7 +143,7 @@ def feature_stages(
     key: Sequence[str] = ("flow_id",),
     window_s: float = WINDOW_S,
 ) -> DataFrame:
-    """Write the four stages that follow ``raw``, each from the stored one before it."""
+    """Write the four stages that follow ``raw``, each from the one before it."""
     counted = (*key, *RAW_FIELDS, *FAN_COUNTS)
     described = (*key, *IDENTIFIERS, APPLICATION, "label")
     stages = (
@@ -158,7 +153,7 @@ def feature_stages(
         ("final", declared((*described, *FEATURES), scaled=True), _derive),
     )
     for name, schema, step in stages:
-        flows = run.csv(name, schema, partial(_from_copy, step, flows))
+        flows = run.csv(name, schema, partial(step, flows), columnar=name != "final")
     return flows
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowlantern.runtime import materialize_columnar
 from flowlantern.sources.folders import (
     current_version,
     latest_version,
@@ -74,7 +75,22 @@ class StagedRun:
         self._upstream = version.removeprefix(self.folder)
         return path
 
-    def csv(self, name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
-        """A step that stores ``build()`` as a CSV stage. Gives the stored rows."""
-        path = self.step(name, lambda path: write_stage(build().select(*schema.names), path))
-        return read_stage(self.spark, path, schema)
+    def csv(
+        self, name: str, schema: StructType, build: Callable[[], DataFrame], columnar: bool = False
+    ) -> DataFrame:
+        """A step that stores ``build()`` as a CSV stage. Gives the stored rows.
+
+        With ``columnar``, rows that were built just now come from a copy that is cheaper to read
+        again and again than the CSV.
+        """
+        copy = None
+
+        def write(path: str) -> None:
+            nonlocal copy
+            rows = build().select(*schema.names)
+            if columnar:
+                rows = copy = materialize_columnar(rows.to(schema))
+            write_stage(rows, path)
+
+        path = self.step(name, write)
+        return read_stage(self.spark, path, schema) if copy is None else copy
