@@ -70,11 +70,11 @@ def unpacked(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the ``text`` to a stored table of distinct ``digest``s.
 
-    Copies are merged before they are shuffled, and if ``wanted`` measures small, the other texts
+    Copies are merged before they are shuffled, and if the digests measure small, the other texts
     are not shuffled at all.
     """
     texts = documents.select(whole_text().alias("text"))
     texts = texts.withColumn("digest", content_digest(F.col("text")))
-    if fits_broadcast(wanted):
-        return texts.join(F.broadcast(wanted), "digest").dropDuplicates(["digest"])
+    if fits_broadcast(digests := wanted.select("digest")):
+        texts = texts.join(F.broadcast(digests), "digest", "left_semi")
     return texts.dropDuplicates(["digest"]).join(wanted, "digest")
