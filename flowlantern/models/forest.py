@@ -54,15 +54,15 @@ class _Trainer(RandomForestClassifier):
 
 
 def fit_forest(
-    train: DataFrame, settings: ForestSettings = RECOMMENDED
+    train: DataFrame, settings: ForestSettings = RECOMMENDED, rows: int | None = None
 ) -> RandomForestClassificationModel:
-    """Fit on all rows of a matrix.
+    """Fit on all rows of a matrix, which are counted unless their number is given.
 
     MLlib has no least size for a split, so leaves are kept to half of ``min_split``.
     That is the same rule whenever ``min_split`` is at most twice ``min_leaf``.
     """
     shared_folder(train.sparkSession)
-    vectors = training_vectors(train)
+    vectors = training_vectors(train, rows)
     max_features = settings.max_features or isqrt(train.select(F.size("features")).first()[0])
     return _Trainer(
         numTrees=settings.trees,

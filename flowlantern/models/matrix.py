@@ -93,14 +93,14 @@ def shift_nonnegative(matrix: DataFrame, minima: Sequence[float]) -> DataFrame:
     return matrix.withColumn("features", shifted)
 
 
-def training_vectors(train: DataFrame) -> DataFrame:
+def training_vectors(train: DataFrame, rows: int | None = None) -> DataFrame:
     """Rows for an MLlib classifier, laid out by their number and ids alone.
 
     MLlib seeds its sampling per partition, so a fixed layout gives the same model on any cluster
     and after any retry. Every task sends statistics for the whole model, so the number of tasks
-    grows more slowly than the rows until they reach their size limit.
+    grows more slowly than the rows until they reach their size limit. Pass ``rows`` if it is known.
     """
-    rows = train.count()
+    rows = train.count() if rows is None else rows
     if rows == 0:
         raise ValueError("there are no training rows")
     tasks = ceil(max(sqrt(rows / FEWEST_ROWS_PER_TASK), rows / MOST_ROWS_PER_TASK))

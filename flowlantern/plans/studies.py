@@ -1,11 +1,12 @@
 """Model studies: train detectors from the feature store, compare them, and write the evidence."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
+from math import isqrt
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.evaluation.anomalies import score_histogram
@@ -41,6 +42,7 @@ from flowlantern.sources.store import scan_application, scan_features
 from flowlantern.sources.tables import read_table, write_table
 
 SCORE_COLUMNS = ("flow_id", APPLICATION, "label", "score", "prediction")
+FORESTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -204,8 +206,8 @@ def study_each_application(
     """Train and test one forest per application that has enough rows of both labels.
 
     The rows are split once and stored by application. Every forest is then a distributed fit
-    over its own folder, so the largest application never has to fit into one task. Each one's
-    scores are added to ``test_scores``.
+    over its own folder, so the largest application never has to fit into one task. A wave of
+    forests shares one job that counts their rows, and one that scores and adds to ``test_scores``.
     """
     spark = features.sparkSession
     matrix = feature_matrix(features.dropna(subset=APPLICATION)).withColumn(
@@ -222,12 +224,17 @@ def study_each_application(
 
     schema = declared(SCORE_COLUMNS).add("application", "string")
     path = f"{output_folder}/test_scores"
-    with replacement(spark, path, note=schema.json()) as target:
+    settings = replace(settings, max_features=settings.max_features or isqrt(len(FEATURES)))
 
-        def evaluate(group: int) -> None:
-            scored = random_forest(*train_and_test(split.where(F.col("group") == group)), settings)
-            scored.select(*schema.names).write.parquet(f"{target}/group={group}")
+    def test_scores(group: Row) -> DataFrame:
+        train, test = train_and_test(split.where(F.col("group") == group.group))
+        return classify(fit_forest(train, settings, group["count"]), test).select(*schema.names)
 
-        in_parallel(spark, evaluate, range(groups.size))
+    with replacement(spark, path, note=schema.json()) as target:
+        for first in range(0, groups.size, FORESTS_AT_ONCE):
+            wave = split.where(F.col("group").between(first, first + FORESTS_AT_ONCE - 1))
+            counts = wave.where(is_train()).groupBy("group").count().collect()
+            scores = union_all(in_parallel(spark, test_scores, counts))
+            scores.write.parquet(f"{target}/wave={first}")
 
     return evaluation_summary(read_table(spark, path), sizes, ["application"]).drop(*RATES)

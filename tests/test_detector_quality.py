@@ -177,7 +177,8 @@ def test_forest_validation_curves(spark, data_dir):
     assert curves.loc[[("trees", 100), ("min_split", 2), ("min_leaf", 1)]].nunique().eq(1).all()
 
 
-def test_per_application_forests(spark, data_dir, everything):
+def test_per_application_forests(spark, data_dir, everything, monkeypatch):
+    monkeypatch.setattr(studies, "FORESTS_AT_ONCE", 3)
     found = detectors.per_application_forests(spark, data_dir).toPandas().set_index("application")
     sizes = everything.groupby([everything.application_name.str.lower(), "label"]).size().unstack()
     kept = sizes[(sizes >= 5).all(axis=1)]
