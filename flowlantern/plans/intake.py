@@ -85,9 +85,8 @@ class EnrichedFlows:
 def merge_daily_loads(flows: DataFrame, path: str) -> DataFrame:
     """Merge flows into the table at ``path``, one UTC day of ``received_ms`` after the other."""
     table = EnrichedFlows(flows.sparkSession, path)
-    received = F.col("received_ms")
-    days = flows.select(floor_to(received, DAY_MS)).distinct()
-    for midnight in sorted(day for (day,) in days.collect()):
-        load = flows.where(received.between(midnight, midnight + DAY_MS - 1))
-        table.merge(midnight // DAY_MS, load)
+    day = F.call_function("div", floor_to(F.col("received_ms"), DAY_MS), F.lit(DAY_MS))
+    by_day = materialize_columnar(flows.withColumn("day", day), partition_by=["day"])
+    for (number,) in sorted(by_day.select("day").distinct().collect()):
+        table.merge(number, by_day.where(F.col("day") == number))
     return table.read()
