@@ -41,7 +41,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     """Change some settings of a running session for the length of a block."""
     with ExitStack() as restore:
         for name, value in settings.items():
-            if (before := spark.conf.get(name, None)) is None:
+            if (before := spark.conf.get(name, None)) == value:
+                # Another thread may be inside such a block, and will restore the setting itself.
+                continue
+            if before is None:
                 restore.callback(spark.conf.unset, name)
             else:
                 restore.callback(spark.conf.set, name, before)
