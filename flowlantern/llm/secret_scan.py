@@ -19,7 +19,8 @@ from flowlantern.runtime import Workspace, materialize_columnar
 from flowlantern.sources.folders import complete_versions, new_version
 
 LEDGER_SCHEMA = (
-    "digest binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
+    "digest binary, rules array<string>, "
+    "findings array<struct<rule: string, start: int, end: int, secret_start: int>>"
 )
 
 
@@ -84,15 +85,20 @@ def _running_totals(numbers: Column) -> Column:
 def _findings(text: Column, rule: SecretRule) -> Column:
     """The secrets of a text that the pattern matches, placed by adding up gaps and matches."""
 
-    def finding(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
-        return F.struct(F.lit(rule.version).alias("rule"), start.alias("start"), end.alias("end"))
+    def finding(parts: Column) -> Column:
+        return F.struct(
+            F.lit(rule.version).alias("rule"),
+            (parts.end - F.length(parts.match)).alias("start"),
+            parts.end.alias("end"),
+            (parts.end - F.length(parts.secret)).alias("secret_start"),
+        )
 
     pattern = F.lit(rule.pattern)
-    gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
-    ends = _running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-    found = F.zip_with(F.regexp_extract_all(text, pattern, rule.group), ends, finding)
-    return F.filter(found, lambda secret: secret.end - secret.start >= rule.min_length)
+    matches, secrets = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
+    steps = F.zip_with(F.split(text, pattern), matches, lambda a, b: F.length(a) + F.length(b))
+    parts = F.arrays_zip(matches, secrets, _running_totals(steps))
+    parts = parts.cast("array<struct<match: string, secret: string, end: int>>")
+    return F.transform(F.filter(parts, lambda p: F.length(p.secret) >= rule.min_length), finding)
 
 
 class BlobLedger:
@@ -145,15 +151,17 @@ class BlobLedger:
     def scan(self, versions: DataFrame) -> DataFrame:
         """``update`` the ledger, and add the ``secrets`` of its text to every row of ``versions``.
 
-        A secret has a ``kind``, a ``start`` and an exclusive ``end``, in code points from 0.
-        Secrets are ordered by start, and ties by the order of the rules. What other rules, or
-        earlier versions of these, have found is left out. A null or empty text has no secrets.
-        Only ``text`` is read; paths, revisions and repeated rows pass through as they are.
+        Each has its ``kind``, the ``start`` and exclusive ``end`` of the whole match, and the
+        ``secret_start`` within it, in code points from 0. They are ordered by start, and ties by
+        the order of the rules. What other rules, or earlier versions of these, have found is left
+        out. A null or empty text has no secrets. Only ``text`` is read; paths, revisions and
+        repeated rows pass through as they are.
         """
         self.update(versions)
         rank = F.array_position(self._versions(), F.col("rule"))
         kind = F.get(F.lit([rule.kind for rule in self.rules]), rank - 1)
-        ranked = F.struct("start", rank, F.struct(kind.alias("kind"), "start", "end").alias("span"))
+        span = F.struct(kind.alias("kind"), "start", "end", "secret_start")
+        ranked = F.struct("start", rank, span.alias("span"))
         by_blob = materialize_columnar(
             self.entries()
             .select("digest", F.inline("findings"))
