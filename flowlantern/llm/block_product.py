@@ -4,7 +4,8 @@ A block is cut into strips of bounded size, and a task multiplies one strip with
 It reports, for each row, the number of its links and one peer that keeps it connected; never the
 pairs. Two kinds of tile are left out of a crowded block. Trailing rows cannot link with each
 other there. And the rows of a *clique*, which are all close to one consensus row, are certain to.
-So a large group of close copies costs in proportion to its size.
+So a large group of close copies costs in proportion to its size. If links need not be counted,
+the same goes for the wider group of all rows that link with one hub.
 """
 
 import numpy as np
@@ -110,12 +111,15 @@ def _strips(among: Column | None = None) -> Column:
     return F.ceil(total / STRIP_ENTRIES)
 
 
-def _cliques(matrix: DataFrame, members: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _cliques(
+    matrix: DataFrame, members: DataFrame, percent: int, count_links: bool, work: Workspace
+) -> DataFrame:
     """The rows of crowded blocks that are in a ``clique``, named by its first row, and their links.
 
     A row's home is its most crowded block, and the consensus has the columns of most rows with
     that home. Jaccard distance is a metric, so all rows within half the allowed distance of the
-    consensus link with each other.
+    consensus link with each other. Without ``count_links`` it is enough that rows are connected,
+    which all are that link with the row nearest to the consensus.
     """
     crowded = members.groupBy("block").agg(_strips().alias("strips")).where(F.col("strips") > 1)
     homes = (
@@ -131,11 +135,17 @@ def _cliques(matrix: DataFrame, members: DataFrame, percent: int, work: Workspac
         .join(rows.groupBy("home").agg(F.count("*").alias("voters")), "home")
         .where(2 * F.col("votes") > F.col("voters"))
         .groupBy("home")
-        .agg(F.collect_list("column").alias("consensus"))
+        .agg(F.collect_list("column").alias("centre"))
     )
-    overlap = F.size(F.array_intersect("columns", "consensus")).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("consensus"))
-    close = look_up(rows, consensus, ["home"]).where(is_close)
+    overlap = F.size(F.array_intersect("columns", "centre")).cast("long")
+    sizes = F.col("size") + F.size("centre")
+    centred = look_up(rows, consensus, ["home"])
+    if count_links:
+        close = centred.where((300 + percent) * overlap >= (100 + percent) * sizes)
+    else:
+        hub = F.max_by("columns", F.struct(overlap / sizes, "row")).alias("centre")
+        centred = look_up(rows, work.keep(centred.groupBy("home").agg(hub)), ["home"])
+        close = centred.where((100 + percent) * overlap >= percent * sizes)
     close = work.keep(close.select("row", "home", "copies"))
     totals = close.groupBy("home").agg(F.min("row").alias("clique"), F.sum("copies").alias("all"))
     links = (F.col("all") - F.col("copies")).alias("links")
@@ -187,14 +197,16 @@ def _tiles(members: DataFrame, cliques: DataFrame, work: Workspace) -> DataFrame
     )
 
 
-def block_links(matrix: DataFrame, members: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def block_links(
+    matrix: DataFrame, members: DataFrame, percent: int, count_links: bool, work: Workspace
+) -> DataFrame:
     """Rows of ``row``, ``peer`` and ``links``, for a similarity of at least ``percent`` per cent.
 
     ``matrix`` has each ``row`` with its ``size``, ``columns`` and ``copies``, and ``members`` its
     blocks. The edges from row to peer have the components of all links. A row's ``links`` add up
-    to the copies of all rows that it links with.
+    to the copies of all rows that it links with; without ``count_links``, to at least that.
     """
-    cliques = _cliques(matrix, members, percent, work)
+    cliques = _cliques(matrix, members, percent, count_links, work)
     multiplied = (
         _tiles(members, cliques, work)
         .join(matrix, "row")

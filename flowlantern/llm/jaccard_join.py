@@ -103,13 +103,12 @@ def _block_members(matrix: DataFrame, percent: int, work: Workspace) -> DataFram
     return work.keep(members.groupBy("row", "size", "block").agg(F.max("leads").alias("leads")))
 
 
-def text_classes(
-    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
-) -> DataFrame:
+def _text_classes(documents: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     """One stored row per distinct text with words, by its ``digest``.
 
     It has ``n_shingles``, the ``component_id``, the ``n_links`` of each document with that text,
-    and ``is_first`` if one of those documents is the first of its component.
+    and ``is_first`` if one of those documents is the first of its component. Without
+    ``count_links``, ``n_links`` tells only whether there are any.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity is from 1 to 100 per cent")
@@ -118,7 +117,8 @@ def text_classes(
         linkable = with_texts(work.keep(_linkable(texts, percent)), documents)
         whole_rows = linkable.withColumn("whole", _matrix_row(F.col("text"), width))
         matrix = work.keep(whole_rows.select("row", "copies", "whole.*"))
-        links = work.keep(block_links(matrix, _block_members(matrix, percent, work), percent, work))
+        blocks = _block_members(matrix, percent, work)
+        links = work.keep(block_links(matrix, blocks, percent, count_links, work))
 
         roots = component_roots(links, "row", "peer", work).withColumnRenamed("node", "row")
         degrees = links.groupBy("row").agg(F.sum("links").alias("links"))
@@ -160,7 +160,7 @@ def jaccard_join(
     a null id links like any other, and a component of only such rows has a null id.
     """
     return unpacked(
-        _beside_classes(documents, text_classes(documents, width, percent)),
+        _beside_classes(documents, _text_classes(documents, width, percent, count_links=True)),
         n_shingles=F.zeroifnull("n_shingles"),
         component_id=F.coalesce("component_id", "doc_id"),
         n_links=F.zeroifnull("n_links"),
@@ -174,8 +174,8 @@ def drop_near_duplicates(
 
     The smallest ``doc_id`` stays; null comes last, and the digest of the text breaks ties.
     """
-    linked = text_classes(documents, width, percent).where(F.col("n_links") > 0)
-    rows = _beside_classes(documents, linked)
+    classes = _text_classes(documents, width, percent, count_links=False)
+    rows = _beside_classes(documents, classes.where(F.col("n_links") > 0))
     firsts = rows.where(F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id")))
     unlinked = rows.where(F.col("n_links").isNull())
     return unpacked(unlinked.unionByName(firsts.dropDuplicates(["digest"])))
