@@ -7,4 +7,6 @@ rules hold for all of them, and each operator's docstring adds its own:
 * A null text counts as an empty one, and texts of any length are processed whole.
 * An empty table gives an empty result with the usual columns.
 * Other columns may have any name. One that is named like a result column is replaced by it.
+
+Most operators read their input more than once, so give them a stored table.
 """

@@ -217,14 +217,17 @@ def _cut_runs(texts: pa.Array, hit_words: pa.ListArray) -> pa.StructArray:
 
 
 def remove_contaminated_spans(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Cut each run of words that ``find_contamination`` hits out of its ``text``.
 
     Adds the ``removed_spans``, in code points of the old text, with exclusive ends. Other texts,
     null ones included, stay as they are.
     """
-    rows = find_contamination(packed(documents, text=F.col("text")), benchmark, window)
+    rows = find_contamination(packed(documents, text=F.col("text")), benchmark, window, shard_bytes)
     cut = text_function(_cut_runs, "text string, spans array<struct<start: long, end: long>>")
     rows = rows.withColumn("cut", cut(F.when(F.size("hit_words") > 0, F.col("text")), "hit_words"))
     return unpacked(
@@ -233,8 +236,11 @@ def remove_contaminated_spans(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The documents in which ``find_contamination`` hits no word, unchanged."""
-    rows = find_contamination(packed(documents, text=F.col("text")), benchmark, window)
+    rows = find_contamination(packed(documents, text=F.col("text")), benchmark, window, shard_bytes)
     return unpacked(rows.where(F.size("hit_words") == 0))
