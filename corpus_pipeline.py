@@ -2,8 +2,13 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``,
 ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they got.
+Nulls, repeated rows, further columns and empty tables are treated as the stage's operator says.
+
+As a job: ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,8 @@ from flowlantern.llm.line_dedup import drop_repeated_lines
 from flowlantern.llm.mixing import mix_sources, plan_mix
 from flowlantern.llm.quality_classifier import QualityClassifier
 from flowlantern.llm.queries import MIX
-from flowlantern.runtime import Workspace, materialize_columnar
-from flowlantern.sources.tables import load_table
+from flowlantern.runtime import Workspace, build_session, materialize_columnar
+from flowlantern.sources.tables import load_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before, docs = docs, work.keep(stage(spark, docs, sf_dir))
             work.release(before)
         return materialize_columnar(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Replace the training mix in an output folder, and print its documents per source."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    folders = parser.parse_args()
+    mix = write_table(run(build_session(), folders.tables), folders.output)
+    mix.groupBy("source").count().orderBy("source").show()
+
+
+if __name__ == "__main__":
+    main()
