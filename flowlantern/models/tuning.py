@@ -45,11 +45,6 @@ HIDDEN_LAYER_COUNTS = (1, 2)
 HIDDEN_UNITS = (16, 32)
 
 
-def holdout_quality(scorer: Scorer, train: DataFrame, test: DataFrame) -> DataFrame:
-    """The confusion counts and metrics of ``scorer(train, test)``."""
-    return quality(scorer(train, test))
-
-
 def out_of_fold_scores(matrix: DataFrame, scorer: Scorer, folds: int = FOLDS) -> DataFrame:
     """Every row that has a ``fold``, scored by a model fitted on the other folds."""
 

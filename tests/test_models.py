@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlantern.evaluation.roc import quality
 from flowlantern.models import cells, forest, neighbours, trees
 from flowlantern.models.detector import Detector
 from flowlantern.models.forest import ForestSettings, random_forest, score_variants, top_features
@@ -14,7 +15,7 @@ from flowlantern.models.isolation import isolation_scores
 from flowlantern.models.naive_bayes import naive_bayes
 from flowlantern.models.neighbours import knn_classify, nearest_rows
 from flowlantern.models.perceptron import mlp_classify
-from flowlantern.models.tuning import holdout_quality, out_of_fold_scores
+from flowlantern.models.tuning import out_of_fold_scores
 from flowlantern.schema import APPLICATION
 from tests import brute_force
 from tests.building import matrix
@@ -117,7 +118,7 @@ def test_classifiers_answer_the_only_class_they_saw(spark):
     ids=["forest", "perceptron"],
 )
 def test_classifiers_find_a_planted_signal(planted, scorer):
-    found = holdout_quality(scorer, *planted).first()
+    found = quality(scorer(*planted)).first()
     assert found.auc > 0.97
     assert found.accuracy > 0.9
 
