@@ -1,6 +1,7 @@
 """Queries that split the training set and prepare it for the models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlantern.evaluation import confusion
 from flowlantern.models.matrix import (
@@ -13,6 +14,7 @@ from flowlantern.models.matrix import (
 )
 from flowlantern.operators import splits
 from flowlantern.operators.encoding import Vocabulary
+from flowlantern.operators.relational import align_group_counts
 from flowlantern.operators.splits import is_train, with_folds, with_split
 from flowlantern.runtime import materialize, new_folder
 from flowlantern.schema import APPLICATION, FEATURES, RULE_FLAGS
@@ -84,6 +86,36 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_SQL} SELECT flow_id, label, split FROM matrix"
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the shared split really gives each label, split and fold, with subtotals."""
+    return splits.subset_sizes(with_split(training_set(spark, data_dir).select("flow_id", "label")))
+
+
+SPLIT_SIZES_SQL = f"""
+WITH {SPLIT_SQL}
+SELECT label, split, fold, count(*) AS rows FROM matrix
+GROUP BY ROLLUP (label, split, fold) HAVING grouping(fold) = 1 OR fold IS NOT NULL"""
+
+
+def application_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's live flows beside its training rows: traffic that a detector never saw."""
+    live = load_table(spark, data_dir, "flows").groupBy(APPLICATION)
+    learned = training_set(spark, data_dir).groupBy(APPLICATION)
+    counts = [
+        live.agg(F.count("*").alias("live_flows")),
+        learned.agg(F.count("*").alias("training_rows"), F.sum("label").alias("training_attacks")),
+    ]
+    return align_group_counts(counts, [APPLICATION])
+
+
+APPLICATION_COVERAGE_SQL = """
+SELECT application_name, count(*) - count(label) AS live_flows, count(label) AS training_rows,
+       count(*) FILTER (label = 1) AS training_attacks
+FROM (SELECT application_name, label FROM flow_features
+      UNION ALL SELECT application_name, NULL FROM flows)
+GROUP BY application_name"""
+
+
 def application_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80/20 split and five training folds that keep each application's and label's share."""
     rows = training_set(spark, data_dir).select("flow_id", APPLICATION, "label")

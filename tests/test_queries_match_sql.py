@@ -53,6 +53,8 @@ STATED_IN_SQL = {
     features.build_flow_features: features.FLOW_FEATURES_SQL,
     datasets.rule_effectiveness: datasets.RULE_EFFECTIVENESS_SQL,
     datasets.stratified_split: datasets.STRATIFIED_SPLIT_SQL,
+    datasets.split_sizes: datasets.SPLIT_SIZES_SQL,
+    datasets.application_coverage: datasets.APPLICATION_COVERAGE_SQL,
     datasets.application_stratified_split: datasets.APPLICATION_SPLIT_SQL,
     datasets.stratified_folds: datasets.STRATIFIED_FOLDS_SQL,
     datasets.fold_training_sets: datasets.FOLD_TRAINING_SETS_SQL,
