@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; master and sizes come from ``spark-submit``."""
@@ -74,14 +77,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, which is removed when the application ends."""
+    """An unused path in the shared folder, until its ``scratch_scope`` or the application ends."""
     folder = new_folder(spark, "scratch")
     files, location = hadoop_location(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    if (scope := _SCRATCH_SCOPE.get()) is not None:
+        scope.callback(files.cancelDeleteOnExit, location)
+        scope.callback(files.delete, location, True)
     return f"{folder}/data"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove the scratch folders that this thread makes in a block, as the block ends."""
+    with ExitStack() as scope:
+        outer = _SCRATCH_SCOPE.set(scope)
+        try:
+            yield scope
+        finally:
+            _SCRATCH_SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -120,29 +137,26 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self._removals: dict[DataFrame, ExitStack] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.release(*self._folders)
+        self.release(*self._removals)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and return them as stored."""
-        folder = scratch_folder(self._spark)
-        with session_settings(self._spark, {FREE_SHUFFLE_FILES: "true"}):
-            rows.write.parquet(folder)
-        table = self._spark.read.schema(rows.schema).parquet(folder)
-        self._folders[table] = folder
+        with scratch_scope() as scope, session_settings(self._spark, {FREE_SHUFFLE_FILES: "true"}):
+            table = materialize_columnar(rows)
+            self._removals[table] = scope.pop_all()
         return table
 
     def release(self, *tables: DataFrame) -> None:
         """Free tables that ``keep`` returned and nothing reads any more; others are left alone."""
         for table in tables:
-            if folder := self._folders.pop(table, None):
-                files, location = hadoop_location(self._spark, folder)
-                files.delete(location, True)
+            if table in self._removals:
+                self._removals.pop(table).close()
 
 
 def most_tasks(spark: SparkSession) -> int:

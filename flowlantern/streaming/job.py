@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowlantern.runtime import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in one folder.
@@ -40,10 +42,15 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume, with a Spark trigger such as ``processingTime="1 minute"``."""
+
+        def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                self.apply_batch(rows, batch)
+
         return (
             self.watch(inbox)
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(apply_and_tidy)
             .trigger(**trigger)
             .start()
         )

@@ -1,6 +1,7 @@
 """Streaming jobs give their batch results with late rows, repeats and stops in mid-batch."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from flowlantern.operators.fan import with_fan_counts
 from flowlantern.operators.labels import with_label
 from flowlantern.operators.relational import constant_table
 from flowlantern.queries import captures, streams
-from flowlantern.runtime import materialize
+from flowlantern.runtime import materialize, shared_folder
 from flowlantern.schema import FEATURES, FIRST_SEEN, PACKET_SCHEMA, SCORE_SCHEMA, TRUTH_SCHEMA
 from flowlantern.sources import change_log
 from flowlantern.sources.captures import restore_files
@@ -83,7 +84,9 @@ def test_watched_captures_of_any_name_are_taken_once(spark, tmp_path):
     job.batch_files = 2
     names = ["_b.pcap", ".c.pcap", "day 12:00.pcap"]
     deliver(job, files(*names, "sub/d.pcap", "e.PCAP"), job.taken, restore_files)
+    scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
     deliver(job, files("_b.pcap"), write=restore_files)
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*")) == scratch
     assert_rows(job.read().select("capture_id"), zip(names))
 
 
