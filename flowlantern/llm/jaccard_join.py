@@ -2,14 +2,15 @@
 
 The distinct texts are the rows of a sparse matrix with a column per n-gram, and the matrix times
 its transpose holds every overlap. A link needs an overlap that follows from the two sizes, and
-three consequences of that bound leave most of the product out, without losing a link:
+four consequences of that bound leave most of the product out, without losing a link:
 
 1. A row with too many columns that no other row has can link with nothing.
 2. With columns ordered from rare to common, two linked rows meet early in both.
 3. In the smaller of the two they meet earlier still.
+4. Their sizes are alike, so a long text never has to meet the short ones that it quotes.
 
-The rows that meet in an early column form a block, and ``block_product`` multiplies the blocks.
-N-grams are known by 64-bit hashes.
+Rows of like size that meet in an early column form a block, and ``block_product`` multiplies the
+blocks. N-grams are known by 64-bit hashes.
 """
 
 import numpy as np
@@ -83,23 +84,27 @@ def _block_members(matrix: DataFrame, percent: int, work: Workspace) -> DataFram
 
     Two linked rows share a block in which at least one of them leads. A column's ``reach`` in a
     row counts the row's columns that are no rarer, which bounds the overlap of a pair whose
-    rarest common column it is. The columns with the same first row share that row's block.
+    rarest common column it is. Each column is cut into bands of size, by powers of two. A row
+    leads only in its own band, and also enters those of its smaller partners. The parts of
+    columns that have the same first row share that row's block.
     """
     entries = matrix.select("row", "size", F.explode("columns").alias("column"))
     shared = work.keep(entries.groupBy("column").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("row").orderBy(F.desc("count"), "column")
     size, reach = F.col("size"), F.col("reach")
+    own_band, lowest_band = (F.floor(F.log2(n)) for n in (size, F.ceil(percent * size / 100)))
+    leads = (F.col("band") == own_band) & ((100 + percent) * reach >= 2 * percent * size)
     early = work.keep(
         entries.join(shared, "column")
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(100 * reach >= percent * size)
-        .withColumn("leads", (100 + percent) * reach >= 2 * percent * size)
-        .select("row", "size", "column", "leads")
+        .withColumn("band", F.explode(F.sequence(lowest_band, own_band)))
+        .select("row", "size", "column", "band", leads.alias("leads"))
     )
     work.release(shared)
-    is_useful = (F.count("*") > 1) & F.max("leads")
-    blocks = early.groupBy("column").agg(F.min("row").alias("block"), is_useful.alias("useful"))
-    members = early.join(work.keep(blocks.where("useful")), "column")
+    part, is_useful = ["column", "band"], (F.count("*") > 1) & F.max("leads")
+    blocks = early.groupBy(part).agg(F.min("row").alias("block"), is_useful.alias("useful"))
+    members = early.join(work.keep(blocks.where("useful")), part)
     return work.keep(members.groupBy("row", "size", "block").agg(F.max("leads").alias("leads")))
 
 
