@@ -9,11 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that a task works on at once. Its arrays take about twenty times as much.
 SLICE_BYTES = 2 << 20
+# Text that Spark hands to a task's Python worker at once. Both sides keep buffers of this size.
+BATCH_BYTES = 2 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -61,6 +64,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[run] for run in _text_runs(texts, limit))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Size the session's Arrow batches for long texts, unless it has chosen a size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices of a text column and any others."""
 
@@ -68,6 +77,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
         runs = _text_runs(columns[0], SLICE_BYTES)
         return pa.concat_arrays([compute(*(column[run] for column in columns)) for run in runs])
 
+    limit_batches(SparkSession.active())
     # The results are deterministic. Saying otherwise keeps a later filter from repeating the call.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
 

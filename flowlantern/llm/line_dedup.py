@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.llm.batches import lists_of, text_function, text_slices
+from flowlantern.llm.batches import limit_batches, lists_of, text_function, text_slices
 from flowlantern.llm.columns import counting, let, packed, unpacked, whole_text
 from flowlantern.operators.relational import look_up
 from flowlantern.runtime import Workspace, materialize_columnar
@@ -98,6 +98,7 @@ def twice_seen_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.n
         lists = {name: lists_of(values, shard, shards) for name, values in parts.items()}
         yield pa.record_batch({"shard": np.arange(shards), **lists}).take(np.unique(shard))
 
+    limit_batches(texts.sparkSession)
     parts = texts.select("text").mapInArrow(task_filters, _FILTER_PARTS)
     merged = parts.groupBy("shard").applyInArrow(_merge_shard, "shard long, twice binary")
     twice = np.zeros((shards, SHARD_CELLS), np.int64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.llm.batches import SLICE_BYTES, lists_of, split_words, text_function, text_slices
+from flowlantern.llm.batches import limit_batches, lists_of, split_words, text_function, text_slices
 from flowlantern.llm.columns import whole_text
 from flowlantern.runtime import Workspace, materialize_columnar
 
@@ -64,10 +64,11 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> Dat
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_slices(batch["text"], 8 * SLICE_BYTES):
-                keys = np.concatenate([keys_of(_tokens(some)[0]) for some in text_slices(run)])
-                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+            keys = [keys_of(_tokens(some)[0]) for some in text_slices(batch["text"])]
+            key, count = np.unique(np.concatenate(keys), return_counts=True)
+            yield pa.record_batch({"key": key, "count": count})
 
+    limit_batches(texts.sparkSession)
     counts = texts.mapInArrow(task_counts, "key long, count long")
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
