@@ -5,12 +5,13 @@ then emits each document that many times. Texts are not shuffled while the plan
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.llm.columns import WORD, counting, packed, unpacked, whole_text
-from flowlantern.operators.relational import broadcast_join, constant_table, look_up
+from flowlantern.operators.relational import look_up
 from flowlantern.operators.running import range_slices, with_positions
 from flowlantern.runtime import Workspace, materialize_columnar
 
@@ -35,9 +36,11 @@ def _copies(seed: Column) -> Column:
 def _weighted(sources: DataFrame, weights: Weights, work: Workspace) -> DataFrame:
     """Add each source's ``weight``, by its name or by its place among the names."""
     if isinstance(weights, Mapping):
-        schema = "source string, weight double"
-        table = constant_table(sources.sparkSession, weights.items(), schema)
-        return broadcast_join(sources, table, ["source"], "left").fillna(0.0, "weight")
+        named = [(name, float(weight)) for name, weight in weights.items() if name is not None]
+        by_name = F.create_map(*map(F.lit, chain(*named))).cast("map<string, double>")
+        source, of_null = F.col("source"), float(weights.get(None, 0))
+        weight = F.when(source.isNull(), of_null).otherwise(by_name[source.cast("string")])
+        return sources.withColumn("weight", F.zeroifnull(weight))
     order = [F.col("source").asc_nulls_last()]
     ranked = with_positions(work.keep(range_slices(work.keep(sources), [], order)), [], order)
     weight = F.lit([float(weight) for weight in weights])[F.col("position") % len(weights)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.llm.columns import content_digest, let, packed, unpacked, whole_text, with_texts
-from flowlantern.operators.relational import constant_table, look_up
+from flowlantern.operators.relational import look_up
 from flowlantern.runtime import Workspace, materialize_columnar
 from flowlantern.sources.folders import complete_versions, new_version
 
@@ -119,7 +119,8 @@ class BlobLedger:
         """One row per run and blob that it read: the ``digest``, ``rules`` and ``findings``."""
         if batches := list(complete_versions(self.spark, self.folder)):
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(*batches)
-        return constant_table(self.spark, [], LEDGER_SCHEMA)
+        no_entries = F.array().cast(f"array<struct<{LEDGER_SCHEMA}>>")
+        return self.spark.range(0).select(F.inline(no_entries)).where(F.lit(False))
 
     def unseen(self, versions: DataFrame) -> DataFrame:
         """Each blob of ``versions`` by ``digest``, with the ``rules`` that have yet to read it."""
