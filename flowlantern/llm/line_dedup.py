@@ -8,6 +8,7 @@ counted exactly by their SHA-256. So a false suspicion costs one shuffled row an
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,12 @@ from flowlantern.runtime import Workspace, materialize_columnar
 
 # A line sets four bits of one 64-bit cell. At four lines a cell, 1 in 200 is falsely suspected.
 LINES_PER_CELL = 4
+# At so many lines a cell, a filter suspects 999 in 1,000.
+SATURATING_LINES = 128
 MAX_FILTER_BYTES = 128 << 20
 SHARD_CELLS = 1 << 14
+# A task hands on the cells that it has set after so many slices of text.
+SLICES_PER_PART = 16
 
 _FILTER_PARTS = "shard long, cells array<int>, once array<long>, twice array<long>"
 _SUSPECTS = pa.list_(pa.struct([("key", pa.binary()), ("line_nos", pa.list_(pa.int32()))]))
@@ -41,16 +46,6 @@ class RepeatFilter:
         self.twice[cells] |= twice | (self.once[cells] & once)
         self.once[cells] |= once
 
-    def add(self, hashes: np.ndarray) -> None:
-        """Note one sighting for each of these hashes."""
-        hashes, sightings = np.unique(hashes, return_counts=True)
-        cells, bits = filter_bits(hashes, len(self.once))
-        waiting = np.stack([cells, bits, np.where(sightings > 1, bits, 0)])
-        while waiting.size:
-            one_per_cell = np.unique(waiting[0], return_index=True)[1]
-            self.merge(*waiting[:, one_per_cell])
-            waiting = np.delete(waiting, one_per_cell, axis=1)
-
 
 def filter_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's cell among ``size``, and its bits there: one in each quarter."""
@@ -73,6 +68,24 @@ def _keyed_lines(texts: pa.Array, min_length: int) -> pa.Table:
     return pa.table(columns).filter(pc.greater_equal(pc.utf8_length(keys), min_length))
 
 
+def _filter_parts(hashes: np.ndarray, size: int) -> pa.RecordBatch:
+    """The cells that these sightings set, as a row per shard; no other cell takes memory."""
+    hashes, sightings = np.unique(hashes, return_counts=True)
+    cells, bits = filter_bits(hashes, size)
+    used, places = np.unique(cells, return_inverse=True)
+    seen = RepeatFilter(len(used))
+    waiting = np.stack([places, bits, np.where(sightings > 1, bits, 0)])
+    while waiting.size:
+        one_per_cell = np.unique(waiting[0], return_index=True)[1]
+        seen.merge(*waiting[:, one_per_cell])
+        waiting = np.delete(waiting, one_per_cell, axis=1)
+
+    shards, shard = np.unique(used // SHARD_CELLS, return_inverse=True)
+    parts = {"cells": (used % SHARD_CELLS).astype(np.int32), "once": seen.once, "twice": seen.twice}
+    lists = {name: lists_of(values, shard, len(shards)) for name, values in parts.items()}
+    return pa.record_batch({"shard": shards, **lists})
+
+
 def _merge_shard(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merged = RepeatFilter(SHARD_CELLS)
     for batch in parts:
@@ -82,21 +95,21 @@ def _merge_shard(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def twice_seen_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarray:
-    """A filter that holds every key that occurs twice, sized by the lines up to ``max_bytes``."""
+    """A filter that holds every key that occurs twice, sized by the lines up to ``max_bytes``.
+
+    One that the lines would saturate is not worth a pass over them: a single full cell stands in.
+    """
     lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
     size = max(1, min(lines // LINES_PER_CELL, max_bytes // 8))
+    if lines > SATURATING_LINES * size:
+        return np.full(1, -1, np.int64)
     shards = -(-size // SHARD_CELLS)
 
     def task_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = RepeatFilter(size)
-        for batch in batches:
-            for some_texts in text_slices(batch["text"]):
-                seen.add(_keyed_lines(some_texts, min_length)["hash"].to_numpy())
-        used = np.flatnonzero(seen.once)
-        shard, cells = np.divmod(used.astype(np.int32), SHARD_CELLS)
-        parts = {"cells": cells, "once": seen.once[used], "twice": seen.twice[used]}
-        lists = {name: lists_of(values, shard, shards) for name, values in parts.items()}
-        yield pa.record_batch({"shard": np.arange(shards), **lists}).take(np.unique(shard))
+        slices = (some_texts for batch in batches for some_texts in text_slices(batch["text"]))
+        hashes = (_keyed_lines(some_texts, min_length)["hash"].to_numpy() for some_texts in slices)
+        for some_hashes in batched(hashes, SLICES_PER_PART):
+            yield _filter_parts(np.concatenate(some_hashes), size)
 
     limit_batches(texts.sparkSession)
     parts = texts.select("text").mapInArrow(task_filters, _FILTER_PARTS)

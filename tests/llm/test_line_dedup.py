@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from flowlantern.llm import line_dedup
+from flowlantern.llm.batches import SLICE_BYTES
 from flowlantern.llm.line_dedup import drop_repeated_lines, filter_bits, twice_seen_filter
 from flowlantern.llm.queries import DEDUPLICATED_LINES_SQL, deduplicated_lines
 from tests.comparing import assert_matches_sql, assert_rows
@@ -53,8 +54,9 @@ def test_lines_go_as_by_brute_force(spark, rule):
     assert in_order(found, "text", "n_lines", "n_dropped") == brute_force(TEXTS, *rule)
 
 
-def test_an_overfull_filter_and_salted_joins_change_nothing(spark, as_if_large):
-    found = drop_repeated_lines(documents(spark, TEXTS), 3, max_filter_bytes=4096)
+@pytest.mark.parametrize("filter_bytes", [4096, 32_768])
+def test_an_overfull_filter_and_salted_joins_change_nothing(spark, as_if_large, filter_bytes):
+    found = drop_repeated_lines(documents(spark, TEXTS), 3, max_filter_bytes=filter_bytes)
     assert in_order(found, "text", "n_lines", "n_dropped") == brute_force(TEXTS, 3)
 
 
@@ -72,6 +74,13 @@ def test_the_filter_holds_every_repeat_and_few_other_lines(spark, monkeypatch):
     assert suspected_share(single) < 0.01
 
 
+def test_a_repeat_is_found_across_the_parts_that_one_task_hands_on(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SLICES_PER_PART", 1)
+    texts = [f"{filler * SLICE_BYTES}\nmenu" for filler in "xy"] + [" " * SLICE_BYTES]
+    found = drop_repeated_lines(documents(spark, texts).coalesce(1), 2)
+    assert in_order(found, "n_dropped") == [(1,), (1,), (0,)]
+
+
 def test_null_ids_come_last_and_repeated_rows_count(spark):
     rows = [(None, "x\ny"), (4, "x\nx\nz"), (4, "w"), (7, "v"), (7, "v")]
     found = drop_repeated_lines(with_ids(spark, rows), 2, keep_first=True).select("doc_id", "text")
