@@ -3,6 +3,7 @@
 Everything is a built-in column expression over one row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 REPEAT_WINDOW = 3
+# A window is sorted as one number: its start in so many low bits, and its hash above them.
+START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -107,23 +110,39 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another; sorting has to put those side by side."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(own) == key(before)) | (key(own) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twinned)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice; sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice.
+
+    Only the windows whose hash occurs twice are spelled out, and their spelling decides.
+    """
     offsets = range(REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *[words[start + offset] for offset in offsets])
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in offsets]
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (own.words == before.words) | (own.words == after.words)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), START_BITS).bitwiseOR(start)
 
-        return F.filter(ordered, has_twin).start
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    windows = F.transform(counting(F.lit(0), F.size(words) - REPEAT_WINDOW + 1), window)
-    starts = let(F.sort_array(windows), repeated)
+    numbers = F.transform(counting(F.lit(0), F.size(words) - REPEAT_WINDOW + 1), hashed)
+    suspects = _with_twin(numbers, lambda number: F.shiftright(number, START_BITS))
+    starts = _with_twin(F.transform(suspects, spelled), lambda suspect: suspect.words).start
     covered = F.transform(starts, lambda start: F.array(*[start + offset for offset in offsets]))
     return F.size(F.array_distinct(F.flatten(covered)))
 

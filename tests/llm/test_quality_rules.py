@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from flowlantern.llm import quality_rules
 from flowlantern.llm.quality_rules import (
     QualityRules,
     apply_quality_rules,
@@ -94,3 +95,9 @@ def test_the_query_equals_brute_force_and_separates_junk_in_one_pass(spark, data
     quality = {row["doc_id"]: row["quality"] for row in sample_rows(data_dir, "labels")}
     judged = [row for row in found.collect() if row.doc_id in quality and not row.base_failed]
     assert sum(row.kept == quality[row.doc_id] for row in judged) >= 0.98 * len(judged)
+
+
+def test_windows_with_colliding_hashes_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "START_BITS", 62)
+    texts = ["a b c d e f g h i j k l", "a b c d e f g a b c h i"]
+    assert in_order(apply_quality_rules(documents(spark, texts)), "n_repeat_words") == [(0,), (6,)]
