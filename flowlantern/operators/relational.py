@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -38,6 +38,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def merge_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle; for flat columns.
+
+    On a stream, ``dropDuplicates`` merges nothing before its shuffle. After this step, a row
+    that fills much of the input no longer floods the one task that holds its key.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

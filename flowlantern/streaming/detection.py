@@ -19,6 +19,7 @@ from flowlantern.operators.features import (
     rule_flags,
 )
 from flowlantern.operators.quantiles import quantile_thresholds
+from flowlantern.operators.relational import merge_nearby_copies
 from flowlantern.operators.scaling import Scaler
 from flowlantern.plans.intake import EnrichedFlows
 from flowlantern.plans.studies import SCORE_COLUMNS
@@ -162,7 +163,8 @@ class ErrorMonitor(StreamJob):
         self.totals = RunningTotals(spark, f"{folder}/counts", key, amounts)
 
     def watch(self, inbox: str) -> DataFrame:
-        return self.watch_parquet(inbox, SCORE_SCHEMA).dropDuplicates(["flow_id", "run_id"])
+        scores = merge_nearby_copies(self.watch_parquet(inbox, SCORE_SCHEMA))
+        return scores.dropDuplicates(["flow_id", "run_id"])
 
     def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts.

@@ -7,6 +7,7 @@ from flowlantern.operators.relational import (
     constant_table,
     join_for,
     join_groups,
+    merge_nearby_copies,
     salted_join,
 )
 from flowlantern.runtime import session_settings
@@ -48,3 +49,9 @@ def test_long_text_counts_against_the_broadcast_limit(names, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 1000)
     assert join_for(names) is broadcast_join
     assert join_for(names.withColumn("key", F.repeat("key", 100))) is salted_join
+
+
+def test_copies_are_merged_within_their_task_and_no_row_is_lost(skewed):
+    merged = merge_nearby_copies(skewed.select("key"))
+    assert_rows(merged.distinct(), skewed.select("key").distinct())
+    assert merged.where("key = 'hot'").count() == merged.where("key IS NULL").count() == 8
