@@ -20,6 +20,7 @@ from flowlantern.sources.captures import (
     scanned_packets,
 )
 from flowlantern.sources.ground_truth import read_attack_lists
+from flowlantern.sources.listing import fingerprint
 from tests import brute_force
 from tests.building import capture, data_folder, frame
 from tests.comparing import assert_rows
@@ -143,6 +144,16 @@ def test_a_record_of_absurd_length_is_reported(spark, tmp_path):
     assert scanned_packets(scan).first().size == 2**31 - 1
 
 
+def test_a_folder_of_very_many_captures_is_listed_and_read_whole(spark, tmp_path):
+    files = {f"{number}.pcap": capture([(number, frame())]) for number in range(12_000)}
+    listed = list_captures(spark, write_files(tmp_path, files))
+    packets = scanned_packets(scan_captures(listed))
+    assert_rows(packets.select("capture_id"), [(name,) for name in files])
+
+    write_files(tmp_path, {"7.pcap": capture([])})
+    assert fingerprint(list_captures(spark, str(tmp_path))) != fingerprint(listed)
+
+
 def test_no_attack_list_is_passed_over_for_its_name(spark, tmp_path):
     names = ["a.gt", "_b.gt", ".c.gt", "_old/d.gt", "day 12:00.gt", "e[1]{2}*.gt"]
     header = "src_port,dst_port,protocol,first_timestamp_ms,last_timestamp_ms"

@@ -1,9 +1,12 @@
 """The model queries on a small made-up training set with nulls, odd names, copies and outliers."""
 
 import random
+from dataclasses import replace
+from itertools import product
 
 import pytest
 
+from flowlantern.plans import studies
 from flowlantern.queries import datasets, detectors, storage, streams
 from flowlantern.schema import (
     APPLICATION,
@@ -103,3 +106,17 @@ def test_only_named_applications_with_enough_of_both_labels_get_a_forest(spark,
         found.select("application", "train_rows", "test_rows", "test_attacks"),
         [("web", 8, 2, 1), ("É", 8, 2, 1), ("", 12, 3, 1)],
     )
+
+
+def test_more_applications_than_one_wave_all_get_their_own_forest(spark, tmp_path):
+    applications = range(studies.FORESTS_AT_ONCE + 2)
+    # Attacks lie high in every other application and low in the rest.
+    rows = [
+        {"flow_id": n, APPLICATION: str(app), "label": label, MEASURES[0]: (app + label) % 2.0}
+        for n, (app, label) in enumerate(product(applications, [0, 1] * 15))
+    ]
+    features = table(spark, rows, FEATURE_SCHEMA)
+    settings = replace(studies.RECOMMENDED, trees=3, max_features=len(FEATURES))
+    found = studies.study_each_application(features, str(tmp_path), settings)
+    expected = [(str(app), 24, 6, 1.0) for app in applications]
+    assert_rows(found.select("application", "train_rows", "test_rows", "auc"), expected)
