@@ -13,12 +13,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlantern.llm.batches import bounds_of, joined_bytes, members_of, text_function
 from flowlantern.llm.columns import packed, unpacked, whole_text
 from flowlantern.operators.relational import constant_table
+from flowlantern.sources.tables import read_table, write_table
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
@@ -171,9 +172,22 @@ class LanguageIdentifier:
         that. More than ``MOST_LANGUAGES`` are an error, so the model's size is bounded.
         """
         passages = _sample_passages(labelled, sample_texts, sample_bytes)
-        automata = passages.groupBy("lang").applyInArrow(build_automaton, _AUTOMATON)
+        return cls._of(passages.groupBy("lang").applyInArrow(build_automaton, _AUTOMATON))
+
+    @classmethod
+    def _of(cls, automata: DataFrame) -> Self:
         return cls(automata.toArrow().sort_by("lang").to_pylist())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in ``folder``, as a table with a row per language."""
+        rows = [tuple(automaton.values()) for automaton in self.automata]
+        write_table(constant_table(spark, rows, _AUTOMATON), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved in ``folder``."""
+        return cls._of(read_table(spark, folder))
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score``, the winner's share of the odds, from ``text`` alone.
 

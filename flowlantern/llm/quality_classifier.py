@@ -5,18 +5,20 @@ the pooled one and towards a diagonal (Friedman, "Regularized Discriminant Analy
 few labels are enough. Fitting sums the moments of all labelled rows, and scoring needs no shuffle.
 """
 
+import json
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.llm.batches import joined_bytes, split_words, text_function
 from flowlantern.llm.columns import packed, unpacked, whole_text
 from flowlantern.operators.relational import broadcast_join, fits_broadcast
+from flowlantern.sources.folders import current_version, read_note, replacement, write_note
 
 THRESHOLD = 0.7
 CHARACTER_CLASSES = {
@@ -147,6 +149,24 @@ class QualityClassifier:
 
         return cls(tuple(map(density, priors, moments)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in ``folder``. The factors are stored, and not worked out again."""
+        model = json.dumps({"statistics": STATISTICS, **asdict(self)}, default=np.ndarray.tolist)
+        with replacement(spark, folder) as target:
+            write_note(spark, f"{target}/model.json", model)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved in ``folder``; one over other statistics is an error."""
+        model = json.loads(read_note(spark, f"{current_version(spark, folder)}/model.json"))
+        if tuple(model["statistics"]) != STATISTICS:
+            raise ValueError(f"the model in {folder} was fitted on other statistics")
+        densities = tuple(
+            ClassDensity(np.array(each["mean"]), np.array(each["whitening"]), each["log_constant"])
+            for each in model["densities"]
+        )
+        return cls(densities, model["constant_score"])
+
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         x = text_statistics(texts)
         junk, good = (density.log_density(x) for density in self.densities)

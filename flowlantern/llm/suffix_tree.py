@@ -10,6 +10,7 @@ least ``min_share`` of the tokens, so it has at most ``1 / min_share`` rows and
 The vocabulary has no such bound and stays a table. Tokens are known by 64-bit hashes.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,12 +19,13 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.llm.batches import limit_batches, lists_of, split_words, text_function, text_slices
 from flowlantern.llm.columns import whole_text
 from flowlantern.runtime import Workspace, materialize_columnar
+from flowlantern.sources.folders import current_version, replacement, version_note
 
 # The token that ends each text. It is also the context of a text's first word.
 END = 0
@@ -178,6 +180,27 @@ class SuffixTreeModel:
             _test_contexts(*levels[-2:], cost=math.log(1 + len(levels[0])))
         return cls(vocabulary, total, root_total, levels)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in ``folder``. Unsaved, its vocabulary ends with the application."""
+        sizes = json.dumps([self.train_tokens, self.root_total, len(self.levels)])
+        with replacement(spark, folder, note=sizes) as target:
+            self.vocabulary.write.parquet(f"{target}/vocabulary")
+            for depth, level in enumerate(self.levels):
+                sequences = spark.createDataFrame(pa.table(level.reset_index()))
+                sequences.write.parquet(f"{target}/level_{depth}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved in ``folder``.
+
+        Its vocabulary is read in place, so load it again after the next ``save`` to that folder.
+        """
+        version = current_version(spark, folder)
+        train_tokens, root_total, depths = json.loads(version_note(spark, version))
+        tables = (spark.read.parquet(f"{version}/level_{depth}") for depth in range(depths))
+        levels = [_at_least(table, floor=0) for table in tables]
+        return cls(spark.read.parquet(f"{version}/vocabulary"), train_tokens, root_total, levels)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
