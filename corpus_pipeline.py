@@ -4,10 +4,12 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they got.
 Nulls, repeated rows, further columns and empty tables are treated as the stage's operator says.
 
-As a job: ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
+As a job: ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``. With
+``--stages <folder>`` the stages are kept there, and a stopped job resumes.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from flowlantern.llm.line_dedup import drop_repeated_lines
 from flowlantern.llm.mixing import mix_sources, plan_mix
 from flowlantern.llm.quality_classifier import QualityClassifier
 from flowlantern.llm.queries import MIX
+from flowlantern.llm.stages import run_stages
 from flowlantern.runtime import Workspace, build_session, materialize_columnar
 from flowlantern.sources.tables import load_table, write_table
 
@@ -76,14 +79,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_columnar(last_stage(spark, docs, sf_dir))
 
 
-def main() -> None:
+def resume(spark: SparkSession, sf_dir: str, stages_folder: str) -> DataFrame:
+    """As ``run``, but the cleaning stages are kept, and reused while the tables stay the same."""
+    *cleaning, (_, last_stage) = STAGES
+    docs = run_stages(spark, cleaning, sf_dir, stages_folder, side_tables=("labels", "benchmark"))
+    return last_stage(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     """Replace the training mix in an output folder, and print its documents per source."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables")
     parser.add_argument("output")
-    folders = parser.parse_args()
-    mix = write_table(run(build_session(), folders.tables), folders.output)
-    mix.groupBy("source").count().orderBy("source").show()
+    parser.add_argument("--stages", help="keep the stages in this folder, and resume from them")
+    folders, spark = parser.parse_args(arguments), build_session()
+    if folders.stages:
+        mix = resume(spark, folders.tables, folders.stages)
+    else:
+        mix = run(spark, folders.tables)
+    write_table(mix, folders.output).groupBy("source").count().orderBy("source").show()
 
 
 if __name__ == "__main__":

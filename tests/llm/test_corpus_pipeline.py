@@ -3,6 +3,8 @@ import pytest
 import corpus_pipeline
 from flowlantern.operators.relational import constant_table
 from flowlantern.runtime import materialize_columnar
+from flowlantern.sources.tables import read_table
+from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, sample_rows, with_extras
 from tests.llm.test_quality_classifier import good, junk
 
@@ -63,8 +65,20 @@ def test_a_document_of_only_repeated_lines_goes(spark, side_tables):
     assert corpus_pipeline.remove_repeated_lines(spark, docs, side_tables).collect() == docs.take(1)
 
 
-def test_the_whole_run_keeps_good_documents_and_no_copies(spark, data_dir):
-    firsts = corpus_pipeline.run(spark, data_dir).where("copy_no = 0").collect()
+@pytest.fixture(scope="module")
+def sample_mix(spark, data_dir):
+    return corpus_pipeline.run(spark, data_dir)
+
+
+def test_the_job_that_keeps_its_stages_writes_the_same_mix(spark, data_dir, sample_mix, tmp_path):
+    corpus_pipeline.main([data_dir, f"{tmp_path}/mix", "--stages", f"{tmp_path}/stages"])
+    assert_rows(read_table(spark, f"{tmp_path}/mix"), sample_mix)
+    cleaning = {name for name, _ in corpus_pipeline.STAGES[:-1]}
+    assert {folder.name for folder in (tmp_path / "stages").iterdir()} == cleaning
+
+
+def test_the_whole_run_keeps_good_documents_and_no_copies(sample_mix, data_dir):
+    firsts = sample_mix.where("copy_no = 0").collect()
     quality = {row["doc_id"]: row["quality"] for row in sample_rows(data_dir, "labels")}
     assert len({row.text for row in firsts}) == len(firsts) > len(sample_rows(data_dir)) / 2
     assert sum(quality.get(row.doc_id) == 0 for row in firsts) <= 2
