@@ -177,10 +177,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of ``jaccard_join``, and all rows without links.
 
-    The smallest ``doc_id`` stays; null comes last, and the digest of the text breaks ties.
+    The smallest ``doc_id`` stays; null comes last, and the digest of the text breaks ties. The
+    texts meet the decisions in one pass. Only where a first id is used twice can rows be equal in
+    id and text, and a second pass then picks one of those.
     """
-    classes = _text_classes(documents, width, percent, count_links=False)
-    rows = _beside_classes(documents, classes.where(F.col("n_links") > 0))
-    firsts = rows.where(F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    unlinked = rows.where(F.col("n_links").isNull())
-    return unpacked(unlinked.unionByName(firsts.dropDuplicates(["digest"])))
+    linked = _text_classes(documents, width, percent, count_links=False).where(F.col("n_links") > 0)
+    ids = documents.groupBy(F.col("doc_id").alias("component_id")).count()
+    linked = materialize_columnar(
+        look_up(linked, ids.where(F.col("count") > 1), ["component_id"], "left")
+    )
+    is_first = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    is_tied, is_alone = F.col("count").isNotNull(), F.col("n_links").isNull()
+    kept = _beside_classes(documents, linked).where(is_alone | (is_first & ~is_tied))
+    tied = linked.where(F.col("is_first") & is_tied)
+    if not tied.isEmpty():
+        equals = _beside_classes(documents, tied).where(is_first)
+        kept = kept.unionByName(equals.dropDuplicates(["digest"]))
+    return unpacked(kept)
