@@ -5,14 +5,19 @@ of one or more tokens gets a distribution of its own only if that diverges from
 suffix predicts (Ron, Singer and Tishby, "The Power of Amnesia", 1996). Each token is predicted
 by the longest such context before it.
 
-Spark counts all training text, one pass per level. A level holds the sequences that make up at
-least ``min_share`` of the tokens, so it has at most ``1 / min_share`` rows and can be broadcast.
-The vocabulary has no such bound and stays a table. Tokens are known by 64-bit hashes.
+Spark counts all training text, one pass per level, and tests every sequence that occurs
+``MIN_COUNT`` times. The levels and the vocabulary grow with the corpus and stay tables: scoring
+broadcasts their most frequent rows and joins the rest. Tokens and sequences are known by 64-bit
+hashes.
+
+A retained context multiplies its suffix's probabilities by its backoff, and that of each token
+that it lists by a further factor. So a text's log probability is that by the root plus a
+``weight`` for each sequence in it: its log backoff as a context, and its log factor as a listing.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,20 +27,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlantern.llm.batches import limit_batches, lists_of, split_words, text_function, text_slices
+from flowlantern.llm.batches import (
+    limit_batches,
+    lists_of,
+    mix,
+    split_words,
+    text_function,
+    text_slices,
+)
 from flowlantern.llm.columns import whole_text
+from flowlantern.llm.key_filter import filter_of, may_hold
+from flowlantern.operators.relational import union_all
 from flowlantern.runtime import Workspace, materialize_columnar
 from flowlantern.sources.folders import current_version, replacement, version_note
 
 # The token that ends each text. It is also the context of a text's first word.
 END = 0
 PSEUDO_COUNT = 0.1
+# A context lists the tokens that follow it so many times, in a corpus of any size.
+MIN_COUNT = 2
 # A context's distribution is smoothed with so many tokens drawn from its suffix's.
 SUFFIX_WEIGHT = 8.0
-# The counts of tokens with this share of the corpus are broadcast; rarer ones are joined.
+# Tokens and sequences with this share of the corpus are broadcast; rarer ones are joined.
 COMMON_SHARE = 2.5e-7
 
-_PARTIAL_SCORES = "n_tokens long, common_sum double, log_lift double, rare array<long>"
+_PARTIAL_SCORES = (
+    "n_tokens long, common_sum double, common_lift double, "
+    "rare array<long>, rare_sequences array<long>"
+)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,106 +64,141 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _extended(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """A sequence's key, from its rows without its last and its first token; -1 if one lacks."""
-    return np.where((context < 0) | (suffix < 0), -1, context << 32 | suffix)
+    """A sequence's key, from its keys without its last and without its first token."""
+    return mix(mix(~context.view(np.uint64)) + suffix.view(np.uint64)).view(np.int64)
 
 
-def _walk(tokens: np.ndarray, levels: list[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per level, the rows of the sequences that end before and at each token; -1 for none."""
-    keys, opens_text = tokens, np.roll(tokens, 1) == END
-    for depth, level in enumerate(levels):
-        ending_here = level.index.get_indexer(keys)
-        context = np.roll(ending_here, 1)
-        if depth:
-            context[opens_text] = -1
-        yield context, ending_here
-        keys = _extended(context, ending_here)
+def _walk(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the key of the sequence that ends at each token, and whether one text has it."""
+    keys, within_text = tokens, np.ones(len(tokens), bool)
+    for length in range(1, longest + 1):
+        if length > 1:
+            keys = _extended(np.roll(keys, 1), keys)
+        if length > 2:
+            within_text = np.roll(within_text & (tokens != END), 1)
+        yield keys, within_text
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` that ``keys_of`` makes of the tokens, summed in tasks first."""
+def _count(
+    texts: DataFrame, names: list[str], columns_of: Callable[[np.ndarray], Sequence[np.ndarray]]
+) -> DataFrame:
+    """The ``count`` of each row that ``columns_of`` makes of the tokens, summed in tasks first."""
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [keys_of(_tokens(some)[0]) for some in text_slices(batch["text"])]
-            key, count = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.record_batch({"key": key, "count": count})
+            parts = [columns_of(_tokens(some)[0]) for some in text_slices(batch["text"])]
+            rows = pa.table([*map(np.concatenate, zip(*parts, strict=True))], names=names)
+            counts = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*names, "count_all"]).to_batches()
 
     limit_batches(texts.sparkSession)
-    counts = texts.mapInArrow(task_counts, "key long, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+    schema = ", ".join(f"{name} long" for name in [*names, "count_all"])
+    counts = texts.mapInArrow(task_counts, schema)
+    return counts.groupBy(*names).agg(F.sum("count_all").alias("count"))
 
 
-def _at_least(counts: DataFrame, floor: float) -> pd.DataFrame:
-    frequent = counts.where(F.col("count") >= floor).toArrow()
-    return frequent.sort_by("key").to_pandas().set_index("key")
+def _longer_counts(work: Workspace, texts: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """The frequent sequences with one token more than the ``known`` ones of this ``length``."""
+    frequent = texts.sparkSession.sparkContext.broadcast(filter_of(known))
 
+    def candidates(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # No sequence is more frequent than its context or its suffix.
+        *_, (keys, within_text) = _walk(tokens, length)
+        is_suffix = within_text & may_hold(frequent.value, keys)
+        is_context = is_suffix & (tokens != END) if length > 1 else is_suffix
+        ends = np.flatnonzero(np.roll(is_context, 1) & is_suffix)
+        return keys[ends - 1], keys[ends]
 
-def _next_level(texts: DataFrame, levels: list[pd.DataFrame], floor: float) -> pd.DataFrame:
-    """The frequent sequences that are one token longer than those of the last level."""
-    known = texts.sparkSession.sparkContext.broadcast([level[[]] for level in levels])
+    counts = _count(texts, ["context", "suffix"], candidates)
+    counts = work.keep(counts.where(F.col("count") >= MIN_COUNT))
+    frequent.destroy()
+    return counts
 
-    def longer_sequences(tokens: np.ndarray) -> np.ndarray:
-        *_, deepest = _walk(tokens, known.value)
-        keys = _extended(*deepest)
-        return keys[keys >= 0]
 
-    with Workspace(texts.sparkSession) as work:
-        counts = work.keep(_count(texts, longer_sequences).where(F.col("count") >= floor))
-        known.destroy()
-        return _at_least(counts, floor)
+def _listings(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """Add how often each sequence's context is ``seen``, and what its suffix predicts."""
 
+    def key_of(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_extended(context.to_numpy(), suffix.to_numpy()))
 
-def _test_contexts(contexts: pd.DataFrame, longer: pd.DataFrame, cost: float) -> None:
-    """Set the ``backoff`` of each context and the ``probability`` of each of its next tokens.
+    key = F.arrow_udf(key_of, "long")("context", "suffix")
+    return (
+        counts.join(known.select("key", "probability").toDF("suffix", "inherited"), "suffix")
+        .join(known.select("key", "count").toDF("context", "seen"), "context")
+        .select(key.alias("key"), "context", "count", "seen", "inherited")
+    )
+
+
+def _test_contexts(work: Workspace, listings: DataFrame, cost: float) -> tuple[DataFrame, ...]:
+    """The retained contexts, and the listings with the ``probability`` of their last token.
 
     A context lists its frequent next tokens; all others get its suffix's probability times
     ``backoff``. It is retained if its count times its divergence from that suffix pays ``cost``
-    for each listed token. Otherwise it predicts exactly as the suffix does.
+    for each listed token. Otherwise it predicts exactly as the suffix does, and its listings have
+    a null ``weight``.
     """
-    context, suffix = np.divmod(longer.index.to_numpy(), 1 << 32)
-
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(contexts))
-
-    seen, count = contexts["count"].to_numpy(), longer["count"].to_numpy()
-    inherited = contexts["probability"].to_numpy()[suffix]
-    own = (count + SUFFIX_WEIGHT * inherited) / (seen[context] + SUFFIX_WEIGHT)
-    unlisted, unlisted_mass = seen - per_context(count), (1 - per_context(inherited)).clip(1e-15)
-    backoff = (unlisted / unlisted_mass + SUFFIX_WEIGHT) / (seen + SUFFIX_WEIGHT)
-
-    divergence = per_context(count * np.log(own / inherited)) + unlisted * np.log(backoff)
-    retained = divergence > cost * per_context(None)
-    contexts["retained"], contexts["backoff"] = retained, np.where(retained, backoff, 1.0)
-    longer["probability"] = np.where(retained[context], own, inherited)
-
-
-def _log_lifts(tokens: np.ndarray, levels: list[pd.DataFrame]) -> np.ndarray:
-    """For each token, log10 of its probability in its longest context over that at the root."""
-
-    def values(level: pd.DataFrame, name: str, rows: np.ndarray) -> np.ndarray:
-        return np.append(level[name], 1.0)[rows]
+    count, seen, inherited, backoff = map(F.col, ("count", "seen", "inherited", "backoff"))
+    own = (count + SUFFIX_WEIGHT * inherited) / (seen + SUFFIX_WEIGHT)
+    unlisted, unlisted_mass = seen - F.sum(count), F.greatest(1 - F.sum(inherited), F.lit(1e-15))
+    rest = (unlisted / unlisted_mass + SUFFIX_WEIGHT) / (seen + SUFFIX_WEIGHT)
+    divergence = F.sum(count * F.log(own / inherited)) + unlisted * F.log(rest)
+    retained = work.keep(
+        listings.groupBy("context", "seen")
+        .agg(rest.alias("backoff"), (divergence > cost * F.count("*")).alias("retained"))
+        .where("retained")
+    )
+    contexts = retained.select("context", "seen", "retained", F.log10(backoff))
+    longer = listings.join(retained.select("context", "backoff"), "context", "left").select(
+        "key",
+        "count",
+        F.when(backoff.isNull(), inherited).otherwise(own).alias("probability"),
+        F.log10(own / inherited / backoff).alias("weight"),
+    )
+    return contexts.toDF("key", "count", "retained", "weight"), longer
+
+
+def _level(sequences: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
+    """Store the sequences of one length that bear on a score, as listings or as ``contexts``."""
+    rows = sequences.select("key", "count", F.lit(False).alias("retained"), "weight")
+    rows = rows.where(F.col("weight").isNotNull())
+    if contexts is not None:
+        both = union_all([rows, contexts]).groupBy("key", "count")
+        rows = both.agg(F.max("retained").alias("retained"), F.sum("weight").alias("weight"))
+    return materialize_columnar(rows)
+
+
+def _collected(table: DataFrame, name: str) -> pd.Series:
+    return table.select("key", name).toArrow().to_pandas().set_index("key")[name]
+
+
+def _partial_scores(
+    texts: pa.Array, log_counts: pd.Series, weights: pd.Series, in_tree: np.ndarray, longest: int
+) -> pa.Array:
+    """All of each text's score that needs no join, and the rare tokens and sequences that do."""
+
+    def sums(common: pd.Series, keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        row = common.index.get_indexer(keys)
+        found = row >= 0
+        return np.bincount(text[found], common.to_numpy()[row[found]], len(texts)) + 0.0, ~found
 
-    walk = _walk(tokens, levels)
-    context, ending_here = next(walk)
-    probability = at_root = values(levels[0], "probability", ending_here)
-    for shorter, level, (longer_context, ending_here) in zip(levels, levels[1:], walk):
-        backed_off = values(shorter, "backoff", context) * probability
-        listed = values(level, "probability", ending_here)
-        probability, context = np.where(ending_here < 0, backed_off, listed), longer_context
-    return np.log10(probability / at_root)
-
-
-def _partial_scores(texts: pa.Array, levels: list[pd.DataFrame], common: pd.Series) -> pa.Array:
-    """All of each text's score that needs no join, and the rare tokens that do."""
     tokens, counts = _tokens(texts)
-    text, row = np.repeat(np.arange(len(texts)), counts), common.index.get_indexer(tokens)
-    rare = row < 0
+    text = np.repeat(np.arange(len(texts)), counts)
+    common_sum, rare = sums(log_counts, tokens, text)
+
+    common_lift, wanted = np.zeros(len(texts)), []
+    for keys, within_text in _walk(tokens, longest):
+        places = np.flatnonzero(within_text & may_hold(in_tree, keys))
+        lift, missing = sums(weights, keys[places], text[places])
+        common_lift, places = common_lift + lift, places[missing]
+        wanted.append((keys[places], text[places]))
+    sequences, owner = map(np.concatenate, zip(*wanted, strict=True))
+    by_text = owner.argsort(kind="stable")
     columns = {
         "n_tokens": counts,
-        "common_sum": np.bincount(text[~rare], common.to_numpy()[row[~rare]], len(texts)) + 0.0,
-        "log_lift": np.bincount(text, _log_lifts(tokens, levels), len(texts)) + 0.0,
+        "common_sum": common_sum,
+        "common_lift": common_lift,
         "rare": lists_of(tokens[rare], text[rare], len(texts)),
+        "rare_sequences": lists_of(sequences[by_text], owner[by_text], len(texts)),
     }
     return pa.record_batch(columns).to_struct_array()
 
@@ -159,46 +213,54 @@ class SuffixTreeModel:
     vocabulary: DataFrame
     train_tokens: int
     root_total: float
-    levels: list[pd.DataFrame]
+    levels: list[DataFrame]
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_context: int = 3, min_share: float = 1e-6) -> Self:
-        """Learn contexts of up to ``max_context`` tokens from every ``text``, repeats included.
-
-        A sequence needs ``min_share`` of all tokens, and two occurrences, to be considered.
-        """
+    def fit(cls, documents: DataFrame, max_context: int = 3) -> Self:
+        """Learn contexts of up to ``max_context`` tokens from every ``text``, repeats included."""
         texts = documents.select(whole_text().alias("text"))
-        vocabulary = materialize_columnar(_count(texts, lambda tokens: tokens))
-        total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        root_total, floor = total + PSEUDO_COUNT * (distinct + 1), max(2, min_share * total)
-
-        levels = [_at_least(vocabulary, floor)]
-        levels[0]["probability"] = (levels[0]["count"] + PSEUDO_COUNT) / root_total
-        while len(levels) <= max_context and len(levels[-1]):
-            levels.append(_next_level(texts, levels, floor))
-            # Listing a token costs what it takes to name one.
-            _test_contexts(*levels[-2:], cost=math.log(1 + len(levels[0])))
+        vocabulary = materialize_columnar(_count(texts, ["key"], lambda tokens: [tokens]))
+        frequent = F.col("count") >= MIN_COUNT
+        sizes = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*"), F.count_if(frequent))
+        total, distinct, listable = sizes.first()
+        root_total = total + PSEUDO_COUNT * (distinct + 1)
+
+        at_root = (F.col("count") + PSEUDO_COUNT) / root_total
+        columns = {"probability": at_root, "weight": F.lit(None).cast("double")}
+        sequences, levels, spent = vocabulary.where(frequent).withColumns(columns), [], []
+        with Workspace(documents.sparkSession) as work:
+            for length in range(1, max_context + 1):
+                known = work.keep(sequences)
+                work.release(*spent)
+                counts = _longer_counts(work, texts, known, length)
+                listings = work.keep(_listings(counts, known))
+                work.release(counts)
+                # Listing a token costs what it takes to name one.
+                contexts, sequences = _test_contexts(work, listings, cost=math.log(1 + listable))
+                levels.append(_level(known, contexts))
+                spent = [known, listings]
+            levels.append(_level(sequences))
         return cls(vocabulary, total, root_total, levels)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. Unsaved, its vocabulary ends with the application."""
+        """Replace the model in ``folder``. Unsaved, its tables end with the application."""
         sizes = json.dumps([self.train_tokens, self.root_total, len(self.levels)])
         with replacement(spark, folder, note=sizes) as target:
             self.vocabulary.write.parquet(f"{target}/vocabulary")
             for depth, level in enumerate(self.levels):
-                sequences = spark.createDataFrame(pa.table(level.reset_index()))
-                sequences.write.parquet(f"{target}/level_{depth}")
+                level.write.parquet(f"{target}/level_{depth}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that was last saved in ``folder``.
 
-        Its vocabulary is read in place, so load it again after the next ``save`` to that folder.
+        Its tables are read in place, so load it again after the next ``save`` to that folder.
         """
         version = current_version(spark, folder)
         train_tokens, root_total, depths = json.loads(version_note(spark, version))
-        tables = (spark.read.parquet(f"{version}/level_{depth}") for depth in range(depths))
-        levels = [_at_least(table, floor=0) for table in tables]
+        levels = [spark.read.parquet(f"{version}/level_{depth}") for depth in range(depths)]
+        if "weight" not in levels[0].columns:
+            raise ValueError(f"the model in {folder} has an older layout; fit it again")
         return cls(spark.read.parquet(f"{version}/vocabulary"), train_tokens, root_total, levels)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -209,18 +271,24 @@ class SuffixTreeModel:
         Rows with null or repeated ids are scored one by one. A model without training rows gives
         every text the score 0.
         """
-        spark = documents.sparkSession
-        common = _at_least(self.vocabulary, COMMON_SHARE * self.train_tokens)["count"]
-        model = spark.sparkContext.broadcast((self.levels, np.log10(common + PSEUDO_COUNT)))
-        in_task = text_function(lambda texts: _partial_scores(texts, *model.value), _PARTIAL_SCORES)
+        spark, tree = documents.sparkSession, union_all(self.levels)
+        common = F.col("count") >= COMMON_SHARE * self.train_tokens
+        log_counts = np.log10(_collected(self.vocabulary.where(common), "count") + PSEUDO_COUNT)
+        weights, longest = _collected(tree.where(common), "weight"), len(self.levels)
+        head = spark.sparkContext.broadcast((log_counts, weights, filter_of(tree), longest))
+        in_task = text_function(lambda texts: _partial_scores(texts, *head.value), _PARTIAL_SCORES)
         rows = documents.select("doc_id", in_task(whole_text()).alias("partial"))
-        rows = materialize_columnar(
-            rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
-            .withColumn("n_rare", F.size("rare"))
-        )
-        model.destroy()
+        with Workspace(spark) as work:
+            rows = work.keep(
+                rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
+                .withColumn("n_rare", F.size("rare"))
+            )
+            head.destroy()
+            return materialize_columnar(self._whole_scores(work, rows, tree.where(~common)))
 
-        known_rare = (
+    def _whole_scores(self, work: Workspace, rows: DataFrame, tail: DataFrame) -> DataFrame:
+        """Complete partial scores from the vocabulary and the rare ``tail`` of the tree."""
+        known_rare = work.keep(
             rows.select("row", F.explode("rare").alias("key"))
             .join(self.vocabulary, "key")
             .groupBy("row")
@@ -229,6 +297,12 @@ class SuffixTreeModel:
                 F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_sum"),
             )
         )
+        rare_lifts = work.keep(
+            rows.select("row", F.explode("rare_sequences").alias("key"))
+            .join(tail, "key")
+            .groupBy("row")
+            .agg(F.sum("weight").alias("rare_lift"))
+        )
         unknown = F.col("n_rare") - F.zeroifnull("n_known_rare")
         base_score = (
             F.col("common_sum")
@@ -236,10 +310,11 @@ class SuffixTreeModel:
             + unknown * math.log10(PSEUDO_COUNT)
             - F.col("n_tokens") * math.log10(self.root_total)
         )
-        return rows.join(known_rare, "row", "left").select(
+        rows = rows.join(known_rare, "row", "left").join(rare_lifts, "row", "left")
+        return rows.select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - unknown).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("log_lift")).alias("score"),
+            (base_score + F.col("common_lift") + F.zeroifnull("rare_lift")).alias("score"),
         )

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from flowlantern.llm import suffix_tree
+from flowlantern.llm import key_filter, suffix_tree
 from flowlantern.llm.queries import language_model_scores
 from flowlantern.llm.suffix_tree import SUFFIX_WEIGHT, SuffixTreeModel
 from tests.comparing import assert_rows
@@ -29,10 +29,9 @@ def tokens(text):
 class PlainTree:
     """The same model with dictionaries of words; None is the end, and the start, of a text."""
 
-    def __init__(self, texts, depth=3, min_share=1e-6):
+    def __init__(self, texts, depth=3, floor=2):
         self.counts = Counter(token for text in texts for token in tokens(text))
         self.total, self.nodes = self.counts.total(), {}
-        floor = max(2, min_share * self.total)
         cost = math.log(1 + sum(count >= floor for count in self.counts.values()))
         for length in range(1, depth + 1):
             followers = defaultdict(Counter)
@@ -95,6 +94,24 @@ def test_scores_equal_a_plain_tree_whatever_is_broadcast(spark, model, monkeypat
     assert_rows(model.score(documents(spark, texts)), expected)
 
 
+def test_a_phrase_seen_twice_is_learned_among_millions_of_tokens(spark):
+    phrase = "seldom said but said twice"
+    training = [*["a b " * 5000] * 210, phrase, phrase]
+    large, plain = SuffixTreeModel.fit(documents(spark, training)), PlainTree(training)
+    assert large.train_tokens > 2_000_000 and ("seldom",) in plain.nodes
+    texts = [phrase, "a b seldom twice", "b but said twice a"]
+    expected = [(number, *plain.row(text)) for number, text in enumerate(texts)]
+    assert_rows(large.score(documents(spark, texts)), expected)
+
+
+def test_full_filters_and_shuffled_joins_change_no_score(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(key_filter, "MOST_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
+    table, plain = documents(spark, TRAINING), PlainTree(TRAINING)
+    expected = [(number, *plain.row(text)) for number, text in enumerate(TRAINING)]
+    assert_rows(SuffixTreeModel.fit(table).score(table), expected)
+
+
 def test_long_contexts_are_used_where_they_matter(spark, model):
     texts = ["a b c d x b c y stop", "a b c y x b c d stop"]
     usual, swapped = in_order(model.score(documents(spark, texts)), "base_score", "score")
@@ -104,7 +121,7 @@ def test_long_contexts_are_used_where_they_matter(spark, model):
 
 def test_contexts_without_information_are_not_retained(spark):
     noise = SuffixTreeModel.fit(documents(spark, [prose(seed, 2000, 30) for seed in range(50)]), 2)
-    assert [level["retained"].sum() for level in noise.levels[:2]] == [0, 0]
+    assert [level.where("retained").count() for level in noise.levels[:2]] == [0, 0]
 
 
 def test_next_token_probabilities_sum_to_one():
