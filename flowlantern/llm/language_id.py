@@ -23,8 +23,10 @@ from flowlantern.sources.tables import read_table, write_table
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
-# Texts are parsed in lanes of so many bytes, all side by side. A phrase ends with its lane.
+# Texts are parsed in lanes of so many bytes, all side by side. Phrases run on across lanes.
 LANE_BYTES = 256
+# The state in which a lane begins is first guessed from so many bytes before it.
+RUN_UP_BYTES = 64
 # A language that saves so many bits, about one phrase, is taken to be twice as likely.
 BITS_PER_DOUBLING = 16
 
@@ -100,6 +102,41 @@ def _parse_table(automaton: dict) -> tuple[np.ndarray, np.ndarray]:
     return table, column_of
 
 
+def _parse_lane(table: np.ndarray, columns: np.ndarray, state: int) -> tuple[int, int]:
+    """The state after one lane's ``columns``, and how many phrases begin in it."""
+    moves, width, phrases = memoryview(table.ravel()), table.shape[1], 0
+    for column in columns.tolist():
+        state = moves[state * width + column]
+        phrases += state < width
+    return state, phrases
+
+
+def _lane_phrases(
+    automaton: dict, steps: np.ndarray, within_text: np.ndarray, continues: np.ndarray
+) -> np.ndarray:
+    """How many phrases begin in each lane, if one that ``continues`` a text takes over its state.
+
+    Parses from different places soon fall into step, so the guessed states are mostly right.
+    A lane that began in a wrong one is parsed again, in order, and so at most once.
+    """
+    table, column_of = _parse_table(automaton)
+    width, (state, phrases) = table.shape[1], np.zeros((2, len(continues)), np.int32)
+    for step in steps[-RUN_UP_BYTES:]:
+        state = table.take(state * width + column_of.take(step))
+    state = began = np.where(continues, np.roll(state, 1), 0)
+    for step, counted in zip(steps, within_text, strict=True):
+        state = table.take(state * width + column_of.take(step))
+        phrases += (state < width) & counted
+
+    for first in np.flatnonzero(continues & (began != np.roll(state, 1))):
+        for lane in range(first, len(continues)):
+            if not continues[lane] or began[lane] == state[lane - 1]:
+                break
+            began[lane], columns = state[lane - 1], column_of[steps[within_text[:, lane], lane]]
+            state[lane], phrases[lane] = _parse_lane(table, columns, int(began[lane]))
+    return phrases
+
+
 def count_phrases(texts: pa.Array, automata: list[dict]) -> np.ndarray:
     """How many longest phrases each automaton, by row, needs for each text, by column."""
     data, lengths = letter_bytes(texts)
@@ -110,11 +147,7 @@ def count_phrases(texts: pa.Array, automata: list[dict]) -> np.ndarray:
 
     counts = np.zeros((len(automata), len(texts)))
     for row, automaton in enumerate(automata):
-        table, column_of = _parse_table(automaton)
-        width, (state, phrases) = table.shape[1], np.zeros((2, len(text)), np.int32)
-        for step, counted in zip(steps, within_text, strict=True):
-            state = table.take(state * width + column_of.take(step))
-            phrases += (state < width) & counted
+        phrases = _lane_phrases(automaton, steps, within_text, lane > 0)
         counts[row] = np.bincount(text, phrases, len(texts))
     return counts
 

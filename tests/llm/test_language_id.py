@@ -52,10 +52,9 @@ def normal_form(text):
 
 def greedy_phrases(text, sample):
     phrases = 0
-    for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
-        while lane:
-            longest = max(n for n in range(len(lane) + 1) if lane[:n] in sample)
-            phrases, lane = phrases + 1, lane[max(1, longest) :]
+    while text:
+        longest = max(n for n in range(min(len(text), len(sample)) + 1) if text[:n] in sample)
+        phrases, text = phrases + 1, text[max(1, longest) :]
     return phrases
 
 
@@ -71,6 +70,16 @@ def test_the_automaton_finds_the_phrases_of_a_naive_search(sample):
     assert count_phrases(pa.array(texts), automata).tolist() == [expected]
 
 
+@pytest.mark.parametrize(
+    ("sample", "text", "phrases"),
+    [(speak("ka", 300), speak("ka", 300), 1), ("a" * 7, "a" * 7 * LANE_BYTES, LANE_BYTES)],
+    ids=["one long match", "parses that never fall into step"],
+)
+def test_a_phrase_ends_only_where_its_match_ends(sample, text, phrases):
+    automata = build_automaton(pa.table({"lang": ["x"], "draw": [0], "text": [sample]})).to_pylist()
+    assert count_phrases(pa.array([text, text]), automata).tolist() == [[phrases, phrases]]
+
+
 def test_languages_with_little_text_are_recognised_too(spark, model):
     texts = [speak(name, 8, seed=999).upper() for name in SYLLABLES]
     found = in_order(model.identify(documents(spark, texts)), "lang_pred", "score")
