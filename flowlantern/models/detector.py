@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlantern.models.forest import RECOMMENDED, ForestSettings, fit_forest, top_features
+from flowlantern.models.forest import RECOMMENDED, ForestSettings, fit_model, top_features
 from flowlantern.models.matrix import CODED_FEATURES, classify, with_application_code
 from flowlantern.operators.encoding import Vocabulary
 from flowlantern.schema import APPLICATION
@@ -23,7 +23,7 @@ class Detector:
     def fit(cls, train: DataFrame, settings: ForestSettings = RECOMMENDED) -> "Detector":
         """Fit the codes and the forest on all rows of a labelled matrix."""
         applications = Vocabulary.fit(train, APPLICATION)
-        return cls(fit_forest(with_application_code(train, applications), settings), applications)
+        return cls(fit_model(with_application_code(train, applications), settings), applications)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace the features of a table or a stream by ``score`` and ``prediction``."""
