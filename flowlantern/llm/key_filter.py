@@ -1,11 +1,13 @@
 """A Bloom filter of a table's keys, with which tasks spare a shuffle the rows that cannot match."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from flowlantern.llm.parcels import Columns, dealt, packed_into, unpacked
 from flowlantern.runtime import Workspace
 
 KEYS_PER_CELL = 6
@@ -15,21 +17,41 @@ MOST_CELLS = 1 << 23
 # A key's low half picks a 64-bit cell, and three groups of six high bits pick the bits to set.
 _LOW_HALF = (1 << 32) - 1
 _SHIFTS = (46, 52, 58)
+# So many neighbouring cells are filled together.
+_STRETCH = 1 << 16
+
+
+def _cell(keys: np.ndarray, cells: int) -> np.ndarray:
+    return (keys & _LOW_HALF) * cells >> 32
+
+
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, (1 << (keys >> by & 63) for by in _SHIFTS))
 
 
 def filter_of(table: DataFrame) -> np.ndarray:
     """The cells of a filter for a stored table's ``key`` column of evenly spread 64-bit hashes."""
-    cells = np.zeros(min(MOST_CELLS, 1 + table.count() // KEYS_PER_CELL), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _SHIFTS)
-    cell = F.shiftright(F.col("key").bitwiseAND(_LOW_HALF) * len(cells), 32).cast("int")
-    filled = table.groupBy(cell.alias("cell")).agg(F.bit_or(F.expr(bits)).alias("bits"))
+    size, stretch = min(MOST_CELLS, 1 + table.count() // KEYS_PER_CELL), _STRETCH
+
+    def by_stretch(columns: Columns) -> pa.RecordBatch:
+        return packed_into(_cell(columns[0], size) // stretch, columns)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(stretch, np.int64)
+        for batch in batches:
+            (keys,), start = unpacked(batch), batch["bucket"][0].as_py() * stretch
+            np.bitwise_or.at(own, _cell(keys, size) - start, _bits(keys))
+        yield pa.record_batch({"start": [start], "bits": [own[: size - start].tobytes()]})
+
+    parcels = dealt(table.select("key"), by_stretch).groupBy("bucket")
+    filled, cells = parcels.applyInArrow(fill, "start long, bits binary"), np.zeros(size, np.int64)
     with Workspace(table.sparkSession) as work:
-        for some in work.keep(filled).toArrow().to_batches():
-            cells[some["cell"].to_numpy()] = some["bits"].to_numpy()
+        for start, bits in work.keep(filled).collect():
+            cells[start : start + stretch] = np.frombuffer(bits, np.int64)
     return cells
 
 
 def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key, false only if the filter's table certainly lacks it."""
-    bits = reduce(np.bitwise_or, (1 << (keys >> by & 63) for by in _SHIFTS))
-    return cells.take((keys & _LOW_HALF) * len(cells) >> 32) & bits == bits
+    bits = _bits(keys)
+    return cells.take(_cell(keys, len(cells))) & bits == bits

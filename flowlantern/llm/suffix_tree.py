@@ -17,7 +17,7 @@ that it lists by a further factor. So a text's log probability is that by the ro
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -37,6 +37,16 @@ from flowlantern.llm.batches import (
 )
 from flowlantern.llm.columns import whole_text
 from flowlantern.llm.key_filter import filter_of, may_hold
+from flowlantern.llm.parcels import (
+    Batches,
+    answered,
+    buckets_for,
+    dealt,
+    packed,
+    parcel_schema,
+    summed,
+    unpacked,
+)
 from flowlantern.operators.relational import union_all
 from flowlantern.runtime import Workspace, materialize_columnar
 from flowlantern.sources.folders import current_version, replacement, version_note
@@ -51,6 +61,8 @@ SUFFIX_WEIGHT = 8.0
 # Tokens and sequences with this share of the corpus are broadcast; rarer ones are joined.
 COMMON_SHARE = 2.5e-7
 
+# Texts are taken in slices whose arrays stay in the processor's cache.
+_SLICE_BYTES = 1 << 18
 _PARTIAL_SCORES = (
     "n_tokens long, common_sum double, common_lift double, "
     "rare array<long>, rare_sequences array<long>"
@@ -63,6 +75,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.bounds[1:], END), words.counts + 1
 
 
+def _sliced_tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (_tokens(some)[0] for some in text_slices(batch["text"], _SLICE_BYTES))
+
+
 def _extended(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """A sequence's key, from its keys without its last and without its first token."""
     return mix(mix(~context.view(np.uint64)) + suffix.view(np.uint64)).view(np.int64)
@@ -79,27 +95,24 @@ def _walk(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.nda
         yield keys, within_text
 
 
-def _count(
-    texts: DataFrame, names: list[str], columns_of: Callable[[np.ndarray], Sequence[np.ndarray]]
-) -> DataFrame:
-    """The ``count`` of each row that ``columns_of`` makes of the tokens, summed in tasks first."""
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each token, summed in tasks first."""
 
-    def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_counts(batches: Batches) -> Batches:
         for batch in batches:
-            parts = [columns_of(_tokens(some)[0]) for some in text_slices(batch["text"])]
-            rows = pa.table([*map(np.concatenate, zip(*parts, strict=True))], names=names)
-            counts = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.select([*names, "count_all"]).to_batches()
+            tokens = np.concatenate([*_sliced_tokens(batch)])
+            yield pa.record_batch([*np.unique(tokens, return_counts=True)], ["key", "count"])
 
-    limit_batches(texts.sparkSession)
-    schema = ", ".join(f"{name} long" for name in [*names, "count_all"])
-    counts = texts.mapInArrow(task_counts, schema)
-    return counts.groupBy(*names).agg(F.sum("count_all").alias("count"))
+    counts = texts.mapInArrow(task_counts, "key long, count long")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _longer_counts(work: Workspace, texts: DataFrame, known: DataFrame, length: int) -> DataFrame:
+def _longer_counts(
+    work: Workspace, texts: DataFrame, known: DataFrame, length: int, total: int
+) -> DataFrame:
     """The frequent sequences with one token more than the ``known`` ones of this ``length``."""
     frequent = texts.sparkSession.sparkContext.broadcast(filter_of(known))
+    buckets = buckets_for(total)
 
     def candidates(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # No sequence is more frequent than its context or its suffix.
@@ -109,24 +122,40 @@ def _longer_counts(work: Workspace, texts: DataFrame, known: DataFrame, length:
         ends = np.flatnonzero(np.roll(is_context, 1) & is_suffix)
         return keys[ends - 1], keys[ends]
 
-    counts = _count(texts, ["context", "suffix"], candidates)
-    counts = work.keep(counts.where(F.col("count") >= MIN_COUNT))
+    def task_counts(batches: Batches) -> Batches:
+        for batch in batches:
+            pairs = map(candidates, _sliced_tokens(batch))
+            context, suffix = map(np.concatenate, zip(*pairs, strict=True))
+            yield packed(summed(context, suffix, np.ones_like(context)), buckets, keys=2)
+
+    def bucket_counts(parcels: pa.Table) -> pa.Table:
+        context, suffix, count = summed(*unpacked(parcels))
+        counts = pa.table({"suffix": suffix, "context": context, "count": count})
+        return counts.filter(count >= MIN_COUNT)
+
+    parcels = texts.mapInArrow(task_counts, parcel_schema(3)).groupBy("bucket")
+    counts = work.keep(parcels.applyInArrow(bucket_counts, "suffix long, context long, count long"))
     frequent.destroy()
     return counts
 
 
 def _listings(counts: DataFrame, known: DataFrame) -> DataFrame:
     """Add how often each sequence's context is ``seen``, and what its suffix predicts."""
+    buckets = buckets_for(known.count())
 
-    def key_of(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(_extended(context.to_numpy(), suffix.to_numpy()))
+    def by_context(*columns: np.ndarray) -> pa.RecordBatch:
+        suffix, context, count, inherited = columns
+        return packed([context, _extended(context, suffix), count, inherited], buckets)
 
-    key = F.arrow_udf(key_of, "long")("context", "suffix")
-    return (
-        counts.join(known.select("key", "probability").toDF("suffix", "inherited"), "suffix")
-        .join(known.select("key", "count").toDF("context", "seen"), "context")
-        .select(key.alias("key"), "context", "count", "seen", "inherited")
-    )
+    def listed(*columns: np.ndarray) -> pa.RecordBatch:
+        context, key, count, inherited, seen = columns
+        columns = [key, context, count, seen.astype(np.int64), inherited.view(float)]
+        return pa.record_batch(columns, ["key", "context", "count", "seen", "inherited"])
+
+    rows = dealt(counts.select("suffix", "context", "count"), lambda own: packed(own, buckets))
+    rows = answered(rows, known.select("key", "probability"), buckets, by_context, parcel_schema(4))
+    schema = "key long, context long, count long, seen long, inherited double"
+    return answered(rows, known.selectExpr("key", "double(count)"), buckets, listed, schema)
 
 
 def _test_contexts(work: Workspace, listings: DataFrame, cost: float) -> tuple[DataFrame, ...]:
@@ -203,6 +232,28 @@ def _partial_scores(
     return pa.record_batch(columns).to_struct_array()
 
 
+def _rare_lifts(rows: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per ``row`` with any match, the summed weights that ``tail`` has for its rare sequences."""
+    buckets = buckets_for(tail.count())
+    row_buckets = buckets_for(rows.agg(F.zeroifnull(F.sum("n_rare_sequences"))).first()[0])
+
+    def ask(batches: Batches) -> Batches:
+        for row, keys in (batch.columns for batch in batches):
+            owners = row.to_numpy().repeat(keys.value_lengths().to_numpy())
+            yield packed([keys.flatten().to_numpy(), owners], buckets)
+
+    def by_row(_: np.ndarray, row: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+        return packed(summed(row, weight), row_buckets)
+
+    def total(parcels: pa.Table) -> pa.Table:
+        row, weight = unpacked(parcels)
+        return pa.table(summed(row, weight.view(float)), ["row", "rare_lift"])
+
+    requests = rows.select("row", "rare_sequences").mapInArrow(ask, parcel_schema(2))
+    found = answered(requests, tail.select("key", "weight"), buckets, by_row, parcel_schema(2))
+    return found.groupBy("bucket").applyInArrow(total, "row long, rare_lift double")
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """The ``vocabulary`` with its totals, and the tree's ``levels`` of sequences by length.
@@ -219,7 +270,8 @@ class SuffixTreeModel:
     def fit(cls, documents: DataFrame, max_context: int = 3) -> Self:
         """Learn contexts of up to ``max_context`` tokens from every ``text``, repeats included."""
         texts = documents.select(whole_text().alias("text"))
-        vocabulary = materialize_columnar(_count(texts, ["key"], lambda tokens: [tokens]))
+        limit_batches(texts.sparkSession)
+        vocabulary = materialize_columnar(_vocabulary(texts))
         frequent = F.col("count") >= MIN_COUNT
         sizes = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*"), F.count_if(frequent))
         total, distinct, listable = sizes.first()
@@ -232,7 +284,7 @@ class SuffixTreeModel:
             for length in range(1, max_context + 1):
                 known = work.keep(sequences)
                 work.release(*spent)
-                counts = _longer_counts(work, texts, known, length)
+                counts = _longer_counts(work, texts, known, length, total)
                 listings = work.keep(_listings(counts, known))
                 work.release(counts)
                 # Listing a token costs what it takes to name one.
@@ -276,12 +328,17 @@ class SuffixTreeModel:
         log_counts = np.log10(_collected(self.vocabulary.where(common), "count") + PSEUDO_COUNT)
         weights, longest = _collected(tree.where(common), "weight"), len(self.levels)
         head = spark.sparkContext.broadcast((log_counts, weights, filter_of(tree), longest))
-        in_task = text_function(lambda texts: _partial_scores(texts, *head.value), _PARTIAL_SCORES)
+
+        def in_slices(texts: pa.Array) -> pa.Array:
+            slices = text_slices(texts, _SLICE_BYTES)
+            return pa.concat_arrays([_partial_scores(some, *head.value) for some in slices])
+
+        in_task = text_function(in_slices, _PARTIAL_SCORES)
         rows = documents.select("doc_id", in_task(whole_text()).alias("partial"))
         with Workspace(spark) as work:
             rows = work.keep(
                 rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
-                .withColumn("n_rare", F.size("rare"))
+                .withColumns({f"n_{name}": F.size(name) for name in ("rare", "rare_sequences")})
             )
             head.destroy()
             return materialize_columnar(self._whole_scores(work, rows, tree.where(~common)))
@@ -297,12 +354,7 @@ class SuffixTreeModel:
                 F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_sum"),
             )
         )
-        rare_lifts = work.keep(
-            rows.select("row", F.explode("rare_sequences").alias("key"))
-            .join(tail, "key")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("rare_lift"))
-        )
+        rare_lifts = work.keep(_rare_lifts(rows, tail))
         unknown = F.col("n_rare") - F.zeroifnull("n_known_rare")
         base_score = (
             F.col("common_sum")

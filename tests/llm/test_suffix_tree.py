@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from flowlantern.llm import key_filter, suffix_tree
+from flowlantern.llm import key_filter, parcels, suffix_tree
 from flowlantern.llm.queries import language_model_scores
 from flowlantern.llm.suffix_tree import SUFFIX_WEIGHT, SuffixTreeModel
 from tests.comparing import assert_rows
@@ -112,6 +112,22 @@ def test_full_filters_and_shuffled_joins_change_no_score(spark, as_if_large, mon
     assert_rows(SuffixTreeModel.fit(table).score(table), expected)
 
 
+def test_many_small_buckets_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "BUCKET_KEYS", 7)
+    monkeypatch.setattr(key_filter, "_STRETCH", 4)
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
+    table, plain = documents(spark, TRAINING), PlainTree(TRAINING)
+    expected = [(number, *plain.row(text)) for number, text in enumerate(TRAINING)]
+    assert_rows(SuffixTreeModel.fit(table).score(table), expected)
+
+
+def test_keys_are_shuffled_in_one_row_per_bucket(spark):
+    keys = spark.range(50_000, numPartitions=1)
+    shuffled = parcels.dealt(keys, lambda columns: parcels.packed(columns, 5)).toArrow()
+    assert len(shuffled) == 5
+    assert sorted(parcels.unpacked(shuffled)[0]) == list(range(50_000))
+
+
 def test_long_contexts_are_used_where_they_matter(spark, model):
     texts = ["a b c d x b c y stop", "a b c y x b c d stop"]
     usual, swapped = in_order(model.score(documents(spark, texts)), "base_score", "score")
