@@ -36,6 +36,8 @@ OPENING_REASONS = ("first", "idle", "active")
 
 # Sums are kept for all packets together and for those that each endpoint sent.
 _SENDERS = ("all", "a", "b")
+# Spark sorts by a group's first column before it compares the others, so a hash goes first.
+_HASHED_CONVERSATION = ("_talk", *CONVERSATION)
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,8 @@ def _summed_pieces(keyed: DataFrame) -> DataFrame:
         for amount in ("packets", "bytes", "size_squares")
     }
     return (
-        keyed.groupBy(*CONVERSATION, "block", "after_cut")
+        keyed.withColumn("_talk", F.xxhash64(*CONVERSATION))
+        .groupBy(*_HASHED_CONVERSATION, "block", "after_cut")
         .agg(
             F.min(F.struct("ts_ms", "packet_no", "from_a")).alias("first_packet"),
             *_sent_by("a", "from_a"),
@@ -110,7 +113,7 @@ def _summed_pieces(keyed: DataFrame) -> DataFrame:
 
 def _pieces(keyed: DataFrame, timeouts: Timeouts) -> DataFrame:
     """Each piece with its flow's ``opener`` and, if the piece opens the flow, ``opened_by``."""
-    in_time = Window.partitionBy(*CONVERSATION).orderBy("all_first")
+    in_time = Window.partitionBy(*_HASHED_CONVERSATION).orderBy("all_first")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     opened_by = (
@@ -162,7 +165,7 @@ def assemble_flows(packets: DataFrame, timeouts: Timeouts = Timeouts()) -> DataF
 
     flows = (
         _pieces(_with_piece_key(packets, timeouts), timeouts)
-        .groupBy(*CONVERSATION, "opener")
+        .groupBy(*_HASHED_CONVERSATION, "opener")
         .agg(*map(_flow_sums, _SENDERS))
         .withColumns(
             {

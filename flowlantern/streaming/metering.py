@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from flowlantern.operators.assembly import FLOW_COLUMNS, Timeouts, assemble_flows
 from flowlantern.operators.conversations import CONVERSATION, is_ip_packet, with_conversation_key
-from flowlantern.operators.relational import look_up, union_all
+from flowlantern.operators.relational import fits_broadcast, look_up, union_all
 from flowlantern.plans.preparation import extract_flows
 from flowlantern.runtime import materialize, materialize_columnar
 from flowlantern.schema import (
@@ -117,17 +117,14 @@ class FlowMeter(StreamJob):
         )
         # Batches take the even numbers of the flow table, which leaves room for ``close``.
         if not self.flows.has(2 * batch):
-            self.flows.commit(2 * batch, self._changed_flows(touched, clocks))
+            self.flows.commit(2 * batch, self._changed_flows(rows, touched, clocks))
         self.clocks.commit(batch, clocks)
 
-    def _changed_flows(self, touched: DataFrame, clocks: DataFrame) -> DataFrame:
+    def _changed_flows(self, new: DataFrame, touched: DataFrame, clocks: DataFrame) -> DataFrame:
         """Flows that are new, that are replaced, or that the moving clocks have timed out."""
         key, before, state = list(CAPTURE_FLOW_KEY), F.col("before_ms"), F.col("state")
         stretches, outdated = self._stretches(touched)
-        span = F.col("from_ms"), F.col("until_ms")
-        stored = with_conversation_key(self.packets.read(in_hours_between(stretches, *span)))
-        history = look_up(stored, stretches, CONVERSATION).where(F.col("ts_ms").between(*span))
-        history = materialize_columnar(history.select(*PACKET_SCHEMA.names))
+        history = self._history(new, stretches)
         rebuilt = materialize_columnar(assemble_flows(history, self.timeouts))
 
         recent = self.flows.read(in_hours_between(clocks, before - self.timeouts.active_ms, before))
@@ -143,6 +140,26 @@ class FlowMeter(StreamJob):
         gone = outdated.join(rebuilt, key, "left_anti").withColumn("state", F.lit("withdrawn"))
         return union_all([changed, gone])
 
+    def _history(self, new: DataFrame, stretches: DataFrame) -> DataFrame:
+        """Every packet in the stretches.
+
+        A stretch that reopens no flow has only ``new`` packets, which need no join and no copy.
+        Conversations are told apart by a hash; two that share it both take the longer way.
+        """
+        span, talk = (F.col("from_ms"), F.col("until_ms")), F.xxhash64(*CONVERSATION).alias("talk")
+        reopened = stretches.where(F.col("reopened_ms").isNotNull()).select(talk)
+        stored = with_conversation_key(self.packets.read(in_hours_between(stretches, *span)))
+        parts = []
+        if fits_broadcast(reopened):
+
+            def joined(rows: DataFrame, how: str) -> DataFrame:
+                return rows.select("*", talk).join(F.broadcast(reopened), "talk", how).drop("talk")
+
+            parts.append(joined(with_conversation_key(new), "anti").select(*PACKET_SCHEMA.names))
+            stored, stretches = joined(stored, "semi"), joined(stretches, "semi")
+        within = look_up(stored, stretches, CONVERSATION).where(F.col("ts_ms").between(*span))
+        return union_all([*parts, materialize_columnar(within.select(*PACKET_SCHEMA.names))])
+
     def _stretches(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Per conversation, the time that new packets can change; and the known flows in it.
 

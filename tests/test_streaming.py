@@ -20,6 +20,7 @@ from flowlantern.sources import change_log
 from flowlantern.sources.captures import restore_files
 from flowlantern.sources.change_log import HOUR_MS
 from flowlantern.sources.tables import load_table
+from flowlantern.streaming import metering
 from flowlantern.streaming.detection import (
     ALERT_RULES,
     CaptureDetection,
@@ -147,6 +148,24 @@ def test_a_late_packet_moves_the_cuts_of_a_conversation_up_to_its_next_silence(s
     assert_rows(meter.read(), map(flow_row, cut_flows(rows, 6, 12)))
 
 
+def test_only_packets_of_reopened_flows_are_copied_for_assembly(spark, tmp_path, monkeypatch):
+    ports = [1, 2, 1, *range(3, 20)]
+    rows = [("tap", n, 1000 * n, "a", "b", port, 80, 6, 60) for n, port in enumerate(ports)]
+    meter, copied, store = FlowMeter(spark, str(tmp_path)), [], metering.materialize_columnar
+
+    def counted(table):
+        if table.columns == PACKET_SCHEMA.names:
+            copied.append(table.count())
+        return store(table)
+
+    monkeypatch.setattr(metering, "materialize_columnar", counted)
+    for part in (rows[:2], rows[2:]):
+        deliver(meter, constant_table(spark, part, PACKET_SCHEMA))
+    meter.close()
+    assert_rows(meter.read(), map(flow_row, cut_flows(rows)))
+    assert copied == [0, 2]
+
+
 def test_reports_open_only_the_hours_that_they_can_reach(spark, tmp_path):
     job = Relabeller(spark, str(tmp_path))
     job.store_flows(flow_table(spark, [flow(n * HOUR_MS, (n + 1) * HOUR_MS) for n in range(20)]))
