@@ -3,10 +3,12 @@
 A deep forest grows with its training set, so it cannot be held in one process as MLlib holds it.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
+import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -119,14 +121,24 @@ def random_forest(
     return score_forest(fit_forest(train, settings), test)
 
 
+def _importances(model: FittedForest, features: int) -> list[float]:
+    """Each feature's share in a tree's decrease of impurity, averaged over the trees that split."""
+    if not isinstance(model, DataFrame):
+        return model.featureImportances.toArray().tolist()
+    # Decimals add up to the same in any order.
+    gain = F.sum(F.col("gain").cast("decimal(38, 18)")).cast("double")
+    trees = defaultdict(lambda: np.zeros(features))
+    for row in sorted(model.where("gain > 0").groupBy("tree", "feature").agg(gain).collect()):
+        trees[row.tree][row.feature] = row[2]
+    shares = [gains / gains.sum() for gains in trees.values()]
+    return np.mean(shares or [np.zeros(features)], axis=0).tolist()
+
+
 def top_features(
-    spark: SparkSession,
-    model: RandomForestClassificationModel,
-    names: Sequence[str],
-    count: int = 20,
+    spark: SparkSession, model: FittedForest, names: Sequence[str], count: int = 20
 ) -> DataFrame:
     """The features with the largest share in the forest's decrease of impurity."""
-    shares = zip(names, model.featureImportances.toArray().tolist(), strict=True)
+    shares = zip(names, _importances(model, len(names)), strict=True)
     best = sorted(shares, key=lambda feature: (-feature[1], feature[0]))[:count]
     rows = [(rank, *feature) for rank, feature in enumerate(best, start=1)]
     return constant_table(spark, rows, "importance_rank int, feature string, importance double")

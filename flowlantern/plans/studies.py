@@ -14,7 +14,14 @@ from flowlantern.evaluation.confusion import CELLS, RATES, class_report
 from flowlantern.evaluation.errors import error_report, top_error_groups
 from flowlantern.evaluation.roc import METRICS, quality, roc_points
 from flowlantern.models.detector import Detector
-from flowlantern.models.forest import RECOMMENDED, ForestSettings, fit_model, top_features
+from flowlantern.models.forest import (
+    RECOMMENDED,
+    ForestSettings,
+    fit_forest,
+    fit_model,
+    score_forest,
+    top_features,
+)
 from flowlantern.models.isolation import isolation_verdicts
 from flowlantern.models.matrix import (
     classify,
@@ -95,9 +102,9 @@ def study_application(
         return ranked_by_log_odds(naive_bayes(train, test, tuning.where("is_best").first().alpha))
 
     def forest() -> DataFrame:
-        model = fit_model(train, settings.forest)
+        model = fit_forest(train, settings.forest)
         write("top_features", top_features(spark, model, FEATURES))
-        return classify(model, test)
+        return score_forest(model, test)
 
     def isolation() -> DataFrame:
         flagged = isolation_verdicts(matrix, settings.isolation_trees, settings.contamination)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from flowlantern.models import forest, gini, growth, trees
 from flowlantern.models.forest import ForestSettings, fit_forest, random_forest, score_variants
+from flowlantern.queries import detectors
+from flowlantern.schema import APPLICATION, FEATURE_SCHEMA, MEASURES
 from tests import brute_force
-from tests.building import matrix
+from tests.building import data_folder, matrix, table
 from tests.comparing import assert_rows
 
 DEEP = ForestSettings(trees=4)
@@ -23,6 +25,19 @@ def noisy(spark):
     return matrix(spark, points, (points[:, 0] + points[:, 1] > 22) ^ (chance.random(300) < 0.05))
 
 
+@pytest.fixture(scope="module")
+def traffic(spark, tmp_path_factory):
+    """Made-up web and mail flows whose attacks lie far off in every measure."""
+    chance = np.random.default_rng(1)
+    rows = [
+        {"flow_id": n, APPLICATION: ("HTTP", "SMTP")[n % 2], "label": int(n < 60)}
+        | {name: chance.normal(9 * (n < 60)) for name in MEASURES}
+        for n in range(160)
+    ]
+    features = table(spark, rows, FEATURE_SCHEMA)
+    return data_folder(tmp_path_factory.mktemp("traffic"), flow_features=features)
+
+
 @pytest.fixture
 def without_mllib(monkeypatch):
     monkeypatch.setattr(forest, "_Trainer", lambda **_: pytest.fail("MLlib holds the whole forest"))
@@ -95,3 +110,17 @@ def test_a_deep_forest_needs_rows_and_answers_the_only_class_it_saw(spark):
     assert_rows(random_forest(rows, rows, DEEP).select("score", "prediction"), [(1.0, 1)] * 2)
     with pytest.raises(ValueError):
         fit_forest(rows.limit(0), DEEP)
+
+
+def test_importances_are_the_mean_shares_of_the_trees(spark, noisy):
+    nodes = fit_forest(noisy, DEEP)
+    gains = nodes.toPandas().pivot_table("gain", "tree", "feature", "sum", fill_value=0)
+    gains = gains[gains.sum(axis=1) > 0]
+    shares = gains.div(gains.sum(axis=1), axis=0).mean()
+    expected = [(name, float(shares.get(index, 0))) for index, name in enumerate("abcd")]
+    assert_rows(forest.top_features(spark, nodes, "abcd").drop("importance_rank"), expected)
+
+
+def test_the_web_study_keeps_its_forest_off_one_process(spark, traffic, without_mllib):
+    found = detectors.http_model_study(spark, traffic).where("model = 'random_forest'")
+    assert_rows(found.select("train_rows", "test_rows", "auc"), [(64, 16, 1.0)])
