@@ -124,3 +124,8 @@ def test_importances_are_the_mean_shares_of_the_trees(spark, noisy):
 def test_the_web_study_keeps_its_forest_off_one_process(spark, traffic, without_mllib):
     found = detectors.http_model_study(spark, traffic).where("model = 'random_forest'")
     assert_rows(found.select("train_rows", "test_rows", "auc"), [(64, 16, 1.0)])
+
+
+def test_all_forest_curves_are_drawn_from_tables_of_nodes(spark, traffic, without_mllib):
+    ends = detectors.forest_tuning_roc(spark, traffic).where("tpr = 1 AND fpr = 1")
+    assert_rows(ends.select("tp", "fp"), [(24, 40)] * 12)
