@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlantern.models import forest, gini, growth, trees
+from flowlantern.models import forest, gini, growth, trees, tuning
 from flowlantern.models.forest import ForestSettings, fit_forest, random_forest, score_variants
 from flowlantern.queries import detectors
 from flowlantern.schema import APPLICATION, FEATURE_SCHEMA, MEASURES
@@ -129,3 +129,9 @@ def test_the_web_study_keeps_its_forest_off_one_process(spark, traffic, without_
 def test_all_forest_curves_are_drawn_from_tables_of_nodes(spark, traffic, without_mllib):
     ends = detectors.forest_tuning_roc(spark, traffic).where("tpr = 1 AND fpr = 1")
     assert_rows(ends.select("tp", "fp"), [(24, 40)] * 12)
+
+
+def test_forest_sizes_are_tuned_on_all_rows_without_a_model(noisy, without_mllib):
+    summary = tuning.forest_sweep(noisy, [5, 20]).summary
+    found = summary.select("trees", "train_rows", F.col("pooled_auc") > 0.8)
+    assert_rows(found, [(5, 300, True), (20, 300, True)])
