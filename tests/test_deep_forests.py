@@ -135,3 +135,19 @@ def test_forest_sizes_are_tuned_on_all_rows_without_a_model(noisy, without_mllib
     summary = tuning.forest_sweep(noisy, [5, 20]).summary
     found = summary.select("trees", "train_rows", F.col("pooled_auc") > 0.8)
     assert_rows(found, [(5, 300, True), (20, 300, True)])
+
+
+def test_validation_curves_store_the_features_once(noisy, without_mllib, monkeypatch):
+    stored = []
+
+    def recorded(store):
+        return lambda rows: stored.extend(rows.columns) or store(rows)
+
+    monkeypatch.setattr(trees, "MOST_NODES", 100)
+    for name in ("materialize", "materialize_columnar"):
+        monkeypatch.setattr(trees, name, recorded(getattr(trees, name)))
+    split = noisy.withColumn("split", F.when(F.col("fold") > 0, "train").otherwise("test"))
+    curves = tuning.validation_curves(split, {"max_depth": [1, 10], "min_leaf": [3]}, DEEP)
+    fit = {row.value: row.train_auc for row in curves.collect()}
+    assert len(fit) == 3 and fit[10] > fit[1]
+    assert stored.count("features") == 1
