@@ -151,3 +151,8 @@ def test_validation_curves_store_the_features_once(noisy, without_mllib, monkeyp
     fit = {row.value: row.train_auc for row in curves.collect()}
     assert len(fit) == 3 and fit[10] > fit[1]
     assert stored.count("features") == 1
+
+
+def test_the_mail_study_keeps_its_forest_off_one_process(spark, traffic, without_mllib):
+    found = detectors.smtp_model_study(spark, traffic).where("model = 'random_forest'")
+    assert_rows(found.select("train_rows", "test_rows", "auc"), [(64, 16, 1.0)])
