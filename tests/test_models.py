@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,23 @@ def test_approximate_neighbours_cost_little_more_in_a_larger_table(spark, monkey
     assert costs[1] < 2.5 * costs[0]
 
 
+def test_a_visit_ranks_its_cell_only_if_many_rows_are_within_its_bound(monkeypatch):
+    ranked, partition, ids = [], np.partition, np.arange(100)
+
+    def recorded(squares, kth, axis):
+        ranked.append(len(squares))
+        return partition(squares, kth, axis)
+
+    monkeypatch.setattr(np, "partition", recorded)
+    rows = pa.table({"id": ids, "fold": 0 * ids, "label": ids % 2, "features": [*ids[:, None] / 1]})
+    visits = {"id": [0, 1, 2, 3], "fold": [1] * 4, "features": [[7.5]] * 4}
+    queries = pa.table(visits | {"bound": [0.1, 0.5, 9.0, np.inf]})
+    found = pa.Table.from_batches(neighbours._nearest_in_cell(queries, rows, 3))
+    assert found["flow_id"].to_pylist() == [1, 1, 2, 2, 2, 3, 3, 3]
+    assert found["neighbour_id"].to_pylist() == [7, 8, 7, 8, 6, 7, 8, 6]
+    assert ranked == [2]
+
+
 def test_a_table_of_nothing_but_copies_gives_the_lowest_ids(spark):
     rows = matrix(spark, np.ones((50, 2)), [0] * 50)
     found = nearest_rows(rows, rows, 2).select("neighbour_rank", "neighbour_id")
