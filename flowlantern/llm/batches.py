@@ -27,9 +27,12 @@ _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * _FIRST_MIX
-    values = (values ^ (values >> 27)) * _SECOND_MIX
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _FIRST_MIX
+    values ^= values >> 27
+    values *= _SECOND_MIX
+    values ^= values >> 31
+    return values
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -112,11 +115,19 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: the sum of its scrambled pieces of eight bytes."""
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        word, piece = members_of((self.ends - self.starts + 7) // 8)
-        start = self.starts[word] + 8 * piece
-        left = (self.ends[word] - start).astype(np.uint64)
-        own_bytes = eight_bytes_at[start] << 8 * (8 - np.minimum(left, 8))
-        return np.diff(np.cumsum(mix(own_bytes + mix(left)))[left <= 8], prepend=np.uint64(0))
+
+        def scrambled(start: np.ndarray, left: np.ndarray) -> np.ndarray:
+            left = left.astype(np.uint64)
+            return mix((eight_bytes_at[start] << 8 * (8 - np.minimum(left, 8))) + mix(left))
+
+        lengths = self.ends - self.starts
+        hashes, longer = scrambled(self.starts, lengths), np.flatnonzero(lengths > 8)
+        more = (lengths.take(longer) - 1) // 8
+        word, piece = members_of(more)
+        word, done = longer.take(word), 8 * piece + 8
+        pieces = scrambled(self.starts.take(word) + done, lengths.take(word) - done)
+        hashes[longer] += np.diff(pieces.cumsum().take(more.cumsum() - 1), prepend=np.uint64(0))
+        return hashes
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and width of each window; a shorter text with words is one."""

@@ -41,7 +41,6 @@ from flowlantern.llm.parcels import (
     Batches,
     answered,
     buckets_for,
-    dealt,
     packed,
     parcel_schema,
     summed,
@@ -108,11 +107,14 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
 
 
 def _longer_counts(
-    work: Workspace, texts: DataFrame, known: DataFrame, length: int, total: int
+    work: Workspace, texts: DataFrame, known: DataFrame, length: int, total: int, buckets: int
 ) -> DataFrame:
-    """The frequent sequences with one token more than the ``known`` ones of this ``length``."""
+    """The frequent sequences with one token more than the ``known`` ones of this ``length``.
+
+    They stay in parcels of suffix, context and count, dealt to so many ``buckets`` by suffix.
+    """
     frequent = texts.sparkSession.sparkContext.broadcast(filter_of(known))
-    buckets = buckets_for(total)
+    counting_buckets = buckets_for(total)
 
     def candidates(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # No sequence is more frequent than its context or its suffix.
@@ -120,28 +122,27 @@ def _longer_counts(
         is_suffix = within_text & may_hold(frequent.value, keys)
         is_context = is_suffix & (tokens != END) if length > 1 else is_suffix
         ends = np.flatnonzero(np.roll(is_context, 1) & is_suffix)
-        return keys[ends - 1], keys[ends]
+        return keys.take(ends - 1), keys.take(ends)
 
     def task_counts(batches: Batches) -> Batches:
         for batch in batches:
             pairs = map(candidates, _sliced_tokens(batch))
             context, suffix = map(np.concatenate, zip(*pairs, strict=True))
-            yield packed(summed(context, suffix, np.ones_like(context)), buckets, keys=2)
+            yield packed(summed(context, suffix, np.ones_like(context)), counting_buckets, keys=2)
 
     def bucket_counts(parcels: pa.Table) -> pa.Table:
         context, suffix, count = summed(*unpacked(parcels))
-        counts = pa.table({"suffix": suffix, "context": context, "count": count})
-        return counts.filter(count >= MIN_COUNT)
+        kept = np.flatnonzero(count >= MIN_COUNT)
+        return pa.table(packed([own.take(kept) for own in (suffix, context, count)], buckets))
 
     parcels = texts.mapInArrow(task_counts, parcel_schema(3)).groupBy("bucket")
-    counts = work.keep(parcels.applyInArrow(bucket_counts, "suffix long, context long, count long"))
+    counts = work.keep(parcels.applyInArrow(bucket_counts, parcel_schema(3)))
     frequent.destroy()
     return counts
 
 
-def _listings(counts: DataFrame, known: DataFrame) -> DataFrame:
+def _listings(counts: DataFrame, known: DataFrame, buckets: int) -> DataFrame:
     """Add how often each sequence's context is ``seen``, and what its suffix predicts."""
-    buckets = buckets_for(known.count())
 
     def by_context(*columns: np.ndarray) -> pa.RecordBatch:
         suffix, context, count, inherited = columns
@@ -152,8 +153,8 @@ def _listings(counts: DataFrame, known: DataFrame) -> DataFrame:
         columns = [key, context, count, seen.astype(np.int64), inherited.view(float)]
         return pa.record_batch(columns, ["key", "context", "count", "seen", "inherited"])
 
-    rows = dealt(counts.select("suffix", "context", "count"), lambda own: packed(own, buckets))
-    rows = answered(rows, known.select("key", "probability"), buckets, by_context, parcel_schema(4))
+    predicted = known.select("key", "probability")
+    rows = answered(counts, predicted, buckets, by_context, parcel_schema(4))
     schema = "key long, context long, count long, seen long, inherited double"
     return answered(rows, known.selectExpr("key", "double(count)"), buckets, listed, schema)
 
@@ -177,7 +178,9 @@ def _test_contexts(work: Workspace, listings: DataFrame, cost: float) -> tuple[D
         .where("retained")
     )
     contexts = retained.select("context", "seen", "retained", F.log10(backoff))
-    longer = listings.join(retained.select("context", "backoff"), "context", "left").select(
+    # Far fewer contexts are retained than listed, so they are hashed and the listings not sorted.
+    backoffs = retained.select("context", "backoff").hint("shuffle_hash")
+    longer = listings.join(backoffs, "context", "left").select(
         "key",
         "count",
         F.when(backoff.isNull(), inherited).otherwise(own).alias("probability"),
@@ -207,8 +210,9 @@ def _partial_scores(
 
     def sums(common: pd.Series, keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
         row = common.index.get_indexer(keys)
-        found = row >= 0
-        return np.bincount(text[found], common.to_numpy()[row[found]], len(texts)) + 0.0, ~found
+        found = np.flatnonzero(row >= 0)
+        values = common.to_numpy().take(row.take(found))
+        return np.bincount(text.take(found), values, len(texts)) + 0.0, np.flatnonzero(row < 0)
 
     tokens, counts = _tokens(texts)
     text = np.repeat(np.arange(len(texts)), counts)
@@ -217,7 +221,7 @@ def _partial_scores(
     common_lift, wanted = np.zeros(len(texts)), []
     for keys, within_text in _walk(tokens, longest):
         places = np.flatnonzero(within_text & may_hold(in_tree, keys))
-        lift, missing = sums(weights, keys[places], text[places])
+        lift, missing = sums(weights, keys.take(places), text.take(places))
         common_lift, places = common_lift + lift, places[missing]
         wanted.append((keys[places], text[places]))
     sequences, owner = map(np.concatenate, zip(*wanted, strict=True))
@@ -284,8 +288,9 @@ class SuffixTreeModel:
             for length in range(1, max_context + 1):
                 known = work.keep(sequences)
                 work.release(*spent)
-                counts = _longer_counts(work, texts, known, length, total)
-                listings = work.keep(_listings(counts, known))
+                buckets = buckets_for(known.count())
+                counts = _longer_counts(work, texts, known, length, total, buckets)
+                listings = work.keep(_listings(counts, known, buckets))
                 work.release(counts)
                 # Listing a token costs what it takes to name one.
                 contexts, sequences = _test_contexts(work, listings, cost=math.log(1 + listable))

@@ -128,6 +128,20 @@ def test_keys_are_shuffled_in_one_row_per_bucket(spark):
     assert sorted(parcels.unpacked(shuffled)[0]) == list(range(50_000))
 
 
+def test_counted_sequences_are_stored_without_a_row_each(spark, monkeypatch):
+    sizes, listings = [], suffix_tree._listings
+
+    def recorded(counts, *others):
+        listed = listings(counts, *others)
+        sizes.append((counts.count(), listed.count()))
+        return listed
+
+    monkeypatch.setattr(suffix_tree, "_listings", recorded)
+    text = " ".join(f"w{number}" for number in range(500))
+    SuffixTreeModel.fit(documents(spark, [text, text]), max_context=1)
+    assert sizes == [(1, 501)]
+
+
 def test_long_contexts_are_used_where_they_matter(spark, model):
     texts = ["a b c d x b c y stop", "a b c y x b c d stop"]
     usual, swapped = in_order(model.score(documents(spark, texts)), "base_score", "score")
